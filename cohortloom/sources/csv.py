@@ -1,0 +1,97 @@
+"""Reading plain and compressed CSV without changing a character of its text."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cohortloom.functions.names import column, resolve, resolve_all
+from cohortloom.sources.listing import file_position
+
+NULL_VALUES = ("", "NA")
+
+# Spark takes one null token. This one is in no file, which keeps a quoted empty cell apart from an absent one.
+_UNUSED_NULL_TOKEN = "\x00null\x00"
+
+# What every cell of a column must look like for the column to be inferred as each type, narrowest first.
+_TYPE_SHAPES = {
+    "bigint": r"[+-]?\d{1,18}",
+    "decimal(38, 0)": r"[+-]?\d{1,38}",
+    "double": r"(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan",
+    "boolean": r"(?i)true|false",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,9})?",
+}
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    *,
+    file_order: bool = False,
+    schema: StructType | str | None = None,
+    null_values: Sequence[str] = NULL_VALUES,
+    delimiter: str = ",",
+    multiline: bool = True,
+) -> DataFrame:
+    """Read the named columns of CSV files that share one header.
+
+    ``schema`` gives types by column name: other columns stay text, and a cell that does not fit its type is
+    an error. Without it, types are inferred in one more pass. ``null_values`` are read as null, as is a cell
+    with nothing in it. ``multiline`` allows line breaks in quoted cells, at the price of one task per file;
+    turn it off for large files without them, so that Spark can split those.
+    """
+    text = _read_text(spark, path, delimiter, multiline)
+    wanted = resolve_all(text.columns, names) if names else text.columns
+    selection = [F.when(~column(name).isin(list(null_values)), column(name)).alias(name) for name in wanted]
+    if file_order:
+        file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        selection.append(file_position(file, block, F.monotonically_increasing_id()))
+    cells = text.select(*selection)
+    types = _inferred_types(cells, wanted) if schema is None else _declared_types(schema, text.columns)
+    return cells.withColumns({name: _typed(name, types.get(name, "string")) for name in wanted})
+
+
+def _read_text(spark: SparkSession, path: str, delimiter: str, multiline: bool) -> DataFrame:
+    reader = spark.read.options(
+        header=True,
+        sep=delimiter,
+        escape='"',
+        multiLine=multiline,
+        nullValue=_UNUSED_NULL_TOKEN,
+        enforceSchema=False,
+        mode="FAILFAST",
+    )
+    if not multiline:
+        return reader.csv(path)
+    # Left to detect the line ending, the parser also rewrites the ones inside cells, so the header decides.
+    text = reader.csv(path, lineSep="\n")
+    first_line = spark.read.text(path, lineSep="\n").first()
+    return reader.csv(path, lineSep="\r\n") if first_line and first_line.value.endswith("\r") else text
+
+
+def _declared_types(schema: StructType | str, header: Sequence[str]) -> dict[str, str]:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return {resolve(header, field.name): field.dataType.simpleString() for field in fields}
+
+
+def _inferred_types(cells: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    def narrowest(cell: Column) -> Column:
+        candidates = []
+        for data_type, shape in _TYPE_SHAPES.items():
+            fits = cell.rlike(rf"\A(?:{shape})\z") & cell.try_cast(data_type).isNotNull()
+            candidates.append(F.when(F.bool_and(F.when(cell.isNotNull(), fits)), data_type))
+        return F.coalesce(*candidates, F.lit("string"))
+
+    return dict(zip(names, cells.agg(*[narrowest(column(name)) for name in names]).first()))
+
+
+def _typed(name: str, data_type: str) -> Column:
+    cell = column(name)
+    if data_type == "string":
+        return cell
+    complaint = F.concat(F.lit(f"CSV column {name} holds a value that is no {data_type}: "), cell)
+    return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(data_type), F.raise_error(complaint)))
