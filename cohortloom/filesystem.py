@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """Escape a path for use where Spark and Hadoop expect a glob pattern, as all their readers do."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -72,9 +79,12 @@ class Location:
             raise OSError(f"Could not move {self} to {target}")
 
     def read_json(self) -> Any:
+        """The file's content. A damaged file raises ``ValueError``."""
         stream = self._fs.open(self._path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
+        except Py4JJavaError as error:
+            raise ValueError(f"Could not read {self}") from error
         finally:
             stream.close()
 
@@ -89,4 +99,4 @@ class Location:
         draft.move_to(self)
 
     def _matches(self, pattern: str):
-        return self._fs.globStatus((self / pattern)._path) or []
+        return self._fs.globStatus(Location(self._spark, join(literal(str(self)), pattern))._path) or []

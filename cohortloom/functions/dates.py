@@ -44,7 +44,7 @@ def _parse_format(text: Column, pattern: str) -> Column:
     # Spark's only non-failing parser yields instants. Pinning them to UTC keeps daylight saving out of it.
     instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}'|'X"))
     parsed = from_epoch_micros(F.unix_micros(instant))
-    return F.when(parsed >= moment("0001-01-01"), parsed)
+    return F.when(F.year(parsed).between(1, 9999), parsed)
 
 
 def is_unreadable(text: Column, parsed: Column) -> Column:

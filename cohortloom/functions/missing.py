@@ -33,7 +33,8 @@ def finite(value: Column) -> Column:
 
 
 def all_present(values: Iterable[Column]) -> Column:
-    return reduce(and_, (value.isNotNull() for value in values), F.lit(True))
+    checks = [F.isnotnull(value) for value in values]
+    return reduce(and_, checks) if checks else F.lit(True)
 
 
 def type_of(df: DataFrame, name: str) -> DataType:

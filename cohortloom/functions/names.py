@@ -18,7 +18,7 @@ def quoted(name: str) -> str:
 
 
 def column(name: str) -> Column:
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:

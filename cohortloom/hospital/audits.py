@@ -19,7 +19,7 @@ from cohortloom.hospital.tables import (
     read_tables,
 )
 from cohortloom.operators import quality, sketches
-from cohortloom.operators.cleaning import cast_to_text
+from cohortloom.operators.cleaning import cast_to_text, drop_missing
 from cohortloom.operators.joins import join_on_entity, stack
 from cohortloom.operators.reductions import keep_first
 from cohortloom.operators.statistics import profile
@@ -38,6 +38,13 @@ def repeated_patient_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact ids that were filed under several patients, on which a join by contact mixes up their readings."""
+    readings = read_tables(spark, data_dir, ["bmi_readings", "bp_readings"]).values()
+    visits = drop_missing(stack(table.select(CONTACT, KEY) for table in readings)).distinct()
+    return quality.repeated_keys(visits, CONTACT).withColumnRenamed("n_rows", "n_patients")
+
+
 def crowded_lab_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test, how many patients have it and how many have more values than a first and a last can show."""
     return quality.repeat_audit(read_table(spark, data_dir, "lab_results"), KEY, LAB_CODE, LAB_VALUE)

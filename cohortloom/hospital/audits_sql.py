@@ -45,6 +45,12 @@ REPEATED_PATIENT_KEYS = " UNION ALL ".join(
     for table in FEATURE_SOURCES
 )
 
+SHARED_CONTACTS = """
+SELECT patientcontactid, count(DISTINCT pseudo_id) AS n_patients
+FROM (SELECT * FROM bmi_readings UNION ALL BY NAME SELECT * FROM bp_readings)
+WHERE patientcontactid IS NOT NULL GROUP BY 1 HAVING n_patients > 1
+"""
+
 CROWDED_LAB_CELLS = f"""
 SELECT bepalingcode, count(*) AS n_cells, count(*) FILTER (size >= 3) AS n_repeated
 FROM (

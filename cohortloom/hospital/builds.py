@@ -114,6 +114,12 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureJob(spark, bundled_spec("first_bmi", absolute_path=data_dir)).stage_counts()
 
 
+def fetched_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch a whole table from the warehouse, here the admissions, by its name alone."""
+    register_tables(spark, data_dir, ["admissions"])
+    return extract(spark, {"connection": CATALOG, "table": "admissions"}).table
+
+
 def cardiovascular_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch from the warehouse every dose of a cardiovascular drug, with the patient's birth year and sex."""
     register_tables(spark, data_dir, ["medications", "patients"])

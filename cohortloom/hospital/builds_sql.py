@@ -97,6 +97,8 @@ UNION ALL SELECT 'join_bmi', count(*), 8 FROM patients
 UNION ALL SELECT 'final', count(bmi), 3 FROM patients JOIN {sql.FIRST_BMI} USING (pseudo_id)
 """
 
+FETCHED_ADMISSIONS = "SELECT * FROM admissions"
+
 CARDIOVASCULAR_DOSES = """
 SELECT pseudo_id, atcklassecode, recorded_at, geboortejaar, geslacht
 FROM medications JOIN patients USING (pseudo_id) WHERE starts_with(atcklassecode, 'C')

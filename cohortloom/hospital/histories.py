@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.flags import contains_term, first_match
+from cohortloom.functions.flags import as_flag, contains_term, first_match
 from cohortloom.hospital.tables import (
     DIAGNOSIS,
     DRUG_CODE,
@@ -26,6 +26,7 @@ from cohortloom.presets import ACE_INHIBITORS, DRUG_CLASSES
 
 AT = "recorded_at"
 LONGEST_PAUSE_IN_USE = timedelta(days=30)
+READMISSION_WINDOW = timedelta(days=30)
 
 
 def features_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,21 @@ def features_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(known, {"diabetes": 0})
 
 
+def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each patient's distinct discharge times, the next admission and whether it came within 30 days.
+
+    An admission at the very time of the discharge is a transfer between wards, and does not count.
+    """
+    stays = parse_dates(parse_dates(read_table(spark, data_dir, "admissions"), "opnamedatum"), "ontslagdatum")
+    tick = F.lit(timedelta(microseconds=1))
+    just_discharged = stays.select(KEY, (F.col("ontslagdatum") + tick).alias(AT))
+    admitted = stays.select(KEY, F.col("opnamedatum").alias(AT), F.col("opnamedatum").alias("next_admission"))
+    followed = timeline.as_of(just_discharged, {"next_admission": admitted}, KEY, AT, ahead=True)
+    discharged = F.col(AT) - tick
+    soon = as_flag(F.col("next_admission") - discharged <= F.lit(READMISSION_WINDOW))
+    return followed.select(KEY, discharged.alias("ontslagdatum"), "next_admission", soon.alias("readmitted"))
+
+
 def lab_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient and test, the first and last result in time, the change and the time it took."""
     results = read_table(spark, data_dir, "lab_results")

@@ -27,6 +27,17 @@ LEFT JOIN (
 ) d ON a.pseudo_id = d.pseudo_id
 """
 
+READMISSIONS = f"""
+SELECT d.pseudo_id, d.ontslagdatum, a.opnamedatum AS next_admission,
+       CASE WHEN next_admission <= d.ontslagdatum + INTERVAL 720 HOUR THEN 1 ELSE 0 END AS readmitted
+FROM (
+    SELECT DISTINCT pseudo_id, ontslagdatum FROM {sql.DATED_ADMISSIONS}
+    WHERE pseudo_id IS NOT NULL AND ontslagdatum IS NOT NULL
+) d
+ASOF LEFT JOIN (SELECT * FROM {sql.DATED_ADMISSIONS} WHERE opnamedatum IS NOT NULL) a
+    ON d.pseudo_id = a.pseudo_id AND d.ontslagdatum < a.opnamedatum
+"""
+
 LAB_TRENDS = """
 SELECT pseudo_id, bepalingcode, count(DISTINCT result_id) AS n_results,
        first(uitslagnumeriek ORDER BY recorded_at, result_id) AS first_result,

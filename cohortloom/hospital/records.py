@@ -7,17 +7,35 @@ from pyspark.sql import functions as F
 
 from cohortloom.filesystem import join
 from cohortloom.functions.dates import ISO_FORMATS
-from cohortloom.hospital.tables import CONTACT, DIASTOLIC, DRUG_CODE, KEY, LAB_CODE, LAB_VALUE, SYSTOLIC, read_table
+from cohortloom.functions.flags import contains_term, in_codes
+from cohortloom.hospital.tables import (
+    CONTACT,
+    DIAGNOSIS,
+    DIASTOLIC,
+    DRUG_CODE,
+    KEY,
+    LAB_CODE,
+    LAB_PANEL,
+    LAB_VALUE,
+    SYSTOLIC,
+    read_table,
+)
 from cohortloom.operators import cleaning
 from cohortloom.operators.joins import join_natural, look_up
 from cohortloom.operators.ordering import number_rows, preview
+from cohortloom.operators.pivot import filter_codes
 from cohortloom.plans.transforms import apply_transforms
-from cohortloom.presets import MISSING_LABEL
-from cohortloom.runtime import scratch_folder
-from cohortloom.sources.files import read_files
-from cohortloom.sources.listing import FILE_ORDER
+from cohortloom.presets import DRUG_CLASSES, MISSING_LABEL
+from cohortloom.runtime import read_back, scratch_folder
 from cohortloom.sources.parquet import write_parquet
 
+ENGLISH_NAMES = {
+    "geboortejaar": "birth_year",
+    "geboortemaand": "birth_month",
+    "geslacht": "sex",
+    "overlijdensdatum": "date_of_death",
+}
+
 PRESSURE_STEPS = {
     "pulse_pressure": {"func": "diff", "kwargs": {"start": DIASTOLIC, "end": SYSTOLIC}},
     "mean_pressure": {"func": "mean_arterial", "kwargs": {"diastolic": DIASTOLIC, "pulse": "pulse_pressure"}},
@@ -25,6 +43,29 @@ PRESSURE_STEPS = {
 }
 
 
+def patients_in_english(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patients under English column names, for readers outside the hospital."""
+    return cleaning.rename_columns(read_table(spark, data_dir, "patients"), ENGLISH_NAMES)
+
+
+def panel_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab results that go into the panel pivots. The code filter is applied while the files are read."""
+    results = read_table(spark, data_dir, "lab_results", KEY, LAB_CODE, LAB_VALUE, "result_id")
+    return filter_codes(results, LAB_CODE, LAB_PANEL)
+
+
+def flagged_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every diagnosis text and whether it raises the diabetes flag, to trace why a patient has that flag."""
+    diagnoses = read_table(spark, data_dir, "diagnoses", KEY, DIAGNOSIS, "recorded_at")
+    return diagnoses.withColumn("diabetes", contains_term(F.col(DIAGNOSIS), "diabetes"))
+
+
+def flagged_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dose and whether it is of an ACE inhibitor or a beta blocker, to trace those flags likewise."""
+    doses = read_table(spark, data_dir, "medications", KEY, DRUG_CODE, "recorded_at")
+    return doses.withColumns({name: in_codes(F.col(DRUG_CODE), codes) for name, codes in DRUG_CLASSES.items()})
+
+
 def admission_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Each admission's date text, its timestamp and whether it was ``parsed``, ``missing`` or ``bad``.
 
@@ -89,11 +130,8 @@ def readings_by_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lab_results_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result with its ``position`` in the whole table by time, unknown times last, then by id."""
-    names = ["result_id", KEY, LAB_CODE, "recorded_at"]
-    results = read_files(spark, join(data_dir, "lab_results.parquet"), names, file_order=True)
-    # Only their place in the files tells copies apart, which lets a flood of them be numbered by many tasks.
-    results = results.withColumn(FILE_ORDER, F.hash(FILE_ORDER))
-    return number_rows(results, ["recorded_at", "result_id", FILE_ORDER]).drop(FILE_ORDER)
+    results = read_table(spark, data_dir, "lab_results", "result_id", KEY, LAB_CODE, "recorded_at")
+    return number_rows(results, ["recorded_at", "result_id"])
 
 
 def lab_results_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,4 +144,4 @@ def export_doses(spark: SparkSession, data_dir: str, path: str | None = None, pa
     """Rewrite the doses as Snappy-compressed Parquet in ``partitions`` files, and return them as written."""
     doses = read_table(spark, data_dir, "medications")
     path = path or join(scratch_folder(spark, "export"), "medications.parquet")
-    return spark.read.schema(doses.schema).parquet(write_parquet(doses, path, partitions=partitions))
+    return read_back(spark, doses.schema, write_parquet(doses, path, partitions=partitions))

@@ -2,6 +2,27 @@
 
 from cohortloom.hospital import tables_sql as sql
 
+PATIENTS_IN_ENGLISH = """
+SELECT pseudo_id, geboortejaar AS birth_year, geboortemaand AS birth_month, geslacht AS sex,
+       overlijdensdatum AS date_of_death
+FROM patients
+"""
+
+PANEL_RESULTS = f"""
+SELECT pseudo_id, bepalingcode, {sql.number("uitslagnumeriek")} AS uitslagnumeriek, result_id
+FROM lab_results WHERE bepalingcode IN ('RKRE;BL', 'XGLU;BL', 'XKAL;BL', 'XOUD;BL')
+"""
+
+FLAGGED_DIAGNOSES = f"""
+SELECT pseudo_id, diagnoseomschrijving, recorded_at, ({sql.mentions("diabetes")} IS TRUE)::INT AS diabetes
+FROM diagnoses
+"""
+
+FLAGGED_DOSES = f"""
+SELECT pseudo_id, atcklassecode, recorded_at, ({sql.IS_ACE} IS TRUE)::INT AS ace, ({sql.IS_BETA} IS TRUE)::INT AS beta
+FROM medications
+"""
+
 ADMISSION_DATES = rf"""
 SELECT pseudo_id, raw, {sql.timestamp("iso")} AS opnamedatum,
        CASE WHEN opnamedatum IS NOT NULL THEN 'parsed' WHEN iso <> '' THEN 'bad' ELSE 'missing' END AS status

@@ -28,7 +28,7 @@ from cohortloom.hospital.tables import (
 from cohortloom.operators.cleaning import drop_missing
 from cohortloom.operators.reductions import flag_codes, keep_earliest
 from cohortloom.presets import DRUG_CLASSES
-from cohortloom.runtime import scratch_folder
+from cohortloom.runtime import read_back, scratch_folder
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.feature_table import stream_feature_table
 from cohortloom.streaming.operators import daily_feed_counts, pair_feeds
@@ -102,7 +102,7 @@ def contact_vitals(spark: SparkSession, data_dir: str, state_dir: str | None = N
     pressures = stream_table(spark, data_dir, "bp_readings").select(KEY, CONTACT, SYSTOLIC)
     pairs = pair_feeds(bmi, pressures, [KEY, CONTACT])
     append_stream(pairs, path, progress).awaitTermination()
-    return spark.read.schema(pairs.schema).parquet(path)
+    return read_back(spark, pairs.schema, path)
 
 
 def cardiovascular_table(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

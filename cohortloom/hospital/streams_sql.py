@@ -7,8 +7,6 @@ SELECT DISTINCT result_id, pseudo_id, bepalingcode, {sql.number("uitslagnumeriek
 FROM lab_results WHERE pseudo_id IS NOT NULL AND bepalingcode IS NOT NULL
 """
 
-MEDICATION_FLAGS = f"SELECT * FROM {sql.DRUG_FLAGS} WHERE pseudo_id IS NOT NULL"
-
 FIRST_ADMISSIONS = f"SELECT * FROM {sql.FIRST_ADMISSION} WHERE pseudo_id IS NOT NULL"
 
 DAILY_LAB_COUNTS = f"""

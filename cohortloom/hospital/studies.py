@@ -84,8 +84,7 @@ def hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ACE inhibitor user, the non-user of the same sex, age and diabetes with the nearest pressure."""
-    strata = ["geslacht", AGE, "diabetes"]
-    cohort = drop_missing(_cohort(spark, data_dir), strata)
+    cohort, strata = _cohort(spark, data_dir), ["geslacht", AGE, "diabetes"]
     matches = match_nearest(cohort, KEY, is_case=F.col("ace") == 1, strata=strata, value=SYSTOLIC)
     return matches.withColumnRenamed("gap", "systolic_gap")
 

@@ -14,6 +14,7 @@ from cohortloom.hospital.tables import (
     CREATININE,
     DIAGNOSIS,
     DIASTOLIC,
+    DRUG_CODE,
     KEY,
     LAB_CODE,
     LAB_PANEL,
@@ -28,7 +29,7 @@ from cohortloom.operators.cleaning import drop_missing
 from cohortloom.operators.joins import coalesce_tables, fan_out, flag_above_limit
 from cohortloom.operators.pivot import matrix_columns, pivot, pivot_matrix, unpivot_matrix
 from cohortloom.plans.job import FeatureJob
-from cohortloom.runtime import scratch_folder
+from cohortloom.runtime import read_back, scratch_folder
 from cohortloom.sources.parquet import write_parquet
 
 # Flag columns and their Dutch search terms: diabetes, hypertension, heart failure, COPD, renal failure and stroke.
@@ -65,6 +66,11 @@ def condition_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return reductions.flag_keywords(read_table(spark, data_dir, "diagnoses"), KEY, DIAGNOSIS, CONDITIONS)
 
 
+def medication_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient with any dose, whether one was of an ACE inhibitor, and whether one was of a beta blocker."""
+    return reductions.flag_codes(read_table(spark, data_dir, "medications"), KEY, DRUG_CODE, presets.DRUG_CLASSES)
+
+
 def first_known_pressures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first known systolic and diastolic pressure, which may come from different readings."""
 
@@ -138,4 +144,4 @@ def lab_matrix(spark: SparkSession, data_dir: str, path: str | None = None) -> D
     aliases = matrix_columns(tests, LAB_CODE, "test_name", reserved=[KEY])
     matrix = pivot_matrix(results, KEY, LAB_CODE, LAB_VALUE, aliases, sequence="result_id")
     written = write_parquet(matrix, path or join(scratch_folder(spark, "matrix"), "lab_matrix.parquet"))
-    return unpivot_matrix(spark.read.schema(matrix.schema).parquet(written), KEY, LAB_CODE, "value", aliases)
+    return unpivot_matrix(read_back(spark, matrix.schema, written), KEY, LAB_CODE, "value", aliases)

@@ -120,13 +120,15 @@ def difference(df: DataFrame, name: str, *, start: str, end: str, level: str | N
     """
     if level not in DIFFERENCE_LEVELS:
         raise SpecError(f"Unknown level {level!r}; the levels are {DIFFERENCE_LEVELS}")
+    if text := [side for side in (start, end) if isinstance(type_of(df, side), StringType)]:
+        raise SpecError(f"Cannot subtract the text in {text}; parse it first")
     temporal = [dates.is_temporal(type_of(df, side)) for side in (start, end)]
     sides = [value_of(df, side) for side in (start, end)]
     if level == "year" or (level is None and not any(temporal)):
         earlier, later = (F.year(side) if is_time else side for side, is_time in zip(sides, temporal))
         return with_column(df, name, later - earlier)
     if not all(temporal):
-        raise SpecError(f"A duration needs two timestamps, but {start!r} or {end!r} is none; parse it first")
+        raise SpecError(f"A duration needs two timestamps, but {start!r} or {end!r} is none")
     earlier, later = (side.cast("timestamp_ntz") for side in sides)
     if level is None:
         return with_column(df, name, later - earlier)

@@ -9,12 +9,13 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.flags import exceeds, first_match, recoded
 from cohortloom.functions.missing import type_of, value_of
 from cohortloom.functions.names import Names, as_list, column, columns, find, require_distinct, resolve, resolve_all
-from cohortloom.operators.cleaning import drop_missing, rename_columns, select_columns, with_column
+from cohortloom.operators.cleaning import cast_to_text, drop_missing, rename_columns, select_columns, with_column
 from cohortloom.operators.reductions import Reduction, highest
 from cohortloom.operators.skew import balanced_join
 
@@ -39,9 +40,16 @@ def joined_names(tables: Mapping[str, Sequence[str]], keys: Names) -> dict[str,
 
 
 def _aligned(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str, DataFrame]:
+    """The tables with distinct column names and comparable keys.
+
+    Spark would compare a text key with a numeric one as numbers, and so merge the keys 007 and 7.
+    """
     names = joined_names({label: table.columns for label, table in tables.items()}, keys)
-    spelling = {key: key for key in keys}
-    return {label: rename_columns(table, names[label] | spelling) for label, table in tables.items()}
+    aligned = {label: rename_columns(table, names[label] | dict(zip(keys, keys))) for label, table in tables.items()}
+    for key in keys:
+        if len({isinstance(type_of(table, key), StringType) for table in tables.values()}) > 1:
+            aligned = {label: cast_to_text(table, key) for label, table in aligned.items()}
+    return aligned
 
 
 def join_on_entity(

@@ -40,6 +40,14 @@ class KdTree:
             self._low[2 * node : 2 * node + 2], self._high[2 * node : 2 * node + 2] = self._low[node], self._high[node]
             self._high[2 * node, axis] = self._low[2 * node + 1, axis] = self._cut[node]
 
+    def shrink_to(self, leaf_points: list[np.ndarray]) -> None:
+        """Tighten each node's box around all points that its leaves will ever hold, so that fewer are in reach."""
+        self._low[self.leaves :] = [points.min(axis=0) for points in leaf_points]
+        self._high[self.leaves :] = [points.max(axis=0) for points in leaf_points]
+        for node in reversed(range(1, self.leaves)):
+            self._low[node] = np.minimum(self._low[2 * node], self._low[2 * node + 1])
+            self._high[node] = np.maximum(self._high[2 * node], self._high[2 * node + 1])
+
     def locate(self, points: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """The leaf that each point belongs to."""
         nodes = np.ones(len(points), dtype=np.int64)
@@ -53,61 +61,75 @@ class KdTree:
         rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int64)
         for _ in range(self.depth):
             rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
-            outside = points[rows] - np.clip(points[rows], self._low[nodes], self._high[nodes])
-            near = np.einsum("ij,ij->i", outside, outside) < radii[rows] ** 2
+            outside = points[rows]
+            outside -= np.clip(outside, self._low[nodes], self._high[nodes])
+            near = _squared_norms(outside) < radii[rows] ** 2
             rows, nodes = rows[near], nodes[near]
         away = nodes - self.leaves != homes[rows]
         return rows[away], nodes[away] - self.leaves
 
 
 class PointIndex:
-    """Nearest-neighbour search over the points of one task."""
+    """Search for the ``k`` nearest among the points of one task.
+
+    Beyond a query's own leaf, only leaves are searched that could bring a neighbour ``1 + slack`` times nearer.
+    """
 
-    LEAF_SIZE = 128
-    QUERY_CHUNK = 8192
+    LEAF_SIZE = 192
+    QUERY_CHUNK = 4096
 
-    def __init__(self, points: np.ndarray, salts: np.ndarray, k: int):
-        self._points, self._k = points, k
+    def __init__(self, points: np.ndarray, salts: np.ndarray, k: int, slack: float):
+        self._points, self._k, self._slack = points, k, slack
         self._tree = KdTree(points, salts, max(self.LEAF_SIZE, k + 1))
         self._members = dict(_grouped(np.arange(len(points)), self._tree.locate(points, salts)))
+        self._tree.shrink_to([points[members] for members in self._members.values()])
 
     def search(
-        self, queries: np.ndarray, salts: np.ndarray, selves: np.ndarray, radii: np.ndarray, slack: float
+        self, queries: np.ndarray, salts: np.ndarray, selves: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Indices and distances of each query's ``k`` nearest points; a place left empty is infinitely far.
+        """Indices and distances of each query's nearest points within its limit; an empty place is infinitely far.
 
-        ``selves`` is a query's own index, which is skipped, or -1. Beyond a query's own leaf, only leaves are
-        searched that begin within its radius and could bring a neighbour ``1 + slack`` times nearer.
+        ``selves`` holds each query's own index among the points, which is skipped, or -1.
         """
         found = np.zeros((len(queries), self._k), dtype=np.int64)
         distances = np.full(found.shape, np.inf)
 
+        def to_beat(rows: np.ndarray) -> np.ndarray:
+            return np.minimum(limits[rows], distances[rows, -1])
+
         def visit(rows: np.ndarray, leaves: np.ndarray) -> None:
-            for leaf, visitors in _grouped(rows, leaves):
-                offered, lengths = self._nearest_in_leaf(leaf, queries[visitors], selves[visitors])
-                offered, lengths = np.hstack([found[visitors], offered]), np.hstack([distances[visitors], lengths])
+            for leaf, callers in _grouped(rows, leaves):
+                served, offered, lengths = self._offers(leaf, queries[callers], to_beat(callers))
+                callers = callers[served]
+                lengths[(offered == selves[callers, None]) | (lengths >= limits[callers, None])] = np.inf
+                offered, lengths = np.hstack([found[callers], offered]), np.hstack([distances[callers], lengths])
                 best = np.argsort(lengths, axis=1, kind="stable")[:, : self._k]
-                found[visitors] = np.take_along_axis(offered, best, 1)
-                distances[visitors] = np.take_along_axis(lengths, best, 1)
+                found[callers] = np.take_along_axis(offered, best, 1)
+                distances[callers] = np.take_along_axis(lengths, best, 1)
 
         homes = self._tree.locate(queries, salts)
         for chunk in np.array_split(np.argsort(homes), len(queries) // self.QUERY_CHUNK + 1):
             visit(chunk, homes[chunk])
-            worthwhile = np.minimum(radii[chunk], distances[chunk, -1] / (1 + slack))
-            rows, leaves = self._tree.reach(queries[chunk], worthwhile, homes[chunk])
+            rows, leaves = self._tree.reach(queries[chunk], to_beat(chunk) / (1 + self._slack), homes[chunk])
             visit(chunk[rows], leaves)
         return found, distances
 
-    def _nearest_in_leaf(self, leaf: int, queries: np.ndarray, selves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _offers(self, leaf: int, queries: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The queries for which a leaf has a nearer point, with its best points for them and their distances."""
         members = self._members[leaf]
         origin = self._points[members[0]]
         points, queries = self._points[members] - origin, queries - origin
         # One matrix product ranks the leaf's points. Only the best get their distance computed exactly.
-        ranking = np.einsum("ij,ij->i", points, points) - 2 * queries @ points.T
+        ranking = queries @ (-2 * points.T)
+        ranking += _squared_norms(points)
+        served = np.flatnonzero(ranking.min(axis=1) + _squared_norms(queries) <= to_beat**2)
         wanted = min(self._k + 1, len(members))
-        best = np.argpartition(ranking, wanted - 1, axis=1)[:, :wanted]
-        lengths = np.linalg.norm(points[best] - queries[:, None, :], axis=2)
-        return members[best], np.where(members[best] == selves[:, None], np.inf, lengths)
+        best = np.argpartition(ranking[served], wanted - 1, axis=1)[:, :wanted]
+        return served, members[best], np.sqrt(_squared_norms(points[best] - queries[served, None]))
+
+
+def _squared_norms(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", vectors, vectors)
 
 
 def _grouped(rows: np.ndarray, leaves: np.ndarray) -> list[tuple[int, np.ndarray]]:

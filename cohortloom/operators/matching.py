@@ -7,33 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.missing import is_finite, value_of
+from cohortloom.functions.missing import finite, value_of
 from cohortloom.functions.names import columns, resolve_all
+from cohortloom.operators.cleaning import drop_missing
 from cohortloom.operators.ordering import Running, running
+from cohortloom.operators.skew import balanced_join
 from cohortloom.runtime import materialize
 
 
 def match_nearest(df: DataFrame, key: str, *, is_case: Column, strata: Sequence[str], value: str) -> DataFrame:
     """Give each case the ``control_id`` in its stratum whose ``value`` is nearest, and the ``gap`` between them.
 
-    Controls are the rows where ``is_case`` is false; rows where it is null, or whose value is not finite, take no
-    part. Ties go to the smallest key, a control may serve many cases, and a case without any gets nulls. The
-    nearest control is the next one below or above in sorted order, so two scans find it without forming pairs.
+    Controls are the rows where ``is_case`` is false. Rows where it or the stratum is null, or whose value is not
+    finite, take no part. Ties go to the smallest key, a control may serve many cases, and a case without any gets
+    nulls. The nearest control is the next one below or above in sorted order, so two scans over each stratum's
+    distinct values find it without forming pairs.
     """
     strata = resolve_all(df.columns, strata)
-    people = df.where(is_case.isNotNull() & is_finite(value_of(df, value))).select(
-        *columns(strata), value_of(df, key).alias("_key"), value_of(df, value).alias("_value"), is_case.alias("_case")
-    )
-    # Of the controls that share a value only the smallest key can be chosen, so they shrink to one row.
-    line = people.groupBy(*columns(strata), "_value", "_case", F.when(F.col("_case"), F.col("_key")).alias("_case_key"))
-    points = materialize(line.agg(F.min("_key").alias("_key")), "matching")
-    control = F.when(~F.col("_case"), F.struct("_value", "_key"))
+    roles = [value_of(df, key).alias("_key"), finite(value_of(df, value)).alias("_value"), is_case.alias("_case")]
+    people = materialize(drop_missing(df.select(*columns(strata), *roles)), "people")
+    first_control = F.min(F.when(~F.col("_case"), F.col("_key"))).alias("_control")
+    points = materialize(people.groupBy(*columns(strata), "_value").agg(first_control), "points")
+    control = F.when(F.col("_control").isNotNull(), F.struct("_value", "_control"))
     beside = {"_below": Running("max", control), "_above": Running("min", control, backward=True)}
-    cases = running(points, strata, columns(["_value", "_case", "_key"]), beside).where("_case")
 
     def option(side: Column) -> Column:
         gap = F.abs(side["_value"] - F.col("_value"))
-        return F.when(side.isNotNull(), F.struct(gap.alias("gap"), side["_key"].alias("control_id")))
+        return F.when(side.isNotNull(), F.struct(gap.alias("gap"), side["_control"].alias("control_id")))
 
-    best = F.least(option(F.col("_below")), option(F.col("_above")))
-    return cases.select(F.col("_key").alias(key), best["control_id"].alias("control_id"), best["gap"].alias("gap"))
+    best = F.least(option(F.col("_below")), option(F.col("_above"))).alias("_best")
+    answers = running(points, strata, "_value", beside).select(*columns(strata), "_value", best)
+    matched = balanced_join(people.where("_case"), answers, [*strata, "_value"], unique="right")
+    return matched.select(F.col("_key").alias(key), "_best.control_id", "_best.gap")

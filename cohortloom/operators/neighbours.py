@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -39,45 +40,53 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
         F.xxhash64(value_of(df, key)).alias("salt"),
     )
 
-    def coordinates(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        flat = pa.compute.list_flatten(rows["vector"]).to_numpy()
-        return flat.reshape(len(rows), len(flat) // max(len(rows), 1)), rows["salt"].to_numpy()
+    def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        flat = pc.list_flatten(lists).to_numpy()
+        return flat.reshape(len(lists), len(flat) // max(len(lists), 1)).copy()
 
-    cells = KdTree(*coordinates(_sample(points)), SAMPLED_ROWS_PER_CELL)
+    def listed(rows: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * k, rows.ravel())
+
+    sample = _sample(points)
+    cells = KdTree(matrix(sample["vector"]), sample["salt"].to_numpy(), SAMPLED_ROWS_PER_CELL)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", pa.array(cells.locate(*coordinates(batch))))
-
-    def send_out(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("salt")
-        vectors, salts = coordinates(cell)
-        everyone, homes = np.arange(len(cell)), cell["cell"].to_numpy()
-        _, distances = PointIndex(vectors, salts, k).search(vectors, salts, everyone, np.zeros(len(cell)), slack)
-        radii = distances[:, -1] / (1 + slack)
-        travellers, destinations = cells.reach(vectors, radii, homes)
-        rows = np.concatenate([everyone, travellers])
-        sent = cell.take(rows).drop_columns("cell").append_column("cell", [np.concatenate([homes, destinations])])
-        return sent.append_column("radius", [radii[rows]]).append_column("visitor", [np.arange(len(rows)) >= len(cell)])
-
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("visitor", "ascending"), ("salt", "ascending")])
-        vectors, salts = coordinates(cell)
-        visitors = cell["visitor"].to_numpy()
-        selves = np.where(visitors, -1, np.arange(len(cell)))
-        index = PointIndex(vectors[~visitors], salts[~visitors], k)
-        found, distances = index.search(vectors, salts, selves, cell["radius"].to_numpy(), slack)
+            yield batch.append_column("cell", cells.locate(matrix(batch["vector"]), batch["salt"].to_numpy()))
+
+    def search_home(cell: pa.Table) -> pa.Table:
+        """Every row with the neighbours found here, and a copy for each cell that it has to visit."""
+        cell = cell.sort_by("id")
+        vectors, salts, homes = matrix(cell["vector"]), cell["salt"].to_numpy(), cell["cell"].to_numpy()
+        everyone = np.arange(len(cell))
+        index = PointIndex(vectors, salts, k, slack)
+        found, distances = index.search(vectors, salts, everyone, np.full(len(cell), np.inf))
+        travellers, destinations = cells.reach(vectors, distances[:, -1] / (1 + slack), homes)
+        rows, visitors = np.concatenate([everyone, travellers]), np.arange(len(cell) + len(travellers)) >= len(cell)
+        added = [np.concatenate([homes, destinations]), visitors, listed(found[rows]), listed(distances[rows])]
+        return pa.table([*cell.drop_columns("cell").take(rows).columns, *added], sent_schema.names)
+
+    def receive_visitors(cell: pa.Table) -> pa.Table:
+        """The pairs that the cell's own rows came with, and those that it has for its visitors."""
+        cell = cell.sort_by([("visitor", "ascending"), ("id", "ascending")])
+        vectors, found, distances = (matrix(cell[name]) for name in ("vector", "found", "distances"))
+        salts, visitors = cell["salt"].to_numpy(), cell["visitor"].to_numpy()
+        found[visitors], distances[visitors] = PointIndex(vectors[~visitors], salts[~visitors], k, slack).search(
+            vectors[visitors], salts[visitors], np.full(visitors.sum(), -1), distances[visitors, -1]
+        )
         rows, places = np.nonzero(np.isfinite(distances))
         pairs = [cell["id"].take(rows), cell["id"].take(found[rows, places]), distances[rows, places]]
-        return pa.table(pairs, ["id", "neighbour_id", "distance"])
+        return pa.table(pairs, pair_schema.names)
 
+    id_type = type_of(df, key)
     assigned_schema = StructType(list(points.schema)).add("cell", "long")
-    sent_schema = StructType(list(assigned_schema)).add("radius", "double").add("visitor", "boolean")
-    pair_schema = StructType().add("id", type_of(df, key)).add("neighbour_id", type_of(df, key)).add("distance", "double")
+    carried = StructType.fromDDL("visitor boolean, found array<bigint>, distances array<double>")
+    sent_schema = StructType([*assigned_schema, *carried])
+    pair_schema = StructType().add("id", id_type).add("neighbour_id", id_type).add("distance", "double")
     # A cell's rows are few bytes but much work, so the task count is set here and not by their size.
     assigned = points.mapInArrow(assign, assigned_schema).repartition(cells.leaves, "cell")
-    sent = assigned.groupBy("cell").applyInArrow(send_out, sent_schema)
-    pairs = sent.repartition(cells.leaves, "cell").groupBy("cell").applyInArrow(search, pair_schema)
+    sent = assigned.groupBy("cell").applyInArrow(search_home, sent_schema)
+    pairs = sent.repartition(cells.leaves, "cell").groupBy("cell").applyInArrow(receive_visitors, pair_schema)
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     ranked = pairs.select(F.col("id").alias(key), rank.alias("rank"), "neighbour_id", "distance")
     return ranked.where(F.col("rank") <= k)

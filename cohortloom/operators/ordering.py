@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from cohortloom.functions.flags import as_flag
-from cohortloom.functions.missing import nulls_last_key, value_of
+from cohortloom.functions.dates import is_temporal, moment, seconds_between
+from cohortloom.functions.missing import type_of, value_of
 from cohortloom.functions.names import Names, as_list, columns
-from cohortloom.runtime import broadcast_now, shuffle_partitions
+from cohortloom.runtime import broadcast_now, materialize, shuffle_partitions
 
 ROWS_PER_SLICE = 5_000_000
 MAX_SLICES = 50_000
 SAMPLED_ROWS_PER_SLICE = 24
 
 _FOLDS = {"sum": F.sum, "min": F.min, "max": F.max}
-_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
+# Spark's increasing ids hold the row's number within its task in this many bits, and the task's number above them.
+_ROW_NUMBER_BITS = 33
 
 
 class Running(NamedTuple):
@@ -30,90 +33,89 @@ class Running(NamedTuple):
     backward: bool = False
 
 
+def _ascending(df: DataFrame, order_by: Names) -> list[Column]:
+    return [value_of(df, name).asc_nulls_last() for name in as_list(order_by)]
+
+
 def sort_rows(df: DataFrame, order_by: Names) -> DataFrame:
     """Sort the whole table ascending, with nulls and NaNs last."""
-    return df.orderBy(*[value_of(df, name).asc_nulls_last() for name in as_list(order_by)])
+    return df.orderBy(*_ascending(df, order_by))
 
 
 def preview(df: DataFrame, order_by: Names, rows: int = 20, position: str = "position") -> DataFrame:
     """The first ``rows`` rows by ``order_by``, numbered from 1. Each task hands on only its own first rows."""
-    place = Window.orderBy(*[value_of(df, name).asc_nulls_last() for name in as_list(order_by)])
-    return sort_rows(df, order_by).limit(rows).select(F.row_number().over(place).alias(position), "*")
+    place = F.row_number().over(Window.orderBy(*_ascending(df, order_by)))
+    return sort_rows(df, order_by).limit(rows).select(place.alias(position), "*")
 
 
 def number_rows(df: DataFrame, order_by: Names, position: str = "position") -> DataFrame:
-    """Add each row's place in the sorted table, from 1 and without gaps. Missing values go last."""
-    order = [value_of(df, name) for name in as_list(order_by)]
-    return running(df, [], order, {position: Running("sum", F.lit(1))}).select(*columns([position, *df.columns]))
+    """Add each row's place in the sorted table, from 1 and without gaps. Missing values go last.
 
+    Each task of a distributed sort numbers its own rows, and the sizes of the tasks before it are added afterwards.
+    """
+    # The input partition breaks ties, so that even a flood of equal rows is shared out between tasks.
+    ordered = sort_rows(df.withColumn("_origin", F.spark_partition_id()), [*as_list(order_by), "_origin"])
+    numbered = materialize(ordered.drop("_origin").withColumn("_id", F.monotonically_increasing_id()), "sorted")
+    numbered = numbered.withColumn("_task", F.shiftright("_id", _ROW_NUMBER_BITS))
+    tasks = numbered.groupBy("_task").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    shifts = tasks.select("_task", (F.sum("_rows").over(Window.orderBy("_task")) - F.col("_last_id")).alias("_shift"))
+    place = F.col("_id") + F.col("_shift")
+    return numbered.join(broadcast_now(shifts), "_task").select(place.alias(position), *columns(df.columns))
 
-def running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: Mapping[str, Running]) -> DataFrame:
-    """Add running totals within each group of ``keys``, ascending by ``order`` with nulls last.
+
+def running(df: DataFrame, keys: Sequence[str], order_by: str, totals: Mapping[str, Running]) -> DataFrame:
+    """Add running totals within each group of ``keys``, along a number or time column with missing values last.
 
     A window would sort each group in one task. Here a large group is cut into slices of its order, each slice is
-    scanned by itself, and the totals of the slices before it are added afterwards. Rows that tie in ``order``
-    share a slice, so aggregate ties first or add a tie-break. ``df`` is read several times: pass a plain scan or
-    a materialized table.
+    scanned by itself, and the totals of the slices before it are added afterwards. A group may hold each value of
+    ``order_by`` only once, so aggregate ties first. ``df`` is read several times: pass a materialized table.
     """
+    order = value_of(df, order_by)
+    place = seconds_between(moment("1970-01-01"), order) if is_temporal(type_of(df, order_by)) else order
     inputs = {f"_input_{index}": total for index, total in enumerate(totals.values())}
-    group = F.struct(*columns(keys)) if keys else F.lit(0)
-    rows = df.withColumns({"_group": group, **{name: total.value for name, total in inputs.items()}})
-    point = F.struct(F.xxhash64("_group").alias("group"), nulls_last_key(order).alias("order"))
-    large_groups, cuts = _choose_cuts(rows.select(point.alias("point")))
+    values = {name: total.value for name, total in inputs.items()}
+    rows = df.withColumns({"_group": F.struct(*columns(keys)), "_place": place.cast("double"), **values})
+    large_groups, cuts = _choose_cuts(rows)
     if not cuts:
         scanned = [_scan(name, total, ["_group"], order) for name, total in inputs.items()]
-        return rows.withColumns(dict(zip(totals, scanned))).drop("_group", *inputs)
+        return rows.withColumns(dict(zip(totals, scanned))).drop("_group", "_place", *inputs)
 
     is_large = F.xxhash64("_group").isin(large_groups)
-    rows = _with_slice(rows.withColumn("_point", F.when(is_large, point)), cuts)
+    rows = rows.withColumn("_place", F.coalesce(F.when(is_large, F.col("_place")), F.lit(math.inf)))
+    slicer = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_place", outputCol="_slice")
+    rows = slicer.transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
+
     per_slice = [_FOLDS[total.fold](name).alias(name) for name, total in inputs.items()]
-    slice_totals = rows.where(is_large).groupBy("_group", "_slice").agg(*per_slice)
-    carried = {
-        f"_carry{name}": _scan(name, total, ["_group"], [F.col("_slice")], inclusive=False)
-        for name, total in inputs.items()
-    }
-    # A cut adds at most two slices, so this table is bounded by MAX_SLICES whatever the size of the data.
-    carries = broadcast_now(slice_totals.withColumns(carried).drop(*inputs))
+    carried = {f"_carry{name}": _scan(name, total, ["_group"], F.col("_slice"), -1) for name, total in inputs.items()}
+    carries = rows.where(is_large).groupBy("_group", "_slice").agg(*per_slice).withColumns(carried).drop(*inputs)
     within = rows.withColumns({name: _scan(name, total, ["_group", "_slice"], order) for name, total in inputs.items()})
     combined = [_combine(total.fold, F.col(name), F.col(f"_carry{name}")) for name, total in inputs.items()]
     return (
         within.join(carries, ["_group", "_slice"], "left")
         .withColumns(dict(zip(totals, combined)))
-        .drop("_group", "_slice", *inputs, *carried)
+        .drop("_group", "_place", "_slice", *inputs, *carried)
     )
 
 
-def _scan(name: str, total: Running, within: list[str], order: Sequence[Column], inclusive: bool = True) -> Column:
-    direction = [value.desc_nulls_first() if total.backward else value.asc_nulls_last() for value in order]
-    frame = Window.partitionBy(*within).orderBy(*direction)
-    return _FOLDS[total.fold](name).over(frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+def _choose_cuts(rows: DataFrame) -> tuple[list[int], list[float]]:
+    """The hashes of the groups that outgrow a slice, and where to cut them: at most about ``MAX_SLICES`` of each.
+
+    They come from a sample and are constants from then on, so retried tasks slice alike.
+    """
+    size = rows.count()
+    slices = min(MAX_SLICES, max(4 * shuffle_partitions(rows.sparkSession), size // ROWS_PER_SLICE))
+    sample = rows.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(size, 1)), 0)
+    ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
+    cuts = ranked.where((F.col("_rank") % SAMPLED_ROWS_PER_SLICE == 0) & (F.abs("_place") < math.inf))
+    return cuts.agg(F.collect_set(F.xxhash64("_group")), F.collect_set("_place")).first()
+
+
+def _scan(name: str, total: Running, within: list[str], order: Column, last_row: int = Window.currentRow) -> Column:
+    frame = Window.partitionBy(*within).orderBy(order.desc_nulls_first() if total.backward else order.asc_nulls_last())
+    return _FOLDS[total.fold](name).over(frame.rowsBetween(Window.unboundedPreceding, last_row))
 
 
 def _combine(fold: str, own: Column, carried: Column) -> Column:
     if fold == "sum":
         return F.coalesce(own + carried, own, carried)
     return F.least(own, carried) if fold == "min" else F.greatest(own, carried)
-
-
-def _choose_cuts(points: DataFrame) -> tuple[list[int], list[str]]:
-    """The hashes of the groups that outgrow a slice, and ascending points, as JSON, at which to cut them.
-
-    The cuts come from a sample of bounded size and are constants from then on, so retried tasks slice alike.
-    """
-    rows = points.count()
-    slices = min(MAX_SLICES, max(4 * shuffle_partitions(points.sparkSession), rows // ROWS_PER_SLICE))
-    sample = points.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(rows, 1)), 0)
-    place = F.row_number().over(Window.partitionBy("point.group").orderBy("point.order"))
-    cuts = sample.withColumn("place", place).where(F.col("place") % SAMPLED_ROWS_PER_SLICE == 0)
-    encoded = F.transform(F.sort_array(F.collect_list("point")), lambda cut: F.to_json(cut, _EXACT_JSON))
-    return cuts.agg(F.collect_set("point.group"), encoded).first()
-
-
-def _with_slice(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Replace ``_point`` by ``_slice``, the number of cuts up to it: a binary search, one binary digit per step."""
-    cuts_type = ArrayType(rows.schema["_point"].dataType)
-    rows = rows.withColumn("_slice", F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        deciding = F.from_json(F.lit(f"[{','.join(cuts[(1 << power) - 1 :: 2 << power])}]"), cuts_type, _EXACT_JSON)
-        rows = rows.withColumn("_slice", 2 * F.col("_slice") + as_flag(F.get(deciding, "_slice") <= F.col("_point")))
-    return rows.drop("_point")

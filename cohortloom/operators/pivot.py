@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import SpecError
 from cohortloom.functions.missing import all_present, nulls_last_key, type_of, value_of
 from cohortloom.functions.names import Names, as_list, column, columns, quoted, require_distinct, resolve, resolve_all
+from cohortloom.operators.joins import stack
 from cohortloom.operators.reductions import Reduction, Summary
 
 ORDERED_AGGREGATES = {"first": F.min_by, "last": F.max_by}
@@ -20,6 +21,9 @@ AGGREGATES = sorted(ORDERED_AGGREGATES | UNORDERED_AGGREGATES)
 
 MAX_MATRIX_COLUMNS = 10_000
 
+# Spark compiles a stage only up to 100 columns, so a wider matrix is read in strips.
+COLUMNS_PER_SCAN = 70
+
 
 def filter_codes(df: DataFrame, code: str, codes: Iterable[Any]) -> DataFrame:
     """Keep the rows with a listed code. Codes are read as the column's type, so ``"007"`` finds the integer 7."""
@@ -145,6 +149,13 @@ def pivot_matrix(
 def unpivot_matrix(wide: DataFrame, keys: Names, code: str, value: str, aliases: Mapping[Any, str]) -> DataFrame:
     """Back to long form: one row per non-null cell, with the code of its column."""
     keys = columns(resolve_all(wide.columns, keys))
-    cells = F.expr(f"array({', '.join(map(quoted, aliases.values()))})")
-    long = wide.select(*keys, F.posexplode(cells).alias("_place", value)).where(column(value).isNotNull())
-    return long.select(*keys, F.lit(list(aliases))[F.col("_place")].alias(code), column(value))
+    if not aliases:
+        return wide.select(*keys, F.lit("").alias(code), F.lit(0.0).alias(value)).limit(0)
+
+    def unpivot(codes: list[Any]) -> DataFrame:
+        cells = F.expr(f"array({', '.join(quoted(aliases[listed]) for listed in codes)})")
+        long = wide.select(*keys, F.posexplode(cells).alias("_place", value)).where(column(value).isNotNull())
+        return long.select(*keys, F.get(F.lit(codes), "_place").alias(code), column(value))
+
+    listed = list(aliases)
+    return stack(unpivot(listed[at : at + COLUMNS_PER_SCAN]) for at in range(0, len(listed), COLUMNS_PER_SCAN))

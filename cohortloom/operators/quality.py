@@ -41,37 +41,22 @@ def repeat_audit(df: DataFrame, key: str, code: str, value: str, more_than: int
 
 def source_quality(sources: Mapping[str, DataFrame], entities: DataFrame, key: str) -> DataFrame:
     """Per source, its rows, those without a key, with an unknown key or repeated, and the entities it covers."""
-
-    def rows_per_key(label: str, df: DataFrame) -> DataFrame:
-        copies = nans_to_nulls(df).groupBy(*columns(df.columns)).agg(F.count("*").alias("_copies"))
-        return copies.select(F.lit(label).alias("_source"), value_of(df, key).alias("_key"), "_copies")
-
-    per_key = (
-        stack(rows_per_key(label, df) for label, df in sources.items())
-        .groupBy("_source", "_key")
-        .agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_distinct"))
-    )
+    keys = stack(df.select(F.lit(label).alias("source"), value_of(df, key).alias("_key")) for label, df in sources.items())
     known = entities.select(value_of(entities, key).alias("_key"), F.lit(1).alias("_known"))
+    per_key = keys.groupBy("source", "_key").agg(F.count("*").alias("_rows")).join(known, "_key", "left")
+    distinct = [
+        nans_to_nulls(df).distinct().agg(F.lit(label).alias("source"), F.count("*").alias("_distinct"))
+        for label, df in sources.items()
+    ]
     rows, keyless = F.col("_rows"), F.col("_key").isNull()
-    figures = {
-        "n_rows": rows,
-        "null_key_rows": F.when(keyless, rows),
-        "orphan_rows": F.when(~keyless & F.col("_known").isNull(), rows),
-        "repeated_rows": rows - F.col("_distinct"),
-        "entities_covered": F.col("_known"),
-    }
-    totals = (
-        per_key.join(known, "_key", "left")
-        .groupBy(F.col("_source").alias("source"))
-        .agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])
+    totals = stack([per_key, *distinct]).groupBy("source").agg(
+        F.sum(rows).alias("n_rows"),
+        F.sum(F.when(keyless, rows)).alias("null_key_rows"),
+        F.sum(F.when(~keyless & F.col("_known").isNull(), rows)).alias("orphan_rows"),
+        (F.sum(rows) - F.sum("_distinct")).alias("repeated_rows"),
+        F.sum("_known").alias("entities_covered"),
     )
-    return _with_every_label(totals, "source", sources)
-
-
-def _with_every_label(counts: DataFrame, name: str, labels: Iterable[str]) -> DataFrame:
-    """Give a label that no row earned its line of zeros."""
-    listed = counts.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(name))
-    return listed.join(counts, name, "left").na.fill(0)
+    return totals.na.fill(0)
 
 
 def unmapped_values(df: DataFrame, key: str, name: str, known: DataFrame | Iterable[str]) -> DataFrame:
@@ -89,8 +74,12 @@ def unmapped_values(df: DataFrame, key: str, name: str, known: DataFrame | Itera
 
 def attrition(df: DataFrame, exclusions: Mapping[str, Column], count: str = "n_rows") -> DataFrame:
     """Count the rows by ``outcome``: the first of the named exclusions that applies, else ``kept``."""
-    counts = df.groupBy(first_match(exclusions, "kept").alias("outcome")).agg(F.count("*").alias(count))
-    return _with_every_label(counts, "outcome", [*exclusions, "kept"])
+    judged = df.select(first_match(exclusions, "kept").alias("outcome"))
+    lines = [
+        F.struct(F.lit(outcome).alias("outcome"), F.count_if(F.col("outcome") == outcome).alias(count))
+        for outcome in [*exclusions, "kept"]
+    ]
+    return judged.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

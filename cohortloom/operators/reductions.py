@@ -61,7 +61,8 @@ class Reduction:
         keys = columns(self.keys)
         rows = self.rows if self.keep_null_keys else self.rows.where(all_present(keys))
         folded = (summary.fold(summary.contribution) for summary in self.summaries)
-        return rows.groupBy(*keys).agg(*[value.alias(name) for fold in folded for name, value in fold.items()])
+        aggregates = [value.alias(name) for fold in folded for name, value in fold.items()]
+        return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
 
 
 def highest(name: str, value: Column) -> Summary:

@@ -50,7 +50,7 @@ def describe_groups(
     value, rows = F.col("_value"), F.col("_rows")
     counted = F.when(value.isNotNull(), rows)
     from_both_ends = {"_up_to": Running("sum", counted), "_from": Running("sum", counted, backward=True)}
-    ranked = running(materialize(histogram, "histogram"), [group, "_output"], [value], from_both_ends)
+    ranked = running(materialize(histogram, "histogram"), [group, "_output"], "_value", from_both_ends)
 
     def of(output: str, figure: Column) -> Column:
         return F.when(F.col("_output") == output, figure)

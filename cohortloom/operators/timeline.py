@@ -28,21 +28,21 @@ def _measurements(df: DataFrame, value: str, *names: str) -> DataFrame:
     return _complete(df, *names, value).where(is_finite(column(value)))
 
 
-def as_of(moments: DataFrame, features: Mapping[str, DataFrame], key: str, at: str) -> DataFrame:
+def as_of(moments: DataFrame, features: Mapping[str, DataFrame], key: str, at: str, *, ahead: bool = False) -> DataFrame:
     """Give each distinct ``(key, at)`` of ``moments`` the latest value of every feature at or before that time.
 
     Each feature is a table with ``key``, ``at`` and a column named like the feature. Missing values and times are
     ignored, and of values with one time the smallest counts. Moments and records are laid on one timeline and
-    scanned once, so no record is ever paired with each of its key's moments.
+    scanned once, so no record is ever paired with each of its key's moments. With ``ahead``, a moment gets the
+    earliest value at or after it instead, which suits outcomes.
     """
     events = [_complete(moments, key, at).withColumn("_asked", F.lit(True))]
     events += [_complete(records, key, at, name) for name, records in features.items()]
     at_once = [F.max("_asked").alias("_asked"), *[F.min(column(name)).alias(name) for name in features]]
     timeline = materialize(stack(events).groupBy(column(key), column(at)).agg(*at_once), "timeline")
-    latest = {
-        name: Running("max", F.when(column(name).isNotNull(), F.struct(column(at), column(name)))) for name in features
-    }
-    answered = running(timeline, [key], [column(at)], latest).where("_asked")
+    dated = {name: F.when(column(name).isNotNull(), F.struct(column(at), column(name))) for name in features}
+    nearest = {name: Running("min" if ahead else "max", value, backward=ahead) for name, value in dated.items()}
+    answered = running(timeline, [key], at, nearest).where("_asked")
     return answered.select(column(key), column(at), *[column(name)[name].alias(name) for name in features])
 
 

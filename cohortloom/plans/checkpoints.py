@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from cohortloom.filesystem import Location
 from cohortloom.plans.spec import JobSpec, Source
 from cohortloom.plans.transforms import Transform
+from cohortloom.runtime import read_back
 from cohortloom.sources.parquet import write_parquet
 
 MANIFEST = "_manifest.json"
@@ -50,11 +51,11 @@ class Checkpoint:
         return self._manifest["figures"]
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(self._manifest["schema"])).parquet(self.path)
+        return read_back(self.spark, StructType.fromJson(self._manifest["schema"]), self.path)
 
     def write(self, table: DataFrame) -> DataFrame:
         """Write the data and return it as written. No later run will use it until :meth:`seal` is called."""
-        return self.spark.read.schema(table.schema).parquet(write_parquet(table, self.path))
+        return read_back(self.spark, table.schema, write_parquet(table, self.path))
 
     def seal(self, schema: StructType, figures: Mapping[str, Any]) -> None:
         self._manifest = {

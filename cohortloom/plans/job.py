@@ -23,7 +23,7 @@ from cohortloom.plans.origins import FileOrigin
 from cohortloom.plans.report import RunReport
 from cohortloom.plans.spec import Source, SpecLike, parse_spec
 from cohortloom.plans.transforms import Result, Transform, Transformer, as_table
-from cohortloom.runtime import in_parallel
+from cohortloom.runtime import in_parallel, read_back
 from cohortloom.sources.parquet import write_parquet
 from cohortloom.sources.warehouse import Connection
 
@@ -141,7 +141,7 @@ class FeatureJob:
         in_parallel(self.spark, self._build, runs)
         joins, unreadable = {}, {}
         final = self.finish(self.join({run.source.label: run.table for run in runs}, joins), unreadable)
-        written = self.spark.read.schema(final.schema).parquet(write_parquet(final, path))
+        written = read_back(self.spark, final.schema, write_parquet(final, path))
 
         report = replace(self._report(runs), output_path=path)
         rows = runs[0].figures["rows"]

@@ -127,17 +127,20 @@ def _labels(names: Sequence[str]) -> dict[str, str]:
     return {name: stem if uses[stem.lower()] == 1 else tidy(name) for name, stem in stems.items()}
 
 
+def _lists_aliases(pairs: Any) -> bool:
+    return isinstance(pairs, list) and all(isinstance(pair, Mapping) for pair in pairs)
+
+
 def _long_table(name: str, entries: Sequence[Any], options: Mapping[str, Any]) -> LongTable | None:
     """Read ``[key, code, {value: [{code: alias}, ...]}]``; a plain list of names is a wide table."""
     match entries:
         case [str(), *others] if all(isinstance(other, str) for other in others):
             _reject_unknown(options, TABLE_OPTIONS - PIVOT_OPTIONS, f"option for the wide table {name}")
             return None
-        case [str(), str(code), dict(values)] if len(values) == 1:
-            ((value, listed),) = values.items()
+        case [str(), str(code), dict(values)] if len(values) == 1 and _lists_aliases(*values.values()):
+            ((value, pairs),) = values.items()
         case _:
             raise SpecError(f"{name} must be [key, column, ...] or [key, code, {{value: [{{code: alias}}, ...]}}]")
-    pairs = [listed] if isinstance(listed, Mapping) else listed
     aliases = {listed_code: alias for pair in pairs for listed_code, alias in pair.items()}
     table = LongTable(code, value, aliases, **{option: options[option] for option in PIVOT_OPTIONS & set(options)})
     check_aggregates(as_list(table.agg))

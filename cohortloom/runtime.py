@@ -10,9 +10,10 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortloom.errors import SpecError
-from cohortloom.filesystem import Location
+from cohortloom.filesystem import Location, literal
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -50,15 +51,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(Location(spark, shared).make_temporary_folder(f"cohortloom-{label}"))
 
 
+def read_back(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
+    """Read Parquet tables whose schema is known, which saves looking it up and also works without any rows."""
+    return spark.read.schema(schema).parquet(*map(literal, paths))
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into shared scratch space, for a step that reads it several times.
 
     Unlike a cache, the written table survives the loss of executors, and later reads prune its columns.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, label)
+    folder = scratch_folder(df.sparkSession, label)
     df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return read_back(df.sparkSession, df.schema, folder)
 
 
 def broadcast_now(bounded: DataFrame) -> DataFrame:

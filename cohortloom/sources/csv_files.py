@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortloom.functions.names import column, resolve, resolve_all
+from cohortloom.errors import SpecError
+from cohortloom.functions.names import column, columns, resolve, resolve_all
 from cohortloom.sources.listing import file_position
 
 NULL_VALUES = ("", "NA")
@@ -17,10 +19,11 @@ NULL_VALUES = ("", "NA")
 _UNUSED_NULL_TOKEN = "\x00null\x00"
 
 # What every cell of a column must look like for the column to be inferred as each type, narrowest first.
+# A leading zero marks a code or pseudonym, which has to stay text: 007 is not 7.
 _TYPE_SHAPES = {
-    "bigint": r"[+-]?\d{1,18}",
-    "decimal(38, 0)": r"[+-]?\d{1,38}",
-    "double": r"(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan",
+    "bigint": r"(?!0\d)[+-]?\d{1,19}",
+    "decimal(38, 0)": r"(?!0\d)[+-]?\d{1,38}",
+    "double": r"(?i)(?!0\d)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan",
     "boolean": r"(?i)true|false",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,9})?",
 }
@@ -37,7 +40,7 @@ def read_csv(
     delimiter: str = ",",
     multiline: bool = True,
 ) -> DataFrame:
-    """Read the named columns of CSV files that share one header.
+    """Read the named columns of CSV files that share one header and line ending.
 
     ``schema`` gives types by column name: other columns stay text, and a cell that does not fit its type is
     an error. Without it, types are inferred in one more pass. ``null_values`` are read as null, as is a cell
@@ -56,21 +59,28 @@ def read_csv(
 
 
 def _read_text(spark: SparkSession, path: str, delimiter: str, multiline: bool) -> DataFrame:
-    reader = spark.read.options(
+    """All columns as text. A file whose header or line ending differs from the first one found fails the read."""
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        raise SpecError(f"{path} holds no CSV header")
+    header = next(csv.reader([first_line.value], delimiter=delimiter))
+    # Data frame libraries write their row index as a column without a name, which Spark reads like any empty cell.
+    unnamed = "" if first_line.value.startswith('""') else _UNUSED_NULL_TOKEN
+    # Left to detect the line ending, the parser would also rewrite the ones inside cells.
+    ending = "\r\n" if first_line.value.endswith("\r") else "\n"
+    text = spark.read.csv(
+        path,
+        StructType([StructField(name or unnamed, StringType()) for name in header]),
         header=True,
         sep=delimiter,
         escape='"',
         multiLine=multiline,
+        lineSep=ending if multiline else None,
         nullValue=_UNUSED_NULL_TOKEN,
         enforceSchema=False,
         mode="FAILFAST",
     )
-    if not multiline:
-        return reader.csv(path)
-    # Left to detect the line ending, the parser also rewrites the ones inside cells, so the header decides.
-    text = reader.csv(path, lineSep="\n")
-    first_line = spark.read.text(path, lineSep="\n").first()
-    return reader.csv(path, lineSep="\r\n") if first_line and first_line.value.endswith("\r") else text
+    return text.select(*columns(name for name in header if name))
 
 
 def _declared_types(schema: StructType | str, header: Sequence[str]) -> dict[str, str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import SpecError
 from cohortloom.operators.cleaning import nans_to_nulls
-from cohortloom.sources.csv import read_csv
+from cohortloom.sources.csv_files import read_csv
 from cohortloom.sources.feather import read_feather
 from cohortloom.sources.parquet import read_parquet
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from cohortloom.errors import SpecError
 from cohortloom.filesystem import Location, join
 from cohortloom.functions.names import Names, as_list, columns, quoted
+from cohortloom.runtime import read_back
 
 _DELETED = "_deleted"
 _VERSION = "_version"
@@ -44,11 +45,11 @@ class KeyedTable:
         schema = StructType.fromJson(commit["schema"])
         if commit["snapshot"] is None:
             return self.spark.createDataFrame([], schema)
-        snapshot = self.spark.read.schema(schema).parquet(self._folder(commit["snapshot"]))
+        snapshot = read_back(self.spark, schema, self._folder(commit["snapshot"]))
         if not commit["changes"]:
             return snapshot
         change_schema = StructType(list(schema.fields)).add(_DELETED, "boolean").add(_VERSION, "long")
-        changes = self.spark.read.schema(change_schema).parquet(*map(self._folder, commit["changes"]))
+        changes = read_back(self.spark, change_schema, *map(self._folder, commit["changes"]))
         # Within one merge, a key that is both deleted and written ends up written.
         newest = F.max_by(F.struct("*"), F.struct(_VERSION, ~F.col(_DELETED)))
         latest = changes.groupBy(*columns(self.keys)).agg(newest.alias("_row")).select("_row.*")

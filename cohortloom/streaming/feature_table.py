@@ -40,13 +40,18 @@ def stream_feature_table(job: FeatureJob, table: KeyedTable, progress: str, ever
     require_unique(spine, key, "A static source")
     state = _shared_state(feeds, names, key)
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            # The first batch also brings in the keys that have no records yet.
-            table.replace(job.finish(spine.join(changed.persist(), key, "left")))
-        else:
-            table.merge(job.finish(spine.join(changed.persist(), key)), delete=changed)
-        changed.unpersist()
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Reading a batch is what advances the state, so it is read once and in full, whatever the joins need.
+        changed = batch.repartition(column(key)).persist()
+        try:
+            changed.count()
+            if batch_id == 0:
+                # The first batch also brings in the keys that have no records yet.
+                table.replace(job.finish(spine.join(changed, key, "left")))
+            else:
+                table.merge(job.finish(spine.join(changed, key)), delete=changed)
+        finally:
+            changed.unpersist()
 
     nothing_yet = job.spark.createDataFrame([], state.schema)
     table.create(job.finish(spine.join(nothing_yet, key, "left")).schema)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortloom.filesystem import Location, join
+from cohortloom.filesystem import Location, literal
 from cohortloom.operators.cleaning import nans_to_nulls
 from cohortloom.runtime import is_local
 
@@ -21,6 +20,7 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _changing_settings = threading.Lock()
@@ -40,9 +40,8 @@ def read_feed(
     """
     location = Location(spark, path)
     if location.is_file():
-        # The file source takes folders and patterns only.
-        literal = re.sub(r"([\\*?\[\]{},])", r"\\\1", location.name)
-        path = join(str(location.parent), f"{{{literal}}}")
+        # The file source takes folders and patterns only, so the name becomes a pattern that matches just itself.
+        path = f"{literal(path[:-1])}[{path[-1]}]"
     limit = {"maxFilesPerTrigger": max_batch_files} if max_batch_files else {"maxBytesPerTrigger": max_batch_bytes}
     return nans_to_nulls(spark.readStream.schema(schema).options(**limit).parquet(path))
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.functions.flags import first_match
 from cohortloom.functions.names import Names, resolve_all
+from cohortloom.runtime import read_back
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.feeds import start
 
@@ -60,5 +61,5 @@ class Landing:
         return self._stored("quarantined")
 
     def _stored(self, verdict: str) -> DataFrame:
-        stored = self.spark.read.schema(self._rows.schema).parquet(self.path)
+        stored = read_back(self.spark, self._rows.schema, self.path)
         return stored.where(F.col("verdict") == verdict).drop("verdict")
