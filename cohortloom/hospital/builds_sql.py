@@ -79,7 +79,8 @@ CHANGES_SINCE_2024 = f"""
 SELECT pseudo_id, change, CASE WHEN change = 'update' THEN differing END AS changed_columns
 FROM (
     SELECT coalesce(o.pseudo_id, n.pseudo_id) AS pseudo_id, concat_ws(',', {_DIFFERING_NAMES}) AS differing,
-           CASE WHEN o.pseudo_id IS NULL THEN 'insert' WHEN n.pseudo_id IS NULL THEN 'delete' ELSE 'update' END AS change
+           CASE WHEN o.pseudo_id IS NULL THEN 'insert' WHEN n.pseudo_id IS NULL THEN 'delete'
+                ELSE 'update' END AS change
     FROM (WITH {_RECORDS_BEFORE_2024} {CARDIOVASCULAR_TABLE}) o
     FULL JOIN ({CARDIOVASCULAR_TABLE}) n ON o.pseudo_id = n.pseudo_id
 )

@@ -95,12 +95,15 @@ def daily_lab_counts(spark: SparkSession, data_dir: str, state_dir: str | None =
     return _keep_current(counts, ["day", LAB_CODE], state_dir)
 
 
-def contact_vitals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The distinct pairs of a BMI and a systolic pressure from one visit, whichever feed brings its half first."""
+def contact_vitals(spark: SparkSession, data_dir: str, state_dir: str | None = None, lanes: int = 1) -> DataFrame:
+    """The distinct pairs of a BMI and a systolic pressure from one visit, whichever feed brings its half first.
+
+    Only a visit's distinct values reach the join. Raise ``lanes`` if a monitor feeds very many of them.
+    """
     path, progress = _table_and_progress(spark, state_dir)
     bmi = stream_table(spark, data_dir, "bmi_readings").select(KEY, CONTACT, "bmi")
     pressures = stream_table(spark, data_dir, "bp_readings").select(KEY, CONTACT, SYSTOLIC)
-    pairs = pair_feeds(bmi, pressures, [KEY, CONTACT])
+    pairs = pair_feeds(bmi, pressures, [KEY, CONTACT], lanes)
     append_stream(pairs, path, progress).awaitTermination()
     return read_back(spark, pairs.schema, path)
 

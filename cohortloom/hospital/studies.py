@@ -64,7 +64,12 @@ def baseline_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
         "treatment",
         count="n_patients",
         means={"share_female": "geslacht", "share_smoker": "ishuidigeroker", "share_diabetes": "diabetes"},
-        medians={"median_age": AGE, "median_bmi": "bmi", "median_systolic": SYSTOLIC, "median_creatinine": "creatinine"},
+        medians={
+            "median_age": AGE,
+            "median_bmi": "bmi",
+            "median_systolic": SYSTOLIC,
+            "median_creatinine": "creatinine",
+        },
     )
 
 

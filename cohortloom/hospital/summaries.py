@@ -41,7 +41,9 @@ CONDITIONS = {
     "nierinsufficientie": "nierinsufficiëntie",
     "cva": "c.v.a.",
 }
-BEDSIDE_CREATININE = 201
+
+# The item code of creatinine measured at the bedside.
+CREATININE_ITEM = 201
 
 
 def first_pressure_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def creatinine_from_any_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's last lab creatinine, or else the last bedside one, and the ``source`` it came from."""
     patients, results, readings = read_tables(spark, data_dir, ["patients", "lab_results", "observations"]).values()
     lab = pivot(results, KEY, LAB_CODE, LAB_VALUE, {CREATININE: "creatinine"}, sequence="result_id")
-    bedside = pivot(readings, KEY, "item_code", "reading", {BEDSIDE_CREATININE: "creatinine"}, sequence="observation_id")
+    bedside = pivot(readings, KEY, "item_code", "reading", {CREATININE_ITEM: "creatinine"}, sequence="observation_id")
     return coalesce_tables(patients.select(KEY), {"lab": lab, "bedside": bedside}, KEY, "creatinine", origin="source")
 
 

@@ -43,7 +43,8 @@ QUALIFY row_number() OVER (PARTITION BY pseudo_id ORDER BY opnamedatum NULLS LAS
 SMOKING_FLAGS = """
 SELECT pseudo_id,
        max(CASE WHEN ishuidigeroker = 'Ja' THEN 1
-                WHEN ishuidigeroker IS NULL OR ishuidigeroker IN ('Nee', 'N.b.', 'missing') THEN 0 END) AS ishuidigeroker
+                WHEN ishuidigeroker IS NULL OR ishuidigeroker IN ('Nee', 'N.b.', 'missing') THEN 0
+           END) AS ishuidigeroker
 FROM smoking_records WHERE pseudo_id IS NOT NULL GROUP BY 1
 """
 

@@ -55,12 +55,12 @@ def cross_fit(
     return stack(in_parallel(df.sparkSession, predict, range(FOLDS))).select(*columns([*df.columns, name]))
 
 
-def cross_fitted_risk(df: DataFrame, key: str, outcome: str, features: Sequence[Column], name: str = "risk") -> DataFrame:
-    """Add each row's chance that the 0/1 ``outcome`` is 1, by logistic regression on the other folds."""
+def cross_fitted_risk(df: DataFrame, key: str, outcome: str, features: Sequence[Column]) -> DataFrame:
+    """Add ``risk``, each row's chance that the 0/1 ``outcome`` is 1, by logistic regression on the other folds."""
     model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
     chance = vector_to_array(F.col("probability"))[1]
-    scored = cross_fit(df, key, model, features=features, label=value_of(df, outcome), output=chance, name=name)
-    return scored.na.fill({name: 0.5})
+    scored = cross_fit(df, key, model, features=features, label=value_of(df, outcome), output=chance, name="risk")
+    return scored.na.fill({"risk": 0.5})
 
 
 def impute_positive(

@@ -39,7 +39,8 @@ def propensity_weights(df: DataFrame, treatment: str, features: Sequence[str]) -
 
     def objective(guess: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         scored = scaled.withColumn("_margin", F.col("_sign") * linear_score(terms, guess))
-        size, loss, difference, curvature = scored.withColumn("_odds_against", F.expr("exp(-_margin)")).agg(*sums).first()
+        scored = scored.withColumn("_odds_against", F.exp(-F.col("_margin")))
+        size, loss, difference, curvature = scored.agg(*sums).first()
         return (
             loss / size + RIDGE * guess @ guess / 2,
             RIDGE * guess - np.array(difference) / size,

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 from cohortloom.errors import SpecError
 from cohortloom.functions import dates
 from cohortloom.functions.missing import all_present, is_floating, nan_to_null, type_of, value_of
-from cohortloom.functions.names import Names, column, columns, find, require_distinct, resolve, resolve_all
+from cohortloom.functions.names import Names, column, find, require_distinct, resolve, resolve_all
 
 DIFFERENCE_LEVELS = (None, "second", "day", "year")
 

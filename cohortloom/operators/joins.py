@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cohortloom.errors import SpecError
 from cohortloom.functions.flags import exceeds, first_match, recoded
 from cohortloom.functions.missing import type_of, value_of
 from cohortloom.functions.names import Names, as_list, column, columns, find, require_distinct, resolve, resolve_all

@@ -53,8 +53,9 @@ def number_rows(df: DataFrame, order_by: Names, position: str = "position") -> D
 
     Each task of a distributed sort numbers its own rows, and the sizes of the tasks before it are added afterwards.
     """
-    # The input partition breaks ties, so that even a flood of equal rows is shared out between tasks.
-    ordered = sort_rows(df.withColumn("_origin", F.spark_partition_id()), [*as_list(order_by), "_origin"])
+    # The input partition breaks ties and the task count is fixed, so that even a flood of equal rows is shared out.
+    order, tagged = [*_ascending(df, order_by), F.col("_origin")], df.withColumn("_origin", F.spark_partition_id())
+    ordered = tagged.repartitionByRange(shuffle_partitions(df.sparkSession), *order).sortWithinPartitions(*order)
     numbered = materialize(ordered.drop("_origin").withColumn("_id", F.monotonically_increasing_id()), "sorted")
     numbered = numbered.withColumn("_task", F.shiftright("_id", _ROW_NUMBER_BITS))
     tasks = numbered.groupBy("_task").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))

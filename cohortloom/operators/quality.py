@@ -11,7 +11,7 @@ from cohortloom.errors import RepeatedKeyError, SpecError
 from cohortloom.functions.flags import exceeds, first_match
 from cohortloom.functions.missing import value_of
 from cohortloom.functions.names import Names, column, columns, resolve, resolve_all
-from cohortloom.operators.cleaning import drop_missing, nans_to_nulls, select_columns
+from cohortloom.operators.cleaning import drop_missing, nans_to_nulls
 from cohortloom.operators.joins import stack
 from cohortloom.operators.skew import balanced_join
 
@@ -41,7 +41,9 @@ def repeat_audit(df: DataFrame, key: str, code: str, value: str, more_than: int
 
 def source_quality(sources: Mapping[str, DataFrame], entities: DataFrame, key: str) -> DataFrame:
     """Per source, its rows, those without a key, with an unknown key or repeated, and the entities it covers."""
-    keys = stack(df.select(F.lit(label).alias("source"), value_of(df, key).alias("_key")) for label, df in sources.items())
+    keys = stack(
+        df.select(F.lit(label).alias("source"), value_of(df, key).alias("_key")) for label, df in sources.items()
+    )
     known = entities.select(value_of(entities, key).alias("_key"), F.lit(1).alias("_known"))
     per_key = keys.groupBy("source", "_key").agg(F.count("*").alias("_rows")).join(known, "_key", "left")
     distinct = [

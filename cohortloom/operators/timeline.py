@@ -28,7 +28,9 @@ def _measurements(df: DataFrame, value: str, *names: str) -> DataFrame:
     return _complete(df, *names, value).where(is_finite(column(value)))
 
 
-def as_of(moments: DataFrame, features: Mapping[str, DataFrame], key: str, at: str, *, ahead: bool = False) -> DataFrame:
+def as_of(
+    moments: DataFrame, features: Mapping[str, DataFrame], key: str, at: str, *, ahead: bool = False
+) -> DataFrame:
     """Give each distinct ``(key, at)`` of ``moments`` the latest value of every feature at or before that time.
 
     Each feature is a table with ``key``, ``at`` and a column named like the feature. Missing values and times are

@@ -99,7 +99,8 @@ class Transformer:
         signature = inspect.signature(known[step.func])
         args = (df, self) if step.func in BUILT_IN else (df,)
         kwargs = {"out_col": step.name, **step.kwargs}
-        if not any(name == "out_col" or taken.kind is taken.VAR_KEYWORD for name, taken in signature.parameters.items()):
+        takes_anything = any(taken.kind is taken.VAR_KEYWORD for taken in signature.parameters.values())
+        if not takes_anything and "out_col" not in signature.parameters:
             del kwargs["out_col"]
         try:
             signature.bind(*args, **kwargs)

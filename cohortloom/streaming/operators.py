@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.missing import value_of
-from cohortloom.functions.names import column, columns, resolve
+from cohortloom.functions.names import Names, column, columns, resolve, resolve_all
 from cohortloom.operators.cleaning import drop_missing
 
 
+def drop_copies(feed: DataFrame, identity: Names) -> DataFrame:
+    """Pass on only the first of the rows that are equal in ``identity``, however far apart they arrive.
+
+    Spark sends all copies of a row to the one task that holds its state. So each task first drops the copies among
+    the rows that it has at hand, and a record that was resent a million times floods nothing.
+    """
+    identity = resolve_all(feed.columns, identity)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(identity).append_column("_place", np.arange(len(batch))))
+            firsts = places.group_by(identity, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(identity)
+
+
 def pair_feeds(left: DataFrame, right: DataFrame, on: Sequence[str], lanes: int = 1) -> DataFrame:
     """The distinct pairs of complete rows that are equal in ``on``, however far apart they arrive.
 
     Copies are dropped before the join, so they neither multiply nor take up its state. With several ``lanes``, the
     right rows of one key are spread over that many tasks, at the price of keeping each left row in all of them.
     """
-    lefts = drop_missing(left).dropDuplicates().withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
-    lane = F.pmod(F.hash(*columns(right.columns)), lanes)
-    rights = drop_missing(right).dropDuplicates().withColumn("_lane", lane)
+    lefts, rights = (drop_copies(drop_missing(side), side.columns) for side in (left, right))
+    lefts = lefts.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
+    rights = rights.withColumn("_lane", F.pmod(F.hash(*columns(right.columns)), lanes))
     return lefts.join(rights, [*on, "_lane"]).drop("_lane")
 
 
@@ -41,7 +60,7 @@ def daily_feed_counts(
         (value_of(feed, arrived_at) - value_of(feed, at) > F.lit(late_after)).alias("_late"),
     )
     return (
-        records.dropDuplicates(["_identity"])
+        drop_copies(records, "_identity")
         .groupBy("day", column(resolve(feed.columns, code)))
         .agg(
             F.count("*").alias("n_results"),

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.functions.flags import first_match
-from cohortloom.functions.names import Names, resolve_all
+from cohortloom.functions.names import Names
 from cohortloom.runtime import read_back
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.feeds import start
+from cohortloom.streaming.operators import drop_copies
 
 
 def upsert_stream(reduced: DataFrame, table: KeyedTable, progress: str, every: str | None = None) -> StreamingQuery:
@@ -42,10 +43,10 @@ class Landing:
     """
 
     def __init__(self, feed: DataFrame, path: str, identity: Names, rejections: Mapping[str, Column]):
-        self.spark: SparkSession = feed.sparkSession
+        self.spark = feed.sparkSession
         self.path = path
         self._rows = (
-            feed.dropDuplicates(resolve_all(feed.columns, identity))
+            drop_copies(feed, identity)
             .withColumn("reason", first_match(rejections).cast("string"))
             .withColumn("verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
         )

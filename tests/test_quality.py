@@ -47,7 +47,8 @@ def test_attrition_counts_each_row_once_and_shows_unused_reasons(frame):
 def test_comparing_builds(frame):
     old = frame("id int, Z int, a int", [(1, None, None), (2, 1, None), (3, None, None)])
     new = frame("id int, a int, z int", [(1, None, None), (2, 1, None), (4, None, None)])
-    assert_rows(quality.compare_tables(old, new, "id"), [(2, "update", "a,z"), (3, "delete", None), (4, "insert", None)])
+    changes = quality.compare_tables(old, new, "id")
+    assert_rows(changes, [(2, "update", "a,z"), (3, "delete", None), (4, "insert", None)])
     with pytest.raises(SpecError):
         quality.compare_tables(old, new.drop("a"), "id")
 
@@ -67,7 +68,8 @@ def test_medians_are_exact_for_odd_even_tied_and_large_groups(frame):
         None: [float(rng.randrange(5000)) for _ in range(4000)],
     }
     rows = [(group, value) for group, values in groups.items() for value in [*values, inf, None]] + [("void", nan)]
-    described = describe_groups(frame("g string, v double", rows), "g", count="n", means={"m": "v"}, medians={"md": "v"})
+    df = frame("g string, v double", rows)
+    described = describe_groups(df, "g", count="n", means={"m": "v"}, medians={"md": "v"})
     expected = [(g, len(v) + 2, statistics.fmean(v), statistics.median(v)) for g, v in groups.items()]
     assert_rows(described, [*expected, ("void", 1, None, None)])
 
@@ -89,6 +91,6 @@ def test_coverage_estimates_count_the_empty_key_too(spark):
 
 
 def test_heavy_keys_are_found_among_many_light_ones(spark):
-    key = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 100 == 1, F.when(F.col("id") > 1, -2)).otherwise(F.col("id"))
-    df = spark.range(100_000).select(F.coalesce(key, F.lit(-3)).alias("k"))
+    key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 100 = 1 AND id > 1 THEN -2 ELSE id END AS k"
+    df = spark.range(100_000).selectExpr(key)
     assert_rows(sketches.heavy_keys(df, "k", 0.01), [(-1, 1000)])

@@ -76,8 +76,8 @@ def test_a_warehouse_source_is_reused_only_under_the_same_version(spark, tmp_pat
     spark.range(3).createOrReplaceTempView("numbers")
 
     def reused(**options):
-        spec = {"preprocessing": str(tmp_path), "numbers": ["id"], "TableOptions": {"numbers": options}, "final_cols": []}
-        return bool(FeatureJob(spark, spec).run().reused)
+        spec = {"preprocessing": str(tmp_path), "numbers": ["id"], "final_cols": []}
+        return bool(FeatureJob(spark, spec | {"TableOptions": {"numbers": options}}).run().reused)
 
     assert [reused(), reused(), reused(version="a"), reused(version="a"), reused(version="b")] == [0, 0, 0, 1, 0]
 

@@ -16,7 +16,10 @@ from cohortloom.sources.listing import FILE_ORDER
 from tests.helpers import assert_rows, settings
 
 # Deliberately awkward text, made up for the test.
-TEXTS = ["a,b", 'zegt "ja"', '"', "\\", 'a\\"b', "een\ntwee", "een\r\ntwee", "slot\r", " \tx ", "#1", "β≥", "na", "x" * 50_000]
+TEXTS = [
+    *("a,b", 'zegt "ja"', '"', "\\", 'a\\"b', "een\ntwee", "een\r\ntwee", "slot\r"),
+    *(" \tx ", "#1", "β≥", "na", "x" * 50_000),
+]
 
 
 def write_csv(path, rows, **dialect):
@@ -55,7 +58,11 @@ def test_the_index_column_from_pandas_is_passed_over(spark, tmp_path, quoting):
 
 
 def test_csv_types_are_inferred_past_null_tokens(spark, tmp_path):
-    rows = [("n", "x", "ok", "at", "t", "void"), (1, "NaN", "True", "2021-03-28 02:30:00", "1d", ""), ("NA", "-inf", "", "", 2, "")]
+    rows = [
+        ("n", "x", "ok", "at", "t", "void"),
+        (1, "NaN", "True", "2021-03-28 02:30:00", "1d", ""),
+        ("NA", "-inf", "", "", 2, ""),
+    ]
     df = read_files(spark, write_csv(tmp_path / "t.csv", rows))
     assert [kind for _, kind in df.dtypes] == ["bigint", "double", "boolean", "timestamp_ntz", "string", "string"]
     assert_rows(df, [(1, None, True, datetime(2021, 3, 28, 2, 30), "1d", None), (None, -inf, None, None, "2", None)])
@@ -80,7 +87,9 @@ def test_csv_files_with_other_headers_are_refused(spark, tmp_path):
         read_files(spark, str(tmp_path / "t.csv")).collect()
 
 
-@pytest.mark.parametrize("suffix, options", [("csv", {}), ("csv", {"multiline": False}), ("parquet", {}), ("feather", {})])
+@pytest.mark.parametrize(
+    "suffix, options", [("csv", {}), ("csv", {"multiline": False}), ("parquet", {}), ("feather", {})]
+)
 def test_file_order_follows_file_names_then_rows(spark, tmp_path, suffix, options):
     folder = tmp_path / f"t.{suffix}"
     folder.mkdir()
@@ -166,12 +175,14 @@ def test_a_warehouse_query_wins_over_the_table(spark):
     spark.range(10).createOrReplaceTempView("numbers")
     whole = warehouse.extract(spark, {"connection": "catalog", "table": "numbers"})
     assert (whole.rows, whole.table.rdd.getNumPartitions()) == (10, 4)
-    config = {"connection": "catalog", "table": "numbers", "query": "SELECT * FROM numbers WHERE id < 3", "npartitions": 2}
-    part = warehouse.extract(spark, config)
+    config = {"connection": "catalog", "table": "numbers", "query": "SELECT * FROM numbers WHERE id < 3"}
+    part = warehouse.extract(spark, config | {"npartitions": 2})
     assert (part.rows, part.table.count(), part.table.rdd.getNumPartitions()) == (3, 3, 2)
 
 
-@pytest.mark.parametrize("config", [None, {}, {"connection": "catalog"}, {"table": "t"}, {"connection": {}, "table": "t"}])
+@pytest.mark.parametrize(
+    "config", [None, {}, {"connection": "catalog"}, {"table": "t"}, {"connection": {}, "table": "t"}]
+)
 def test_an_incomplete_warehouse_configuration_is_an_error(spark, config):
     with pytest.raises(SpecError):
         warehouse.extract(spark, config)

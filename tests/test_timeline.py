@@ -49,7 +49,8 @@ def test_a_record_at_the_event_counts_as_before_it(frame):
 def test_a_late_result_takes_its_place_in_time_and_copies_count_once(frame):
     rows = [("a", day(1) - TICK, 1, 7.0), ("a", day(1) - TICK, 1, 7.0), ("a", day(0), 2, 9.0), ("a", day(3), 3, nan)]
     df = frame("id string, at timestamp_ntz, n long, v double", rows)
-    assert_rows(timeline.first_last_change(df, "id", at="at", value="v", sequence="n"), [("a", 2, 9.0, 7.0, -2.0, 86_399)])
+    trends = timeline.first_last_change(df, "id", at="at", value="v", sequence="n")
+    assert_rows(trends, [("a", 2, 9.0, 7.0, -2.0, 86_399)])
 
 
 def test_yearly_means_have_a_row_for_each_year_with_any_value(frame):
@@ -60,6 +61,7 @@ def test_yearly_means_have_a_row_for_each_year_with_any_value(frame):
 
 def test_an_episode_ends_only_at_a_gap_over_the_limit(frame):
     times = [day(0), day(0), day(1), day(31), day(61) + TICK, datetime(1969, 12, 20), datetime(1970, 1, 25), None]
-    found = timeline.episodes(frame("id int, at timestamp_ntz", [(1, at) for at in times]), "id", "at", timedelta(days=30))
+    df = frame("id int, at timestamp_ntz", [(1, at) for at in times])
+    found = timeline.episodes(df, "id", "at", timedelta(days=30))
     lone = [day(61) + TICK, datetime(1969, 12, 20), datetime(1970, 1, 25)]
     assert_rows(found, [(1, day(0), day(31), 3), *[(1, at, at, 1) for at in lone]])
