@@ -14,6 +14,15 @@ from cohortloom.functions.flags import first_match
 SECONDS_PER_DAY = 86_400
 
 ISO_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
+
+# All common ways to write a date that cannot be misread, unlike 03/04/2020.
+YEAR_FIRST_FORMATS = (
+    *ISO_FORMATS,
+    "yyyy-M-d[[ ]['T']H:mm[:ss[.SSSSSSSSS]]]",
+    "yyyy/M/d[ H:mm[:ss[.SSSSSSSSS]]]",
+    "yyyyMMdd",
+)
+
 _ISO_SHAPES = dict(zip(ISO_FORMATS, (r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z", r"\A\d{4}-\d\d-\d\d\z")))
 
 

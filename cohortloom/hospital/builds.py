@@ -42,8 +42,8 @@ def run_spec(spark: SparkSession, spec: Mapping[str, Any], output_dir: str | Non
 
 def with_cardiovascular_features(sources: Mapping[str, Any]) -> dict[str, Any]:
     """Complete a spec that only says where the eight sources are."""
-    study = bundled_spec("cardiovascular")
-    return {**sources, **{section: study[section] for section in ("PreTransforms", "MergedTransforms", "final_cols")}}
+    study, shared = bundled_spec("cardiovascular"), ("dates", "PreTransforms", "MergedTransforms", "final_cols")
+    return {**sources, **{section: study[section] for section in shared}}
 
 
 def cardiovascular_job(

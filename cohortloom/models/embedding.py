@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from cohortloom.functions.missing import is_finite, value_of
 from cohortloom.operators.joins import stack
+from cohortloom.operators.neighbours import as_lists
 from cohortloom.runtime import materialize
 
 # Features too rare for a slot of their own share this many per block.
@@ -75,9 +76,7 @@ def learn_embedding(
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = dense(batch) @ projection
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * vectors.shape[1], vectors.ravel())
-            yield pa.record_batch({key: batch["entity"], "embedding": lists})
+            yield pa.record_batch({key: batch["entity"], "embedding": as_lists(dense(batch) @ projection)})
 
     schema = known.withColumnRenamed("entity", key).schema.add("embedding", ArrayType(DoubleType()))
     return materialize(rows.mapInArrow(project, schema), "embedding")

@@ -51,34 +51,32 @@ def _aligned(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> dict[str,
     return aligned
 
 
-def join_on_entity(
-    tables: Mapping[str, DataFrame],
-    key: str,
-    *,
-    repeating: Collection[str] = (),
-    steps: dict[str, DataFrame] | None = None,
-) -> DataFrame:
-    """Left-join named tables onto the first, which decides who is in the result, on ``key`` alone.
-
-    A later table's clashing column becomes ``<table>__<column>``. Tables are taken to hold one row per key
-    unless they are named in ``repeating``. Those multiply rows and may be skewed, so they are joined last and
-    with their hot keys split. If given, ``steps`` receives the result of each join.
-    """
+def join_one_by_one(tables: Mapping[str, DataFrame], key: str, repeating: Collection[str] = ()) -> dict[str, DataFrame]:
+    """The steps of :func:`join_on_entity` in order: by name, the result once that table is in."""
     aligned = _aligned(tables, [key])
-    spine, *others = aligned
-    joined, repeats = aligned[spine], spine in repeating
+    latest, *others = aligned
+    steps, repeats = {latest: aligned[latest]}, latest in repeating
     for label in sorted(others, key=lambda other: other in repeating):
         if label in repeating:
-            joined = balanced_join(joined, aligned[label], key, unique=None if repeats else "left")
-            repeats = True
+            steps[label] = balanced_join(steps[latest], aligned[label], key, unique=None if repeats else "left")
         elif repeats:
-            joined = balanced_join(joined, aligned[label], key, unique="right")
+            steps[label] = balanced_join(steps[latest], aligned[label], key, unique="right")
         else:
-            joined = joined.join(aligned[label], key, "left")
-        if steps is not None:
-            steps[label] = joined
+            steps[label] = steps[latest].join(aligned[label], key, "left")
+        latest, repeats = label, repeats or label in repeating
     listed = dict.fromkeys([key, *(name for table in aligned.values() for name in table.columns)])
-    return joined.select(*columns(listed))
+    return steps | {latest: steps[latest].select(*columns(listed))}
+
+
+def join_on_entity(tables: Mapping[str, DataFrame], key: str, repeating: Collection[str] = ()) -> DataFrame:
+    """Left-join named tables onto the first, which decides who is in the result, on ``key`` alone.
+
+    A later table's clashing column becomes ``<table>__<column>``. Tables are taken to hold one row per key
+    unless they are named in ``repeating``. Those multiply rows and may be skewed, so they are joined last and
+    with their hot keys split.
+    """
+    *_, joined = join_one_by_one(tables, key, repeating).values()
+    return joined
 
 
 def join_natural(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

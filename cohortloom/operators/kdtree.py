@@ -1,16 +1,12 @@
-"""A balanced k-d tree in NumPy, which splits space between tasks and again inside each task.
-
-Tasks run this code, so the module travels with them and imports nothing else from the package.
-"""
+"""A balanced k-d tree in NumPy, which splits space between tasks and again inside each task."""
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cohortloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 class KdTree:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,11 +15,16 @@ from pyspark.sql.types import StructType
 from cohortloom.errors import SpecError
 from cohortloom.functions.missing import type_of, value_of
 from cohortloom.operators.kdtree import KdTree, PointIndex
-from cohortloom.runtime import shuffle_partitions
+from cohortloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ROWS_PER_CELL = 200_000
 MAX_CELLS = 1 << 15
 SAMPLED_ROWS_PER_CELL = 32
+ROWS_PER_DEPARTURE = 4096
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: float = 0.0) -> DataFrame:
@@ -28,7 +34,7 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
     cells of about equal size. A first pass searches each row's own cell, which bounds how far its neighbours can
     be. A second pass takes the row to just those other cells that begin within that bound.
 
-    The result is exact by default. In many dimensions nearly every cell is that close, so ``slack`` trades
+    The result is exact by default. In many dimensions a great many cells are that close, so ``slack`` trades
     precision for work: each neighbour is then at most ``1 + slack`` times as far as the true one of its rank.
     ``df`` is read several times: pass a materialized table.
     """
@@ -39,61 +45,112 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
         value_of(df, vector).cast("array<double>").alias("vector"),
         F.xxhash64(value_of(df, key)).alias("salt"),
     )
-
-    def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        flat = pc.list_flatten(lists).to_numpy()
-        return flat.reshape(len(lists), len(flat) // max(len(lists), 1)).copy()
-
-    def listed(rows: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * k, rows.ravel())
-
-    sample = _sample(points)
-    cells = KdTree(matrix(sample["vector"]), sample["salt"].to_numpy(), SAMPLED_ROWS_PER_CELL)
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("cell", cells.locate(matrix(batch["vector"]), batch["salt"].to_numpy()))
-
-    def search_home(cell: pa.Table) -> pa.Table:
-        """Every row with the neighbours found here, and a copy for each cell that it has to visit."""
-        cell = cell.sort_by("id")
-        vectors, salts, homes = matrix(cell["vector"]), cell["salt"].to_numpy(), cell["cell"].to_numpy()
-        everyone = np.arange(len(cell))
-        index = PointIndex(vectors, salts, k, slack)
-        found, distances = index.search(vectors, salts, everyone, np.full(len(cell), np.inf))
-        travellers, destinations = cells.reach(vectors, distances[:, -1] / (1 + slack), homes)
-        rows, visitors = np.concatenate([everyone, travellers]), np.arange(len(cell) + len(travellers)) >= len(cell)
-        added = [np.concatenate([homes, destinations]), visitors, listed(found[rows]), listed(distances[rows])]
-        return pa.table([*cell.drop_columns("cell").take(rows).columns, *added], sent_schema.names)
-
-    def receive_visitors(cell: pa.Table) -> pa.Table:
-        """The pairs that the cell's own rows came with, and those that it has for its visitors."""
-        cell = cell.sort_by([("visitor", "ascending"), ("id", "ascending")])
-        vectors, found, distances = (matrix(cell[name]) for name in ("vector", "found", "distances"))
-        salts, visitors = cell["salt"].to_numpy(), cell["visitor"].to_numpy()
-        found[visitors], distances[visitors] = PointIndex(vectors[~visitors], salts[~visitors], k, slack).search(
-            vectors[visitors], salts[visitors], np.full(visitors.sum(), -1), distances[visitors, -1]
-        )
-        rows, places = np.nonzero(np.isfinite(distances))
-        pairs = [cell["id"].take(rows), cell["id"].take(found[rows, places]), distances[rows, places]]
-        return pa.table(pairs, pair_schema.names)
-
+    search = _CellSearch(_fit_cells(points), k, slack)
     id_type = type_of(df, key)
-    assigned_schema = StructType(list(points.schema)).add("cell", "long")
-    carried = StructType.fromDDL("visitor boolean, found array<bigint>, distances array<double>")
-    sent_schema = StructType([*assigned_schema, *carried])
-    pair_schema = StructType().add("id", id_type).add("neighbour_id", id_type).add("distance", "double")
+    assigned = StructType(list(points.schema)).add("cell", "long")
+    sent = StructType([*assigned, *StructType.fromDDL("visitor boolean, found array<bigint>, distances array<double>")])
+    paired = StructType().add("id", id_type).add("neighbour_id", id_type).add("distance", "double")
     # A cell's rows are few bytes but much work, so the task count is set here and not by their size.
-    assigned = points.mapInArrow(assign, assigned_schema).repartition(cells.leaves, "cell")
-    sent = assigned.groupBy("cell").applyInArrow(search_home, sent_schema)
-    pairs = sent.repartition(cells.leaves, "cell").groupBy("cell").applyInArrow(receive_visitors, pair_schema)
+    pairs = (
+        points.mapInArrow(search.assign, assigned)
+        .repartition(search.cells.leaves, "cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(search.search_homes, sent)
+        .repartition(search.cells.leaves, "cell")
+        .sortWithinPartitions("cell", "visitor")
+        .mapInArrow(search.receive_visitors, paired)
+    )
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     ranked = pairs.select(F.col("id").alias(key), rank.alias("rank"), "neighbour_id", "distance")
     return ranked.where(F.col("rank") <= k)
 
 
-def _sample(points: DataFrame) -> pa.Table:
-    """Enough points to place the cuts between cells, and never many more than ``MAX_CELLS`` cells need."""
+def _fit_cells(points: DataFrame) -> KdTree:
+    """Place the cuts between cells from a sample, whose size ``MAX_CELLS`` bounds."""
     rows = points.count()
-    cells = min(MAX_CELLS, max(shuffle_partitions(points.sparkSession), rows // ROWS_PER_CELL))
-    return points.sample(min(1.0, 1.5 * cells * SAMPLED_ROWS_PER_CELL / max(rows, 1)), 0).toArrow()
+    cells = min(MAX_CELLS, max(points.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_CELL))
+    sample = points.sample(min(1.0, 1.5 * cells * SAMPLED_ROWS_PER_CELL / max(rows, 1)), 0).toArrow()
+    return KdTree(as_matrix(sample["vector"].combine_chunks()), sample["salt"].to_numpy(), SAMPLED_ROWS_PER_CELL)
+
+
+@dataclass(frozen=True)
+class _CellSearch:
+    """What the tasks do. A task holds the rows of one cell at a time, and streams its visitors past them."""
+
+    cells: KdTree
+    k: int
+    slack: float
+
+    def assign(self, batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.append_column("cell", self.cells.locate(*_coordinates(batch)))
+
+    def search_homes(self, batches: Batches) -> Batches:
+        """Every row with the neighbours in its own cell, and a copy of it for each cell that it has to visit."""
+        for _, parts in _runs(batches, "cell"):
+            residents, index = self._settle(parts)
+            (vectors, salts), homes = _coordinates(residents), residents["cell"].to_numpy()
+            everyone = np.arange(len(residents))
+            found, distances = index.search(vectors, salts, everyone, np.full(len(residents), np.inf))
+            for group in np.array_split(everyone, len(residents) // ROWS_PER_DEPARTURE + 1):
+                radii = distances[group, -1] / (1 + self.slack)
+                leaving, destinations = self.cells.reach(vectors[group], radii, homes[group])
+                rows = np.concatenate([group, group[leaving]])
+                yield pa.record_batch(
+                    {
+                        **{name: residents[name].take(rows) for name in ("id", "vector", "salt")},
+                        "cell": np.concatenate([homes[group], destinations]),
+                        "visitor": np.arange(len(rows)) >= len(group),
+                        "found": as_lists(found[rows]),
+                        "distances": as_lists(distances[rows]),
+                    }
+                )
+
+    def receive_visitors(self, batches: Batches) -> Batches:
+        """The pairs that a cell's own rows come with, and then those that the cell has for its visitors."""
+        for (_, visiting), parts in _runs(batches, "cell", "visitor"):
+            if not visiting:
+                residents, index = self._settle(parts)
+                yield _pairs(residents, residents, as_matrix(residents["found"]), as_matrix(residents["distances"]))
+                continue
+            for visitors in parts:
+                to_beat = as_matrix(visitors["distances"])[:, -1]
+                found, distances = index.search(*_coordinates(visitors), np.full(len(visitors), -1), to_beat)
+                yield _pairs(visitors, residents, found, distances)
+
+    def _settle(self, parts: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, PointIndex]:
+        """A cell's rows, in an order that is the same in both passes, and an index over them."""
+        residents = pa.concat_batches(list(parts)).sort_by("id")
+        return residents, PointIndex(*_coordinates(residents), self.k, self.slack)
+
+
+def _runs(batches: Batches, *names: str) -> Iterator[tuple[list, Batches]]:
+    """Regroup sorted batches into runs of rows that are equal in the named columns."""
+
+    def pieces() -> Batches:
+        for batch in filter(len, batches):
+            values = np.stack([batch[name].to_numpy(zero_copy_only=False) for name in names])
+            edges = [0, *(np.flatnonzero(np.diff(values).any(axis=0)) + 1), len(batch)]
+            yield from (batch[start:end] for start, end in zip(edges, edges[1:]))
+
+    return groupby(pieces(), lambda piece: [piece[name][0].as_py() for name in names])
+
+
+def _pairs(askers: pa.RecordBatch, hosts: pa.RecordBatch, found: np.ndarray, distances: np.ndarray) -> pa.RecordBatch:
+    rows, places = np.nonzero(np.isfinite(distances))
+    pairs = [askers["id"].take(rows), hosts["id"].take(found[rows, places]), distances[rows, places]]
+    return pa.record_batch(pairs, ["id", "neighbour_id", "distance"])
+
+
+def _coordinates(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return as_matrix(rows["vector"]), rows["salt"].to_numpy()
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    """Arrow lists of one length as the rows of a matrix."""
+    flat = lists.flatten().to_numpy()
+    return flat.reshape(len(lists), len(flat) // max(len(lists), 1))
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -6,15 +6,16 @@ import hashlib
 import inspect
 import json
 import marshal
-from collections.abc import Mapping
 from dataclasses import asdict
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cohortloom.filesystem import Location
+from cohortloom.plans.plan import FeaturePlan
+from cohortloom.plans.report import Figures
 from cohortloom.plans.spec import JobSpec, Source
 from cohortloom.plans.transforms import Transform
 from cohortloom.runtime import read_back
@@ -34,11 +35,11 @@ class Checkpoint:
     another fingerprint. Telling them apart takes a file listing and reads no rows.
     """
 
-    def __init__(self, spark: SparkSession, spec: JobSpec, source: Source, custom: Mapping[str, Transform]):
-        self.spark = spark
-        self.path = checkpoint_path(spec, source)
-        self._folder = Location(spark, self.path)
-        self._fingerprint = _fingerprint(spark, spec, source, custom)
+    def __init__(self, plan: FeaturePlan, source: Source):
+        self.spark = plan.spark
+        self.path = checkpoint_path(plan.spec, source)
+        self._folder = Location(plan.spark, self.path)
+        self._fingerprint = _fingerprint(plan, source)
         self._manifest = self._current_manifest()
 
     @property
@@ -46,9 +47,9 @@ class Checkpoint:
         return self._manifest is not None
 
     @property
-    def figures(self) -> dict[str, Any]:
+    def figures(self) -> Figures:
         """What the run that wrote the checkpoint measured."""
-        return self._manifest["figures"]
+        return Figures(**self._manifest["figures"])
 
     def read(self) -> DataFrame:
         return read_back(self.spark, StructType.fromJson(self._manifest["schema"]), self.path)
@@ -57,12 +58,12 @@ class Checkpoint:
         """Write the data and return it as written. No later run will use it until :meth:`seal` is called."""
         return read_back(self.spark, table.schema, write_parquet(table, self.path))
 
-    def seal(self, schema: StructType, figures: Mapping[str, Any]) -> None:
+    def seal(self, schema: StructType, figures: Figures) -> None:
         self._manifest = {
             "fingerprint": self._fingerprint,
             "files": self._folder.count("part-*"),
             "schema": schema.jsonValue(),
-            "figures": figures,
+            "figures": asdict(figures),
         }
         (self._folder / MANIFEST).create_json(self._manifest)
 
@@ -81,26 +82,29 @@ def checkpoint_path(spec: JobSpec, source: Source) -> str:
     return spec.path_of(f"{source.label}_preprocessed.parquet")
 
 
-def _fingerprint(spark: SparkSession, spec: JobSpec, source: Source, custom: Mapping[str, Transform]) -> str | None:
+def _fingerprint(plan: FeaturePlan, source: Source) -> str | None:
     """``None`` if changes to the source cannot be detected, in which case it is always rebuilt."""
-    signature = source.origin.signature(spark)
-    if signature is None:
+    if not source.origin.shows_changes and source.version is None:
         return None
+    custom = plan.transformer.custom
     used = [nested.func for step in source.steps for nested in step.walk()]
     recipe = {
         "semantics": SEMANTICS_VERSION,
-        "origin": signature,
+        "origin": [source.origin.signature(plan.spark), source.version],
         "columns": [source.key, source.columns, source.allow_repeats],
         "long_table": asdict(source.long_table) if source.long_table else None,
         "steps": [asdict(step) for step in source.steps],
-        "dates": spec.date_options if any(func.startswith("datetime") for func in used) else None,
+        "dates": plan.spec.date_options if any(func.startswith("datetime") for func in used) else None,
         "custom": [_definition(custom[func]) for func in used if func in custom],
     }
     return hashlib.sha256(json.dumps(recipe, default=repr).encode()).hexdigest()
 
 
 def _definition(transform: Transform) -> Any:
-    """A custom transform's own code and the values bound to it. Changes to code that it calls are not seen."""
+    """A custom transform's own code and the values bound to it.
+
+    Changes to code that it calls are not seen; give the source a new ``version`` after those.
+    """
     if isinstance(transform, partial):
         return [_definition(transform.func), transform.args, transform.keywords]
     if not inspect.isfunction(transform):

@@ -18,8 +18,8 @@ from cohortloom.sources.keyed_table import KeyedTable
 
 
 def require_one_row_per_key(job: FeatureJob) -> None:
-    if repeating := [source.label for source in job.spec.sources if source.allow_repeats]:
-        raise SpecError(f"Rows are updated by key, so the sources {repeating} may not allow repeats")
+    if job.spec.repeating:
+        raise SpecError(f"Rows are updated by key, so the sources {job.spec.repeating} may not allow repeats")
 
 
 def merge_new_rows(job: FeatureJob, table: KeyedTable, new_rows: Mapping[str, DataFrame]) -> None:

@@ -1,200 +1,83 @@
-"""The feature-table job: load each source, reduce it per key, join, derive, clean and write."""
+"""Running a feature plan: checks, checkpoints, the written table and a report."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
 from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortloom.errors import SpecError
 from cohortloom.filesystem import Location
-from cohortloom.operators.cleaning import drop_missing, rename_columns, select_columns
-from cohortloom.operators.joins import join_on_entity, stack
-from cohortloom.operators.pivot import pivot_reduction
 from cohortloom.operators.quality import require_unique
 from cohortloom.operators.reductions import Reduction
 from cohortloom.plans.checkpoints import Checkpoint, checkpoint_path
 from cohortloom.plans.origins import FileOrigin
-from cohortloom.plans.report import RunReport
-from cohortloom.plans.spec import Source, SpecLike, parse_spec
-from cohortloom.plans.transforms import Result, Transform, Transformer, as_table
-from cohortloom.runtime import in_parallel, read_back
+from cohortloom.plans.plan import FeaturePlan
+from cohortloom.plans.report import Figures, RunReport, TableMeter
+from cohortloom.plans.spec import Source, SpecLike
+from cohortloom.plans.transforms import as_table
+from cohortloom.runtime import in_parallel, materialize, read_back
 from cohortloom.sources.parquet import write_parquet
-from cohortloom.sources.warehouse import Connection
 
 log = logging.getLogger(__name__)
 
 REPORT_FILE = "_report.json"
 
 
-@dataclass
-class _SourceRun:
-    """One source during a run. ``table`` is its reduction: planned at first, and then as saved."""
-
-    source: Source
-    checkpoint: Checkpoint | None
-    table: DataFrame
-    reused: bool = False
-    unique: bool = False
-    unreadable: dict[str, DataFrame] = field(default_factory=dict)
-    figures: dict[str, Any] = field(default_factory=dict)
-
-
-class FeatureJob:
-    """A spec bound to a session.
-
-    ``transforms`` adds the caller's own transforms by name. ``tables`` supplies DataFrames, by the stem of a
-    source's name, in place of what the spec says to read. ``connection`` gives the warehouse connection, so that
-    credentials can stay out of the spec.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        spec: SpecLike,
-        *,
-        transforms: Mapping[str, Transform] | None = None,
-        tables: Mapping[str, DataFrame] | None = None,
-        connection: Connection | None = None,
-    ):
-        self.spark = spark
-        self.spec = parse_spec(spec, tables=tables, connection=connection)
-        self._transformer = Transformer(transforms or {}, self.spec.key, self.spec.date_options)
-        for steps in [*(source.steps for source in self.spec.sources), self.spec.merged_steps]:
-            self._transformer.check(steps)
-
-    def load(self, source: Source) -> DataFrame:
-        """A source's listed columns, without the rows that have no key."""
-        return drop_missing(source.origin.read(self.spark, source.columns), source.key)
-
-    def reduce(self, source: Source, rows: DataFrame, unreadable: dict[str, DataFrame] | None = None) -> Result:
-        """Pivot a source's rows if it is a long table, and apply its transforms."""
-        start = pivot_reduction(rows, source.key, **asdict(source.long_table)) if source.long_table else rows
-        return replace(self._transformer, key=source.key, unreadable=unreadable).run(start, source.steps)
-
-    def join(self, reduced: Mapping[str, DataFrame], steps: dict[str, DataFrame] | None = None) -> DataFrame:
-        """Put the reduced sources, by label, side by side. ``steps`` receives the result of each join."""
-        tables = {}
-        for source in self.spec.sources:
-            table = rename_columns(reduced[source.label], {source.key: self.spec.key})
-            tables[source.label] = table.repartition(source.partitions) if source.partitions else table
-        repeating = [source.label for source in self.spec.sources if source.allow_repeats]
-        return join_on_entity(tables, self.spec.key, repeating=repeating, steps=steps)
-
-    def finish(self, joined: DataFrame, unreadable: dict[str, DataFrame] | None = None) -> DataFrame:
-        """Apply the post-join transforms and keep the key and the final columns."""
-        derived = as_table(replace(self._transformer, unreadable=unreadable).run(joined, self.spec.merged_steps))
-        return select_columns(derived, [self.spec.key, *self.spec.final_columns])
-
-    def table(self, restrict: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
-        """The feature table as one lazy plan, with no checkpoints, key checks or report.
-
-        ``restrict`` gets each source's loaded rows and key name, and returns the rows to use.
-        """
-
-        def reduced(source: Source) -> tuple[str, DataFrame]:
-            rows = self.load(source)
-            return source.label, as_table(self.reduce(source, restrict(rows, source.key) if restrict else rows))
-
-        return self.finish(self.join(dict(in_parallel(self.spark, reduced, self.spec.sources))))
-
-    def stages(self) -> dict[str, DataFrame]:
-        """The job's table after every load, reduction and join, and at the end, each as a lazy plan."""
-        stages, reduced, joins = {}, {}, {}
-        for source in self.spec.sources:
-            stages[f"load_{source.label}"] = reduced[source.label] = self.load(source)
-            if source.steps or source.long_table:
-                table = as_table(self.reduce(source, reduced[source.label]))
-                stages[f"reduce_{source.label}"] = reduced[source.label] = table
-        final = self.finish(self.join(reduced, joins))
-        return {**stages, **{f"join_{label}": joined for label, joined in joins.items()}, "final": final}
-
-    def stage_counts(self) -> DataFrame:
-        """The exact ``n_rows`` and ``n_columns`` of each ``stage``."""
-        return stack(
-            df.agg(F.lit(name).alias("stage"), F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
-            for name, df in self.stages().items()
-        )
+class FeatureJob(FeaturePlan):
+    """A :class:`FeaturePlan` that can also be run."""
 
     def check(self) -> RunReport:
         """Find mistakes in the spec, and report which sources a run would build and reuse. Writes nothing."""
-        return self._report(self._plan(self.spec.sources, whole_job=True))
+        return _report(self._prepare())
 
     def checkpoint(self, labels: Collection[str]) -> RunReport:
         """Bring just some sources' checkpoints up to date, for instance as their exports come in."""
-        sources = {source.label: source for source in self.spec.sources}
-        if unknown := [label for label in labels if label not in sources]:
-            raise SpecError(f"Unknown sources {unknown}; the job has {list(sources)}")
-        runs = self._plan([sources[label] for label in labels], whole_job=False)
-        in_parallel(self.spark, self._build, runs)
-        return self._report(runs)
+        known = {source.label: source for source in self.spec.sources}
+        if unknown := [label for label in labels if label not in known]:
+            raise SpecError(f"Unknown sources {unknown}; the job has {list(known)}")
+        self._check_paths()
+        return _report(in_parallel(self.spark, lambda label: _ReducedSource(self, known[label]).build(), labels))
 
     def run(self) -> RunReport:
         """Write the feature table, reusing the checkpoints that are current and building the others side by side."""
-        path = self.spec.path_of(self.spec.output_file)
-        runs = self._plan(self.spec.sources, whole_job=True)
-        in_parallel(self.spark, self._build, runs)
-        joins, unreadable = {}, {}
-        final = self.finish(self.join({run.source.label: run.table for run in runs}, joins), unreadable)
-        written = read_back(self.spark, final.schema, write_parquet(final, path))
-
-        report = replace(self._report(runs), output_path=path)
-        rows = runs[0].figures["rows"]
-        repeating = {source.label for source in self.spec.sources if source.allow_repeats}
-        for label, joined in joins.items():
+        sources = in_parallel(self.spark, _ReducedSource.build, self._prepare())
+        report, rows = _report(sources), sources[0].figures.rows
+        (_, joined), *later = self.joins({source.label: source.table for source in sources}).items()
+        for label, joined in later:
             # A left join to unique keys keeps the number of rows, so only the other joins need counting.
-            rows = joined.count() if label in repeating else rows
-            report.add(f"join_{label}", label, {"rows": rows, "columns": len(joined.columns)})
-        report.add("final", "merged", _measure(written, unreadable))
-        (Location(self.spark, path) / REPORT_FILE).create_json(asdict(report))
-        log.info("Wrote %s\n%s", path, "\n".join(report.lines()))
+            rows = joined.count() if label in self.spec.repeating else rows
+            report.add(f"join_{label}", label, Figures(rows, len(joined.columns)))
+
+        meter = TableMeter()
+        final = self.finish(joined, meter.note_dates)
+        report.output_path = write_parquet(final, self.spec.path_of(self.spec.output_file))
+        report.add("final", "merged", meter.measure(read_back(self.spark, final.schema, report.output_path)))
+        (Location(self.spark, report.output_path) / REPORT_FILE).create_json(asdict(report))
+        log.info("Wrote %s\n%s", report.output_path, "\n".join(report.lines()))
         if any(report.unreadable_dates.values()):
             log.warning("Unreadable dates were taken as missing: %s", report.unreadable_dates)
         return report
 
-    def _plan(self, sources: Collection[Source], whole_job: bool) -> list[_SourceRun]:
+    def _prepare(self) -> list[_ReducedSource]:
         """Plan everything before building anything, so that a mistake does not cost hours of work."""
         self._check_paths()
-        runs = in_parallel(self.spark, self._plan_source, sources)
-        if whole_job:
-            self._check_columns({run.source.label: run.table.limit(0) for run in runs})
-        return runs
-
-    def _plan_source(self, source: Source) -> _SourceRun:
-        custom = self._transformer.custom
-        checkpoint = Checkpoint(self.spark, self.spec, source, custom) if source.checkpointed else None
-        if checkpoint and checkpoint.is_current:
-            return _SourceRun(source, checkpoint, checkpoint.read(), reused=True, figures=checkpoint.figures)
-        unreadable = {}
-        result = self.reduce(source, self.load(source), unreadable)
-        unique = isinstance(result, Reduction) and result.is_keyed_by(source.key)
-        return _SourceRun(source, checkpoint, as_table(result), unique=unique, unreadable=unreadable)
-
-    def _build(self, run: _SourceRun) -> None:
-        if run.reused:
-            return
-        if run.checkpoint:
-            run.table = run.checkpoint.write(run.table)
-        if not (run.unique or run.source.allow_repeats):
-            require_unique(run.table, run.source.key, run.source.label)
-        run.figures = _measure(run.table, run.unreadable)
-        if run.checkpoint:
-            run.checkpoint.seal(run.table.schema, run.figures)
+        sources = in_parallel(self.spark, lambda source: _ReducedSource(self, source), self.spec.sources)
+        self._check_columns({source.label: source.table.limit(0) for source in sources})
+        return sources
 
     def _check_columns(self, empty_sources: Mapping[str, DataFrame]) -> None:
         """Resolve the post-join columns, up to the first custom transform, which may need real rows."""
-        joined, steps = self.join(empty_sources), self.spec.merged_steps
-        custom = self._transformer.custom
-        built_in = list(takewhile(lambda step: all(nested.func not in custom for nested in step.walk()), steps))
-        if len(built_in) == len(steps):
+        *_, joined = self.joins(empty_sources).values()
+        built_in = list(takewhile(lambda step: step.is_built_in, self.spec.merged_steps))
+        if len(built_in) == len(self.spec.merged_steps):
             self.finish(joined)
         else:
-            self._transformer.run(joined, built_in)
+            self.transformer.run(joined, built_in)
 
     def _check_paths(self) -> None:
         """A job must not write over what it reads, nor two of its tables over each other."""
@@ -208,24 +91,49 @@ class FeatureJob:
                 if target.startswith(other) or other.startswith(target):
                     raise SpecError(f"The job would write {target}, which overlaps with {other}")
 
-    @staticmethod
-    def _report(runs: Collection[_SourceRun]) -> RunReport:
-        report = RunReport()
-        for run in runs:
-            (report.reused if run.reused else report.built).append(run.source.label)
-            if run.figures:
-                report.add(f"reduce_{run.source.label}", run.source.label, run.figures)
-        return report
 
+class _ReducedSource:
+    """One source during a run. Its ``table`` is a current checkpoint, or else a plan until :meth:`build` runs it."""
 
-def _measure(table: DataFrame, unreadable: Mapping[str, DataFrame]) -> dict[str, Any]:
-    dates = {name: rows.count() for name, rows in unreadable.items()}
-    return {"rows": table.count(), "columns": len(table.columns), "unreadable_dates": dates}
+    def __init__(self, plan: FeaturePlan, source: Source):
+        self.label = source.label
+        self._source, self._meter = source, TableMeter()
+        self._checkpoint = Checkpoint(plan, source) if source.checkpointed else None
+        self.reused = self._checkpoint is not None and self._checkpoint.is_current
+        if self.reused:
+            self.table, self.figures = self._checkpoint.read(), self._checkpoint.figures
+            return
+        result = plan.reduce(source, plan.load(source), self._meter.note_dates)
+        self.table, self.figures = as_table(result), None
+        self._unique_by_design = isinstance(result, Reduction) and result.is_keyed_by(source.key)
+
+    def build(self) -> _ReducedSource:
+        if self.reused:
+            return self
+        if self._checkpoint:
+            self.table = self._checkpoint.write(self.table)
+        elif self._source.steps or self._source.long_table:
+            self.table = materialize(self.table, self.label)
+        if not (self._unique_by_design or self._source.allow_repeats):
+            require_unique(self.table, self._source.key, self.label)
+        self.figures = self._meter.measure(self.table)
+        if self._checkpoint:
+            self._checkpoint.seal(self.table.schema, self.figures)
+        return self
+
+
+def _report(sources: Sequence[_ReducedSource]) -> RunReport:
+    report = RunReport()
+    for source in sources:
+        (report.reused if source.reused else report.built).append(source.label)
+        if source.figures:
+            report.add(f"reduce_{source.label}", source.label, source.figures)
+    return report
 
 
 def build_feature_table(spark: SparkSession, spec: SpecLike, **options: Any) -> str:
     """Run the job that a spec, or the JSON file at that path, describes and return the path of its output.
 
-    ``options`` are those of :class:`FeatureJob`.
+    ``options`` are those of :class:`FeaturePlan`.
     """
     return FeatureJob(spark, spec, **options).run().output_path

@@ -1,4 +1,8 @@
-"""Where a job's source comes from. An origin reads rows and has a signature that changes when they may have."""
+"""Where a job's source comes from.
+
+An origin reads rows, and has a signature that goes into its checkpoint's fingerprint. Only files show by themselves
+when their rows change; the checkpoint of any other origin is reused only under a ``version`` that the spec gives.
+"""
 
 from __future__ import annotations
 
@@ -26,6 +30,8 @@ class FileOrigin:
     options: Mapping[str, Any] = field(default_factory=dict)
     file_order: bool = False
 
+    shows_changes = True
+
     def read(self, spark: SparkSession, names: Sequence[str] | None) -> DataFrame:
         return read_files(
             spark, self.path, names, file_format=self.file_format, file_order=self.file_order, **self.options
@@ -40,7 +46,8 @@ class WarehouseOrigin:
     connection: Connection | None = field(repr=False)
     query: str | None
     table: str | None
-    version: str | None = None
+
+    shows_changes = False
 
     def __post_init__(self) -> None:
         check_request(self.connection, self.query, self.table)
@@ -49,10 +56,7 @@ class WarehouseOrigin:
         return _subset(read_warehouse(spark, self.connection, query=self.query, table=self.table), names)
 
     def signature(self, spark: SparkSession) -> Any:
-        """A warehouse does not say when its rows change, so there is a signature only if the spec has a version."""
-        if self.version is None:
-            return None
-        return [CATALOG if self.connection == CATALOG else self.connection["url"], self.query, self.table, self.version]
+        return [CATALOG if self.connection == CATALOG else self.connection["url"], self.query, self.table]
 
 
 @dataclass(frozen=True, eq=False)
@@ -61,11 +65,13 @@ class FrameOrigin:
 
     rows: DataFrame
 
+    shows_changes = False
+
     def read(self, spark: SparkSession, names: Sequence[str] | None) -> DataFrame:
         return nans_to_nulls(_subset(self.rows, names))
 
     def signature(self, spark: SparkSession) -> Any:
-        return None
+        return self.rows.schema.simpleString()
 
 
 Origin = FileOrigin | WarehouseOrigin | FrameOrigin

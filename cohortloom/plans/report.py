@@ -2,9 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
+
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class Figures:
+    """A table's size, and per date column that was parsed on the way to it, the texts that were no date."""
+
+    rows: int
+    columns: int
+    unreadable_dates: dict[str, int] = field(default_factory=dict)
+
+
+class TableMeter:
+    """Notes where a plan parses dates, to measure the table once it is written.
+
+    The figures are counted, and not observed during the write, where retried work would count twice. Rows come from
+    Parquet footers; unreadable dates take one more pass over the date column.
+    """
+
+    def __init__(self) -> None:
+        self._unreadable: dict[str, DataFrame] = {}
+
+    def note_dates(self, name: str, unreadable_rows: DataFrame) -> None:
+        self._unreadable.setdefault(name.lower(), unreadable_rows)
+
+    def measure(self, written: DataFrame) -> Figures:
+        dates = {name: rows.count() for name, rows in self._unreadable.items()}
+        return Figures(written.count(), len(written.columns), dates)
 
 
 @dataclass
@@ -17,10 +44,9 @@ class RunReport:
     stages: dict[str, dict[str, int]] = field(default_factory=dict)
     unreadable_dates: dict[str, int] = field(default_factory=dict)
 
-    def add(self, stage: str, table: str, figures: Mapping[str, Any]) -> None:
-        self.stages[stage] = {"rows": figures["rows"], "columns": figures["columns"]}
-        for name, count in figures.get("unreadable_dates", {}).items():
-            self.unreadable_dates[f"{table}.{name}"] = count
+    def add(self, stage: str, table: str, figures: Figures) -> None:
+        self.stages[stage] = {"rows": figures.rows, "columns": figures.columns}
+        self.unreadable_dates |= {f"{table}.{name}": count for name, count in figures.unreadable_dates.items()}
 
     def lines(self) -> list[str]:
         return [

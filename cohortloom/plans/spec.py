@@ -26,10 +26,11 @@ from cohortloom.sources.warehouse import CATALOG, Connection
 
 BASE = "base"
 
+COMMON_OPTIONS = {"label", "allow_repeats", "version"}
+FILE_OPTIONS = {"path", "format"}
 CSV_OPTIONS = {"schema", "null_values", "delimiter", "multiline"}
+WAREHOUSE_OPTIONS = {"query", "table", "jdbc"}
 PIVOT_OPTIONS = {"agg", "sequence", "order_by"}
-WAREHOUSE_OPTIONS = {"query", "table", "jdbc", "version"}
-TABLE_OPTIONS = {"label", "path", "format", "allow_repeats", *CSV_OPTIONS, *PIVOT_OPTIONS, *WAREHOUSE_OPTIONS}
 DATE_OPTIONS = {"formats", "strict", "trim"}
 
 SpecLike = Mapping[str, Any] | str | os.PathLike
@@ -59,6 +60,7 @@ class Source:
     steps: Sequence[Step] = ()
     allow_repeats: bool = False
     checkpointed: bool = True
+    version: str | None = None
     partitions: int | None = None
 
 
@@ -77,6 +79,11 @@ class JobSpec:
     def key(self) -> str:
         return self.sources[0].key
 
+    @property
+    def repeating(self) -> list[str]:
+        """The labels of the sources that may hold several rows per key."""
+        return [source.label for source in self.sources if source.allow_repeats]
+
     def path_of(self, name: str) -> str:
         if self.output_folder is None:
             raise SpecError("The spec needs a name or a preprocessing folder to write to")
@@ -127,6 +134,11 @@ def _labels(names: Sequence[str]) -> dict[str, str]:
     return {name: stem if uses[stem.lower()] == 1 else tidy(name) for name, stem in stems.items()}
 
 
+def _format(name: str, options: Mapping[str, Any]) -> str | None:
+    """A source's file format, or ``None`` for a warehouse table."""
+    return options.get("format") or split_suffix(options.get("path", ""))[1] or split_suffix(name)[1]
+
+
 def _lists_aliases(pairs: Any) -> bool:
     return isinstance(pairs, list) and all(isinstance(pair, Mapping) for pair in pairs)
 
@@ -135,7 +147,6 @@ def _long_table(name: str, entries: Sequence[Any], options: Mapping[str, Any]) -
     """Read ``[key, code, {value: [{code: alias}, ...]}]``; a plain list of names is a wide table."""
     match entries:
         case [str(), *others] if all(isinstance(other, str) for other in others):
-            _reject_unknown(options, TABLE_OPTIONS - PIVOT_OPTIONS, f"option for the wide table {name}")
             return None
         case [str(), str(code), dict(values)] if len(values) == 1 and _lists_aliases(*values.values()):
             ((value, pairs),) = values.items()
@@ -190,6 +201,7 @@ class _SourceList:
         return block
 
     def _base(self, listed: Mapping[str, Source]) -> Source | None:
+        """The table that goes ahead of the listed sources. A warehouse block may also pick one of those."""
         options = self.options.get(BASE, {})
         _reject_unknown(options, {"allow_repeats", "jdbc", "version"}, "option for the base table")
         if self.warehouse is not None:
@@ -203,13 +215,21 @@ class _SourceList:
         key = self.config.get("key") or next((source.key for source in listed.values()), None)
         if key is None:
             raise SpecError("A spec with only a base table must name its key")
-        fetched = isinstance(origin, WarehouseOrigin)
-        return Source(BASE, origin, key, allow_repeats=bool(options.get("allow_repeats")), checkpointed=fetched)
+        return Source(
+            label=BASE,
+            origin=origin,
+            key=key,
+            allow_repeats=bool(options.get("allow_repeats")),
+            checkpointed=isinstance(origin, WarehouseOrigin),
+            version=options.get("version"),
+        )
 
     def _listed(self, name: str) -> Source:
         entries, options = self.entries[name], self.options.get(name, {})
-        _reject_unknown(options, TABLE_OPTIONS, f"option for {name}")
         long_table = _long_table(name, entries, options)
+        reading = {None: WAREHOUSE_OPTIONS, "csv": FILE_OPTIONS | CSV_OPTIONS}.get(_format(name, options), FILE_OPTIONS)
+        fitting = COMMON_OPTIONS | reading | (PIVOT_OPTIONS if long_table else set())
+        _reject_unknown(options, fitting, f"option for {name}")
         read, triggers = entries, entries[1:]
         if long_table:
             order = [*as_list(long_table.order_by or ()), long_table.sequence]
@@ -223,17 +243,14 @@ class _SourceList:
             long_table=long_table,
             steps=[step for step in self.steps if find(set(triggers), step.name)],
             allow_repeats=bool(options.get("allow_repeats")),
+            version=options.get("version"),
         )
 
     def _origin(self, name: str, options: Mapping[str, Any], file_order: bool) -> Origin:
-        file = options.get("path", name)
-        file_format = options.get("format") or split_suffix(file)[1] or split_suffix(name)[1]
-        supplied = self.tables.get(self.labels[name])
+        file_format, supplied = _format(name, options), self.tables.get(self.labels[name])
         if file_format and supplied is None:
             reading = {option: options[option] for option in sorted(CSV_OPTIONS & set(options))}
-            if reading and file_format != "csv":
-                raise SpecError(f"The options {list(reading)} are for CSV, which {name} is not")
-            return FileOrigin(self._path(file), file_format, reading, file_order)
+            return FileOrigin(self._path(options.get("path", name)), file_format, reading, file_order)
         if file_order:
             raise SpecError(f"{name} has no file order, so its pivot needs a sequence or order_by in TableOptions")
         return FrameOrigin(supplied) if supplied is not None else self._warehouse_origin({"table": name, **options})
@@ -249,4 +266,4 @@ class _SourceList:
         connection = self.connection
         if options.get("jdbc"):
             connection = {**(connection if isinstance(connection, Mapping) else {}), **options["jdbc"]}
-        return WarehouseOrigin(connection, options.get("query"), options.get("table"), options.get("version"))
+        return WarehouseOrigin(connection, options.get("query"), options.get("table"))

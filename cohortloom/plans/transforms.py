@@ -1,6 +1,7 @@
 """The transforms that a spec can call by name, and the place to add your own.
 
-A built-in transform only translates the argument names used in specs to an operator.
+A built-in transform takes a table, the :class:`Transformer` that runs it and a spec's arguments, and only translates
+those to an operator.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from cohortloom import presets
 from cohortloom.errors import SpecError
+from cohortloom.functions.dates import YEAR_FIRST_FORMATS
 from cohortloom.functions.flags import contains_term, in_codes
 from cohortloom.functions.missing import value_of
 from cohortloom.functions.names import Names, as_list, resolve_all
@@ -23,6 +25,7 @@ from cohortloom.operators.joins import join_branches, map_values
 from cohortloom.operators.reductions import Reduction, first_row, highest, highest_score
 
 Transform = Callable[..., DataFrame]
+DateListener = Callable[[str, DataFrame], None]
 Result = DataFrame | Reduction
 
 
@@ -40,6 +43,10 @@ class Step:
             raise SpecError(f'The transform {name!r} must look like {{"func": ..., "kwargs": {{...}}}}')
         return cls(name, entry["func"], dict(entry.get("kwargs") or {}))
 
+    @property
+    def is_built_in(self) -> bool:
+        return all(step.func in BUILT_IN for step in self.walk())
+
     def walk(self) -> Iterator[Step]:
         """This step and all steps nested in it."""
         yield self
@@ -63,13 +70,13 @@ def as_table(result: Result) -> DataFrame:
 class Transformer:
     """Runs steps with the built-in transforms and a caller's ``custom`` ones, ``func(df, **kwargs) -> df``.
 
-    If given, ``unreadable`` receives for each parsed date column the rows whose text is no date, as a lazy plan.
+    ``on_dates`` is told of each date column that is parsed, with a lazy plan of the rows whose text is no date.
     """
 
     custom: Mapping[str, Transform] = field(default_factory=dict)
     key: str | None = None
     date_options: Mapping[str, Any] = field(default_factory=dict)
-    unreadable: dict[str, DataFrame] | None = None
+    on_dates: DateListener | None = None
 
     def __post_init__(self) -> None:
         if shadowed := sorted(BUILT_IN.keys() & self.custom.keys()):
@@ -118,69 +125,71 @@ def apply_transforms(
     return as_table(transformer.run(df, steps))
 
 
-def _parse_dates(df, job, *, col_to_date, formats=None, strict=None, trim=None):
+def _parse_dates(df, runner, *, col_to_date, formats=None, strict=None, trim=None):
     own = {"formats": formats, "strict": strict, "trim": trim}
-    options = {**job.date_options, **{name: value for name, value in own.items() if value is not None}}
-    if job.unreadable is not None and not options.get("strict"):
+    options = {"formats": YEAR_FIRST_FORMATS, **runner.date_options}
+    options |= {name: value for name, value in own.items() if value is not None}
+    if runner.on_dates and not options.get("strict"):
         judged = cleaning.parse_dates(df, col_to_date, status="_status", **options)
-        job.unreadable.setdefault(col_to_date.lower(), judged.where("_status = 'bad'"))
+        runner.on_dates(col_to_date, judged.where("_status = 'bad'"))
     return cleaning.parse_dates(df, col_to_date, **options)
 
 
-def _keep_first(df, job, *, sort_col, drop_col=None):
-    return first_row(df, job.keys(drop_col), sort_col)
+def _keep_first(df, runner, *, sort_col, drop_col=None):
+    return first_row(df, runner.keys(drop_col), sort_col)
 
 
-def _keep_earliest(df, job, *, col_to_date, sort_col=None, drop_col=None, formats=None, strict=None, trim=None):
-    parsed = _parse_dates(df, job, col_to_date=col_to_date, formats=formats, strict=strict, trim=trim)
-    return first_row(parsed, job.keys(drop_col), sort_col or col_to_date)
+def _keep_earliest(df, runner, *, col_to_date, sort_col=None, drop_col=None, formats=None, strict=None, trim=None):
+    parsed = _parse_dates(df, runner, col_to_date=col_to_date, formats=formats, strict=strict, trim=trim)
+    return first_row(parsed, runner.keys(drop_col), sort_col or col_to_date)
 
 
-def _smoking_flag(df, job, *, smoking, id_col=None):
-    return Reduction.of(df, job.keys(id_col), highest_score(df, smoking, presets.SMOKING_SCORES, presets.MISSING_LABEL))
+def _smoking_flag(df, runner, *, smoking, id_col=None):
+    score = highest_score(df, smoking, presets.SMOKING_SCORES, presets.MISSING_LABEL)
+    return Reduction.of(df, runner.keys(id_col), score)
 
 
-def _keyword_flags(df, job, *, disease, search_col, id_col=None):
+def _keyword_flags(df, runner, *, disease, search_col, id_col=None):
     flags = [highest(term, contains_term(value_of(df, search_col), term)) for term in as_list(disease)]
-    return Reduction.of(df, job.keys(id_col), *flags)
+    return Reduction.of(df, runner.keys(id_col), *flags)
 
 
-def _code_flag(df, job, *, meds, out_col, codes, id_col=None):
-    return Reduction.of(df, job.keys(id_col), highest(out_col, in_codes(value_of(df, meds), codes)))
+def _code_flag(df, runner, *, meds, out_col, codes, id_col=None):
+    return Reduction.of(df, runner.keys(id_col), highest(out_col, in_codes(value_of(df, meds), codes)))
 
 
-def _difference(df, job, *, out_col, start, end, level=None):
+def _difference(df, runner, *, out_col, start, end, level=None):
     return cleaning.difference(df, out_col, start=start, end=end, level=level)
 
 
-def _recode(df, job, *, out_col, map):
+def _recode(df, runner, *, out_col, map):
     return map_values(df, out_col, map)
 
 
-def _fill(df, job, *, values):
+def _fill(df, runner, *, values):
     return cleaning.fill_missing(df, values)
 
 
-def _drop(df, job, *, subset=None):
+def _drop(df, runner, *, subset=None):
     return cleaning.drop_missing(df, subset)
 
 
-def _replace(df, job, *, sentinel, label=None, subset=None):
-    keys = resolve_all(df.columns, job.key) if job.key else []
+def _replace(df, runner, *, sentinel, label=None, subset=None):
+    keys = resolve_all(df.columns, runner.key) if runner.key else []
     return cleaning.replace_sentinel(df, sentinel, label, subset or [name for name in df.columns if name not in keys])
 
 
-def _rename(df, job, *, names):
+def _rename(df, runner, *, names):
     return cleaning.rename_columns(df, names)
 
 
-def _select(df, job, *, columns):
+def _select(df, runner, *, columns):
     return cleaning.select_columns(df, columns)
 
 
-def _fan_out(df, job, *, funcs, kwargs=None, merge_id=None):
-    keys = resolve_all(df.columns, job.keys(merge_id))
-    results = {label: job.run(df, steps) for label, steps in _branches(funcs, kwargs).items()}
+def _fan_out(df, runner, *, funcs, kwargs=None, merge_id=None):
+    keys = resolve_all(df.columns, runner.keys(merge_id))
+    results = {label: runner.run(df, steps) for label, steps in _branches(funcs, kwargs).items()}
     if not results:
         raise SpecError("chain needs at least one entry in funcs")
     if all(isinstance(result, Reduction) and result.rows is df and result.keys == keys for result in results.values()):

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +29,11 @@ def build_session(app_name: str = "cohortloom", settings: Mapping[str, str] | No
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that call them, so that executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in this machine's one JVM."""
     master = spark.conf.get("spark.master")

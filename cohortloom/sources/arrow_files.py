@@ -1,19 +1,16 @@
-"""File access through Arrow, for what Spark's own readers cannot open.
-
-Tasks run these functions, so the module travels with them and imports nothing else from the package.
-"""
+"""File access through Arrow, for what Spark's own readers cannot open."""
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import feather, fs
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cohortloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _VERSION_1_MAGIC = b"FEA1"
 

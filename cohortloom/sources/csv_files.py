@@ -15,6 +15,9 @@ from cohortloom.sources.listing import file_position
 
 NULL_VALUES = ("", "NA")
 
+# What spreadsheets and data frame libraries write for a missing number. In a text column these are ordinary words.
+_MISSING_NUMBER = r"(?i)\A\s*(#?n/a|<na>|na|nan|none|null)?\s*\z"
+
 # Spark takes one null token. This one is in no file, which keeps a quoted empty cell apart from an absent one.
 _UNUSED_NULL_TOKEN = "\x00null\x00"
 
@@ -23,7 +26,7 @@ _UNUSED_NULL_TOKEN = "\x00null\x00"
 _TYPE_SHAPES = {
     "bigint": r"(?!0\d)[+-]?\d{1,19}",
     "decimal(38, 0)": r"(?!0\d)[+-]?\d{1,38}",
-    "double": r"(?i)(?!0\d)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan",
+    "double": r"(?i)(?!0\d)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)",
     "boolean": r"(?i)true|false",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,9})?",
 }
@@ -93,7 +96,7 @@ def _inferred_types(cells: DataFrame, names: Sequence[str]) -> dict[str, str]:
         candidates = []
         for data_type, shape in _TYPE_SHAPES.items():
             fits = cell.rlike(rf"\A(?:{shape})\z") & cell.try_cast(data_type).isNotNull()
-            candidates.append(F.when(F.bool_and(F.when(cell.isNotNull(), fits)), data_type))
+            candidates.append(F.when(F.bool_and(F.when(~cell.rlike(_MISSING_NUMBER), fits)), data_type))
         return F.coalesce(*candidates, F.lit("string"))
 
     return dict(zip(names, cells.agg(*[narrowest(column(name)) for name in names]).first()))
@@ -104,4 +107,4 @@ def _typed(name: str, data_type: str) -> Column:
     if data_type == "string":
         return cell
     complaint = F.concat(F.lit(f"CSV column {name} holds a value that is no {data_type}: "), cell)
-    return F.when(cell.isNotNull(), F.coalesce(cell.try_cast(data_type), F.raise_error(complaint)))
+    return F.coalesce(cell.try_cast(data_type), F.when(~cell.rlike(_MISSING_NUMBER), F.raise_error(complaint)))

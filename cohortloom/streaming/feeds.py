@@ -12,7 +12,7 @@ from cohortloom.filesystem import Location, literal
 from cohortloom.operators.cleaning import nans_to_nulls
 from cohortloom.runtime import is_local
 
-MAX_BATCH_BYTES = 32 << 30
+BATCH_BYTES_PER_CORE = 512 << 20
 
 # State grows with the number of keys and is never evicted, so it belongs on disk and not on the heap.
 STATE_DEFAULTS = {
@@ -31,17 +31,18 @@ def read_feed(
     path: str,
     schema: StructType | str,
     *,
-    max_batch_bytes: int = MAX_BATCH_BYTES,
+    max_batch_bytes: int | None = None,
     max_batch_files: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or one file, with a declared schema. NaN becomes null.
 
-    A backlog is worked off in batches of at most ``max_batch_bytes``, or ``max_batch_files`` if given.
+    A backlog is worked off in batches of ``max_batch_files`` or ``max_batch_bytes``, by default sized to the cluster.
     """
     location = Location(spark, path)
     if location.is_file():
         # The file source takes folders and patterns only, so the name becomes a pattern that matches just itself.
         path = f"{literal(path[:-1])}[{path[-1]}]"
+    max_batch_bytes = max_batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     limit = {"maxFilesPerTrigger": max_batch_files} if max_batch_files else {"maxBytesPerTrigger": max_batch_bytes}
     return nans_to_nulls(spark.readStream.schema(schema).options(**limit).parquet(path))
 

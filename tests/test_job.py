@@ -78,6 +78,7 @@ def test_the_default_output_is_named_after_the_job(tmp_path):
         ({"MergedTransforms": {"x": step("diff", start="a", end="BMI")}}, UnknownColumnError, "'a'"),
         ({"TableOptions": {"LAB.parquet": {"agg": "median"}}}, SpecError, "median"),
         ({"TableOptions": {"LAB.parquet": {"allow_repeat": True}}}, SpecError, "allow_repeat"),
+        ({"TableOptions": {"STAYS.parquet": {"query": "SELECT 1"}}}, SpecError, "query"),
         ({"TableOptions": {"LAB": {}}}, SpecError, "TableOptions"),
         ({"dates": {"strikt": True}}, SpecError, "strikt"),
         ({"output_file": "LAB_preprocessed.parquet"}, SpecError, "overlaps"),

@@ -68,6 +68,12 @@ def test_csv_types_are_inferred_past_null_tokens(spark, tmp_path):
     assert_rows(df, [(1, None, True, datetime(2021, 3, 28, 2, 30), "1d", None), (None, -inf, None, None, "2", None)])
 
 
+@pytest.mark.parametrize("schema", [None, "n bigint"])
+def test_words_for_missing_are_null_among_numbers_but_not_among_words(spark, tmp_path, schema):
+    path = write_csv(tmp_path / "t.csv", [("n", "t"), (1, "x"), ("N/A", "N/A"), ("null", "null")])
+    assert_rows(read_files(spark, path, schema=schema), [(1, "x"), (None, "N/A"), (None, "null")])
+
+
 def test_a_declared_schema_goes_by_name_and_is_enforced(spark, tmp_path):
     path = write_csv(tmp_path / "t.csv", [("﻿ID", "n", "bad"), ("007", "8", "x")], delimiter=";")
     assert_rows(read_files(spark, path, ["n", "id"], schema="bad int, N int", delimiter=";"), [(8, "007")])

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,21 @@ def test_replace_spares_the_key_and_rename_and_select_reshape(doses):
     assert ("missing", "NA") in apply_transforms(doses, entries, key="id").collect()
 
 
+def test_dates_default_to_the_formats_that_cannot_be_misread(frame):
+    texts = {
+        "2020-01-05T10:30:15.25": datetime(2020, 1, 5, 10, 30, 15, 250_000),
+        "2020-1-5 9:30": datetime(2020, 1, 5, 9, 30),
+        "2020/01/05": datetime(2020, 1, 5),
+        "20200105": datetime(2020, 1, 5),
+        "03/04/2020": None,
+        "2020-02-30": None,
+    }
+    df = frame("raw string, at string", [(text, text) for text in texts])
+    assert_rows(apply_transforms(df, {"at": step("datetime", col_to_date="at")}), texts.items())
+    day_first = apply_transforms(df, {"at": step("datetime", col_to_date="at", formats=["dd/MM/yyyy"])})
+    assert_rows(day_first.dropna(), [("03/04/2020", datetime(2020, 4, 3))])
+
+
 def test_a_reduction_needs_a_key(doses):
     with pytest.raises(SpecError, match="key column"):
         apply_transforms(doses, {"first": step("keepfirst", sort_col="n")})
