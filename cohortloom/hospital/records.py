@@ -106,7 +106,8 @@ def filled_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lab result with its test's name in place of the code; an unlisted code gives null."""
-    results, tests = (read_table(spark, data_dir, table) for table in ("lab_results", "lab_codes"))
+    results = read_table(spark, data_dir, "lab_results", "result_id", KEY, LAB_CODE, LAB_VALUE)
+    tests = read_table(spark, data_dir, "lab_codes")
     return look_up(results, tests, LAB_CODE, "test_name").select("result_id", KEY, "test_name", LAB_VALUE)
 
 

@@ -9,8 +9,9 @@ from typing import Literal, NamedTuple
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType
 
-from cohortloom.functions.dates import is_temporal, moment, seconds_between
+from cohortloom.functions.dates import moment, seconds_between
 from cohortloom.functions.missing import type_of, value_of
 from cohortloom.functions.names import Names, as_list, columns
 from cohortloom.runtime import broadcast_now, materialize, shuffle_partitions
@@ -72,7 +73,8 @@ def running(df: DataFrame, keys: Sequence[str], order_by: str, totals: Mapping[s
     ``order_by`` only once, so aggregate ties first. ``df`` is read several times: pass a materialized table.
     """
     order = value_of(df, order_by)
-    place = seconds_between(moment("1970-01-01"), order) if is_temporal(type_of(df, order_by)) else order
+    is_wall_clock = isinstance(type_of(df, order_by), (DateType, TimestampNTZType))
+    place = seconds_between(moment("1970-01-01"), order) if is_wall_clock else order
     inputs = {f"_input_{index}": total for index, total in enumerate(totals.values())}
     values = {name: total.value for name, total in inputs.items()}
     rows = df.withColumns({"_group": F.struct(*columns(keys)), "_place": place.cast("double"), **values})

@@ -1,20 +1,21 @@
-"""Equi-joins that stay balanced when a few keys hold most of the rows."""
+"""Equi-joins and key filters that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import SpecError
-from cohortloom.functions.missing import all_present
+from cohortloom.functions.missing import all_present, value_of
 from cohortloom.functions.names import Names, as_list, columns
 from cohortloom.runtime import broadcast_now, shuffle_partitions
 
 ROWS_PER_LANE = 5_000
 SAMPLED_ROWS_PER_LANE = 20
 MAX_HOT_KEYS = 10_000
+SIEVE_WORDS = 1 << 22
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOINS = ("inner", "left", *_FILTERING_JOINS)
@@ -71,6 +72,28 @@ def balanced_join(
     return joined.drop("_draw", "_left_lanes", "_right_lanes", "_left_lane", "_right_lane", "_matched")
 
 
+def sieve(keys: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A filter, ``keep(df, its_key)``, that passes every row with one of ``keys`` and few others, without a shuffle.
+
+    The keys are hashed into a bitmap of at most ``SIEVE_WORDS`` words, so it can be broadcast however many there
+    are. The fuller it is, the more other rows slip through: finish with an exact join on the reduced result.
+    """
+
+    def word_and_bit(df: DataFrame, name: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value_of(df, name).cast("string"))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS), bit
+
+    word, bit = word_and_bit(keys, key)
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        own_word, own_bit = word_and_bit(df, name)
+        return df.join(bitmap, [own_word == F.col("_word"), own_bit.bitwiseAND(F.col("_bits")) != 0], "left_semi")
+
+    return keep
+
+
 def _hot_keys(sides: dict[str, DataFrame], on: Sequence[str], max_lanes: int) -> DataFrame:
     """The lanes per side of the hottest keys. Any other key holds too small a share to need more than one."""
     fraction = min(1.0, SAMPLED_ROWS_PER_LANE / ROWS_PER_LANE)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.missing import value_of
-from cohortloom.operators.cleaning import drop_missing, rename_columns
+from cohortloom.operators.cleaning import drop_missing
 from cohortloom.operators.joins import stack
 from cohortloom.operators.quality import require_unique
-from cohortloom.operators.skew import balanced_join
+from cohortloom.operators.skew import sieve
 from cohortloom.plans.job import FeatureJob
 from cohortloom.runtime import materialize
 from cohortloom.sources.keyed_table import KeyedTable
@@ -34,13 +34,8 @@ def merge_new_rows(job: FeatureJob, table: KeyedTable, new_rows: Mapping[str, Da
     if not new_rows or not new_rows.keys() <= source_keys.keys():
         raise SpecError(f"New rows must be given for some of the sources {list(source_keys)}")
     mentioned = stack(rows.select(value_of(rows, source_keys[label]).alias(key)) for label, rows in new_rows.items())
-    # Once written, the keys have a known size, which decides between a broadcast and a salted join.
     touched = materialize(drop_missing(mentioned).distinct(), "touched")
-
-    def only_touched(rows: DataFrame, source_key: str) -> DataFrame:
-        wanted = rename_columns(touched, {key: source_key})
-        return balanced_join(rename_columns(rows, {source_key: source_key}), wanted, source_key, "left_semi")
-
-    fresh = materialize(job.table(restrict=only_touched), "fresh")
+    recomputed = job.table(restrict=sieve(touched, key))
+    fresh = materialize(recomputed.join(touched, key, "left_semi"), "fresh")
     require_unique(fresh, key, "The recomputed feature table")
     table.merge(fresh, delete=touched)

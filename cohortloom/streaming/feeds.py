@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom.filesystem import Location, literal
 from cohortloom.operators.cleaning import nans_to_nulls
-from cohortloom.runtime import is_local
+from cohortloom.runtime import SHUFFLE_PARTITIONS, shuffle_partitions
 
 BATCH_BYTES_PER_CORE = 512 << 20
 
@@ -53,10 +53,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: str, every: s
     It polls at the interval ``every``, such as ``"5 minutes"``, or else handles what has arrived and stops.
     ``STATE_DEFAULTS`` apply where the session has no setting of its own, and only to this query.
     """
-    defaults = dict(STATE_DEFAULTS)
-    if is_local(spark):
-        # Each partition opens a state store, and streams cannot coalesce partitions as batch queries do.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _changing_settings:
         unset = [name for name in defaults if spark.conf.get(name, None) is None]

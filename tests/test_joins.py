@@ -98,6 +98,16 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcast, hot_side):
     assert max(sizes) < 25_000
 
 
+@pytest.mark.parametrize("words, most_passed", [(skew.SIEVE_WORDS, 101), (8, 2_500)])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, no_broadcast, words, most_passed):
+    monkeypatch.setattr(skew, "SIEVE_WORDS", words)
+    wanted, rows = spark.range(0, 10_000, 100), spark.range(10_000).select(F.col("id").cast("int").alias("K"))
+    passed = skew.sieve(wanted, "id")(rows, "k")
+    assert "BroadcastHashJoin" in physical_plan(passed)
+    assert passed.where("K % 100 = 0").count() == 100
+    assert passed.count() <= most_passed
+
+
 def test_only_a_small_side_is_broadcast(spark, frame):
     records = spark.range(10).toDF("k")
     assert "_lane" not in physical_plan(balanced_join(records, frame("k long", [(1,)]), "k"))

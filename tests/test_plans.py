@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cohortloom.hospital import builds, histories, records, summaries
+from cohortloom.operators.skew import sieve
 from tests.helpers import data_folder, physical_plan
 
 
@@ -19,6 +20,13 @@ def test_the_feature_table_scans_and_shuffles_each_source_once(spark, no_broadca
     assert not re.search("Python|InArrow|Window|loaded_at", plan)
 
 
+def test_an_update_shuffles_no_raw_record_and_still_filters_codes_while_reading(spark, no_broadcast):
+    job = builds.cardiovascular_job(spark, data_folder("sf0.001"))
+    plan = physical_plan(job.table(restrict=sieve(spark.range(5), "id")))
+    assert plan.count("Exchange hashpartitioning(pseudo_id") == plan.count("BroadcastHashJoin") == 8
+    assert "EqualTo(bepalingcode,RKRE;BL)" in plan
+
+
 @pytest.mark.parametrize("job", [summaries.latest_labs, summaries.lab_totals, summaries.bedside_vitals])
 def test_a_pivot_filters_while_reading_and_combines_before_its_one_shuffle(plan, job):
     text = plan(job)
