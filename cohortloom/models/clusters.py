@@ -26,7 +26,8 @@ def cluster(df: DataFrame, key: str, features: Sequence[str], k: int, seed: int
     points = _points(df, key, features).withColumn("features", array_to_vector(F.col("_point")))
     if points.isEmpty():
         return points.select(column(key), F.lit(0).alias("cluster"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, predictionCol="cluster").fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=100, tol=5e-3, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).select(column(key), "cluster")
 
 

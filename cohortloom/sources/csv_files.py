@@ -77,6 +77,8 @@ def _read_text(spark: SparkSession, path: str, delimiter: str, multiline: bool)
         header=True,
         sep=delimiter,
         escape='"',
+        # By default this is the NUL character, which would then vanish ahead of a quote.
+        charToEscapeQuoteEscaping='"',
         multiLine=multiline,
         lineSep=ending if multiline else None,
         nullValue=_UNUSED_NULL_TOKEN,

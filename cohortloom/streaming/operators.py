@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.missing import value_of
+from cohortloom.functions.missing import is_floating, type_of, value_of
 from cohortloom.functions.names import Names, column, columns, resolve, resolve_all
 from cohortloom.operators.cleaning import drop_missing
 
@@ -29,7 +29,10 @@ def drop_copies(feed: DataFrame, identity: Names) -> DataFrame:
             firsts = places.group_by(identity, use_threads=False).aggregate([("_place", "min")])
             yield batch.take(firsts["_place_min"].combine_chunks())
 
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(identity)
+    # The state compares bytes, so negative zero has to become zero first.
+    unsigned = {name: column(name) + 0 for name in identity if is_floating(type_of(feed, name))}
+    rows = feed.withColumns({name: value.cast(type_of(feed, name)) for name, value in unsigned.items()})
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(identity)
 
 
 def pair_feeds(left: DataFrame, right: DataFrame, on: Sequence[str], lanes: int = 1) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 TEXT, INT, LONG, DOUBLE, TIME = pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.timestamp("us")
 
 ODD_KEYS = ["", "NA", " p1", "P1", "p1 ", "007", "7", "é", "￿", "😀", 'a,"b"']
-ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -1.0, 99999.0]
+ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -1.0, 99999.0]
 # Deliberately corrupt dates, and real ones from the hours that daylight saving skips and repeats.
 ODD_DATES = [
     *(None, "", " ", "NA", "gisteren", "0000-00-00", "0000-01-01", "2020-02-30", "2020-1-5", "2020-01-05T10:00:00"),

@@ -133,8 +133,11 @@ def test_clusters_are_compact_and_settled(spark, folder, cohort):
 
 
 def test_fewer_distinct_points_than_clusters(frame):
-    labels = cluster(frame("id int, x double", [(1, 5.0), (2, 5.0)]), "id", ["x"], k=5)
-    assert_rows(labels, [(1, 0), (2, 0)])
+    df = frame("id int, x double, y double, same double", [(1, 5.0, 1.0, 9.0), (2, 5.0, 1.0, 9.0), (3, 7.0, 2.0, 9.0)])
+    for features in (["x", "y"], ["same"]):
+        labels = dict(cluster(df, "id", features, k=5).collect())
+        assert labels[1] == labels[2]
+        assert (labels[1] == labels[3]) == (features == ["same"])
 
 
 def test_similar_patients_are_the_true_nearest(spark, folder, cohort):

@@ -18,7 +18,7 @@ from tests.helpers import assert_rows, settings
 # Deliberately awkward text, made up for the test.
 TEXTS = [
     *("a,b", 'zegt "ja"', '"', "\\", 'a\\"b', "een\ntwee", "een\r\ntwee", "slot\r"),
-    *(" \tx ", "#1", "β≥", "na", "x" * 50_000),
+    *(" \tx ", "#1", 'nul\x00"', "β≥", "na", "x" * 50_000),
 ]
 
 
