@@ -40,7 +40,10 @@ def from_epoch_micros(micros: Column) -> Column:
 
 
 def to_timestamp(text: Column, formats: Sequence[str] = ISO_FORMATS) -> Column:
-    """Parse by the first Spark datetime pattern that fits the whole text; anything else gives null."""
+    """Parse by the first Spark datetime pattern that fits the whole text; anything else gives null.
+
+    A pattern with a zone or offset gives the time in UTC.
+    """
     if not formats:
         raise SpecError("At least one date format is needed")
     return F.coalesce(*[_parse_format(text, pattern) for pattern in formats])
@@ -50,12 +53,18 @@ def _parse_format(text: Column, pattern: str) -> Column:
     if pattern in _ISO_SHAPES:
         # A cast is several times faster than a formatter, but lenient, so the shape is checked first.
         return F.when(text.rlike(_ISO_SHAPES[pattern]) & ~text.startswith("0000"), text.try_cast("timestamp_ntz"))
-    # Spark's only non-failing parser yields instants. Pinning them to UTC keeps daylight saving out of it.
-    instant = F.try_to_timestamp(F.concat(text, F.lit("|Z")), F.lit(f"{pattern}'|'X"))
-    parsed = from_epoch_micros(F.unix_micros(instant))
+    if not _has_zone(pattern):
+        # Spark's only non-failing parser yields instants. Pinning them to UTC keeps daylight saving out of it.
+        text, pattern = F.concat(text, F.lit("|Z")), f"{pattern}'|'X"
+    parsed = from_epoch_micros(F.unix_micros(F.try_to_timestamp(text, F.lit(pattern))))
     return F.when(F.year(parsed).between(1, 9999), parsed)
 
 
+def _has_zone(pattern: str) -> bool:
+    unquoted = "".join(pattern.split("'")[::2])
+    return any(letter in unquoted for letter in "OVXZxz")
+
+
 def is_unreadable(text: Column, parsed: Column) -> Column:
     """Whether there was text to read, more than spaces, that gave no timestamp."""
     return parsed.isNull() & text.isNotNull() & (F.trim(text) != "")

@@ -48,7 +48,7 @@ def value_of(df: DataFrame, name: str) -> Column:
 
 
 def nulls_last_key(values: Iterable[Column]) -> Column:
-    """One never-null value that sorts like ``values`` ascending, each with nulls last."""
+    """A never-null struct that sorts like ``values`` ascending with nulls last, and holds them as ``value_<n>``."""
     fields = []
     for index, value in enumerate(values):
         fields += [value.isNull().alias(f"missing_{index}"), value.alias(f"value_{index}")]

@@ -82,18 +82,20 @@ def first_row(df: DataFrame, keys: Names, order_by: Names) -> Reduction:
     kept = [name for name in df.columns if name not in keys]
     leading = [name for name in resolve_all(df.columns, order_by) if name not in keys]
     order = leading + [name for name in kept if name not in leading and _is_orderable(type_of(df, name))]
-    if len(kept) == 1 and order == kept:
+    carried = [name for name in kept if name not in order]
+    if len(order) == 1 and not carried:
         # A plain minimum runs as a hash aggregate, where one over structs has to sort.
-        summary = Summary(value_of(df, kept[0]), lambda values: {kept[0]: F.min(values)})
+        summary = Summary(value_of(df, order[0]), lambda values: {order[0]: F.min(values)})
     else:
         rank = nulls_last_key(value_of(df, name) for name in order)
-        row = F.struct(*[value_of(df, name).alias(name) for name in kept])
 
-        def fold(ranked: Column) -> dict[str, Column]:
-            first = F.min_by(ranked["row"], ranked["rank"])
-            return {name: first[name] for name in kept}
+        def fold(rows: Column) -> dict[str, Column]:
+            # The lowest rank spells out the first row, but for the columns that cannot be ordered.
+            cells = {name: F.min(rows["_rank"])[f"value_{index}"] for index, name in enumerate(order)}
+            cells |= {name: F.min_by(rows[name], rows["_rank"]) for name in carried}
+            return {name: cells[name] for name in kept}
 
-        summary = Summary(F.struct(rank.alias("rank"), row.alias("row")), fold)
+        summary = Summary(F.struct(rank.alias("_rank"), *columns(carried)), fold)
     return Reduction.of(df, keys, summary, keep_null_keys=True)
 
 

@@ -13,7 +13,7 @@ from cohortloom.operators.cleaning import drop_missing
 
 
 def approx_quantiles(
-    df: DataFrame, keys: Names, value: str, quantiles: Mapping[str, float], rank_error: float = 2e-4
+    df: DataFrame, keys: Names, value: str, quantiles: Mapping[str, float], rank_error: float = 5e-4
 ) -> DataFrame:
     """Per non-null key, ``n_values`` finite values and each ``{column: quantile}`` of them.
 

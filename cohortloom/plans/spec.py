@@ -99,7 +99,7 @@ def load_spec(spec: SpecLike, **overrides: Any) -> dict[str, Any]:
 def parse_spec(
     spec: SpecLike, *, tables: Mapping[str, DataFrame] | None = None, connection: Connection | None = None
 ) -> JobSpec:
-    """Check a spec's structure without touching any data. See ``FeatureJob`` for the other arguments."""
+    """Check a spec's structure without touching any data. See ``FeaturePlan`` for the other arguments."""
     config = load_spec(spec)
     if not isinstance(config.get("final_cols"), list):
         raise SpecError("The spec needs final_cols, the list of output columns")

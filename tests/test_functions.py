@@ -46,6 +46,12 @@ def test_an_hour_that_daylight_saving_skips_is_kept(evaluate, text, pattern):
     assert evaluate("t string", [text], parsed) == [datetime(2021, 3, 28, 2, 30)]
 
 
+def test_text_with_an_offset_is_brought_to_utc(evaluate):
+    parsed = dates.to_timestamp(F.col("t"), ["yyyy-MM-dd'T'HH:mmXXX"])
+    texts = ["2020-01-05T10:00+02:00", "2020-01-05T10:00"]
+    assert evaluate("t string", texts, parsed) == [datetime(2020, 1, 5, 8), None]
+
+
 def test_durations_ignore_daylight_saving_and_are_floored(evaluate):
     ends = [datetime(2021, 3, 29), datetime(2021, 3, 27, 23, 59, 59, 999_999)]
     start = dates.moment("2021-03-28")

@@ -3,6 +3,7 @@
 import pytest
 
 from cohortloom import KeyedTable, write_parquet
+from cohortloom.hospital import __main__ as command_line
 from cohortloom.hospital import (
     audits,
     audits_sql,
@@ -113,6 +114,15 @@ def test_merging_later_loads_equals_a_full_build(spark, awkward_hospital, tmp_pa
     assert_same_table(merged, run_sql(awkward_hospital, builds_sql.CARDIOVASCULAR_TABLE))
 
 
+def test_jobs_run_from_the_command_line(spark, awkward_hospital, tmp_path):
+    assert {job for job, _ in JOBS} <= set(command_line.jobs().values())
+    folders = ["--keep-in", str(tmp_path / "work"), "--output", str(tmp_path / "copy.parquet")]
+    command_line.main(["builds.renal_study_table", awkward_hospital, *folders])
+    expected = run_sql(awkward_hospital, builds_sql.RENAL_STUDY_TABLE)
+    for written in ("work/renal_study.parquet", "copy.parquet"):
+        assert_same_table(spark.read.parquet(str(tmp_path / written)), expected)
+
+
 def test_lab_quantiles_are_near_their_ranks(spark):
     folder = data_folder("sf0.1")
     exact = run_sql(folder, "SELECT * FROM lab_results WHERE isfinite(uitslagnumeriek)").to_pandas()
