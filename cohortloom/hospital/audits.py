@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.hospital.builds import cardiovascular_job
+from cohortloom.hospital.builds import cohort
 from cohortloom.hospital.tables import (
     CONTACT,
     DRUG_CODE,
@@ -85,10 +85,10 @@ def cohort_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.attrition(join_on_entity(firsts, KEY), exclusions, "n_patients")
 
 
-def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Gaps, range, mean and spread of each column of the main feature table."""
-    job = cardiovascular_job(spark, data_dir)
-    return profile(job.table(), job.spec.final_columns)
+    features = cohort(spark, data_dir, output_dir).drop(KEY)
+    return profile(features, features.columns)
 
 
 def lab_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ A job that writes takes an ``output_dir``; without one it writes to scratch spac
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,13 +46,19 @@ def with_cardiovascular_features(sources: Mapping[str, Any]) -> dict[str, Any]:
     return {**sources, **{section: study[section] for section in shared}}
 
 
-def cardiovascular_job(
-    spark: SparkSession, data_dir: str, *extra_columns: str, tables: Mapping[str, DataFrame] | None = None
-) -> FeatureJob:
-    """The job behind :func:`cardiovascular_table`, for analyses that go on from its lazy plan."""
-    spec = bundled_spec("cardiovascular", absolute_path=data_dir)
-    spec["final_cols"] += extra_columns
-    return FeatureJob(spark, spec, tables=tables)
+def cardiovascular_job(spark: SparkSession, data_dir: str, tables: Mapping[str, DataFrame] | None = None) -> FeatureJob:
+    """The job behind :func:`cardiovascular_table`, with ``tables`` in place of some of the exports."""
+    return FeatureJob(spark, bundled_spec("cardiovascular", absolute_path=data_dir), tables=tables)
+
+
+def cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`cardiovascular_table`, unwritten and with ``extra`` columns, for an analysis to go on from.
+
+    Given the ``output_dir`` of a build, they come from its checkpoints and no unchanged export is read again.
+    """
+    spec = bundled_spec("cardiovascular", absolute_path=data_dir, preprocessing=output_dir)
+    job = FeatureJob(spark, {**spec, "final_cols": [*spec["final_cols"], *extra]})
+    return job.table_from_checkpoints() if output_dir else job.table()
 
 
 def cardiovascular_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Analyses of the cohort in the main feature table."""
+"""Analyses of the cohort in the main feature table.
+
+Pass the ``output_dir`` of a build to start from its checkpoints; without it, an analysis reads the exports itself.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.dates import SECONDS_PER_DAY, moment
 from cohortloom.functions.flags import as_flag, first_match
 from cohortloom.functions.missing import finite
-from cohortloom.hospital.builds import cardiovascular_job
+from cohortloom.hospital import builds
 from cohortloom.hospital.tables import KEY, SYSTOLIC, bundled_spec
 from cohortloom.models import clusters, crossfit, propensity, survival
 from cohortloom.operators.cleaning import drop_missing, fill_missing
@@ -31,10 +34,6 @@ MORTALITY_HORIZON_DAYS = 1095
 LAST_FULL_FOLLOW_UP = "2022-01-01"
 
 
-def _cohort(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
-    return cardiovascular_job(spark, data_dir, *extra_columns).table()
-
-
 def _plausible(cohort: DataFrame, *names: str) -> DataFrame:
     for name in names:
         cohort = cohort.where(F.col(name).between(*PLAUSIBLE[name]))
@@ -55,12 +54,12 @@ def _model_inputs(*names: str) -> list[Column]:
     return inputs
 
 
-def baseline_characteristics(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_characteristics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A study's first table: size, shares and exact medians of the cohort by drug treatment."""
     ace, beta = (F.col(name) == 1 for name in TREATMENTS)
     groups = {"both": ace & beta, "ace_only": ace, "beta_only": beta, "neither": ~ace & ~beta}
     return describe_groups(
-        _cohort(spark, data_dir).withColumn("treatment", first_match(groups, "no_record")),
+        builds.cohort(spark, data_dir, output_dir).withColumn("treatment", first_match(groups, "no_record")),
         "treatment",
         count="n_patients",
         means={"share_female": "geslacht", "share_smoker": "ishuidigeroker", "share_diabetes": "diabetes"},
@@ -79,40 +78,40 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.kaplan_meier(_followed(patients), "diabetes", events="deaths")
 
 
-def hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_ratios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How much each risk factor and drug class changes the hazard of death, by a ridge-penalised Cox model."""
-    cohort = _plausible(_cohort(spark, data_dir, "opnamedatum", "overlijdensdatum"), *VITALS)
+    cohort = _plausible(builds.cohort(spark, data_dir, output_dir, ["opnamedatum", "overlijdensdatum"]), *VITALS)
     followed = _followed(fill_missing(cohort, dict.fromkeys(TREATMENTS, 0)))
     fitted = survival.cox_hazard_ratios(followed, [*RISK_FACTORS, *TREATMENTS])
     return fitted.withColumnRenamed("n_subjects", "n_patients")
 
 
-def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_controls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For each ACE inhibitor user, the non-user of the same sex, age and diabetes with the nearest pressure."""
-    cohort, strata = _cohort(spark, data_dir), ["geslacht", AGE, "diabetes"]
+    cohort, strata = builds.cohort(spark, data_dir, output_dir), ["geslacht", AGE, "diabetes"]
     matches = match_nearest(cohort, KEY, is_case=F.col("ace") == 1, strata=strata, value=SYSTOLIC)
     return matches.withColumnRenamed("gap", "systolic_gap")
 
 
-def _ace_weighted_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    cohort = _plausible(_cohort(spark, data_dir), *VITALS).select(KEY, "ace", *RISK_FACTORS)
+def _ace_weighted_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    cohort = _plausible(builds.cohort(spark, data_dir, output_dir), *VITALS).select(KEY, "ace", *RISK_FACTORS)
     return propensity.propensity_weights(cohort, "ace", RISK_FACTORS)
 
 
-def ace_propensity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def ace_propensity_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each patient's chance of getting an ACE inhibitor, and the weight that makes users and non-users alike."""
-    return _ace_weighted_cohort(spark, data_dir).select(KEY, "ace", "propensity", "weight")
+    return _ace_weighted_cohort(spark, data_dir, output_dir).select(KEY, "ace", "propensity", "weight")
 
 
-def ace_covariate_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def ace_covariate_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How far ACE inhibitor users and non-users differ in each risk factor, before and after weighting."""
-    return propensity.covariate_balance(_ace_weighted_cohort(spark, data_dir), "ace", RISK_FACTORS)
+    return propensity.covariate_balance(_ace_weighted_cohort(spark, data_dir, output_dir), "ace", RISK_FACTORS)
 
 
-def mortality_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortality_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each patient died within three years of first admission, and their out-of-sample risk of that."""
     cohort = (
-        _plausible(drop_missing(_cohort(spark, data_dir, "opnamedatum"), "geslacht"), *VITALS)
+        _plausible(drop_missing(builds.cohort(spark, data_dir, output_dir, ["opnamedatum"]), "geslacht"), *VITALS)
         .where(F.col("opnamedatum") < moment(LAST_FULL_FOLLOW_UP))
         .where(F.col("time").isNull() | (F.col("time") >= 0))
         .withColumn("died", as_flag(F.col("time") <= MORTALITY_HORIZON_DAYS * SECONDS_PER_DAY))
@@ -121,19 +120,20 @@ def mortality_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return crossfit.cross_fitted_risk(cohort, KEY, "died", inputs).select(KEY, "died", "risk")
 
 
-def imputed_creatinine(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputed_creatinine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each patient's ``observed`` creatinine, one ``predicted`` out of sample, and the two combined as ``filled``."""
-    cohort = _cohort(spark, data_dir).withColumn("observed", finite(F.col("creatinine")))
+    cohort = builds.cohort(spark, data_dir, output_dir).withColumn("observed", finite(F.col("creatinine")))
     inputs = _model_inputs(*RISK_FACTORS, *TREATMENTS)
     estimated = crossfit.impute_positive(cohort, KEY, "observed", inputs, PLAUSIBLE["creatinine"])
     return estimated.select(KEY, "observed", "predicted", F.coalesce("observed", "predicted").alias("filled"))
 
 
-def patient_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Five groups of patients who are alike in age, BMI and blood pressure."""
-    return clusters.cluster(_plausible(_cohort(spark, data_dir), *VITALS), KEY, VITALS, k=5)
+    return clusters.cluster(_plausible(builds.cohort(spark, data_dir, output_dir), *VITALS), KEY, VITALS, k=5)
 
 
-def similar_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each patient's five nearest others in age, BMI, blood pressure and creatinine."""
-    return clusters.most_similar(_plausible(_cohort(spark, data_dir), *PLAUSIBLE), KEY, list(PLAUSIBLE), k=5)
+    cohort = _plausible(builds.cohort(spark, data_dir, output_dir), *PLAUSIBLE)
+    return clusters.most_similar(cohort, KEY, list(PLAUSIBLE), k=5)

@@ -51,7 +51,7 @@ def learn_embedding(
     records it has, and all that leaves the cluster is the vocabulary and one matrix of slots by slots.
     """
     known = entities.select(value_of(entities, key).alias("entity"))
-    rows, slot_blocks = _sparse_rows(_cells(blocks).join(known, "entity", "left_semi"), len(blocks), vocabulary)
+    rows, slot_blocks = _sparse_rows(_cells(blocks), len(blocks), vocabulary)
     rows = materialize(known.join(rows, "entity", "left"), "entity-rows")
     width = len(slot_blocks)
 

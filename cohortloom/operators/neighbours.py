@@ -50,13 +50,13 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
     assigned = StructType(list(points.schema)).add("cell", "long")
     sent = StructType([*assigned, *StructType.fromDDL("visitor boolean, found array<bigint>, distances array<double>")])
     paired = StructType().add("id", id_type).add("neighbour_id", id_type).add("distance", "double")
-    # A cell's rows are few bytes but much work, so the task count is set here and not by their size.
+    # A cell's rows are few bytes but much work, so each cell gets a task of its own whatever their size.
     pairs = (
         points.mapInArrow(search.assign, assigned)
-        .repartition(search.cells.leaves, "cell")
+        .repartitionById(search.cells.leaves, F.col("cell").cast("int"))
         .sortWithinPartitions("cell")
         .mapInArrow(search.search_homes, sent)
-        .repartition(search.cells.leaves, "cell")
+        .repartitionById(search.cells.leaves, F.col("cell").cast("int"))
         .sortWithinPartitions("cell", "visitor")
         .mapInArrow(search.receive_visitors, paired)
     )

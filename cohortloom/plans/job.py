@@ -43,6 +43,12 @@ class FeatureJob(FeaturePlan):
         self._check_paths()
         return _report(in_parallel(self.spark, lambda label: _ReducedSource(self, known[label]).build(), labels))
 
+    def table_from_checkpoints(self) -> DataFrame:
+        """The feature table as a lazy plan over the checkpoints, which are first brought up to date."""
+        sources = in_parallel(self.spark, _ReducedSource.build, self._prepare())
+        *_, joined = self.joins({source.label: source.table for source in sources}).values()
+        return self.finish(joined)
+
     def run(self) -> RunReport:
         """Write the feature table, reusing the checkpoints that are current and building the others side by side."""
         sources = in_parallel(self.spark, _ReducedSource.build, self._prepare())

@@ -26,7 +26,8 @@ def stream_feature_table(job: FeatureJob, table: KeyedTable, progress: str, ever
     Give the job its feeds as streaming ``tables``. The first source must be static, and each feed's transforms
     must end in one reduction or pivot by key. All feeds share one aggregation, whose state is a fixed-size row per
     key. A batch therefore rereads no earlier record, and writes only the keys it touched: inserted, updated, or
-    deleted when they no longer pass the job's filters.
+    deleted when they no longer pass the job's filters. Static sources are scanned in every batch, and a later change
+    to one reaches a key only when a feed touches that key again.
     """
     require_one_row_per_key(job)
     key = job.spec.key

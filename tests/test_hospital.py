@@ -19,6 +19,7 @@ from cohortloom.hospital import (
     summaries_sql,
 )
 from cohortloom.hospital.tables import KEY, RECORD_TABLES, loaded_before, read_tables
+from cohortloom.plans.origins import FileOrigin
 from tests.helpers import assert_same_table, data_folder, run_sql
 
 JOBS = [
@@ -114,6 +115,13 @@ def test_merging_later_loads_equals_a_full_build(spark, awkward_hospital, tmp_pa
     assert_same_table(merged, run_sql(awkward_hospital, builds_sql.CARDIOVASCULAR_TABLE))
 
 
+def test_a_study_can_start_from_a_builds_checkpoints(spark, awkward_hospital, tmp_path, monkeypatch):
+    builds.cardiovascular_table(spark, awkward_hospital, str(tmp_path))
+    monkeypatch.delattr(FileOrigin, "read")
+    matches = studies.matched_controls(spark, awkward_hospital, str(tmp_path))
+    assert_same_table(matches, run_sql(awkward_hospital, studies_sql.MATCHED_CONTROLS))
+
+
 def test_jobs_run_from_the_command_line(spark, awkward_hospital, tmp_path):
     assert {job for job, _ in JOBS} <= set(command_line.jobs().values())
     folders = ["--keep-in", str(tmp_path / "work"), "--output", str(tmp_path / "copy.parquet")]
