@@ -32,6 +32,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest value from ``low`` to ``high``. Null stays null, which ``least`` and ``greatest`` would skip."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def all_present(values: Iterable[Column]) -> Column:
     checks = [F.isnotnull(value) for value in values]
     return reduce(and_, checks) if checks else F.lit(True)

@@ -4,16 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.missing import value_of
-from cohortloom.functions.names import columns
-from cohortloom.operators.joins import stack
+from cohortloom.functions.missing import clamp, value_of
+from cohortloom.models.newton import linear_score
 from cohortloom.runtime import in_parallel, materialize
 
 FOLDS = 5
@@ -22,45 +20,45 @@ FOLDS = 5
 def cross_fit(
     df: DataFrame,
     key: str,
-    estimator: Estimator,
+    estimator: LinearRegression | LogisticRegression,
+    name: str,
     *,
     features: Sequence[Column],
     label: Column,
-    output: Column,
-    name: str,
     weight: Column | None = None,
 ) -> DataFrame:
-    """Add ``name``, the ``output`` of a model fitted on the labelled rows of the other folds.
+    """Add ``name``, each row's linear score under a model fitted on the labelled rows of the other folds.
 
-    A row's fold follows from its key, so it is the same in every run. Features must be finite. The result is null
+    A row's fold follows from its key, so it is the same in every run. Features must be finite. The score is null
     only where the other folds hold no label at all.
     """
-    prepared = {
-        "features": array_to_vector(F.array(*[feature.cast("double") for feature in features])),
-        "label": label.cast("double"),
-        "weight": F.lit(1.0) if weight is None else weight,
-        "fold": F.pmod(F.xxhash64(value_of(df, key)), FOLDS),
-    }
-    rows = materialize(df.select(F.struct("*").alias("row"), *[prepared[n].alias(n) for n in prepared]), "folds")
-    labelled = rows.where("label IS NOT NULL")
+    prepared = df.select(
+        F.struct("*").alias("row"),
+        F.array(*features).cast("array<double>").alias("inputs"),
+        label.cast("double").alias("label"),
+        (F.lit(1.0) if weight is None else weight).alias("weight"),
+        F.pmod(F.xxhash64(value_of(df, key)), FOLDS).alias("fold"),
+    )
+    rows = materialize(prepared, "folds")
+    labelled = rows.where("label IS NOT NULL").withColumn("features", array_to_vector(F.col("inputs")))
     folds_with_labels = set(labelled.agg(F.collect_set("fold")).first()[0])
+    terms = [f"inputs[{index}]" for index in range(len(features))]
 
-    def predict(fold: int) -> DataFrame:
-        held_out = rows.where(F.col("fold") == fold)
+    def score_of(fold: int) -> Column:
         if not folds_with_labels - {fold}:
-            return held_out.select("row.*", F.lit(None).cast("double").alias(name))
+            return F.lit(None).cast("double")
         model = estimator.copy().fit(labelled.where(F.col("fold") != fold))
-        return model.transform(held_out).select("row.*", output.alias(name))
+        return F.when(F.col("fold") == fold, linear_score(terms, model.coefficients.toArray()) + model.intercept)
 
-    return stack(in_parallel(df.sparkSession, predict, range(FOLDS))).select(*columns([*df.columns, name]))
+    return rows.select("row.*", F.coalesce(*in_parallel(df.sparkSession, score_of, range(FOLDS))).alias(name))
 
 
 def cross_fitted_risk(df: DataFrame, key: str, outcome: str, features: Sequence[Column]) -> DataFrame:
     """Add ``risk``, each row's chance that the 0/1 ``outcome`` is 1, by logistic regression on the other folds."""
     model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4)
-    chance = vector_to_array(F.col("probability"))[1]
-    scored = cross_fit(df, key, model, features=features, label=value_of(df, outcome), output=chance, name="risk")
-    return scored.na.fill({"risk": 0.5})
+    scored = cross_fit(df, key, model, "risk", features=features, label=value_of(df, outcome))
+    log_odds = F.coalesce("risk", F.lit(0.0))
+    return scored.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
 
 
 def impute_positive(
@@ -71,15 +69,8 @@ def impute_positive(
     The logarithm is regressed on the features. Values outside the ``plausible`` range, such as placeholders, count
     only when there is nothing else to learn from, and predictions stay inside that range.
     """
-    low, high = (F.lit(float(limit)) for limit in plausible)
     value = value_of(df, target)
-    return cross_fit(
-        df,
-        key,
-        LinearRegression(solver="normal", regParam=0.001, weightCol="weight"),
-        features=features,
-        label=F.when(value.isNotNull(), F.log(F.greatest(F.least(value, high), low))),
-        weight=F.when(value.between(low, high), 1.0).otherwise(1e-6),
-        output=F.greatest(F.least(F.exp("prediction"), high), low),
-        name="predicted",
-    )
+    model = LinearRegression(solver="normal", regParam=0.001, weightCol="weight")
+    label, weight = F.log(clamp(value, *plausible)), F.when(value.between(*plausible), 1.0).otherwise(1e-6)
+    scored = cross_fit(df, key, model, "predicted", features=features, label=label, weight=weight)
+    return scored.withColumn("predicted", clamp(F.exp("predicted"), *plausible))

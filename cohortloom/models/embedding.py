@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from cohortloom.functions.missing import is_finite, value_of
+from cohortloom.functions.missing import clamp, is_finite, value_of
 from cohortloom.operators.joins import stack
 from cohortloom.operators.neighbours import as_lists
 from cohortloom.runtime import materialize
@@ -30,9 +30,8 @@ DEVIATIONS_PER_QUARTILE_RANGE = 1.349
 
 def occurrences(df: DataFrame, key: str, feature: Column) -> DataFrame:
     """A block of things that an entity has or has not, such as words, wards or drug groups."""
-    return df.select(value_of(df, key).alias("entity"), feature.alias("feature")).withColumn(
-        "value", F.lit(None).cast("double")
-    )
+    block = df.select(value_of(df, key).alias("entity"), feature.alias("feature"))
+    return block.withColumn("value", F.lit(None).cast("double"))
 
 
 def measurements(df: DataFrame, key: str, value: str, code: str | None = None) -> DataFrame:
@@ -101,7 +100,7 @@ def _sparse_rows(cells: DataFrame, blocks: int, vocabulary: int) -> tuple[DataFr
     slots = cells.sparkSession.createDataFrame(common.append_column("slot", [np.arange(len(common))]))
     lower, median, upper = (F.col("quartiles")[index] for index in range(3))
     deviations = F.try_divide((F.col("value") - median) * DEVIATIONS_PER_QUARTILE_RANGE, upper - lower)
-    bounded = F.greatest(F.least(F.coalesce(deviations, F.lit(0.0)), F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
+    bounded = F.coalesce(clamp(deviations, -MAX_DEVIATION, MAX_DEVIATION), F.lit(0.0))
     shared_slot = len(common) + F.col("block") * SHARED_SLOTS + F.pmod(F.hash("feature"), SHARED_SLOTS)
     entry = F.struct(
         F.coalesce("slot", shared_slot).alias("slot"), F.when(median.isNull(), 1.0).otherwise(bounded).alias("level")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.missing import value_of
+from cohortloom.functions.missing import clamp, value_of
 from cohortloom.models.newton import linear_score, minimise, product_sums, symmetric
 from cohortloom.models.scaling import standardized
 from cohortloom.operators.cleaning import drop_missing
@@ -49,7 +49,7 @@ def propensity_weights(df: DataFrame, treatment: str, features: Sequence[str]) -
 
     start = np.zeros(len(terms))
     coefficients = start if rows.isEmpty() else minimise(objective, start, tolerance=1e-5)
-    log_odds = F.greatest(F.least(linear_score(terms, coefficients), F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
+    log_odds = clamp(linear_score(terms, coefficients), -MAX_LOG_ODDS, MAX_LOG_ODDS)
     own_group = F.when(treated, F.col("propensity")).otherwise(1 - F.col("propensity"))
     weighted = scaled.withColumn("propensity", 1 / (1 + F.exp(-log_odds))).withColumn("weight", 1 / own_group)
     return weighted.drop("_sign", *names)

@@ -123,6 +123,12 @@ def test_a_rows_own_label_has_no_effect_on_its_prediction(frame):
     assert (change.max(axis=0) > 1e-3).all()
 
 
+@pytest.mark.parametrize("outcomes, risk", [([0] * 30, 0.0), ([1] * 30, 1.0), ([1], 0.5)])
+def test_risk_with_one_outcome_or_nobody_to_learn_from(frame, outcomes, risk):
+    scored = crossfit.cross_fitted_risk(frame("id int, y int", enumerate(outcomes)), "id", "y", [F.col("id")])
+    assert_rows(scored.select("risk").distinct(), [(risk,)])
+
+
 def test_clusters_are_compact_and_settled(spark, folder, cohort):
     used = plausible(cohort, studies.VITALS)[list(studies.VITALS)]
     labels = by_patient(studies.patient_clusters(spark, folder), used).cluster.to_numpy()
