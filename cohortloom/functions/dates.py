@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.flags import first_match
+from cohortloom.functions.names import as_list
 
 SECONDS_PER_DAY = 86_400
 
@@ -46,7 +47,7 @@ def to_timestamp(text: Column, formats: Sequence[str] = ISO_FORMATS) -> Column:
     """
     if not formats:
         raise SpecError("At least one date format is needed")
-    return F.coalesce(*[_parse_format(text, pattern) for pattern in formats])
+    return F.coalesce(*[_parse_format(text, pattern) for pattern in as_list(formats)])
 
 
 def _parse_format(text: Column, pattern: str) -> Column:

@@ -26,9 +26,9 @@ def contains_term(text: Column, term: str) -> Column:
     return as_flag(F.lower(text).contains(F.lower(F.lit(term))))
 
 
-def in_codes(code: Column, codes: Iterable[str]) -> Column:
+def in_codes(code: Column, codes: Iterable[str | int]) -> Column:
     """1 if the code, read as text, is exactly one of ``codes``."""
-    return as_flag(code.cast("string").isin(list(codes)))
+    return as_flag(code.cast("string").isin([str(listed) for listed in codes]))
 
 
 def exceeds(value: Column, limit: Column | float) -> Column:

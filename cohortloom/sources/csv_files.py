@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.names import column, columns, resolve, resolve_all
-from cohortloom.sources.listing import file_position
+from cohortloom.sources.listing import SPLIT_BYTES, file_position, list_files
 
 NULL_VALUES = ("", "NA")
 
@@ -41,15 +41,17 @@ def read_csv(
     schema: StructType | str | None = None,
     null_values: Sequence[str] = NULL_VALUES,
     delimiter: str = ",",
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read the named columns of CSV files that share one header and line ending.
 
     ``schema`` gives types by column name: other columns stay text, and a cell that does not fit its type is
     an error. Without it, types are inferred in one more pass. ``null_values`` are read as null, as is a cell
-    with nothing in it. ``multiline`` allows line breaks in quoted cells, at the price of one task per file;
-    turn it off for large files without them, so that Spark can split those.
+    with nothing in it. ``multiline`` says whether cells hold line breaks, in which case Spark cannot split a file
+    between tasks. If it is not given and some file is large enough to split, one more pass finds out.
     """
+    if multiline is None:
+        multiline = not _has_file_to_split(spark, path) or _has_multiline_cells(spark, path)
     text = _read_text(spark, path, delimiter, multiline)
     wanted = resolve_all(text.columns, names) if names else text.columns
     selection = [F.when(~column(name).isin(list(null_values)), column(name)).alias(name) for name in wanted]
@@ -61,6 +63,18 @@ def read_csv(
     return cells.withColumns({name: _typed(name, types.get(name, "string")) for name in wanted})
 
 
+def _has_file_to_split(spark: SparkSession, path: str) -> bool:
+    plain = list_files(spark, path).where(~F.col("path").endswith(".gz"))
+    return (plain.agg(F.max("length")).first()[0] or 0) > SPLIT_BYTES
+
+
+def _has_multiline_cells(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes, or has a carriage return anywhere but at its end."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    return not spark.read.text(path, lineSep="\n").where((quotes % 2 == 1) | line.rlike(r"(?s)\r.")).isEmpty()
+
+
 def _read_text(spark: SparkSession, path: str, delimiter: str, multiline: bool) -> DataFrame:
     """All columns as text. A file whose header or line ending differs from the first one found fails the read."""
     first_line = spark.read.text(path, lineSep="\n").first()

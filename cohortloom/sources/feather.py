@@ -13,9 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortloom.errors import SpecError
 from cohortloom.functions.names import columns, resolve_all
 from cohortloom.sources.arrow_files import feather_batches, feather_schema
-from cohortloom.sources.listing import file_position, list_files
-
-SPLIT_BYTES = 128 << 20
+from cohortloom.sources.listing import SPLIT_BYTES, file_position, list_files
 
 _POSITION_FIELDS = [pa.field("_file", pa.string()), pa.field("_batch", pa.int64()), pa.field("_row", pa.int64())]
 

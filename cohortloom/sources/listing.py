@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 FILE_ORDER = "_file_order"
 
+# A file larger than this is worth reading with more than one task.
+SPLIT_BYTES = 128 << 20
+
 
 def file_position(file: Column, block: Column, row: Column) -> Column:
     """The ``FILE_ORDER`` column, which sorts rows by file name and then by their place in the file."""

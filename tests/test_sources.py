@@ -11,7 +11,7 @@ from pyarrow import feather
 from pyspark.sql import functions as F
 
 from cohortloom import SpecError, UnknownColumnError, read_files, write_parquet
-from cohortloom.sources import warehouse
+from cohortloom.sources import csv_files, warehouse
 from cohortloom.sources.listing import FILE_ORDER
 from tests.helpers import assert_rows, settings
 
@@ -51,6 +51,18 @@ def test_plain_and_compressed_csv_share_a_folder_but_not_two_line_endings(spark,
         read_files(spark, str(folder)).collect()
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("text, is_split", [('a, "b"', True), ("a\nb", False), ("a,\rb", False)])
+def test_a_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, ending, text, is_split):
+    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 4096)
+    rows = [(n, text if n == 2500 else " x ") for n in range(3000)]
+    path = write_csv(tmp_path / "t.csv", [("n", "text"), *rows], lineterminator=ending)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        df = read_files(spark, path)
+        assert (df.rdd.getNumPartitions() > 1) == is_split
+        assert_rows(df, rows)
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_the_index_column_from_pandas_is_passed_over(spark, tmp_path, quoting):
     pd.DataFrame({"code": ["007", "7"], "v": [0.5, 0]}).to_csv(tmp_path / "t.csv", quoting=quoting)
