@@ -49,7 +49,7 @@ def read_feather(
     first_file, tasks = files.agg(F.min("path"), F.sum("shares")).first()
     if first_file is None:
         raise SpecError(f"{path} holds no Feather files")
-    stored = feather_schema(first_file)
+    stored = feather_schema(spark, first_file)
     wanted = resolve_all(stored.names, names) if names else stored.names
     fields = [pa.field(name, _spark_compatible(stored.field(name).type)) for name in wanted]
     schema = pa.schema(fields + _POSITION_FIELDS if file_order else fields)
