@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import Batches, Columns, arrays, map_batches
-from cohortloom.llm.tables import store
+from cohortloom.llm.tables import splittable, store
 
 BATCHES_PER_CONTRACTION = 50
 
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = store(map_batches(spread, _contract, "id long, component long"), "components")
         if _is_star_forest(edges):
             return edges
-        least = edges.groupBy("id").agg(F.min("component").alias("least"))
+        least = splittable(edges.groupBy("id").agg(F.min("component").alias("least")))
         handed_on = edges.join(least, "id").where("component != least").select("component", "least")
         further = least.toDF("least", "further")
         skipped = least.join(further, "least", "left").select("id", F.coalesce("further", "least").alias("component"))

@@ -21,7 +21,7 @@ from cohortloom.llm.batches import Batches, Columns, map_batches, slices
 from cohortloom.llm.expressions import WORD
 from cohortloom.llm.passages import PLACE, STRETCH, Stretches, cut_out, follows, stretches_at
 from cohortloom.llm.set_join import SKETCH, Similarity, similarity_classes, sketch, survival
-from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, store
+from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, splittable, store
 from cohortloom.llm.words import combine, minimisers, shingle_sets, split_words, window_hashes
 
 PARAGRAPH_SIMILARITY = Similarity(recall=0.999, tokens=64)
@@ -99,7 +99,7 @@ def _repeated_lines(texts: DataFrame, similarity: Similarity, min_words: int) ->
         F.col("id").alias("digest"), F.coalesce("component", "id").alias("component"), "place", "copies"
     )
     earliest = classes.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("members"))
-    keepers = classes.join(earliest.where("members > 1"), "component").select("digest", "first")
+    keepers = classes.join(splittable(earliest.where("members > 1")), "component").select("digest", "first")
     return lines.join(keepers, "digest").where(follows(F.col("first"))).select(*PLACE)
 
 

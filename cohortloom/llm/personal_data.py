@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.expressions import let
 from cohortloom.llm.identifiers import formal_spans, matches, redact, span
-from cohortloom.llm.tables import DOCUMENT, attach_lists, broadcast_if_few, document_rows, restore, store
+from cohortloom.llm.tables import DOCUMENT, attach_lists, broadcast_if_few, document_rows, restore, splittable, store
 
 DISCOVERED = "identifier"
 # What could be an identifier: groups of digits, or a token that has a digit, an at sign or an underscore in it.
@@ -145,7 +145,7 @@ def _discover(graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             .agg((F.sum(trust) / (F.max("degree") + 1)).alias("confidence"), F.count(trust).alias("support"))
             .where((F.col("confidence") >= bootstrap.min_confidence) & (F.col("support") >= bootstrap.min_support))
         )
-        scored = graph.join(trusted, "pattern").groupBy("instance").agg(F.max("confidence").alias("trust"))
+        scored = graph.join(splittable(trusted), "pattern").groupBy("instance").agg(F.max("confidence").alias("trust"))
         reached, before = store(scored, "instances"), progress
         progress = tuple(reached.agg(F.count("*"), F.sum(F.col("trust").cast("decimal(4, 3)"))).first())
         if progress == before:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import SpecError
 from cohortloom.llm.batches import Columns, arrays, bounds_of, map_groups, ranges, to_binary, to_matrix
 from cohortloom.llm.components import connected_components, smallest_linked
-from cohortloom.llm.tables import DOCUMENT, store
+from cohortloom.llm.tables import DOCUMENT, splittable, store
 from cohortloom.llm.words import Sets, combine, mix, shingle_sets, split_words
 
 SKETCH = "digest long, size long, tokens binary, nodes array<long>"
@@ -83,7 +83,7 @@ def similarity_classes(sets: DataFrame, with_texts: Callable[[DataFrame], DataFr
     shared = entries.groupBy("node").agg(F.count("*").alias("members"), F.sum("weight").alias("load"))
     largest = F.max(F.struct("members", "node")).over(Window.partitionBy(*DOCUMENT))
     members = store(
-        entries.join(shared.where("members > 1"), "node")
+        entries.join(splittable(shared.where("members > 1")), "node")
         .join(sets.select(*DOCUMENT, "tokens"), DOCUMENT)
         .withColumn("at_home", F.col("node") == largest.node),
         "nodes",
@@ -124,7 +124,7 @@ def _leaves(members: DataFrame, similarity: Similarity) -> DataFrame:
         rest = F.sum("load") - F.max("load")
         nodes = classes.groupBy("node").agg(F.max(F.struct("load", "label")).alias("core"), rest.alias("rest"))
         stalls = F.when(2 * F.col("rest") > F.col("above"), F.col("stalls") + 1).otherwise(0)
-        level = store(members.join(nodes.where("rest > 0"), "node").withColumn("stalls", stalls), "level")
+        level = store(members.join(splittable(nodes.where("rest > 0")), "node").withColumn("stalls", stalls), "level")
         leaves.append(level.where(~crowded))
         if level.where(crowded).isEmpty():
             return reduce(DataFrame.unionByName, leaves)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import SpecError
 from cohortloom.llm.batches import Batches, Columns, arrays, map_batches, map_groups, slices, to_binary, to_matrix
 from cohortloom.llm.passages import PLACE, STRETCH, Stretches, cut_out, follows, stretches_at
-from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, store
+from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, splittable, store
 from cohortloom.llm.words import combine, minimisers, split_words, window_hashes
 
 # Words beside a key travel as odd 32-bit hashes; 0 stands for a place outside the text.
@@ -50,7 +50,7 @@ def remove_repeated_passages(
     sampled = store(map_batches(texts, partial(_sample, min_words, key_words), f"key long, {STRETCH}"), "suffixes")
 
     suffixes = sampled.where("key IS NOT NULL")
-    shared = suffixes.groupBy("key").count().where("count > 1")
+    shared = splittable(suffixes.groupBy("key").count().where("count > 1"))
     entry = F.struct("key", "start", (F.col("count") > max_sorted).alias("crowded"))
     wanted = store(suffixes.join(shared, "key").groupBy(*DOCUMENT).agg(F.collect_set(entry).alias("wanted")), "wanted")
     needed = texts.join(broadcast_if_few(wanted.select("id"), wanted.count()), "id", "left_semi").distinct()
@@ -142,4 +142,4 @@ def _extend_crowded(suffixes: DataFrame, reach: int) -> DataFrame:
         (F.col("end") + right).alias("end"),
     )
     earliest = windows.groupBy("window").agg(F.min(F.struct(*PLACE)).alias("first"))
-    return windows.join(earliest, "window").where(follows(F.col("first"))).select(*PLACE)
+    return windows.join(splittable(earliest), "window").where(follows(F.col("first"))).select(*PLACE)

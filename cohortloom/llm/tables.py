@@ -49,6 +49,15 @@ def store(df: DataFrame, label: str) -> DataFrame:
         conf.set(FREE_SHUFFLE_FILES, before)
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare per-key totals for a join back onto their rows, in which one key may hold most of them.
+
+    Spark splits a skewed join only if both sides are shuffled for it, and would reuse the partitioning of the totals.
+    Coalescing into more partitions than there are moves nothing, but makes Spark forget it.
+    """
+    return totals.coalesce(2**24)
+
+
 def broadcast_if_few(side: DataFrame, n_values: int) -> DataFrame:
     """Broadcast a join side that holds few narrow values, which spares shuffling the texts. Else leave it to Spark."""
     return F.broadcast(side) if n_values <= MAX_BROADCAST_ROWS else side
