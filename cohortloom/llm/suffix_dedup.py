@@ -135,7 +135,9 @@ def _extend_crowded(suffixes: DataFrame, reach: int) -> DataFrame:
     """The same for keys too common for one task: name every window around the key, and aggregate by that name."""
     left, right, width = F.col("left"), reach - F.col("left"), CONTEXT_TYPE.itemsize
     sides = F.substring("before", F.lit(1), left * width), F.substring("after", F.lit(1), right * width)
-    windows = suffixes.withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(reach)))).select(
+    within_text = (F.col("start") >= left) & ~F.endswith(sides[1], F.lit(bytes(width)))
+    placed = suffixes.withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(reach)))).where(within_text)
+    windows = placed.select(
         F.xxhash64("key", "left", *sides).alias("window"),
         *DOCUMENT,
         (F.col("start") - left).alias("start"),
