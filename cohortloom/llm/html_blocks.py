@@ -1,4 +1,4 @@
-"""A page as its DOM leaf blocks, each with features of its text and of the elements around it.
+"""A page as its DOM leaf blocks.
 
 A leaf block is the text between two block-level tags. Broken markup is read as browsers mostly do: missing end tags
 are implied, and stray ones are ignored.
@@ -7,7 +7,6 @@ are implied, and stray ones are ignored.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
@@ -20,8 +19,6 @@ INLINE = frozenset(
 VOID = frozenset("area base col embed hr input link meta param track".split())
 RAW = "script style title textarea noscript iframe noembed noframes".split()
 UNSEEN = frozenset("template svg canvas object video audio select button datalist".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd".split())
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 ENDED_BY |= dict.fromkeys(["td", "th"], frozenset({"td", "th", "tr"}))
 
@@ -42,16 +39,14 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 WHITE_SPACE = re.compile(r"\s+")
-WORD_COUNT_STEPS, SHARE_STEPS = (2, 4, 8, 16, 32, 64), (0.01, 0.3, 0.6, 0.9)
 
 
 class Element:
     """An open or closed block-level element. ``role`` says whether its names mark it as content or as furniture."""
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
-        self.tag, self.parent, self.unseen = tag, parent, tag in UNSEEN or bool(parent and parent.unseen)
-        self.container = parent.container if parent and tag in PROSE else self
-        self.own_chars = self.all_chars = self.n_blocks = 0
+        self.tag, self.attributes, self.parent = tag, attributes, parent
+        self.unseen = tag in UNSEEN or bool(parent and parent.unseen)
         names = {tag}
         for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
             name = name.lower()
@@ -89,8 +84,12 @@ class Page:
             elif tag == "br":
                 self._add_text(" ")
             elif tag and tag not in INLINE:
-                self._end_block()
-                self._close(tag) if closing else self._begin(tag, attributes)
+                if tag not in UNSEEN and not self._stack[-1].unseen:
+                    self._end_block()
+                if closing:
+                    self._close(tag)
+                else:
+                    self._begin(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
 
@@ -120,87 +119,3 @@ class Page:
         depth = self._open[tag]
         while 0 < depth == self._open[tag]:
             self._open[self._stack.pop().tag] -= 1
-
-
-def block_features(page: Page) -> list[list[str]]:
-    """The names of the features that each block has."""
-    inherited, features = _ancestry(page), []
-    for text, link_chars, element in page.blocks:
-        context, length = inherited[element], bisect_right(WORD_COUNT_STEPS, text.count(" ") + 1)
-        links, kind = bisect_right(SHARE_STEPS, link_chars / len(text)), "h" if element.tag in HEADINGS else element.tag
-        share = bisect_right(SHARE_STEPS, element.container.all_chars / (page.elements[0].all_chars or 1))
-        features.append(
-            [
-                f"tag {element.tag}",
-                f"role {context.role}",
-                f"zone {context.zone} {context.role}",
-                f"kind {context.zone} {kind}",
-                f"words {length}",
-                f"links {links}",
-                f"links {links} {context.zone} {kind}",
-                f"share {share}",
-                f"sentence {text[-1] in '.!?'}",
-                f"copyright {'©' in text}",
-                f"title {kind == 'h' and text in page.title}",
-                *context.ancestors,
-            ]
-        )
-    return features
-
-
-def marked_up_article(page: Page) -> list[bool] | None:
-    """Which blocks the author has marked as the article, if the page has exactly one such element outside furniture."""
-    inherited = _ancestry(page)
-    if sum(element.tag == "article" and inherited[element].role == "content" for element in page.elements) != 1:
-        return None
-    contexts = [inherited[block.element] for block in page.blocks]
-    return [context.role == "content" and "in article" in context.ancestors for context in contexts]
-
-
-class _Context(NamedTuple):
-    ancestors: frozenset[str]
-    role: str
-    zone: str
-
-
-def _ancestry(page: Page) -> dict[Element, _Context]:
-    """What each element inherits: ancestor tags, a role, and where it lies relative to the page's main run of prose."""
-    root, *elements = page.elements
-    # An element that wraps the headline and the bulk of the page is a layout, even if called "has-sidebar".
-    _weigh(page, dict.fromkeys(page.elements, ""))
-    wrappers = {element for element in elements if element.tag in ("h1", "main")}
-    for element in reversed(elements):
-        if element in wrappers:
-            wrappers.add(element.parent)
-    roles = {root: ""}
-    for element in elements:
-        above = roles[element.parent]
-        is_layout = element in wrappers and (2 * element.n_blocks > root.n_blocks or above == "content")
-        own = "" if element.role == "furniture" and is_layout and (element.tag != "header" or above) else element.role
-        roles[element] = above if above == "furniture" else own or above
-
-    _weigh(page, roles)
-    core = max(page.elements, key=lambda element: element.own_chars * (4 if roles[element] else 1))
-    contexts = {root: _Context(frozenset(), "", "core" if core is root else "far")}
-    for element in elements:
-        ancestors, _, zone = contexts[element.parent]
-        zone = "core" if element is core else "near" if element is core.parent else zone
-        if element.tag in CONTENT_NAMES or element.tag in FURNITURE_NAMES or element.tag in PROSE:
-            ancestors |= {f"in {element.tag}"}
-        contexts[element] = _Context(ancestors, roles[element], zone)
-    return contexts
-
-
-def _weigh(page: Page, roles: dict[Element, str]) -> None:
-    """Count the blocks, and the characters outside links, that each element holds outside furniture."""
-    for element in page.elements:
-        element.own_chars = element.all_chars = element.n_blocks = 0
-    for text, link_chars, element in page.blocks:
-        if roles[element] != "furniture":
-            element.container.own_chars += len(text) - link_chars
-            element.n_blocks += link_chars < len(text)
-    for element in reversed(page.elements):
-        element.all_chars += element.own_chars
-        if element.parent:
-            element.parent.all_chars += element.all_chars
-            element.parent.n_blocks += element.n_blocks

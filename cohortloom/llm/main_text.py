@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.names import column
 from cohortloom.llm.batches import Columns, add_columns
+from cohortloom.llm.block_features import block_features, marked_up_article
 from cohortloom.llm.chain_crf import ChainModel, fit_chain
-from cohortloom.llm.html_blocks import Page, block_features, marked_up_article
+from cohortloom.llm.html_blocks import Page
 from cohortloom.llm.page_layouts import composed_pages
 
 
