@@ -29,6 +29,7 @@ from cohortloom.llm.words import Sets, combine, mix, shingle_sets, split_words
 SKETCH = "digest long, size long, tokens binary, nodes array<long>"
 SHINGLES_PER_WEIGHT = 4096
 BLOCKS_PER_LEAF = 8
+MIN_POOLED_CORE = 8
 SCOUTS = 16
 SCREEN_MISS_RATE = 1e-6
 
@@ -140,14 +141,30 @@ def _children(n_tokens: int) -> Column:
     return F.array(*(F.xxhash64("node", F.lit(branch), token) for branch, token in enumerate(tokens)))
 
 
-def _tiles(members: DataFrame, block: int) -> DataFrame:
-    """Cut nodes into blocks, and let every two blocks meet unless both are of the core. A small node is one tile."""
-    rest_blocks, core_blocks = F.ceil(F.col("rest") / block), F.ceil(F.col("core.load") / block)
-    in_core, draw = F.col("label") == F.col("core.label"), F.xxhash64(*DOCUMENT)
-    own = F.when(in_core, rest_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, rest_blocks))
-    others = F.sequence(F.lit(0), rest_blocks + F.when(in_core, 0).otherwise(core_blocks) - 1)
-    met = members.withColumn("own", own).withColumn("other", F.explode(others)).where("own != other")
-    return met.withColumn("leaf", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")))
+def _tiles(leaves: DataFrame, block: int) -> DataFrame:
+    """Cut leaves into blocks, and form a tile of every two that must meet. A small leaf is one tile.
+
+    A large class is the core of a leaf in nearly every tree, with much the same outsiders. Those leaves are pooled, so
+    that the class meets each outsider once, and only the outsiders stay behind to meet each other.
+    """
+    carried, label, draw = [*DOCUMENT, "label", "tokens"], F.col("label"), F.xxhash64(*DOCUMENT)
+    is_pooled = F.col("core.load") >= MIN_POOLED_CORE
+
+    def meetings(members: DataFrame, own_blocks: Column, other_blocks: Column) -> DataFrame:
+        others = F.explode(F.sequence(F.lit(0), other_blocks - 1))
+        return members.withColumn("own", F.pmod(draw, own_blocks)).withColumn("other", others)
+
+    pools = leaves.where(is_pooled).select(*carried, "weight", F.col("core.label").alias("host")).distinct()
+    hosts = label == F.col("host")
+    sides = F.array(*(F.ceil(F.sum(F.when(hosts == side, F.col("weight"))) / block) for side in (False, True)))
+    pools = pools.join(splittable(pools.groupBy("host").agg(sides.alias("sides"))), "host")
+    across = meetings(pools, *(F.col("sides")[side.cast("int")] for side in (hosts, ~hosts)))
+    cell = F.when(hosts, F.xxhash64("host", "own", "other")).otherwise(F.xxhash64("host", "other", "own"))
+
+    blocks = F.greatest(F.ceil((F.col("rest") + F.when(is_pooled, 0).otherwise(F.col("core.load"))) / block), F.lit(2))
+    among = meetings(leaves.where(~is_pooled | (label != F.col("core.label"))), blocks, blocks).where("own != other")
+    pair = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
+    return across.select(*carried, cell.alias("leaf")).union(among.select(*carried, pair.alias("leaf")))
 
 
 def _screen(similarity: Similarity, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
