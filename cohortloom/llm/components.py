@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from cohortloom.llm.batches import Batches, Columns, arrays, map_batches
 from cohortloom.llm.tables import splittable, store
 
-BATCHES_PER_CONTRACTION = 50
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for every vertex that is not itself that smallest.
 
-    ``links`` has two integer columns without nulls. In each pass, tasks first contract the links that they happen to
-    hold. Then every vertex keeps its smallest neighbour, hands it the others, and skips ahead to that one's choice.
-    Hubs meet only in partial aggregates and in joins that Spark can split. Each pass is stored.
+    ``links`` has two integer columns without nulls. In each pass, tasks first contract up to ``LINKS_PER_TASK`` links
+    each. Then every vertex keeps its smallest neighbour, hands it the others, and skips ahead to that one's choice.
+    Hubs meet only in partial aggregates and in joins that Spark can split. Each pass is stored, and none adds links.
     """
-    edges = links.toDF("id", "component")
+    edges = store(links.toDF("id", "component"), "links")
+    tasks = max(1, math.ceil(edges.count() / LINKS_PER_TASK))
     while True:
-        spread = edges.select("id", "component").hint("rebalance")
-        edges = store(map_batches(spread, _contract, "id long, component long"), "components")
-        if _is_star_forest(edges):
+        edges = store(map_batches(edges.repartition(tasks), _contract, "id long, component long"), "components")
+        if tasks == 1 or _is_star_forest(edges):
             return edges
         least = splittable(edges.groupBy("id").agg(F.min("component").alias("least")))
         handed_on = edges.join(least, "id").where("component != least").select("component", "least")
@@ -48,7 +48,7 @@ def smallest_linked(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def _contract(batches: Batches) -> Iterator[Columns]:
-    while some := list(islice(batches, BATCHES_PER_CONTRACTION)):
+    if some := list(batches):
         ends = np.concatenate(arrays(pa.concat_batches(some), "id", "component"))
         ids, numbered = np.unique(ends, return_inverse=True)
         smallest = ids[smallest_linked(len(ids), *np.split(numbered, 2))]
