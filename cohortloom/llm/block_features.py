@@ -98,7 +98,9 @@ def _containers(page: Page) -> dict[Element, Element]:
     return containers
 
 
-def _main_prose(page: Page, roles: dict[Element, str], containers: dict[Element, Element]) -> tuple[Element, int | None]:
+def _main_prose(
+    page: Page, roles: dict[Element, str], containers: dict[Element, Element]
+) -> tuple[Element, int | None]:
     """The container with the most text outside links and furniture, and the number of the headline that it follows."""
     sizes, headlines, headed, headline, just_read = Counter({page.elements[0]: 0}), {}, set(), None, False
     for place, (text, link_chars, element) in enumerate(page.blocks):

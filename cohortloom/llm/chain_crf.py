@@ -39,7 +39,7 @@ class ChainModel:
 def fit_chain(
     examples: Iterable[tuple[Features, Sequence[bool]]], penalty: float = 2.0, iterations: int = 120
 ) -> ChainModel:
-    """Maximize the conditional likelihood of labelled sequences, less a quadratic penalty, by resilient gradient steps."""
+    """Maximize the likelihood of the labels, less a quadratic penalty, by resilient gradient steps (Rprop)."""
     vocabulary: dict[str, int] = {}
     cells, columns, truth = [], [], []
     for features, labels in examples:

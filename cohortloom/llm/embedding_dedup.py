@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import SpecError
+from cohortloom.functions.missing import type_of
 from cohortloom.functions.names import column
 from cohortloom.llm.batches import Batches, Columns, arrays, map_batches, map_groups
 from cohortloom.llm.components import connected_components, smallest_linked
@@ -49,7 +50,8 @@ def find_similar_embeddings(
     """
     if not 0 < threshold < 1:
         raise SpecError("The cosine threshold must lie between 0 and 1")
-    values = column(vector) if dict(vectors.dtypes).get(vector) == "array<float>" else column(vector).cast("array<double>")
+    is_single = type_of(vectors, vector).simpleString() == "array<float>"
+    values = column(vector) if is_single else column(vector).cast("array<double>")
     rows = set_aside(vectors, id=column(key).cast("long"), label=column(within) if within else F.lit(0), vector=values)
     norm = F.sqrt(_dot(F.col("vector"), F.col("vector")))
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & (norm > 0) & (norm < math.inf)

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from cohortloom.errors import SpecError
 from cohortloom.functions.names import column
 from cohortloom.llm.batches import Columns, add_columns
+from cohortloom.llm.tables import text_of
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_EXCERPTS = 200_000
+OVERDRAW = 4
 # Zstandard level and shortest match. The slow setting is tried only where the quick one leaves a narrow margin.
 EFFORTS = [(3, 5), (16, 3)]
 # ASCII digits, punctuation and control characters say nothing about a language.
@@ -34,11 +36,16 @@ def learn_dictionaries(
     The sample has up to ``excerpts`` texts per language, and ``excerpt_chars`` characters from each; both are chosen
     by hash, so row order does not matter. Rows without a language or a letter teach nothing, and copies count once.
     """
-    rows = labelled.select(column(language).cast("string").alias("language"), column(text).cast("string").alias("text"))
+    rows = labelled.select(column(language).cast("string").alias("language"), text_of(text).alias("text"))
     usable = rows.where(F.col("language").isNotNull() & F.col("text").rlike(LETTER))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
-    drawn = usable.select("language", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt")).distinct()
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("excerpt"), "excerpt"))
+    cut = usable.select("language", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
+    # Only excerpts whose lot is low enough to have a chance are shuffled, however large a language is.
+    lot = F.xxhash64("excerpt") / 2.0**64 + 0.5
+    sizes = F.broadcast(rows.dropna(subset="language").groupBy("language").count().limit(MAX_EXCERPTS + 1))
+    likely = cut.join(sizes, "language").where(lot * F.col("count") < OVERDRAW * excerpts)
+    drawn = likely.select("language", "excerpt").distinct()
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(lot, "excerpt"))
     sample = drawn.withColumn("rank", rank).where(F.col("rank") <= excerpts).limit(MAX_EXCERPTS + 1).collect()
     if len(sample) > MAX_EXCERPTS:
         raise SpecError(f"All languages together have over {MAX_EXCERPTS} excerpts; ask for fewer per language")
@@ -82,7 +89,7 @@ def identify_language(
 
         return judge_all
 
-    body = column(text).cast("string")
+    body = text_of(text)
     return add_columns(docs, [body, body.rlike(LETTER)], prepare, "closest string, score double, language string")
 
 

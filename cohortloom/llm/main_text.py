@@ -14,6 +14,7 @@ from cohortloom.llm.block_features import block_features, marked_up_article
 from cohortloom.llm.chain_crf import ChainModel, fit_chain
 from cohortloom.llm.html_blocks import Page
 from cohortloom.llm.page_layouts import composed_pages
+from cohortloom.llm.tables import text_of
 
 
 def learn_extractor(
@@ -30,7 +31,7 @@ def learn_extractor(
     a page, with one block per line. Without it, or where it is null, a page is labelled by its one ``article``
     element, or else left out.
     """
-    body, labels = column(html).cast("string"), column(main_text) if main_text else F.lit(None)
+    body, labels = text_of(html), column(main_text) if main_text else F.lit(None)
     rows = pages.select(body.alias("html"), labels.cast("string").alias("main_text"), F.xxhash64(body).alias("draw"))
     rows = rows.where(F.octet_length("html") <= max_page_bytes)
     # The hashes are ranked on their own, since a ranking of whole pages would gather a full sample from every task.
@@ -61,4 +62,4 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
     def extract_all(sources: pa.Array) -> Columns:
         return [list(map(extract, sources.to_pylist()))]
 
-    return add_columns(pages, [column(html).cast("string")], lambda: extract_all, "text string")
+    return add_columns(pages, [text_of(html)], lambda: extract_all, "text string")

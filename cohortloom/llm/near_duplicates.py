@@ -56,7 +56,8 @@ def drop_near_duplicates(
     kept = rows.join(broadcast_if_few(surplus.select(*DOCUMENT), n_surplus), DOCUMENT, "left_anti")
     if n_repeated:
         repeated = broadcast_if_few(surplus.where("id = component").select(*DOCUMENT), n_repeated)
-        turn = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(F.xxhash64(F.to_json(F.struct(*rows.columns)))))
+        content = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+        turn = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(content))
         once = rows.join(repeated, DOCUMENT, "left_semi").withColumn("turn", turn).where("turn = 1").drop("turn")
         kept = kept.unionByName(once)
     return restore(kept, docs, {})
@@ -73,7 +74,7 @@ def trees_needed(similarity: Similarity) -> int:
 
 
 def _memberships(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id``, ``version``, ``size``, ``component`` and the number of ``copies`` of each row that has a key and words."""
+    """``id``, ``version``, ``size``, ``component`` and the number of ``copies`` of each row with a key and words."""
     texts = rows.where("id IS NOT NULL").select(*DOCUMENT, "text")
     sketches = store(_sketches(texts, similarity), "sketches")
     # Equal sets search as one. With the tokens' hash beside the digest, 128 bits vouch for their equality.

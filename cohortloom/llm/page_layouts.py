@@ -45,7 +45,8 @@ class _Composer:
         middle = [self.article(headline) + self.some(self.comments(), self.advert()), self.some(sidebar)]
         self.random.shuffle(middle)
         small_print = f"{self.some('&copy; ')}{self.sentence(30)}"
-        footer = self.part("footer", self.some(self.links(2)) + self.random.choice([small_print, f"<p>{small_print}</p>"]))
+        small_print = self.random.choice([small_print, f"<p>{small_print}</p>"])
+        footer = self.part("footer", self.some(self.links(2)) + small_print)
         body = top + self.maybe_in("main", "".join(middle)) + self.some(self.form(), self.notice()) + footer
         title = self.some(headline) + f" - {self.words(1, 2)}"
         return f"<html><head><title>{title}</title></head><body>{body}</body></html>", "\n".join(self.main_text)
@@ -77,9 +78,10 @@ class _Composer:
         return f"<{tag}>{start} <a {self.some('href=/')}>{link}</a> {end}</{tag}>{interruption}"
 
     def comments(self) -> str:
-        count = self.random.randint(1, 6)
-        posts = (self.part("comment", self.some(f"<div>{self.words(1, 4)}</div>") + self.blurb(60)) for _ in range(count))
-        return self.part("comments", self.some(f"<h3>{self.words(1, 2)}</h3>") + "".join(posts) + self.some(self.form()))
+        heading = self.some(f"<h3>{self.words(1, 2)}</h3>")
+        authors = [self.some(f"<div>{self.words(1, 4)}</div>") for _ in range(self.random.randint(1, 6))]
+        posts = "".join(self.part("comment", author + self.blurb(60)) for author in authors)
+        return self.part("comments", heading + posts + self.some(self.form()))
 
     def menu(self) -> str:
         return self.part("menu", self.links(2))
@@ -92,7 +94,8 @@ class _Composer:
         return self.part("notice", self.random.choice([self.blurb(35), self.sentence(35)]))
 
     def advert(self) -> str:
-        return self.part("advert", self.random.choice(["{}", "<p>{}</p>", "<a href=/>{}</a>"]).format(self.sentence(25)))
+        markup = self.random.choice(["{}", "<p>{}</p>", "<a href=/>{}</a>"])
+        return self.part("advert", markup.format(self.sentence(25)))
 
     def form(self) -> str:
         return f"<form>{self.some(self.blurb(15))}<label>{self.words(1, 4)}</label><input></form>"

@@ -44,7 +44,7 @@ def remove_repeated_paragraphs(
     ``passage_words - min_words`` of its words may stay at that end. A to Z and the kind of white space do not matter.
 
     The earliest has the smallest integer key, then the first place. Every row comes back. Null and short texts and
-    rows with a null key are unchanged. Repeated rows are one document: they get equal results and do not cut each other.
+    rows with a null key are unchanged. Repeated rows get equal results and do not cut each other.
     """
     if not similarity.shingle_words <= min_words <= passage_words:
         raise SpecError("A paragraph must be no shorter than a shingle and no longer than a passage")

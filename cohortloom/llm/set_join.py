@@ -27,6 +27,8 @@ from cohortloom.llm.tables import DOCUMENT, splittable, store
 from cohortloom.llm.words import Sets, combine, mix, shingle_sets, split_words
 
 SKETCH = "digest long, size long, tokens binary, nodes array<long>"
+CANDIDATE = "group long, id long, version int, label long"
+# Blocks and nodes are measured in weight: a set counts for one, and one more for each so many shingles.
 SHINGLES_PER_WEIGHT = 4096
 BLOCKS_PER_LEAF = 8
 MIN_POOLED_CORE = 8
@@ -72,7 +74,9 @@ def sketch(sets: Sets, paths: np.ndarray, similarity: Similarity) -> Columns:
     return [sets.digests(), sets.sizes, to_binary(minima.astype(np.uint8)), lists]
 
 
-def similarity_classes(sets: DataFrame, with_texts: Callable[[DataFrame], DataFrame], similarity: Similarity) -> DataFrame:
+def similarity_classes(
+    sets: DataFrame, with_texts: Callable[[DataFrame], DataFrame], similarity: Similarity
+) -> DataFrame:
     """``id`` and ``component`` for every set that is linked to a smaller id.
 
     ``sets`` is a stored table of distinct sets, with ``id``, ``version`` and the ``SKETCH`` columns. ``with_texts``
@@ -92,7 +96,7 @@ def similarity_classes(sets: DataFrame, with_texts: Callable[[DataFrame], DataFr
 
     def links(leaves: DataFrame) -> DataFrame:
         leaves = leaves.select("leaf", *DOCUMENT, "label", "tokens")
-        groups = map_groups(leaves, "leaf", partial(_screen, similarity), "group long, id long, version int, label long")
+        groups = map_groups(leaves, "leaf", partial(_screen, similarity), CANDIDATE)
         texts = with_texts(store(groups.distinct(), "candidates")).select("group", "label", "text")
         return map_groups(texts, "group", partial(_confirm, similarity), "id long, component long", text="text")
 

@@ -34,7 +34,7 @@ def remove_repeated_passages(
     key_words: int = 28,
     max_sorted: int = 512,
 ) -> DataFrame:
-    """Cut out of ``text`` each run of ``min_words`` words that occurred earlier; add ``n_removed_words`` and ``removed``.
+    """Cut out each run of ``min_words`` words that occurred earlier, and add ``n_removed_words`` and ``removed``.
 
     Words must match exactly, but not the white space between them. Earlier means in a document with a smaller integer
     key, or wholly before it in the same text. Suffixes are grouped by their first ``key_words`` words. A key with over
@@ -55,7 +55,8 @@ def remove_repeated_passages(
     wanted = store(suffixes.join(shared, "key").groupBy(*DOCUMENT).agg(F.collect_set(entry).alias("wanted")), "wanted")
     needed = texts.join(broadcast_if_few(wanted.select("id"), wanted.count()), "id", "left_semi").distinct()
     reach, schema = min_words - key_words, f"key long, {STRETCH}, crowded boolean, before binary, after binary"
-    contexts = store(map_batches(needed.join(wanted, DOCUMENT), partial(_contexts, key_words, reach), schema), "contexts")
+    with_contexts = map_batches(needed.join(wanted, DOCUMENT), partial(_contexts, key_words, reach), schema)
+    contexts = store(with_contexts, "contexts")
 
     repeats = (
         map_groups(contexts.where("NOT crowded"), "key", _extend_neighbours, STRETCH, order=["after"])

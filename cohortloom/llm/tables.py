@@ -32,10 +32,14 @@ def restore(rows: DataFrame, table: DataFrame, results: dict[str, Column]) -> Da
     return rows.select(*chosen.values())
 
 
+def text_of(name: str) -> Column:
+    """A column as text. Bytes that are not UTF-8, as crawls have them, become replacement characters."""
+    return F.make_valid_utf8(column(name).cast("string"))
+
+
 def document_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``set_aside`` with the working columns ``id``, ``version`` and ``text``."""
-    body = column(text).cast("string")
-    return set_aside(docs, id=column(key).cast("long"), version=F.hash(body), text=body)
+    return set_aside(docs, id=column(key).cast("long"), version=F.hash(column(text)), text=text_of(text))
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
