@@ -43,14 +43,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, action in COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__)
-        command.add_argument("spec", help="path of the JSON spec")
+        command.add_argument("spec", help="path or URI of the JSON spec")
         command.add_argument("--sources", help="folder of the source files, in place of the spec's absolute_path")
         command.add_argument("--output", help="folder to write to, in place of the spec's preprocessing")
     arguments = parser.parse_args(argv)
     folders = {"absolute_path": arguments.sources, "preprocessing": arguments.output}
+    spark = build_session()
     spec = load_spec(arguments.spec, **{name: folder for name, folder in folders.items() if folder})
     try:
-        COMMANDS[arguments.command](FeatureJob(build_session(), spec))
+        COMMANDS[arguments.command](FeatureJob(spark, spec))
     except (SpecError, RepeatedKeyError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 

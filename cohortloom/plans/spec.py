@@ -12,10 +12,10 @@ from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.errors import SpecError
-from cohortloom.filesystem import join
+from cohortloom.filesystem import Location, join
 from cohortloom.functions.names import as_list, find, require_distinct
 from cohortloom.operators.pivot import ORDERED_AGGREGATES, check_aggregates
 from cohortloom.plans.origins import FileOrigin, FrameOrigin, Origin, WarehouseOrigin
@@ -28,7 +28,7 @@ BASE = "base"
 
 COMMON_OPTIONS = {"label", "allow_repeats", "version"}
 FILE_OPTIONS = {"path", "format"}
-CSV_OPTIONS = {"schema", "null_values", "delimiter", "multiline"}
+CSV_OPTIONS = {"schema", "null_values", "delimiter", "encoding", "multiline", "short_rows"}
 WAREHOUSE_OPTIONS = {"query", "table", "jdbc"}
 PIVOT_OPTIONS = {"agg", "sequence", "order_by"}
 DATE_OPTIONS = {"formats", "strict", "trim"}
@@ -91,8 +91,16 @@ class JobSpec:
 
 
 def load_spec(spec: SpecLike, **overrides: Any) -> dict[str, Any]:
-    """A private copy of a spec, given as a mapping or the path of a JSON file, with some keys set anew."""
-    loaded = copy.deepcopy(dict(spec)) if isinstance(spec, Mapping) else json.loads(Path(spec).read_text("utf-8"))
+    """A private copy of a spec, given as a mapping or a JSON file, with some keys set anew.
+
+    A plain path is on this machine. A URI is read through the active session, from any storage that Spark can reach.
+    """
+    if isinstance(spec, Mapping):
+        loaded = copy.deepcopy(dict(spec))
+    elif re.match(r"[A-Za-z][\w+.-]+:/", os.fspath(spec)):
+        loaded = Location(SparkSession.active(), os.fspath(spec)).read_json()
+    else:
+        loaded = json.loads(Path(spec).read_text("utf-8"))
     return {**loaded, **overrides}
 
 
@@ -235,9 +243,10 @@ class _SourceList:
             order = [*as_list(long_table.order_by or ()), long_table.sequence]
             read = [*entries[:2], long_table.value, *(part for part in order if part not in (None, FILE_ORDER))]
             triggers = [long_table.code, *long_table.aliases.values()]
+        file_order = long_table is not None and long_table.sequence == FILE_ORDER
         return Source(
             label=self.labels[name],
-            origin=self._origin(name, options, file_order=long_table is not None and long_table.sequence == FILE_ORDER),
+            origin=self._origin(name, options, file_order, identifiers=entries[: 2 if long_table else 1]),
             key=entries[0],
             columns=read,
             long_table=long_table,
@@ -246,10 +255,13 @@ class _SourceList:
             version=options.get("version"),
         )
 
-    def _origin(self, name: str, options: Mapping[str, Any], file_order: bool) -> Origin:
+    def _origin(self, name: str, options: Mapping[str, Any], file_order: bool, identifiers: Sequence[str]) -> Origin:
         file_format, supplied = _format(name, options), self.tables.get(self.labels[name])
         if file_format and supplied is None:
             reading = {option: options[option] for option in sorted(CSV_OPTIONS & set(options))}
+            if file_format == "csv":
+                # As numbers, the keys or codes 1.10 and 1.1 would be one.
+                reading["as_text"] = identifiers
             return FileOrigin(self._path(options.get("path", name)), file_format, reading, file_order)
         if file_order:
             raise SpecError(f"{name} has no file order, so its pivot needs a sequence or order_by in TableOptions")

@@ -7,7 +7,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import feather, fs
-from pyspark.sql import SparkSession
 
 from cohortloom.runtime import ship_with_tasks
 
@@ -24,17 +23,10 @@ def open_file(hadoop_path: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
-def feather_schema(spark: SparkSession, path: str) -> pa.Schema:
-    """A file's schema, from its footer. The first version of the format has to be decoded for it, by a task."""
+def feather_schema(path: str) -> pa.Schema:
+    """A file's schema, from its footer. The first version of the format has to be decoded for it."""
     with open_file(path) as file:
-        if not _is_version_1(file):
-            return pa.ipc.open_file(file).schema
-    return spark.sparkContext.parallelize([path], 1).map(_decoded_schema).first()
-
-
-def _decoded_schema(path: str) -> pa.Schema:
-    with open_file(path) as file:
-        return feather.read_table(file).schema
+        return feather.read_table(file).schema if _is_version_1(file) else pa.ipc.open_file(file).schema
 
 
 def feather_batches(path: str, names: list[str], share: int, shares: int) -> Iterator[tuple[int, pa.RecordBatch]]:

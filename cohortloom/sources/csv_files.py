@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from cohortloom.errors import SpecError
-from cohortloom.functions.names import column, columns, resolve, resolve_all
-from cohortloom.sources.listing import SPLIT_BYTES, file_position, list_files
+from cohortloom.functions.names import column, resolve, resolve_all
+from cohortloom.sources.csv_records import cell_text, read_records
+from cohortloom.sources.listing import FILE_ORDER
 
 NULL_VALUES = ("", "NA")
 
 # What spreadsheets and data frame libraries write for a missing number. In a text column these are ordinary words.
 _MISSING_NUMBER = r"(?i)\A\s*(#?n/a|<na>|na|nan|none|null)?\s*\z"
 
-# Spark takes one null token. This one is in no file, which keeps a quoted empty cell apart from an absent one.
-_UNUSED_NULL_TOKEN = "\x00null\x00"
-
 # What every cell of a column must look like for the column to be inferred as each type, narrowest first.
 # A leading zero marks a code or pseudonym, which has to stay text: 007 is not 7.
 _TYPE_SHAPES = {
@@ -39,67 +35,38 @@ def read_csv(
     *,
     file_order: bool = False,
     schema: StructType | str | None = None,
+    as_text: Sequence[str] = (),
     null_values: Sequence[str] = NULL_VALUES,
     delimiter: str = ",",
-    multiline: bool | None = None,
+    encoding: str = "utf-8",
+    multiline: bool = True,
+    short_rows: bool = True,
 ) -> DataFrame:
-    """Read the named columns of CSV files that share one header and line ending.
+    """Read the named columns of CSV files that share one header.
+
+    Outside quotes, LF and CRLF both end a record, and blank lines are skipped. A record with fewer cells than the
+    header is padded with nulls, or is an error without ``short_rows``. A line break in a quoted cell is kept, or is an
+    error without ``multiline``. Too many cells, or bytes that are invalid in ``encoding``, are always an error.
 
     ``schema`` gives types by column name: other columns stay text, and a cell that does not fit its type is
-    an error. Without it, types are inferred in one more pass. ``null_values`` are read as null, as is a cell
-    with nothing in it. ``multiline`` says whether cells hold line breaks, in which case Spark cannot split a file
-    between tasks. If it is not given and some file is large enough to split, one more pass finds out.
+    an error. Without it, types are inferred in one more pass, except for the columns in ``as_text``.
+    ``null_values`` are read as null, as is a cell with nothing in it.
     """
-    if multiline is None:
-        multiline = not _has_file_to_split(spark, path) or _has_multiline_cells(spark, path)
-    text = _read_text(spark, path, delimiter, multiline)
-    wanted = resolve_all(text.columns, names) if names else text.columns
-    selection = [F.when(~column(name).isin(list(null_values)), column(name)).alias(name) for name in wanted]
-    if file_order:
-        file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        selection.append(file_position(file, block, F.monotonically_increasing_id()))
-    cells = text.select(*selection)
-    types = _inferred_types(cells, wanted) if schema is None else _declared_types(schema, text.columns)
-    return cells.withColumns({name: _typed(name, types.get(name, "string")) for name in wanted})
-
-
-def _has_file_to_split(spark: SparkSession, path: str) -> bool:
-    plain = list_files(spark, path).where(~F.col("path").endswith(".gz"))
-    return (plain.agg(F.max("length")).first()[0] or 0) > SPLIT_BYTES
-
-
-def _has_multiline_cells(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes, or has a carriage return anywhere but at its end."""
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return not spark.read.text(path, lineSep="\n").where((quotes % 2 == 1) | line.rlike(r"(?s)\r.")).isEmpty()
-
-
-def _read_text(spark: SparkSession, path: str, delimiter: str, multiline: bool) -> DataFrame:
-    """All columns as text. A file whose header or line ending differs from the first one found fails the read."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise SpecError(f"{path} holds no CSV header")
-    header = next(csv.reader([first_line.value], delimiter=delimiter))
-    # Data frame libraries write their row index as a column without a name, which Spark reads like any empty cell.
-    unnamed = "" if first_line.value.startswith('""') else _UNUSED_NULL_TOKEN
-    # Left to detect the line ending, the parser would also rewrite the ones inside cells.
-    ending = "\r\n" if first_line.value.endswith("\r") else "\n"
-    text = spark.read.csv(
-        path,
-        StructType([StructField(name or unnamed, StringType()) for name in header]),
-        header=True,
-        sep=delimiter,
-        escape='"',
-        # By default this is the NUL character, which would then vanish ahead of a quote.
-        charToEscapeQuoteEscaping='"',
-        multiLine=multiline,
-        lineSep=ending if multiline else None,
-        nullValue=_UNUSED_NULL_TOKEN,
-        enforceSchema=False,
-        mode="FAILFAST",
+    header, records = read_records(
+        spark, path, delimiter=delimiter, encoding=encoding, multiline=multiline, short_rows=short_rows
+    )
+    # Data frame libraries write their row index as a column without a name.
+    named = [name for name in header if name]
+    wanted = resolve_all(named, names or named)
+    texts = [cell_text(F.get("cells", header.index(name))).alias(name) for name in wanted]
+    cells = records.select(*texts, *([FILE_ORDER] if file_order else [])).withColumns(
+        {name: F.when(~column(name).isin(list(null_values)), column(name)) for name in wanted}
     )
-    return text.select(*columns(name for name in header if name))
+    if schema is None:
+        types = _inferred_types(cells, [name for name in wanted if name not in resolve_all(named, as_text)])
+    else:
+        types = _declared_types(schema, named)
+    return cells.withColumns({name: _typed(name, types.get(name, "string")) for name in wanted})
 
 
 def _declared_types(schema: StructType | str, header: Sequence[str]) -> dict[str, str]:
@@ -115,7 +82,7 @@ def _inferred_types(cells: DataFrame, names: Sequence[str]) -> dict[str, str]:
             candidates.append(F.when(F.bool_and(F.when(~cell.rlike(_MISSING_NUMBER), fits)), data_type))
         return F.coalesce(*candidates, F.lit("string"))
 
-    return dict(zip(names, cells.agg(*[narrowest(column(name)) for name in names]).first()))
+    return dict(zip(names, cells.agg(*[narrowest(column(name)) for name in names]).first())) if names else {}
 
 
 def _typed(name: str, data_type: str) -> Column:

@@ -15,6 +15,8 @@ from cohortloom.functions.names import columns, resolve_all
 from cohortloom.sources.arrow_files import feather_batches, feather_schema
 from cohortloom.sources.listing import SPLIT_BYTES, file_position, list_files
 
+MAX_LAYOUTS = 1000
+
 _POSITION_FIELDS = [pa.field("_file", pa.string()), pa.field("_batch", pa.int64()), pa.field("_row", pa.int64())]
 
 # Arrow types that Spark lacks, with the nearest type that holds all their values.
@@ -40,18 +42,18 @@ def read_feather(
     file_order: bool = False,
     split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
-    """Read the named columns of a Feather file or folder, with the types of the first file.
+    """Read the named columns of a Feather file or folder, each with a type that holds its values in every file.
 
     Each task decodes about ``split_bytes`` of one file, a record batch at a time, so neither the number nor
     the size of the files is limited by one machine. Timestamps are cut to microseconds.
     """
     files = list_files(spark, path).select("path", F.ceil(F.col("length") / split_bytes).alias("shares"))
-    first_file, tasks = files.agg(F.min("path"), F.sum("shares")).first()
-    if first_file is None:
+    layouts = _layouts(files)
+    if not layouts:
         raise SpecError(f"{path} holds no Feather files")
-    stored = feather_schema(spark, first_file)
-    wanted = resolve_all(stored.names, names) if names else stored.names
-    fields = [pa.field(name, _spark_compatible(stored.field(name).type)) for name in wanted]
+    stored, tasks = [schema for schema, _ in layouts], sum(shares for _, shares in layouts)
+    wanted = resolve_all(stored[0].names, names) if names else stored[0].names
+    fields = [_common_field(name, stored) for name in wanted]
     schema = pa.schema(fields + _POSITION_FIELDS if file_order else fields)
 
     def decode(assignments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +74,31 @@ def read_feather(
     return rows.select(*columns(wanted), file_position(*columns(field.name for field in _POSITION_FIELDS)))
 
 
+def _layouts(files: DataFrame) -> list[tuple[pa.Schema, int]]:
+    """The different schemas of the files, in file order, each with its files' ``shares``. Tasks read the footers."""
+
+    def describe(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listing in listings:
+            schemas = (feather_schema(path).remove_metadata() for path in listing["path"].to_pylist())
+            yield listing.append_column("layout", pa.array([one.serialize().to_pybytes() for one in schemas], "binary"))
+
+    described = files.mapInArrow(describe, "path string, shares long, layout binary").groupBy("layout")
+    found = described.agg(F.sum("shares"), F.min("path").alias("first")).orderBy("first").take(MAX_LAYOUTS + 1)
+    if len(found) > MAX_LAYOUTS:
+        raise SpecError(f"The Feather files have over {MAX_LAYOUTS} different schemas, and are hardly one table")
+    return [(pa.ipc.read_schema(pa.py_buffer(layout)), shares) for layout, shares, _ in found]
+
+
+def _common_field(name: str, schemas: Sequence[pa.Schema]) -> pa.Field:
+    """A file in which the column is all null has no type for it, and so no say."""
+    types = {schema.field(name).type for schema in schemas if name in schema.names} - {pa.null()} or {pa.null()}
+    try:
+        options = [pa.schema([(name, _spark_compatible(data_type))]) for data_type in types]
+        return pa.unify_schemas(options, promote_options="permissive").field(name)
+    except pa.ArrowException:
+        raise SpecError(f"The Feather files disagree on the type of {name}: {sorted(map(str, types))}") from None
+
+
 def _spark_compatible(data_type: pa.DataType) -> pa.DataType:
     if pa.types.is_dictionary(data_type):
         return _spark_compatible(data_type.value_type)

@@ -44,7 +44,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
-    assert Counter(map(tuple, actual.collect())) == Counter(map(tuple, expected))
+    got, wanted = Counter(map(tuple, actual.collect())), Counter(map(tuple, expected))
+    assert got == wanted, f"unexpected: {list(got - wanted)[:5]!r:.900}, missing: {list(wanted - got)[:5]!r:.900}"
 
 
 def physical_plan(df: DataFrame) -> str:

@@ -1,5 +1,8 @@
 import csv
 import gzip
+import io
+import json
+import random
 from datetime import datetime, timedelta, timezone
 from math import inf, nan
 
@@ -10,10 +13,10 @@ import pytest
 from pyarrow import feather
 from pyspark.sql import functions as F
 
-from cohortloom import SpecError, UnknownColumnError, read_files, write_parquet
-from cohortloom.sources import csv_files, warehouse
+from cohortloom import FeatureJob, SpecError, UnknownColumnError, load_spec, read_files, write_parquet
+from cohortloom.sources import warehouse
 from cohortloom.sources.listing import FILE_ORDER
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, physical_plan, settings
 
 # Deliberately awkward text, made up for the test.
 TEXTS = [
@@ -41,28 +44,79 @@ def test_csv_text_is_kept_character_for_character(spark, tmp_path, name, ending)
     assert_rows(read_files(spark, path), enumerate([*TEXTS, None, None]))
 
 
-def test_plain_and_compressed_csv_share_a_folder_but_not_two_line_endings(spark, tmp_path):
+def test_plain_and_compressed_csv_with_either_line_ending_share_a_folder(spark, tmp_path):
     folder = tmp_path / "mixed notes.csv"
     write_csv(folder / "a.csv", [("n", "text"), (1, "x"), (2, "y\r\nz")])
     write_csv(folder / "b [2].csv.gz", [("n", "text"), (3, "x"), (4, "y\nz")])
-    assert in_file_order(read_files(spark, str(folder), file_order=True), "text") == ["x", "y\r\nz", "x", "y\nz"]
-    write_csv(folder / "c.csv", [("n", "text"), (5, "x" * 200)], lineterminator="\n")
-    with pytest.raises(Exception, match="header"):
-        read_files(spark, str(folder)).collect()
+    write_csv(folder / "c.csv", [("n", "text"), (5, "w")], lineterminator="\n")
+    assert in_file_order(read_files(spark, str(folder), file_order=True), "text") == ["x", "y\r\nz", "x", "y\nz", "w"]
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-@pytest.mark.parametrize("text, is_split", [('a, "b"', True), ("a\nb", False), ("a,\rb", False)])
-def test_a_large_csv_file_is_split_unless_a_cell_spans_lines(spark, tmp_path, monkeypatch, ending, text, is_split):
-    monkeypatch.setattr(csv_files, "SPLIT_BYTES", 4096)
+@pytest.mark.parametrize("text, spans_lines", [('a, "b"', False), ("a,\rb", False), ("a\nb", True)])
+def test_a_large_csv_file_is_split_and_shuffled_only_if_a_cell_spans_lines(spark, tmp_path, text, spans_lines):
     rows = [(n, text if n == 2500 else " x ") for n in range(3000)]
-    path = write_csv(tmp_path / "t.csv", [("n", "text"), *rows], lineterminator=ending)
+    path = write_csv(tmp_path / "t.csv", [("n", "text"), *rows])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        df = read_files(spark, path)
-        assert (df.rdd.getNumPartitions() > 1) == is_split
+        df = read_files(spark, path, schema="n int")
+        assert df.rdd.getNumPartitions() > 1 and ("Exchange" in physical_plan(df)) == spans_lines
         assert_rows(df, rows)
 
 
+@pytest.mark.parametrize("piece_bytes", [7, 1 << 27])
+@pytest.mark.parametrize("quoted", ["a", "a\r\n\r\n  \nid,smokes\nb"])
+def test_untidy_csv_gives_the_same_rows_whether_or_not_it_is_split(spark, tmp_path, piece_bytes, quoted):
+    body = f'id,smokes\n1,Ja\r\n\r\n   \n2,Nee\n3\r\n4,"{quoted}"\r\n5,a 5" plate\n\n6, x '
+    (tmp_path / "t.csv").write_bytes(body.encode())
+    expected = [(1, "Ja"), (2, "Nee"), (3, None), (4, quoted), (5, 'a 5" plate'), (6, " x ")]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": piece_bytes}):
+        assert_rows(read_files(spark, str(tmp_path / "t.csv"), schema="id int"), expected)
+
+
+def test_a_jumble_of_quotes_and_breaks_reads_as_in_python_across_many_pieces(spark, tmp_path):
+    draw, text = random.Random(1), io.StringIO(newline="")
+    rows = [("n", "t")] * 2 + [(str(n), "".join(draw.choices('ab,"\n\r ', k=1 + n % 70))) for n in range(150)]
+    for row in rows:
+        csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"])).writerow(row)
+    (tmp_path / "t.csv").write_bytes(text.getvalue().encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 60}):
+        df = read_files(spark, str(tmp_path / "t.csv"), schema="t string", file_order=True)
+        assert in_file_order(df, "t") == [cell for _, cell in rows[1:]]
+
+
+@pytest.mark.parametrize(
+    "body, options, complaint",
+    [
+        (b"1,2,3", {}, "record of 3 cells"),
+        (b"1", {"short_rows": False}, "record of 1 cells"),
+        (b'1,"a\nb"', {"multiline": False}, "never closed"),
+        (b'1,"a\n2,b', {}, "never closed"),
+        (b"1,insuffici\xebntie", {}, "not utf-8"),
+        (b"1,\x81", {"encoding": "cp1252"}, "not cp1252"),
+        (b"1,2", {"encoding": "utf-16"}, "one-byte"),
+    ],
+)
+def test_damaged_csv_fails_even_if_the_damage_is_in_no_wanted_column(spark, tmp_path, body, options, complaint):
+    # The damage is made up for the test.
+    (tmp_path / "t.csv").write_bytes(b"n,t\n" + body)
+    with pytest.raises(Exception, match=complaint):
+        read_files(spark, str(tmp_path / "t.csv"), ["n"], schema="n string", **options).collect()
+
+
+@pytest.mark.parametrize("encoding, text", [("latin-1", "nierinsufficiëntie"), ("cp1252", "€ 5 – ë")])
+def test_csv_in_another_encoding(spark, tmp_path, encoding, text):
+    (tmp_path / "t.csv").write_bytes(f"patiënt|t\n1|{text}\n".encode(encoding))
+    df = read_files(spark, str(tmp_path / "t.csv"), encoding=encoding, delimiter="|")
+    assert df.first().asDict() == {"patiënt": 1, "t": text}
+
+
+def test_a_job_from_a_uri_keeps_csv_keys_and_codes_apart(spark, tmp_path):
+    write_csv(tmp_path / "lab.csv", [("id", "code", "v"), ("1.10", "1e2", 5), ("1.1", "100", 6)])
+    spec = {"lab.csv": ["id", "code", {"v": [{"1e2": "a"}, {"100": "b"}]}], "final_cols": ["a", "b"]}
+    (tmp_path / "spec.json").write_text(json.dumps(spec))
+    job = FeatureJob(spark, load_spec((tmp_path / "spec.json").as_uri(), absolute_path=str(tmp_path)))
+    assert_rows(job.table(), [("1.10", 5, None), ("1.1", None, 6)])
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_the_index_column_from_pandas_is_passed_over(spark, tmp_path, quoting):
     pd.DataFrame({"code": ["007", "7"], "v": [0.5, 0]}).to_csv(tmp_path / "t.csv", quoting=quoting)
@@ -141,6 +195,16 @@ def test_feather_types_that_spark_lacks_are_widened(spark, tmp_path):
     assert tuple(read_files(spark, str(tmp_path / "t.feather")).first()) == (255, "x", timedelta(hours=1), [1])
 
 
+def test_feather_types_come_from_all_files(spark, tmp_path):
+    (folder := tmp_path / "t.feather").mkdir()
+    for name, values in {"a": [None], "b": [2], "c": [1.5]}.items():
+        feather.write_feather(pa.table({"v": values}), folder / name)
+    assert_rows(read_files(spark, str(folder)), [(None,), (2.0,), (1.5,)])
+    feather.write_feather(pa.table({"v": ["x"]}), folder / "d")
+    with pytest.raises(SpecError, match="disagree on the type of v"):
+        read_files(spark, str(folder))
+
+
 @pytest.mark.parametrize("writing, tasks", [({"chunksize": 100}, range(4, 99)), ({"version": 1}, [1])])
 def test_one_feather_file_is_split_between_tasks(spark, tmp_path, writing, tasks):
     feather.write_feather(pa.table({"skip": ["x"] * 5000, "v": range(5000)}), tmp_path / "t.feather", **writing)
