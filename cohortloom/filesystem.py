@@ -49,6 +49,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def count(self, pattern: str) -> int:
         """Number of entries in this folder that match a glob pattern."""
         return len(self._matches(pattern))

@@ -13,6 +13,7 @@ from cohortloom.errors import SpecError
 from cohortloom.filesystem import Location, join
 from cohortloom.functions.names import Names, as_list, columns, quoted
 from cohortloom.runtime import read_back
+from cohortloom.sources.listing import SPLIT_BYTES
 
 _DELETED = "_deleted"
 _VERSION = "_version"
@@ -22,15 +23,22 @@ class KeyedTable:
     """A snapshot plus the change sets merged since, each a folder of Parquet files.
 
     A merge writes only the changed rows, and then a small commit file that lists the folders in use. Readers
-    follow the newest commit, so a merge that stops halfway leaves the earlier table as it was. After
-    ``max_change_sets`` merges the changes are folded into a new snapshot. One writer may run at a time.
+    follow the newest commit, so a merge that stops halfway leaves the earlier table as it was. One writer may
+    run at a time.
+
+    Changes are folded together when there are ``max_change_sets`` of them, or when they weigh on readers. The snapshot
+    is rewritten only once they amount to ``max_changed_share`` of its bytes, so the cost follows what has changed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Names, *, max_change_sets: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Names, *, max_change_sets: int = 32, max_changed_share: float = 0.5
+    ):
         self.spark = spark
         self.path = path
         self.keys = as_list(keys)
         self.max_change_sets = max_change_sets
+        self.max_changed_share = max_changed_share
+        self._last_seen: dict[str, Any] | None = None
 
     def create(self, schema: StructType) -> None:
         """Start an empty table, unless there already is one."""
@@ -48,20 +56,17 @@ class KeyedTable:
         snapshot = read_back(self.spark, schema, self._folder(commit["snapshot"]))
         if not commit["changes"]:
             return snapshot
-        change_schema = StructType(list(schema.fields)).add(_DELETED, "boolean").add(_VERSION, "long")
-        changes = read_back(self.spark, change_schema, *map(self._folder, commit["changes"]))
-        # Within one merge, a key that is both deleted and written ends up written.
-        newest = F.max_by(F.struct("*"), F.struct(_VERSION, ~F.col(_DELETED)))
-        latest = changes.groupBy(*columns(self.keys)).agg(newest.alias("_row")).select("_row.*")
+        changes = self._changes(commit)
         same_key = [snapshot[quoted(key)].eqNullSafe(changes[quoted(key)]) for key in self.keys]
         untouched = snapshot.join(changes, same_key, "left_anti")
-        return untouched.unionByName(latest.where(~F.col(_DELETED)).drop(_DELETED, _VERSION))
+        return untouched.unionByName(self._latest(changes).where(~F.col(_DELETED)).drop(_DELETED, _VERSION))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         previous = self._newest_commit()
         version = previous["version"] + 1 if previous else 0
-        self._commit(version=version, schema=rows.schema.jsonValue(), snapshot=self._store(rows), changes=[])
+        snapshot, size = self._store(rows)
+        self._commit(version=version, schema=rows.schema.jsonValue(), snapshot=snapshot, changes=[], stored_bytes=size)
 
     def merge(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Delete the keys in ``delete``, then insert or update ``rows``. Doing so twice changes nothing more."""
@@ -77,10 +82,9 @@ class KeyedTable:
         if delete is not None:
             deleted = delete.select(*columns(self.keys), F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deleted, allowMissingColumns=True)
-        change_sets = [*commit["changes"], self._store(changes.withColumn(_VERSION, F.lit(version).cast("long")))]
-        self._commit(**{**commit, "version": version, "changes": change_sets})
-        if len(change_sets) >= self.max_change_sets:
-            self.replace(self.read())
+        folder, size = self._store(changes.withColumn(_VERSION, F.lit(version).cast("long")))
+        added = {"changes": [*commit["changes"], folder], "changed_bytes": commit.get("changed_bytes", 0) + size}
+        self._compact(self._commit(**{**commit, "version": version, **added}))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current table does not read, for a retention job to expire while no merge runs."""
@@ -92,15 +96,41 @@ class KeyedTable:
     def _folder(self, name: str) -> str:
         return join(self.path, "data", name)
 
-    def _store(self, rows: DataFrame) -> str:
+    def _changes(self, commit: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(commit["schema"]).add(_DELETED, "boolean").add(_VERSION, "long")
+        return read_back(self.spark, schema, *map(self._folder, commit["changes"]))
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        # Within one merge, a key that is both deleted and written ends up written.
+        newest = F.max_by(F.struct("*"), F.struct(_VERSION, ~F.col(_DELETED)))
+        return changes.groupBy(*columns(self.keys)).agg(newest.alias("_row")).select("_row.*")
+
+    def _compact(self, commit: dict[str, Any]) -> None:
+        changed, many = commit["changed_bytes"], len(commit["changes"]) >= self.max_change_sets
+        if changed >= self.max_changed_share * commit.get("stored_bytes", 0) and (many or changed >= SPLIT_BYTES):
+            self.replace(self.read())
+        elif many:
+            folder, size = self._store(self._latest(self._changes(commit)))
+            self._commit(**{**commit, "version": commit["version"] + 1, "changes": [folder], "changed_bytes": size})
+
+    def _store(self, rows: DataFrame) -> tuple[str, int]:
+        """Write a new folder, and give its name and bytes."""
         name = uuid.uuid4().hex
         rows.write.parquet(self._folder(name))
-        return name
+        return name, Location(self.spark, self._folder(name)).size()
+
+    def _commit_file(self, version: int) -> Location:
+        return Location(self.spark, join(self.path, "commits", f"{version:012d}.json"))
 
-    def _commit(self, **commit: Any) -> None:
-        Location(self.spark, join(self.path, "commits", f"{commit['version']:012d}.json")).create_json(commit)
+    def _commit(self, **commit: Any) -> dict[str, Any]:
+        self._commit_file(commit["version"]).create_json(commit)
+        self._last_seen = commit
+        return commit
 
     def _newest_commit(self) -> dict[str, Any] | None:
-        commits = Location(self.spark, join(self.path, "commits"))
-        name = commits.last_name("*.json")
-        return (commits / name).read_json() if name else None
+        """Commits are listed only if the last one seen here has been followed by another writer's."""
+        if self._last_seen is None or self._commit_file(self._last_seen["version"] + 1).exists():
+            commits = Location(self.spark, join(self.path, "commits"))
+            name = commits.last_name("[0-9]*.json")
+            self._last_seen = (commits / name).read_json() if name else None
+        return self._last_seen

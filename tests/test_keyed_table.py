@@ -29,6 +29,17 @@ def test_the_newest_change_wins_also_after_folding(frame, table):
     assert len(table.unused_folders()) == 4
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_snapshot(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", max_change_sets=2)
+    table.replace(spark.range(100_000).select(F.col("id").cast("string"), F.hash("id").alias("v")))
+    snapshot = set(table.read().inputFiles())
+    table.merge(frame(SCHEMA, [("0", 1)]), delete=frame("id string", [("1",)]))
+    table.merge(frame(SCHEMA, [("0", 2)]))
+    KeyedTable(spark, str(tmp_path), "id").merge(frame(SCHEMA, [("2", 3)]))
+    assert snapshot < set(table.read().inputFiles()) and len(table.unused_folders()) == 2
+    assert_rows(table.read().where("id IN ('0', '1', '2')"), [("0", 2), ("2", 3)])
+
+
 def test_a_stop_while_writing_or_committing_leaves_the_earlier_table(spark, frame, table, monkeypatch):
     before = table.read().collect()
     with pytest.raises(Exception, match="stop"):
