@@ -31,7 +31,7 @@ from cohortloom.presets import DRUG_CLASSES
 from cohortloom.runtime import read_back, scratch_folder
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.feature_table import stream_feature_table
-from cohortloom.streaming.operators import daily_feed_counts, pair_feeds
+from cohortloom.streaming.operators import DEFAULT_LANES, daily_feed_counts, pair_feeds
 from cohortloom.streaming.sinks import Landing, append_stream, upsert_stream
 
 LATE_AFTER = timedelta(hours=48)
@@ -95,15 +95,18 @@ def daily_lab_counts(spark: SparkSession, data_dir: str, state_dir: str | None =
     return _keep_current(counts, ["day", LAB_CODE], state_dir)
 
 
-def contact_vitals(spark: SparkSession, data_dir: str, state_dir: str | None = None, lanes: int = 1) -> DataFrame:
+def contact_vitals(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, lanes: int = DEFAULT_LANES
+) -> DataFrame:
     """The distinct pairs of a BMI and a systolic pressure from one visit, whichever feed brings its half first.
 
-    Only a visit's distinct values reach the join. Raise ``lanes`` if a monitor feeds very many of them.
+    Only a visit's distinct values reach the join, where they are spread over ``lanes`` times ``lanes`` tasks. That
+    number is fixed at the first start; another one needs a new ``state_dir``.
     """
     path, progress = _table_and_progress(spark, state_dir)
     bmi = stream_table(spark, data_dir, "bmi_readings").select(KEY, CONTACT, "bmi")
     pressures = stream_table(spark, data_dir, "bp_readings").select(KEY, CONTACT, SYSTOLIC)
-    pairs = pair_feeds(bmi, pressures, [KEY, CONTACT], lanes)
+    pairs = pair_feeds(bmi, pressures, [KEY, CONTACT], lanes, progress)
     append_stream(pairs, path, progress).awaitTermination()
     return read_back(spark, pairs.schema, path)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortloom.errors import SpecError
 from cohortloom.filesystem import Location, literal
 from cohortloom.operators.cleaning import nans_to_nulls
 from cohortloom.runtime import SHUFFLE_PARTITIONS, shuffle_partitions
@@ -47,6 +48,15 @@ def read_feed(
     return nans_to_nulls(spark.readStream.schema(schema).options(**limit).parquet(path))
 
 
+def pin_setting(spark: SparkSession, progress: str, name: str, value: int) -> None:
+    """Record a setting that shapes a query's state at its first start, and refuse another value from then on."""
+    record = Location(spark, progress) / f"{name}.json"
+    if not record.exists():
+        record.create_json(value)
+    elif (pinned := record.read_json()) != value:
+        raise SpecError(f"The state in {progress} was built with {name}={pinned}; start in a new folder to use {value}")
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None = None) -> StreamingQuery:
     """Start a query that saves its progress in the folder ``progress``.
 

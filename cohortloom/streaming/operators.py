@@ -10,9 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.errors import SpecError
 from cohortloom.functions.missing import is_floating, type_of, value_of
 from cohortloom.functions.names import Names, column, columns, resolve, resolve_all
 from cohortloom.operators.cleaning import drop_missing
+from cohortloom.streaming.feeds import pin_setting
+
+DEFAULT_LANES = 3
 
 
 def drop_copies(feed: DataFrame, identity: Names) -> DataFrame:
@@ -35,16 +39,26 @@ def drop_copies(feed: DataFrame, identity: Names) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(identity)
 
 
-def pair_feeds(left: DataFrame, right: DataFrame, on: Sequence[str], lanes: int = 1) -> DataFrame:
+def pair_feeds(
+    left: DataFrame, right: DataFrame, on: Sequence[str], lanes: int = DEFAULT_LANES, progress: str | None = None
+) -> DataFrame:
     """The distinct pairs of complete rows that are equal in ``on``, however far apart they arrive.
 
-    Copies are dropped before the join, so they neither multiply nor take up its state. With several ``lanes``, the
-    right rows of one key are spread over that many tasks, at the price of keeping each left row in all of them.
+    Copies are dropped before the join, so they neither multiply nor take up its state. Each side deals a key's rows
+    over ``lanes`` and repeats them for every lane of the other side, so no task holds all rows or pairs of a hot key.
+    Stored rows stay in their lanes. A stream must therefore name its ``progress`` folder, which refuses another number.
     """
-    lefts, rights = (drop_copies(drop_missing(side), side.columns) for side in (left, right))
-    lefts = lefts.withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
-    rights = rights.withColumn("_lane", F.pmod(F.hash(*columns(right.columns)), lanes))
-    return lefts.join(rights, [*on, "_lane"]).drop("_lane")
+    if left.isStreaming or right.isStreaming:
+        if progress is None:
+            raise SpecError("Pairing streams needs the progress folder of their query")
+        pin_setting(left.sparkSession, progress, "lanes", lanes)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        rows = drop_copies(drop_missing(side), side.columns).withColumn(other, F.explode(F.lit(list(range(lanes)))))
+        return rows.withColumn(own, F.pmod(F.hash(*columns(side.columns)), lanes))
+
+    grid = ["_left_lane", "_right_lane"]
+    return dealt(left, *grid).join(dealt(right, *reversed(grid)), [*on, *grid]).drop(*grid)
 
 
 def daily_feed_counts(

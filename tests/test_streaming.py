@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cohortloom import FeatureJob, KeyedTable, SpecError, read_feed, stream_feature_table
 from cohortloom.hospital import builds_sql, streams, streams_sql, summaries_sql
@@ -14,7 +15,7 @@ from cohortloom.hospital.tables import RECORD_TABLES
 from cohortloom.streaming.feeds import STATE_DEFAULTS
 from cohortloom.streaming.operators import pair_feeds
 from tests import six_patients
-from tests.helpers import assert_rows, assert_same_table, run_sql
+from tests.helpers import assert_rows, assert_same_table, run_sql, settings
 
 STREAMS = [
     (streams.clean_lab_results, streams_sql.CLEAN_LAB_RESULTS),
@@ -88,6 +89,23 @@ def test_lanes_do_not_change_the_pairs(frame, lanes):
     assert_rows(pair_feeds(left, right, ["k"], lanes), [(1, 1, n) for n in range(9)])
 
 
+def test_a_restart_with_other_lanes_is_refused_and_loses_nothing(spark, inbox):
+    inbox.deliver(0)
+    streams.contact_vitals(spark, inbox.folder, inbox.state)
+    inbox.deliver(1)
+    with pytest.raises(SpecError, match="lanes=3"):
+        streams.contact_vitals(spark, inbox.folder, inbox.state, lanes=4)
+    pairs = streams.contact_vitals(spark, inbox.folder, inbox.state)
+    assert_same_table(pairs, run_sql(inbox.folder, streams_sql.CONTACT_VITALS))
+
+
+def test_the_pairs_of_one_key_are_spread_over_tasks_by_default(spark):
+    left, right = (spark.range(100).select(F.lit(1).alias("k"), F.col("id").alias(name)) for name in "ab")
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        sizes = dict(pair_feeds(left, right, ["k"]).groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 10_000 and max(sizes) < 5_000
+
+
 def test_any_spec_can_run_on_feeds_and_inserts_updates_and_deletes(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     pq.write_table(six_patients.table("WEIGHT"), tmp_path / "feed" / "0.parquet")
