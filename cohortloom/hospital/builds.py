@@ -10,22 +10,21 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.functions.dates import moment
 from cohortloom.hospital.tables import (
     FEATURE_SOURCES,
-    KEY,
     RECORD_TABLES,
     bundled_spec,
-    loaded_before,
     loaded_since,
     read_tables,
     register_tables,
 )
-from cohortloom.operators.quality import compare_tables
+from cohortloom.plans import changes
 from cohortloom.plans.incremental import merge_new_rows
 from cohortloom.plans.job import FeatureJob, build_feature_table
 from cohortloom.runtime import scratch_folder
 from cohortloom.sources.keyed_table import KeyedTable
-from cohortloom.sources.warehouse import CATALOG, extract
+from cohortloom.sources.warehouse import CATALOG, extract, read_warehouse
 
 CARDIOVASCULAR_DOSES = """
     SELECT m.pseudo_id, m.atcklassecode, m.recorded_at, p.geboortejaar, p.geslacht
@@ -109,10 +108,7 @@ def merge_loads(spark: SparkSession, data_dir: str, table: KeyedTable, since: st
 
 def changes_since(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """The patients who entered, left or changed in the main feature table through the loads from ``cutoff`` on."""
-    now = read_tables(spark, data_dir, FEATURE_SOURCES)
-    then = now | {name: loaded_before(now[name], cutoff) for name in RECORD_TABLES}
-    old, new = (cardiovascular_job(spark, data_dir, tables=tables).table() for tables in (then, now))
-    return compare_tables(old, new, KEY)
+    return changes.changes_since(cardiovascular_job(spark, data_dir), RECORD_TABLES, "loaded_at", moment(cutoff))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +116,14 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureJob(spark, bundled_spec("first_bmi", absolute_path=data_dir)).stage_counts()
 
 
-def fetched_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch a whole table from the warehouse, here the admissions, by its name alone."""
+def fetched_admissions(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Fetch a whole table from the warehouse, here the admissions, by its name alone.
+
+    The result is lazy, so that filters and column lists reach the source. It is dealt into ``partitions`` on request.
+    """
     register_tables(spark, data_dir, ["admissions"])
-    return extract(spark, {"connection": CATALOG, "table": "admissions"}).table
+    admissions = read_warehouse(spark, CATALOG, table="admissions")
+    return admissions.repartition(partitions) if partitions else admissions
 
 
 def cardiovascular_doses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ from cohortloom.hospital.tables import (
     read_tables,
 )
 from cohortloom.operators import reductions
-from cohortloom.operators.cleaning import drop_missing
 from cohortloom.operators.joins import coalesce_tables, fan_out, flag_above_limit
 from cohortloom.operators.pivot import matrix_columns, pivot, pivot_matrix, unpivot_matrix
 from cohortloom.plans.job import FeatureJob
@@ -76,13 +75,13 @@ def medication_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_known_pressures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first known systolic and diastolic pressure, which may come from different readings."""
 
-    def first_known(readings: DataFrame, value: str, name: str) -> DataFrame:
-        known = drop_missing(readings.select(KEY, CONTACT, F.col(value).alias(name)), name)
-        return reductions.keep_first(known, KEY, CONTACT).drop(CONTACT)
+    def first_known(rows: DataFrame, value: str, name: str) -> reductions.Reduction:
+        return reductions.Reduction.of(rows, KEY, reductions.first_known(name, F.col(value), F.col(CONTACT)))
 
     wanted = {"first_systolic": SYSTOLIC, "first_diastolic": DIASTOLIC}
     branches = {name: partial(first_known, value=value, name=name) for name, value in wanted.items()}
-    return fan_out(read_table(spark, data_dir, "bp_readings"), KEY, branches)
+    readings = read_table(spark, data_dir, "bp_readings").where(F.coalesce(SYSTOLIC, DIASTOLIC).isNotNull())
+    return fan_out(readings, KEY, branches)
 
 
 def creatinine_from_any_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from cohortloom.functions.flags import exceeds, first_match, recoded
 from cohortloom.functions.missing import type_of, value_of
 from cohortloom.functions.names import Names, as_list, column, columns, find, require_distinct, resolve, resolve_all
 from cohortloom.operators.cleaning import cast_to_text, drop_missing, rename_columns, select_columns, with_column
-from cohortloom.operators.reductions import Reduction, highest
+from cohortloom.operators.reductions import Reduction, as_table, highest
 from cohortloom.operators.skew import balanced_join
 
 MAX_INLINE_MAPPING = 64
@@ -97,9 +99,22 @@ def join_branches(branches: Mapping[str, DataFrame], keys: Names) -> DataFrame:
     return reduce(lambda joined, branch: joined.join(branch, keys, "full"), keyed)
 
 
-def fan_out(df: DataFrame, keys: Names, branches: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+def fan_out(
+    df: DataFrame, keys: Names, branches: Mapping[str, Callable[[DataFrame], DataFrame | Reduction]]
+) -> DataFrame:
     """Apply independent reductions to one table and combine them, keeping each key that any of them keeps."""
-    return join_branches({label: branch(df) for label, branch in branches.items()}, resolve_all(df.columns, keys))
+    return as_table(combine_branches(df, keys, {label: branch(df) for label, branch in branches.items()}))
+
+
+def combine_branches(df: DataFrame, keys: Names, results: Mapping[str, DataFrame | Reduction]) -> DataFrame | Reduction:
+    """Put what several branches made of ``df`` side by side."""
+    keys = resolve_all(df.columns, keys)
+    if all(isinstance(result, Reduction) and result.rows is df and result.keys == keys for result in results.values()):
+        # Summaries of the same rows need no join: one scan and one shuffle compute them all.
+        together = Reduction(df, keys, [summary for result in results.values() for summary in result.summaries])
+        if len({name.lower() for name in together.names}) == len(together.names):
+            return together
+    return join_branches({label: as_table(result) for label, result in results.items()}, keys)
 
 
 def coalesce_tables(
@@ -128,15 +143,35 @@ def look_up(df: DataFrame, dictionary: DataFrame, code: str, fields: Names, how:
 
 
 def map_values(df: DataFrame, name: str, mapping: Mapping[Any, Any]) -> DataFrame:
-    """Recode a column in place. Unlisted and missing values become null."""
+    """Recode a column in place. Unlisted and missing values become null.
+
+    Keys are read as the column's type; of two that become equal, the first with a target counts. The result is text if
+    any target is, and else has the narrowest type that holds them all. A long mapping is joined, to the same effect.
+    """
     name, data_type = resolve(df.columns, name), type_of(df, name)
+    mapping = {old: new for old, new in mapping.items() if old is not None and new is not None}
+    target_type = _common_type(df, mapping.values()) if mapping else data_type
     if len(mapping) <= MAX_INLINE_MAPPING:
-        return with_column(df, name, recoded(value_of(df, name), mapping, data_type))
-    pairs = df.sparkSession.createDataFrame(pa.table({"old": list(mapping), "new": list(mapping.values())}))
-    dictionary = pairs.groupBy(F.col("old").try_cast(data_type).alias(name)).agg(F.min("new").alias("_recoded"))
+        targets = {old: F.lit(new).cast(target_type) for old, new in mapping.items()}
+        return with_column(df, name, recoded(value_of(df, name), targets, data_type))
+    alike = defaultdict(list)
+    for place, (old, new) in enumerate(mapping.items()):
+        alike[type(old), type(new)].append({"place": place, "old": old, "new": new})
+    typed = {"old": F.col("old").try_cast(data_type), "new": F.col("new").cast(target_type)}
+    tables = map(pa.Table.from_pylist, alike.values())
+    pairs = stack(df.sparkSession.createDataFrame(table).withColumns(typed) for table in tables)
+    dictionary = pairs.groupBy(value_of(pairs, "old").alias(name)).agg(F.min_by("new", "place").alias("_recoded"))
     return with_column(look_up(df, dictionary, name, "_recoded"), name, F.col("_recoded")).drop("_recoded")
 
 
+def _common_type(df: DataFrame, values: Collection[Any]) -> DataType:
+    if any(isinstance(value, str) for value in values):
+        return StringType()
+    # Whole numbers differ in width, and decimals in both width and scale.
+    shapes = {(type(value), value.as_tuple().exponent if isinstance(value, Decimal) else 0): value for value in values}
+    return df.select(F.coalesce(*map(F.lit, [*shapes.values(), min(values), max(values)]))).schema[0].dataType
+
+
 def flag_above_limit(
     df: DataFrame, limits: DataFrame, keys: Names, *, code: str, value: str, limit: str, name: str
 ) -> DataFrame:

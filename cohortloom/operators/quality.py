@@ -16,6 +16,7 @@ from cohortloom.operators.joins import stack
 from cohortloom.operators.skew import balanced_join
 
 EXAMPLES_IN_ERROR = 5
+IS_OLD = "_is_old"
 
 
 def repeated_keys(df: DataFrame, keys: Names) -> DataFrame:
@@ -41,24 +42,33 @@ def repeat_audit(df: DataFrame, key: str, code: str, value: str, more_than: int
 
 def source_quality(sources: Mapping[str, DataFrame], entities: DataFrame, key: str) -> DataFrame:
     """Per source, its rows, those without a key, with an unknown key or repeated, and the entities it covers."""
-    keys = stack(
-        df.select(F.lit(label).alias("source"), value_of(df, key).alias("_key")) for label, df in sources.items()
-    )
-    known = entities.select(value_of(entities, key).alias("_key"), F.lit(1).alias("_known"))
-    per_key = keys.groupBy("source", "_key").agg(F.count("*").alias("_rows")).join(known, "_key", "left")
-    distinct = [
-        nans_to_nulls(df).distinct().agg(F.lit(label).alias("source"), F.count("*").alias("_distinct"))
-        for label, df in sources.items()
+    tallies = [
+        nans_to_nulls(df).groupBy(*columns(df.columns)).agg(F.count("*").alias("_copies")).select(
+            value_of(df, key).alias("_key"), F.lit(number).alias("_source"), "_copies"
+        )
+        for number, df in enumerate(sources.values())
     ]
-    rows, keyless = F.col("_rows"), F.col("_key").isNull()
-    totals = stack([per_key, *distinct]).groupBy("source").agg(
-        F.sum(rows).alias("n_rows"),
-        F.sum(F.when(keyless, rows)).alias("null_key_rows"),
-        F.sum(F.when(~keyless & F.col("_known").isNull(), rows)).alias("orphan_rows"),
-        (F.sum(rows) - F.sum("_distinct")).alias("repeated_rows"),
-        F.sum("_known").alias("entities_covered"),
+    copies = [F.when(F.col("_source") == number, F.col("_copies")) for number in range(len(sources))]
+    per_key = stack([*tallies, entities.select(value_of(entities, key).alias("_key"))]).groupBy("_key").agg(
+        F.bool_or(F.col("_source").isNull() & F.col("_key").isNotNull()).alias("_known"),
+        F.array(*map(F.sum, copies)).alias("_rows"),
+        F.array(*map(F.count, copies)).alias("_distinct"),
     )
-    return totals.na.fill(0)
+
+    def line(number: int, label: str) -> Column:
+        rows, keyless, known = F.col("_rows")[number], F.col("_key").isNull(), F.col("_known")
+        figures = {
+            "n_rows": rows,
+            "null_key_rows": F.when(keyless, rows),
+            "orphan_rows": F.when(~keyless & ~known, rows),
+            "repeated_rows": rows - F.col("_distinct")[number],
+            "entities_covered": F.when(known & rows.isNotNull(), 1),
+        }
+        totals = (F.zeroifnull(F.sum(figure)).alias(name) for name, figure in figures.items())
+        return F.struct(F.lit(label).alias("source"), *totals)
+
+    lines = F.array(*(line(number, label) for number, label in enumerate(sources)))
+    return per_key.agg(lines.alias("lines")).select(F.inline("lines"))
 
 
 def unmapped_values(df: DataFrame, key: str, name: str, known: DataFrame | Iterable[str]) -> DataFrame:
@@ -90,19 +100,19 @@ def compare_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     ``change`` is ``insert``, ``delete`` or ``update``. For an update, ``changed_columns`` lists the differing
     columns in lower case, alphabetically and comma-separated. Null equals null.
     """
-    key = resolve(new.columns, key)
-    features = sorted(name.lower() for name in new.columns if name != key)
-    if sorted(name.lower() for name in old.columns) != sorted([key.lower(), *features]):
+    if sorted(map(str.lower, old.columns)) != sorted(map(str.lower, new.columns)):
         raise SpecError(f"Cannot compare tables with the columns {old.columns} and {new.columns}")
+    return compare_builds(stack([new.withColumn(IS_OLD, F.lit(False)), old.withColumn(IS_OLD, F.lit(True))]), key)
 
-    def packed(df: DataFrame, side: str) -> DataFrame:
-        row = F.struct(*[value_of(df, name).alias(name) for name in features])
-        return df.select(value_of(df, key).alias(key), row.alias(side))
 
-    before, after = F.col("_old"), F.col("_new")
+def compare_builds(builds: DataFrame, key: str) -> DataFrame:
+    """:func:`compare_tables` for one table that holds both builds, told apart by the column ``IS_OLD``."""
+    key = resolve(builds.columns, key)
+    features = sorted(name.lower() for name in builds.columns if name not in (key, IS_OLD))
+    row = F.struct(*[value_of(builds, name).alias(name) for name in features])
+    before, after = (F.first(F.when(F.col(IS_OLD) == side, row), ignorenulls=True) for side in (True, False))
     differing = F.concat_ws(",", *[F.when(~before[name].eqNullSafe(after[name]), name) for name in features])
     change = first_match({"insert": before.isNull(), "delete": after.isNull(), "update": differing != ""})
-    paired = packed(old, "_old").join(packed(new, "_new"), key, "full")
     changed_columns = F.when(before.isNotNull() & after.isNotNull(), differing)
-    changes = paired.select(column(key), change.alias("change"), changed_columns.alias("changed_columns"))
+    changes = builds.groupBy(column(key)).agg(change.alias("change"), changed_columns.alias("changed_columns"))
     return changes.where("change IS NOT NULL")

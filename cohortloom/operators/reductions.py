@@ -1,8 +1,8 @@
 """Reducing many records to one row per key.
 
-Every reduction is an aggregation with a fixed-size state, never a sort of a key's rows. Spark therefore combines
-rows before the shuffle, a key with billions of records costs one row per task, and the same definition serves
-batches and streams.
+Every reduction is an aggregation with a fixed-size state. Spark therefore combines rows before the shuffle, a key
+with billions of records costs one row per task, and the same definition serves batches and streams. Where the state is
+a struct or text, each task sorts its own rows by key to do so.
 """
 
 from __future__ import annotations
@@ -65,6 +65,10 @@ class Reduction:
         return rows.groupBy(*keys).agg(*aggregates) if aggregates else rows.select(*keys).distinct()
 
 
+def as_table(result: DataFrame | Reduction) -> DataFrame:
+    return result.table() if isinstance(result, Reduction) else result
+
+
 def highest(name: str, value: Column) -> Summary:
     """The highest non-null value; for a flag, whether any row raises it."""
     return Summary(value, lambda values: {name: F.max(values)})
@@ -76,6 +80,12 @@ def highest_score(df: DataFrame, name: str, scores: Mapping[Any, int], null_labe
     return highest(resolve(df.columns, name), recoded(label, scores, type_of(df, name)))
 
 
+def first_known(name: str, value: Column, order: Column) -> Summary:
+    """The non-null value that comes first by ``order``, with missing orders last and ties going to the smallest."""
+    ranked = F.when(value.isNotNull(), nulls_last_key([order, value]))
+    return Summary(ranked, lambda rows: {name: F.min(rows)["value_1"]})
+
+
 def first_row(df: DataFrame, keys: Names, order_by: Names) -> Reduction:
     """The reduction behind :func:`keep_first`."""
     keys = resolve_all(df.columns, keys)

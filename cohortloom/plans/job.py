@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.errors import SpecError
 from cohortloom.filesystem import Location
 from cohortloom.operators.quality import require_unique
-from cohortloom.operators.reductions import Reduction
+from cohortloom.operators.reductions import Reduction, as_table
+from cohortloom.plans import counts
 from cohortloom.plans.checkpoints import Checkpoint, checkpoint_path
 from cohortloom.plans.origins import FileOrigin
 from cohortloom.plans.plan import FeaturePlan
 from cohortloom.plans.report import Figures, RunReport, TableMeter
 from cohortloom.plans.spec import Source, SpecLike
-from cohortloom.plans.transforms import as_table
 from cohortloom.runtime import in_parallel, materialize, read_back
 from cohortloom.sources.parquet import write_parquet
 
@@ -69,6 +69,10 @@ class FeatureJob(FeaturePlan):
             log.warning("Unreadable dates were taken as missing: %s", report.unreadable_dates)
         return report
 
+    def stage_counts(self) -> DataFrame:
+        """The exact ``n_rows`` and ``n_columns`` of each ``stage``."""
+        return counts.stage_counts(self)
+
     def _prepare(self) -> list[_ReducedSource]:
         """Plan everything before building anything, so that a mistake does not cost hours of work."""
         self._check_paths()

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortloom.operators.cleaning import drop_missing, rename_columns, select_columns
-from cohortloom.operators.joins import join_one_by_one, stack
+from cohortloom.operators.joins import join_one_by_one
 from cohortloom.operators.pivot import pivot_reduction
+from cohortloom.operators.reductions import as_table
 from cohortloom.plans.spec import Source, SpecLike, parse_spec
-from cohortloom.plans.transforms import DateListener, Result, Transform, Transformer, as_table
+from cohortloom.plans.transforms import DateListener, Result, Transform, Transformer
 from cohortloom.runtime import in_parallel
 from cohortloom.sources.warehouse import Connection
 
@@ -57,10 +57,10 @@ class FeaturePlan:
             tables[source.label] = table.repartition(source.partitions) if source.partitions else table
         return join_one_by_one(tables, self.spec.key, self.spec.repeating)
 
-    def finish(self, joined: DataFrame, on_dates: DateListener | None = None) -> DataFrame:
-        """Apply the post-join transforms and keep the key and the final columns."""
+    def finish(self, joined: DataFrame, on_dates: DateListener | None = None, keep: Sequence[str] = ()) -> DataFrame:
+        """Apply the post-join transforms and select the key, the final columns and any others to ``keep``."""
         derived = as_table(replace(self.transformer, on_dates=on_dates).run(joined, self.spec.merged_steps))
-        return select_columns(derived, [self.spec.key, *self.spec.final_columns])
+        return select_columns(derived, [self.spec.key, *self.spec.final_columns, *keep])
 
     def table(self, restrict: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
         """The feature table as one lazy plan, with no checkpoints, key checks or report.
@@ -74,23 +74,3 @@ class FeaturePlan:
 
         *_, joined = self.joins(dict(in_parallel(self.spark, reduced, self.spec.sources))).values()
         return self.finish(joined)
-
-    def stages(self) -> dict[str, DataFrame]:
-        """The job's table after every load, reduction and join, and at the end, each as a lazy plan."""
-        stages, reduced = {}, {}
-        for source in self.spec.sources:
-            table = stages[f"load_{source.label}"] = self.load(source)
-            if source.steps or source.long_table:
-                table = stages[f"reduce_{source.label}"] = as_table(self.reduce(source, table))
-            reduced[source.label] = table
-        (_, joined), *later = self.joins(reduced).items()
-        for label, joined in later:
-            stages[f"join_{label}"] = joined
-        return {**stages, "final": self.finish(joined)}
-
-    def stage_counts(self) -> DataFrame:
-        """The exact ``n_rows`` and ``n_columns`` of each ``stage``."""
-        return stack(
-            df.agg(F.lit(name).alias("stage"), F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_columns"))
-            for name, df in self.stages().items()
-        )

@@ -21,8 +21,8 @@ from cohortloom.functions.flags import contains_term, in_codes
 from cohortloom.functions.missing import value_of
 from cohortloom.functions.names import Names, as_list, resolve_all
 from cohortloom.operators import cleaning
-from cohortloom.operators.joins import join_branches, map_values
-from cohortloom.operators.reductions import Reduction, first_row, highest, highest_score
+from cohortloom.operators.joins import combine_branches, map_values
+from cohortloom.operators.reductions import Reduction, as_table, first_row, highest, highest_score
 
 Transform = Callable[..., DataFrame]
 DateListener = Callable[[str, DataFrame], None]
@@ -62,10 +62,6 @@ def parse_steps(entries: Mapping[str, Any] | None, *, name_is_output: bool = Fal
     return [replace(step, kwargs={**step.kwargs, "out_col": step.name}) for step in steps] if name_is_output else steps
 
 
-def as_table(result: Result) -> DataFrame:
-    return result.table() if isinstance(result, Reduction) else result
-
-
 @dataclass(frozen=True)
 class Transformer:
     """Runs steps with the built-in transforms and a caller's ``custom`` ones, ``func(df, **kwargs) -> df``.
@@ -188,16 +184,10 @@ def _select(df, runner, *, columns):
 
 
 def _fan_out(df, runner, *, funcs, kwargs=None, merge_id=None):
-    keys = resolve_all(df.columns, runner.keys(merge_id))
     results = {label: runner.run(df, steps) for label, steps in _branches(funcs, kwargs).items()}
     if not results:
         raise SpecError("chain needs at least one entry in funcs")
-    if all(isinstance(result, Reduction) and result.rows is df and result.keys == keys for result in results.values()):
-        # Summaries of the same rows need no join: one scan and one shuffle compute them all.
-        together = Reduction(df, keys, [summary for result in results.values() for summary in result.summaries])
-        if len({name.lower() for name in together.names}) == len(together.names):
-            return together
-    return join_branches({label: as_table(result) for label, result in results.items()}, keys)
+    return combine_branches(df, runner.keys(merge_id), results)
 
 
 def _branches(funcs: Sequence[str] | Mapping[str, Any], kwargs: Mapping[str, Any] | None) -> dict[str, list[Step]]:

@@ -12,10 +12,9 @@ from cohortloom.functions.names import column
 from cohortloom.operators.cleaning import rename_columns
 from cohortloom.operators.joins import joined_names, stack
 from cohortloom.operators.quality import require_unique
-from cohortloom.operators.reductions import Reduction
+from cohortloom.operators.reductions import Reduction, as_table
 from cohortloom.plans.incremental import require_one_row_per_key
 from cohortloom.plans.job import FeatureJob
-from cohortloom.plans.transforms import as_table
 from cohortloom.sources.keyed_table import KeyedTable
 from cohortloom.streaming.feeds import start
 

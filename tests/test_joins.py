@@ -72,6 +72,23 @@ def test_small_and_large_mappings_agree(frame, size):
     assert_rows(joins.map_values(df, "CODE", mapping), [(1, "name2"), (2, None), (3, None)])
 
 
+@pytest.mark.parametrize(
+    "mapping, result_type, results",
+    [
+        ({"7": 9, "007": 1, 8: 2}, "int", [9, 2]),
+        ({"007": None, 7: 2**40, "8": 1}, "bigint", [2**40, 1]),
+        ({7: 0.5, "8": 1}, "double", [0.5, 1.0]),
+        ({"7": "z", "007": "a", "8": 1, "seven": "x"}, "string", ["z", "1"]),
+    ],
+)
+def test_a_mapping_means_the_same_inline_and_joined(frame, mapping, result_type, results):
+    df = frame("code int", [(7,), (8,), (9,), (None,)])
+    for size in (joins.MAX_INLINE_MAPPING, joins.MAX_INLINE_MAPPING + 1):
+        mapped = joins.map_values(df, "code", mapping | dict.fromkeys(range(100, 100 + size - len(mapping)), 0))
+        assert mapped.dtypes == [("code", result_type)]
+        assert_rows(mapped, zip([*results, None, None]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_equals_the_plain_join(frame, narrow_lanes, how):
     rng = random.Random(1)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cohortloom.hospital import builds, histories, records, summaries
+from cohortloom.hospital import audits, builds, histories, records, summaries
 from cohortloom.operators.skew import sieve
 from tests.helpers import data_folder, physical_plan
 
@@ -47,3 +47,21 @@ def test_three_sources_share_the_panels_one_shuffle(plan):
 def test_a_small_dictionary_moves_no_result(plan):
     text = plan(records.named_lab_results)
     assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+@pytest.mark.parametrize(
+    "job, scans, shuffles",
+    [(builds.changes_since, 8, 8), (audits.source_quality, 10, 11), (summaries.first_known_pressures, 1, 1)],
+)
+def test_comparisons_audits_and_branches_share_their_scans(plan, no_broadcast, job, scans, shuffles):
+    text = plan(job)
+    assert (text.count("FileScan"), text.count("Exchange")) == (scans, shuffles)
+
+
+def test_stage_counts_do_not_return_to_the_sources(spark):
+    assert not any("sf0.001" in file for file in builds.stage_counts(spark, data_folder("sf0.001")).inputFiles())
+
+
+def test_a_fetched_table_is_not_shuffled_and_takes_filters_to_its_source(spark):
+    text = physical_plan(builds.fetched_admissions(spark, data_folder("sf0.001")).where("specialisme = 'CAR'"))
+    assert "Exchange" not in text and "EqualTo(specialisme,CAR)" in text and "admissions.parquet" in text
