@@ -8,7 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortloom.hospital import audits, builds, histories, records, streams, studies, summaries, twins
+from cohortloom.hospital import (
+    audits,
+    builds,
+    deliveries,
+    histories,
+    records,
+    stays,
+    streams,
+    studies,
+    summaries,
+    twins,
+)
 from cohortloom.runtime import build_session
 from cohortloom.sources.parquet import write_parquet
 
@@ -16,7 +27,7 @@ from cohortloom.sources.parquet import write_parquet
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """By ``module.name``, the public functions that need only a session and the data folder to give a table."""
     found = {}
-    for module in (builds, records, summaries, histories, audits, studies, twins, streams):
+    for module in (deliveries, builds, records, summaries, histories, stays, audits, studies, twins, streams):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
             needed = [taken.name for taken in signature.parameters.values() if taken.default is taken.empty]

@@ -26,7 +26,11 @@ from cohortloom.presets import ACE_INHIBITORS, DRUG_CLASSES
 
 AT = "recorded_at"
 LONGEST_PAUSE_IN_USE = timedelta(days=30)
-READMISSION_WINDOW = timedelta(days=30)
+
+# Creatinine in micromoles per litre: the range that is taken for real, and the KDIGO criteria for acute kidney injury.
+PLAUSIBLE_CREATININE = (10, 2000)
+RISE_IN_TWO_DAYS = 26.5
+FACTOR_IN_A_WEEK = 1.5
 
 
 def features_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,19 +51,18 @@ def features_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(known, {"diabetes": 0})
 
 
-def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each patient's distinct discharge times, the next admission and whether it came within 30 days.
+def kidney_injury_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plausible creatinine result, and whether its rise over the recent lowest value signals kidney injury.
 
-    An admission at the very time of the discharge is a transfer between wards, and does not count.
+    ``injury`` is null if the patient has no result in the week before to compare with.
     """
-    stays = parse_dates(parse_dates(read_table(spark, data_dir, "admissions"), "opnamedatum"), "ontslagdatum")
-    tick = F.lit(timedelta(microseconds=1))
-    just_discharged = stays.select(KEY, (F.col("ontslagdatum") + tick).alias(AT))
-    admitted = stays.select(KEY, F.col("opnamedatum").alias(AT), F.col("opnamedatum").alias("next_admission"))
-    followed = timeline.as_of(just_discharged, {"next_admission": admitted}, KEY, AT, ahead=True)
-    discharged = F.col(AT) - tick
-    soon = as_flag(F.col("next_admission") - discharged <= F.lit(READMISSION_WINDOW))
-    return followed.select(KEY, discharged.alias("ontslagdatum"), "next_admission", soon.alias("readmitted"))
+    value = F.col("creatinine")
+    plausible = creatinine_results(spark, data_dir).where(value.between(*PLAUSIBLE_CREATININE))
+    results = drop_missing(plausible.select("result_id", KEY, AT, "creatinine")).distinct()
+    for name, span in {"low_48h": timedelta(hours=48), "low_7d": timedelta(days=7)}.items():
+        results = timeline.trailing_minimum(results, KEY, at=AT, value="creatinine", span=span, name=name)
+    has_risen = (value >= F.col("low_48h") + RISE_IN_TWO_DAYS) | (value >= FACTOR_IN_A_WEEK * F.col("low_7d"))
+    return results.withColumn("injury", F.when(F.col("low_7d").isNotNull(), as_flag(has_risen)))
 
 
 def lab_trends(spark: SparkSession, data_dir: str) -> DataFrame:

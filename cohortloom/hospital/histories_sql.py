@@ -27,15 +27,22 @@ LEFT JOIN (
 ) d ON a.pseudo_id = d.pseudo_id
 """
 
-READMISSIONS = f"""
-SELECT d.pseudo_id, d.ontslagdatum, a.opnamedatum AS next_admission,
-       CASE WHEN next_admission <= d.ontslagdatum + INTERVAL 720 HOUR THEN 1 ELSE 0 END AS readmitted
+
+def _lowest_within(hours: int) -> str:
+    return f"""min(creatinine) OVER (
+        PARTITION BY pseudo_id ORDER BY recorded_at
+        RANGE BETWEEN INTERVAL {hours} HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
+    )"""
+
+
+KIDNEY_INJURY_SCREEN = f"""
+SELECT *, {_lowest_within(48)} AS low_48h, {_lowest_within(168)} AS low_7d,
+       CASE WHEN creatinine >= low_48h + 26.5 OR creatinine >= 1.5 * low_7d THEN 1
+            WHEN coalesce(low_48h, low_7d) IS NOT NULL THEN 0 END AS injury
 FROM (
-    SELECT DISTINCT pseudo_id, ontslagdatum FROM {sql.DATED_ADMISSIONS}
-    WHERE pseudo_id IS NOT NULL AND ontslagdatum IS NOT NULL
-) d
-ASOF LEFT JOIN (SELECT * FROM {sql.DATED_ADMISSIONS} WHERE opnamedatum IS NOT NULL) a
-    ON d.pseudo_id = a.pseudo_id AND d.ontslagdatum < a.opnamedatum
+    SELECT DISTINCT result_id, pseudo_id, recorded_at, uitslagnumeriek AS creatinine FROM {_CREATININE}
+    WHERE pseudo_id IS NOT NULL AND recorded_at IS NOT NULL AND uitslagnumeriek BETWEEN 10 AND 2000
+)
 """
 
 LAB_TRENDS = """

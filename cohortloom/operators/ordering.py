@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
@@ -27,11 +27,15 @@ _ROW_NUMBER_BITS = 33
 
 
 class Running(NamedTuple):
-    """A fold of ``value`` over a row and those before it, or with ``backward`` those after it. Nulls are skipped."""
+    """A fold of ``value`` over a row and those before it, or with ``backward`` those after it. Nulls are skipped.
+
+    An ``exclusive`` fold leaves out the row itself.
+    """
 
     fold: Literal["sum", "min", "max"]
     value: Column
     backward: bool = False
+    exclusive: bool = False
 
 
 def _ascending(df: DataFrame, order_by: Names) -> list[Column]:
@@ -78,18 +82,19 @@ def running(df: DataFrame, keys: Sequence[str], order_by: str, totals: Mapping[s
     inputs = {f"_input_{index}": total for index, total in enumerate(totals.values())}
     values = {name: total.value for name, total in inputs.items()}
     rows = df.withColumns({"_group": F.struct(*columns(keys)), "_place": place.cast("double"), **values})
-    large_groups, cuts = _choose_cuts(rows)
+    cuts = _choose_cuts(rows)
     if not cuts:
         scanned = [_scan(name, total, ["_group"], order) for name, total in inputs.items()]
         return rows.withColumns(dict(zip(totals, scanned))).drop("_group", "_place", *inputs)
 
-    is_large = F.xxhash64("_group").isin(large_groups)
-    rows = rows.withColumn("_place", F.coalesce(F.when(is_large, F.col("_place")), F.lit(math.inf)))
-    slicer = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol="_place", outputCol="_slice")
-    rows = slicer.transform(rows).withColumn("_slice", F.col("_slice").cast("int"))
+    is_large = F.xxhash64("_group").isin(sorted({group for group, _ in cuts}))
+    rows = rows.withColumn("_slice", F.when(is_large, _slice_number(cuts)).otherwise(0))
 
     per_slice = [_FOLDS[total.fold](name).alias(name) for name, total in inputs.items()]
-    carried = {f"_carry{name}": _scan(name, total, ["_group"], F.col("_slice"), -1) for name, total in inputs.items()}
+    carried = {
+        f"_carry{name}": _scan(name, total._replace(exclusive=True), ["_group"], F.col("_slice"))
+        for name, total in inputs.items()
+    }
     carries = rows.where(is_large).groupBy("_group", "_slice").agg(*per_slice).withColumns(carried).drop(*inputs)
     within = rows.withColumns({name: _scan(name, total, ["_group", "_slice"], order) for name, total in inputs.items()})
     combined = [_combine(total.fold, F.col(name), F.col(f"_carry{name}")) for name, total in inputs.items()]
@@ -100,8 +105,8 @@ def running(df: DataFrame, keys: Sequence[str], order_by: str, totals: Mapping[s
     )
 
 
-def _choose_cuts(rows: DataFrame) -> tuple[list[int], list[float]]:
-    """The hashes of the groups that outgrow a slice, and where to cut them: at most about ``MAX_SLICES`` of each.
+def _choose_cuts(rows: DataFrame) -> list[tuple[int, float]]:
+    """Where to cut the groups that outgrow a slice: at most about ``MAX_SLICES`` sorted pairs of group hash and place.
 
     They come from a sample and are constants from then on, so retried tasks slice alike.
     """
@@ -110,10 +115,24 @@ def _choose_cuts(rows: DataFrame) -> tuple[list[int], list[float]]:
     sample = rows.sample(min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(size, 1)), 0)
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
     cuts = ranked.where((F.col("_rank") % SAMPLED_ROWS_PER_SLICE == 0) & (F.abs("_place") < math.inf))
-    return cuts.agg(F.collect_set(F.xxhash64("_group")), F.collect_set("_place")).first()
+    return sorted(map(tuple, cuts.select(F.xxhash64("_group"), "_place").collect()))
+
+
+def _slice_number(cuts: Sequence[tuple[int, float]]) -> Column:
+    """How many cuts lie at or before a row, by binary search. Each group is thus cut at its own places only."""
+    listed = json.dumps([{"group": group, "place": place} for group, place in cuts])
+    table = F.from_json(F.lit(listed), "array<struct<group: bigint, place: double>>")
+    row = F.struct(F.xxhash64("_group").alias("group"), F.coalesce("_place", F.lit(math.inf)).alias("place"))
+    steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(table, passed + step - 1) <= row, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
-def _scan(name: str, total: Running, within: list[str], order: Column, last_row: int = Window.currentRow) -> Column:
+def _scan(name: str, total: Running, within: list[str], order: Column) -> Column:
+    last_row = -1 if total.exclusive else Window.currentRow
     frame = Window.partitionBy(*within).orderBy(order.desc_nulls_first() if total.backward else order.asc_nulls_last())
     return _FOLDS[total.fold](name).over(frame.rowsBetween(Window.unboundedPreceding, last_row))
 

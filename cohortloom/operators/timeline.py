@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import SpecError
-from cohortloom.functions.dates import moment, whole_seconds_between
+from cohortloom.functions.dates import moment, seconds_between, whole_seconds_between
 from cohortloom.functions.flags import as_flag
 from cohortloom.functions.missing import is_finite
 from cohortloom.functions.names import Names, as_list, column, columns
@@ -71,6 +71,24 @@ def around_event(
     return events.join(sides, key, "left")
 
 
+def trailing_minimum(df: DataFrame, key: str, *, at: str, value: str, span: timedelta, name: str) -> DataFrame:
+    """Add the lowest ``value`` among the key's rows that are strictly earlier, by at most ``span``; else null.
+
+    The calendar is cut into stretches as long as the span. A row's window is then the beginning of its own stretch and
+    the end of the one before: two running minima. That spreads a hot key over its stretches, and takes linear time
+    where a sliding frame would go through the whole window for every row. ``key`` and ``at`` must not be null.
+    """
+    length = span // timedelta(microseconds=1)
+    micros = (seconds_between(moment("1970-01-01"), column(at)) * 1_000_000).cast("bigint")
+    rows = df.withColumn("_offset", F.pmod(micros, F.lit(length))).withColumn("_ahead", F.explode(F.lit([0, 1])))
+    rows = rows.withColumn("_stretch", micros - F.col("_offset") + F.col("_ahead") * F.lit(length).cast("bigint"))
+    stretch = Window.partitionBy(column(key), "_stretch")
+    own, previous = (F.min(F.when(F.col("_ahead") == ahead, column(value))) for ahead in (0, 1))
+    before = own.over(stretch.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1))
+    lowest = F.least(before, previous.over(stretch.orderBy(F.desc("_offset"))))
+    return rows.withColumn(name, lowest).where("_ahead = 0").drop("_offset", "_ahead", "_stretch")
+
+
 def first_last_change(df: DataFrame, keys: Names, *, at: str, value: str, sequence: str) -> DataFrame:
     """Per key, the number of finite values, the first and last in time, their difference and the seconds between.
 

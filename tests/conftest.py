@@ -3,15 +3,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortloom import build_session
+from cohortloom.hospital.tables import FEED_SCHEMAS
 from tests.helpers import settings
 from tests.invented_hospital import write_hospital
 
+EXPORT_SCHEMAS = FEED_SCHEMAS | {
+    "patients": "pseudo_id string, geboortejaar int, geslacht string, overlijdensdatum string",
+    "observations": "pseudo_id string, item_code int, reading double, recorded_at timestamp_ntz",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -59,3 +66,18 @@ def awkward_hospital(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_hospital(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_hospital(tmp_path_factory.mktemp("empty_hospital"), patients=0)
+
+
+@pytest.fixture
+def hospital_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Write a folder of exports from tuples per table. Other tables are empty, and cells left off are null."""
+
+    def write(**tables: Iterable[tuple]) -> str:
+        folder = tmp_path_factory.mktemp("hospital")
+        for name, ddl in EXPORT_SCHEMAS.items():
+            schema = to_arrow_schema(StructType.fromDDL(ddl))
+            records = [dict(zip(schema.names, row, strict=False)) for row in tables.get(name, ())]
+            pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        return str(folder)
+
+    return write

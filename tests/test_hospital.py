@@ -13,6 +13,8 @@ from cohortloom.hospital import (
     histories_sql,
     records,
     records_sql,
+    stays,
+    stays_sql,
     studies,
     studies_sql,
     summaries,
@@ -63,7 +65,10 @@ JOBS = [
     (summaries.bedside_vitals, summaries_sql.BEDSIDE_VITALS),
     (summaries.lab_matrix, summaries_sql.LAB_MATRIX),
     (histories.features_at_admission, histories_sql.FEATURES_AT_ADMISSION),
-    (histories.readmissions, histories_sql.READMISSIONS),
+    (histories.kidney_injury_screen, histories_sql.KIDNEY_INJURY_SCREEN),
+    (stays.hospital_stays, stays_sql.HOSPITAL_STAYS),
+    (stays.readmissions, stays_sql.READMISSIONS),
+    (stays.stay_courses, stays_sql.STAY_COURSES),
     (histories.lab_trends, histories_sql.LAB_TRENDS),
     (histories.patient_years, histories_sql.PATIENT_YEARS),
     (histories.creatinine_around_ace_start, histories_sql.CREATININE_AROUND_ACE_START),

@@ -44,6 +44,8 @@ def test_running_totals_equal_a_window(frame, group_sizes):
         for name, window in ((fold, forward), (f"{fold}_back", backward)):
             totals[name] = Running(fold, F.col("v"), backward=window is backward)
             expected[name] = getattr(F, fold)("v").over(window)
+        totals[f"{fold}_before"] = Running(fold, F.col("v"), exclusive=True)
+        expected[f"{fold}_before"] = getattr(F, fold)("v").over(forward.rowsBetween(Window.unboundedPreceding, -1))
     assert_rows(running(df, ["g"], "place", totals), df.withColumns(expected).collect())
 
 
