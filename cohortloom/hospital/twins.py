@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.dates import ISO_FORMATS, is_unreadable, moment, to_timestamp
 from cohortloom.functions.flags import as_flag
 from cohortloom.hospital.tables import (
     DIAGNOSIS,
@@ -15,20 +18,22 @@ from cohortloom.hospital.tables import (
     LAB_CODE,
     LAB_VALUE,
     SYSTOLIC,
-    read_table,
     read_tables,
 )
 from cohortloom.models.embedding import learn_embedding, measurements, occurrences
-from cohortloom.operators.cleaning import fill_missing, parse_dates
+from cohortloom.operators.cleaning import fill_missing
 from cohortloom.operators.joins import look_up, stack
 from cohortloom.operators.neighbours import nearest_neighbours
 
-WORD = r"[\p{L}\p{M}]{3,}"
+AT = "recorded_at"
+
+# A word or number of any length. Inner dots belong to it, as in c.v.a. and E11.9.
+WORD = r"[\p{L}\p{M}\p{N}]++(?:\.[\p{L}\p{M}\p{N}]++)*+"
 
-# The third level of an ATC code, the pharmacological subgroup, such as C07A for beta blockers.
-DRUG_GROUP = r"^[a-z]\d\d[a-z]"
+# The third level of an ATC code, such as C07A for beta blockers. It counts beside the full code, to relate like drugs.
+DRUG_GROUP = r"^[a-z]\d\d[a-z](?=.)"
 
-# With this slack about 98 in 100 matches are true nearest neighbours, and none is over twice as far as it should be.
+DEATH_DATE_FORMATS = (*ISO_FORMATS, "dd-MM-yyyy")
 SEARCH_SLACK = 1.0
 
 
@@ -37,38 +42,69 @@ def _label(name: str) -> Column:
     return F.when(~label.isin("", "na"), label)
 
 
-def patient_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector per patient, learned from demographics, wards, smoking, vitals, diagnosis words, drugs and tests.
-
-    The date of death is left out, so that it can be used to judge the result.
-    """
+def _histories(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The patients, and the eight record tables with each record's time in ``recorded_at``."""
     tables = read_tables(spark, data_dir, [*FEATURE_SOURCES, "observations"])
+    return tables | {"admissions": tables["admissions"].withColumn(AT, to_timestamp(F.col("opnamedatum")))}
+
+
+def _embed(tables: Mapping[str, DataFrame]) -> DataFrame:
     words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower(DIAGNOSIS), F.lit(WORD), 0)))
+    drugs = F.explode(F.array(_label(DRUG_CODE), F.regexp_substr(_label(DRUG_CODE), F.lit(DRUG_GROUP))))
     blocks = [
         occurrences(tables["patients"], KEY, _label("geslacht")),
         measurements(tables["patients"], KEY, "geboortejaar"),
-        occurrences(tables["admissions"], KEY, _label("specialisme")),
-        occurrences(tables["smoking_records"], KEY, _label("ishuidigeroker")),
-        measurements(tables["bmi_readings"], KEY, "bmi"),
-        stack(measurements(tables["bp_readings"], KEY, pressure) for pressure in (SYSTOLIC, DIASTOLIC)),
-        occurrences(tables["diagnoses"], KEY, words),
-        occurrences(tables["medications"], KEY, F.regexp_substr(_label(DRUG_CODE), F.lit(DRUG_GROUP))),
-        measurements(tables["lab_results"], KEY, LAB_VALUE, LAB_CODE),
-        measurements(tables["observations"], KEY, "reading", "item_code"),
+        occurrences(tables["admissions"], KEY, F.coalesce(_label("specialisme"), F.lit("")), AT),
+        occurrences(tables["smoking_records"], KEY, _label("ishuidigeroker"), AT),
+        measurements(tables["bmi_readings"], KEY, "bmi", at=AT),
+        stack(measurements(tables["bp_readings"], KEY, pressure, at=AT) for pressure in (SYSTOLIC, DIASTOLIC)),
+        occurrences(tables["diagnoses"], KEY, words, AT),
+        occurrences(tables["medications"], KEY, drugs, AT),
+        measurements(tables["lab_results"], KEY, LAB_VALUE, LAB_CODE, AT),
+        measurements(tables["observations"], KEY, "reading", "item_code", AT),
     ]
     return learn_embedding(tables["patients"], KEY, blocks)
 
 
-def patient_twins(spark: SparkSession, data_dir: str, twins: int = 5) -> DataFrame:
-    """For every patient, the others whose learned vectors are nearest: ``rank``, ``neighbour_id``, ``distance``."""
-    return nearest_neighbours(patient_embeddings(spark, data_dir), KEY, "embedding", twins, slack=SEARCH_SLACK)
+def patient_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector per patient, learned from demographics, wards, smoking, vitals, diagnosis words, drugs and tests.
 
+    Every code and word counts, by how often and how lately it occurs. The date of death is left out.
+    """
+    return _embed(_histories(spark, data_dir))
+
+
+def patient_twins(spark: SparkSession, data_dir: str, twins: int = 5, slack: float = SEARCH_SLACK) -> DataFrame:
+    """For every patient, the others whose learned vectors are nearest: ``rank``, ``neighbour_id``, ``distance``.
+
+    No match is over ``1 + slack`` times as far as the true one of its rank. The default finds about 98 in 100 of the
+    true nearest. A slack of 0 finds them all, for several times the work.
+    """
+    return nearest_neighbours(patient_embeddings(spark, data_dir), KEY, "embedding", twins, slack=slack)
+
+
+def twin_mortality(
+    spark: SparkSession,
+    data_dir: str,
+    index_date: str = "2021-01-01",
+    horizon_years: int = 3,
+    twins: int = 20,
+    slack: float = SEARCH_SLACK,
+) -> DataFrame:
+    """A prognosis by comparison: the share of a patient's twins who died within some years of an index date.
+
+    It covers everyone not known to have died before that date, and matches them on the records from before it.
+    ``died`` is the patient's own outcome, or null if their date of death cannot be read. ``n_twins`` counts the twins
+    whose outcome is known. The horizon should end before the records do.
+    """
+    tables, start, written = _histories(spark, data_dir), moment(index_date), F.col("overlijdensdatum")
+    death = to_timestamp(written, DEATH_DATE_FORMATS)
+    died = F.when(~is_unreadable(written, death), as_flag(death < F.timestamp_add("YEAR", F.lit(horizon_years), start)))
+    alive = tables.pop("patients").where(death.isNull() | (death >= start))
+    outcomes = alive.select(KEY, died.alias("died"))
 
-def twin_mortality(spark: SparkSession, data_dir: str, twins: int = 20) -> DataFrame:
-    """Whether each patient has died, beside the share of their twins who have: a prognosis by comparison."""
-    patients = parse_dates(read_table(spark, data_dir, "patients"), "overlijdensdatum")
-    outcomes = patients.select(KEY, as_flag(F.col("overlijdensdatum").isNotNull()).alias("died"))
-    matches = patient_twins(spark, data_dir, twins)
+    earlier = {name: records.where(F.col(AT) < start) for name, records in tables.items()}
+    matches = nearest_neighbours(_embed(earlier | {"patients": alive}), KEY, "embedding", twins, slack=slack)
     theirs = look_up(matches, outcomes.toDF("neighbour_id", "died"), "neighbour_id", "died")
-    shares = theirs.groupBy(KEY).agg(F.count("*").alias("n_twins"), F.avg("died").alias("share_of_twins_died"))
+    shares = theirs.groupBy(KEY).agg(F.count("died").alias("n_twins"), F.avg("died").alias("share_of_twins_died"))
     return fill_missing(outcomes.join(shares, KEY, "left"), {"n_twins": 0})

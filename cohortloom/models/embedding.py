@@ -2,83 +2,85 @@
 
 The method is a multi-block principal component analysis. Every kind of record is a block of features, the blocks
 are scaled to equal weight so that hundreds of lab tests do not drown out sex and age, and the directions in which
-entities differ most become the axes.
+entities differ most become the axes. They are found by subspace iteration on sparse (entity, feature, level) rows, as
+joins and sums. The features stay a table like any other, so there can be any number of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from cohortloom.functions.missing import clamp, is_finite, value_of
+from cohortloom.functions.dates import moment, whole_seconds_between
+from cohortloom.functions.missing import clamp, finite, value_of
 from cohortloom.operators.joins import stack
-from cohortloom.operators.neighbours import as_lists
+from cohortloom.operators.neighbours import as_lists, as_matrix
 from cohortloom.runtime import materialize
 
-# Features too rare for a slot of their own share this many per block.
-SHARED_SLOTS = 4
-
 # Measurements count for at most this many deviations from the median, which tames placeholders and typing errors.
 MAX_DEVIATION = 3.0
 DEVIATIONS_PER_QUARTILE_RANGE = 1.349
-
-
-def occurrences(df: DataFrame, key: str, feature: Column) -> DataFrame:
-    """A block of things that an entity has or has not, such as words, wards or drug groups."""
-    block = df.select(value_of(df, key).alias("entity"), feature.alias("feature"))
+# Quartiles are read from a histogram with this many bins each time the value grows by a factor e.
+BINS_PER_E_FOLD = 8192
+
+RECENCY_HALF_LIFE = timedelta(days=730)
+SPARE_AXES = 8
+# The last dimensions are random mixtures of all features, so that a difference off the learned axes still shows.
+MIXED_DIMENSIONS = 2
+MIXED_WEIGHT = 0.25
+# Sums differ in their last digits with the order of the rows. Rounding keeps that from deciding between equal matches.
+DECIMALS = 6
+
+
+def occurrences(df: DataFrame, key: str, feature: Column, at: str | None = None) -> DataFrame:
+    """A block of things that happen to an entity, such as words, wards or drugs; ``at`` says when."""
+    seconds = whole_seconds_between(moment("1970-01-01"), value_of(df, at)) if at else F.lit(None).cast("bigint")
+    block = df.select(value_of(df, key).alias("entity"), seconds.alias("at"), feature.alias("feature"))
     return block.withColumn("value", F.lit(None).cast("double"))
 
 
-def measurements(df: DataFrame, key: str, value: str, code: str | None = None) -> DataFrame:
-    """A block of quantities: the column ``value``, or one for each ``code``."""
-    feature = value_of(df, code).cast("string") if code else F.lit(value)
-    block = df.select(value_of(df, key).alias("entity"), feature.alias("feature"), value_of(df, value).alias("value"))
-    return block.where(is_finite(F.col("value"))).withColumn("value", F.col("value").cast("double"))
+def measurements(df: DataFrame, key: str, value: str, code: str | None = None, at: str | None = None) -> DataFrame:
+    """A block of quantities: the column ``value``, or one for each ``code``; ``at`` says when they were measured."""
+    name = value_of(df, code).cast("string") if code else F.lit(value)
+    block = occurrences(df, key, F.struct(name.alias("name"), finite(value_of(df, value)).alias("value")), at)
+    measured = block.where("feature.value IS NOT NULL")
+    return measured.withColumns({"feature": F.col("feature.name"), "value": F.col("feature.value").cast("double")})
 
 
 def learn_embedding(
-    entities: DataFrame, key: str, blocks: Sequence[DataFrame], *, dimensions: int = 16, vocabulary: int = 256
+    entities: DataFrame, key: str, blocks: Sequence[DataFrame], *, dimensions: int = 16, iterations: int = 2
 ) -> DataFrame:
     """Each entity's key with its ``embedding``, from blocks made by :func:`occurrences` and :func:`measurements`.
 
-    The ``vocabulary`` most widespread features get a slot each. An entity is thus a bounded row however many
-    records it has, and all that leaves the cluster is the vocabulary and one matrix of slots by slots.
+    Every feature counts, by how often and how lately the entity had it and by its typical value. All that leaves the
+    cluster is a weight per block and a few matrices of axes by axes. The result does not depend on the partitioning.
     """
     known = entities.select(value_of(entities, key).alias("entity"))
-    rows, slot_blocks = _sparse_rows(_cells(blocks), len(blocks), vocabulary)
-    rows = materialize(known.join(rows, "entity", "left"), "entity-rows")
-    width = len(slot_blocks)
-
-    def dense(batch: pa.RecordBatch) -> np.ndarray:
-        """The slots of a batch of entities, and a last column of ones that yields counts and means."""
-        matrix = np.zeros((len(batch), width + 1))
-        entries = batch["entries"].flatten()
-        owners = batch["entries"].value_parent_indices().to_numpy()
-        matrix[owners, entries.field("slot").to_numpy()] = entries.field("level").to_numpy()
-        matrix[:, width] = 1
-        return matrix
+    levels = _levels(materialize(_cells(blocks).join(known, "entity", "left_semi"), "entity-cells"))
+    learned = dimensions - MIXED_DIMENSIONS
+    width = learned + SPARE_AXES
 
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((matrix.T @ matrix for matrix in map(dense, batches)), np.zeros((width + 1, width + 1)))
-        places = np.flatnonzero(total)
-        yield pa.record_batch({"place": places, "product": total.flat[places]})
+    def summed(rows: DataFrame, by: str, weights: Sequence[Column]) -> DataFrame:
+        return rows.groupBy(by).agg(F.array(*[F.sum(F.col("level") * weight) for weight in weights]).alias("vector"))
 
-    summed = rows.mapInArrow(products, "place long, product double").groupBy("place").sum("product").toArrow()
-    totals = np.zeros((width + 1, width + 1))
-    totals.flat[summed[0].to_numpy()] = summed[1].to_numpy()
-    projection = _projection(totals, slot_blocks, dimensions)
+    carried = [F.col("vector")[axis] for axis in range(width)]
+    drawn = [F.hash("feature", F.lit(axis)) / 2**31 for axis in range(width + MIXED_DIMENSIONS)]
+    rows, weights = levels, drawn[:width]
+    for _ in range(iterations):
+        scores = summed(rows, "entity", weights)
+        axes = materialize(summed(levels.join(scores, "entity"), "feature", carried), "feature-axes")
+        rows, weights = levels.join(_transformed(axes, _orthonormalizer(_moments(axes, width))), "feature"), carried
+    scores = known.join(summed(rows, "entity", [*weights, *drawn[width:]]), "entity", "left")
+    scores = materialize(scores.withColumn("vector", F.coalesce("vector", F.lit([0.0] * len(drawn)))), "entity-scores")
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({key: batch["entity"], "embedding": as_lists(dense(batch) @ projection)})
-
-    schema = known.withColumnRenamed("entity", key).schema.add("embedding", ArrayType(DoubleType()))
-    return materialize(rows.mapInArrow(project, schema), "embedding")
+    vectors = _transformed(scores, _projection(_moments(scores, len(drawn)), learned), DECIMALS)
+    return materialize(vectors.toDF(key, "embedding"), "embedding")
 
 
 def _cells(blocks: Sequence[DataFrame]) -> DataFrame:
@@ -87,39 +89,96 @@ def _cells(blocks: Sequence[DataFrame]) -> DataFrame:
     trimmed = F.try_divide(F.sum("value") - F.min("value") - F.max("value"), F.count("value") - 2)
     typical = F.when(F.count("value") > 2, trimmed).otherwise(F.avg("value"))
     present = facts.where("entity IS NOT NULL AND feature IS NOT NULL")
-    return present.groupBy("entity", "block", "feature").agg(typical.alias("value"))
+    return present.groupBy("entity", "block", F.xxhash64("block", "feature").alias("feature")).agg(
+        typical.alias("value"), F.count("*").alias("times"), F.max("at").alias("latest")
+    )
 
 
-def _sparse_rows(cells: DataFrame, blocks: int, vocabulary: int) -> tuple[DataFrame, np.ndarray]:
-    """Per entity its ``entries`` of slot and level, and per slot the block it belongs to."""
-    cells = materialize(cells, "entity-cells")
-    features = cells.groupBy("block", "feature").agg(
-        F.count("*").alias("entities"), F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles")
+def _levels(cells: DataFrame) -> DataFrame:
+    """The sparse matrix as ``entity``, ``feature`` and ``level``: for each cell, its intensity and its deviation."""
+    latest, n_entities = cells.agg(F.zeroifnull(F.max("latest")), F.count_distinct("entity")).first()
+    recency = F.pow(0.5, (latest - F.col("latest")) / RECENCY_HALF_LIFE.total_seconds())
+    # An undated quantity, such as a birth year, is a property and not something that happens.
+    is_event = F.col("value").isNull() | F.col("latest").isNotNull()
+    intensity = F.when(is_event, F.log2(1 + F.col("times")) * (1 + F.zeroifnull(recency)))
+    deviation = clamp(F.try_divide(F.col("value") - F.col("median"), "spread"), -MAX_DEVIATION, MAX_DEVIATION)
+    aspects = cells.join(_value_scales(cells), "feature", "left").select(
+        "entity", "block", "feature", F.posexplode(F.array(intensity, deviation)).alias("aspect", "level")
     )
-    common = features.orderBy(F.desc("entities"), "block", "feature").limit(vocabulary).toArrow()
-    slots = cells.sparkSession.createDataFrame(common.append_column("slot", [np.arange(len(common))]))
-    lower, median, upper = (F.col("quartiles")[index] for index in range(3))
-    deviations = F.try_divide((F.col("value") - median) * DEVIATIONS_PER_QUARTILE_RANGE, upper - lower)
-    bounded = F.coalesce(clamp(deviations, -MAX_DEVIATION, MAX_DEVIATION), F.lit(0.0))
-    shared_slot = len(common) + F.col("block") * SHARED_SLOTS + F.pmod(F.hash("feature"), SHARED_SLOTS)
-    entry = F.struct(
-        F.coalesce("slot", shared_slot).alias("slot"), F.when(median.isNull(), 1.0).otherwise(bounded).alias("level")
+    names = {"part": 2 * F.col("block") + F.col("aspect"), "feature": F.xxhash64("feature", "aspect")}
+    levels = materialize(aspects.where("level IS NOT NULL").withColumns(names).drop("block", "aspect"), "entity-levels")
+    weights = F.lit(_part_weights(levels, max(n_entities, 1)).tolist())
+    return levels.select("entity", "feature", (F.col("level") * weights[F.col("part")]).alias("level"))
+
+
+def _part_weights(levels: DataFrame, n_entities: int) -> np.ndarray:
+    """Factors that give all blocks equal weight. A block's intensities and its deviations share it equally."""
+    variance = F.sum(F.col("level") ** 2) / n_entities - (F.sum("level") / n_entities) ** 2
+    features = levels.groupBy("part", "feature").agg(variance.alias("variance"))
+    found = dict(features.groupBy("part").agg(F.sqrt(F.sum(F.col("variance") ** 2))).collect())
+    sizes = np.zeros((max(found, default=0) // 2 + 1, 2))
+    sizes.flat[list(found)] = list(found.values())
+    varies = sizes > 1e-9
+    return (varies / np.sqrt(np.where(varies, sizes * varies.sum(axis=1, keepdims=True), 1))).ravel()
+
+
+def _value_scales(cells: DataFrame) -> DataFrame:
+    """Each measured feature's ``median`` and ``spread``. Unlike a quantile sketch, a histogram ignores row order."""
+    bin_number = F.round(F.asinh(F.col("value") * 1e9) * BINS_PER_E_FOLD).alias("bin")
+    measured = cells.where("value IS NOT NULL")
+    bins = measured.groupBy("feature", bin_number).agg(F.min("value").alias("value"), F.count("*").alias("size"))
+    feature = Window.partitionBy("feature")
+    ranked = bins.withColumn("share", F.sum("size").over(feature.orderBy("bin")) / F.sum("size").over(feature))
+    lower, median, upper = (F.min(F.when(F.col("share") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))
+    spread = F.when(upper > lower, (upper - lower) / DEVIATIONS_PER_QUARTILE_RANGE)
+    return ranked.groupBy("feature").agg(
+        median.alias("median"), spread.otherwise(F.max("value") - F.min("value")).alias("spread")
     )
-    slotted = cells.join(F.broadcast(slots), ["block", "feature"], "left")
-    slot_blocks = np.concatenate([common["block"].to_numpy(), np.repeat(np.arange(blocks), SHARED_SLOTS)])
-    return slotted.groupBy("entity").agg(F.collect_set(entry).alias("entries")), slot_blocks
 
 
-def _projection(totals: np.ndarray, slot_blocks: np.ndarray, dimensions: int) -> np.ndarray:
-    """The matrix that takes an entity's slots, followed by a one, to its centred embedding."""
+def _moments(table: DataFrame, width: int) -> np.ndarray:
+    """The sums of all products within the ``vector`` column, after a last entry of 1 that yields counts and totals."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 1, width + 1))
+        for batch in filter(len, batches):
+            matrix = np.column_stack([as_matrix(batch["vector"]), np.ones(len(batch))])
+            total += matrix.T @ matrix
+        yield pa.record_batch({"place": np.arange(total.size), "product": total.ravel()})
+
+    parts = table.select("vector").mapInArrow(products, "place long, product double")
+    summed, totals = parts.groupBy("place").sum("product").toArrow(), np.zeros((width + 1, width + 1))
+    totals.flat[summed[0].to_numpy()] = summed[1].to_numpy()
+    return totals
+
+
+def _transformed(table: DataFrame, matrix: np.ndarray, decimals: int | None = None) -> DataFrame:
+    """Multiply each ``vector``, followed by a 1, by a matrix."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            vectors = as_matrix(batch["vector"]) @ matrix[:-1] + matrix[-1]
+            rounded = vectors.round(decimals) if decimals else vectors
+            yield pa.record_batch({"id": batch[0], "vector": as_lists(rounded)})
+
+    schema = table.drop("vector").toDF("id").schema.add("vector", ArrayType(DoubleType()))
+    return table.mapInArrow(multiply, schema).toDF(*table.columns)
+
+
+def _orthonormalizer(totals: np.ndarray) -> np.ndarray:
+    """The matrix that makes axes perpendicular and of unit length, and drops directions that they do not span."""
+    strengths, directions = np.linalg.eigh(totals[:-1, :-1])
+    spanned = strengths > 1e-10 * strengths[-1]
+    inverse_root = directions[:, spanned] / np.sqrt(strengths[spanned]) @ directions[:, spanned].T
+    return np.vstack([inverse_root, np.zeros(len(strengths))])
+
+
+def _projection(totals: np.ndarray, learned: int) -> np.ndarray:
+    """The matrix that centres scores, and keeps their ``learned`` principal directions and the random mixtures."""
     moments = totals / max(totals[-1, -1], 1)
-    means = moments[-1, :-1]
-    covariance = moments[:-1, :-1] - np.outer(means, means)
-    scale = np.zeros(len(slot_blocks))
-    for block in np.unique(slot_blocks):
-        own = slot_blocks == block
-        size = np.linalg.norm(covariance[np.ix_(own, own)])
-        scale[own] = size**-0.5 if size > 1e-12 else 0.0
-    _, directions = np.linalg.eigh(covariance * np.outer(scale, scale))
-    axes = scale[:, None] * directions[:, ::-1][:, :dimensions]
+    means, width = moments[-1, :-1], len(totals) - 1 - MIXED_DIMENSIONS
+    directions = np.linalg.eigh((moments[:-1, :-1] - np.outer(means, means))[:width, :width])[1][:, ::-1][:, :learned]
+    axes = np.zeros((len(means), learned + MIXED_DIMENSIONS))
+    axes[:width, :learned] = directions * np.where(directions.sum(axis=0) < 0, -1, 1)
+    axes[width:, learned:] = MIXED_WEIGHT * np.eye(MIXED_DIMENSIONS)
     return np.vstack([axes, -means @ axes])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -14,12 +15,15 @@ from pyspark.sql.types import StructType
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.missing import type_of, value_of
-from cohortloom.operators.kdtree import KdTree, PointIndex
+from cohortloom.operators.centroids import CentroidCells
+from cohortloom.operators.kdtree import PointIndex
 from cohortloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-ROWS_PER_CELL = 200_000
+# The number of cells and their size both grow with the root of the rows, until cells are this large.
+ROWS_PER_CELL = 100_000
+MIN_ROWS_PER_CELL = 256
 MAX_CELLS = 1 << 15
 SAMPLED_ROWS_PER_CELL = 32
 ROWS_PER_DEPARTURE = 4096
@@ -30,9 +34,10 @@ Batches = Iterator[pa.RecordBatch]
 def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: float = 0.0) -> DataFrame:
     """Each row's ``k`` nearest others by Euclidean distance: ``key``, ``rank``, ``neighbour_id``, ``distance``.
 
-    ``key`` is unique and ``vector`` an array of finite doubles. A k-d tree fitted to a sample cuts space into
-    cells of about equal size. A first pass searches each row's own cell, which bounds how far its neighbours can
-    be. A second pass takes the row to just those other cells that begin within that bound.
+    ``key`` is unique and ``vector`` an array of finite doubles. Centroids fitted to a sample cut space into
+    cells. A first pass searches each row's own cell, which bounds how far its neighbours can be. A second pass takes
+    the row to just those other cells that begin within that bound. The cells depend on the rows alone, so neither the
+    cluster nor the partitioning changes the result.
 
     The result is exact by default. In many dimensions a great many cells are that close, so ``slack`` trades
     precision for work: each neighbour is then at most ``1 + slack`` times as far as the true one of its rank.
@@ -53,10 +58,10 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
     # A cell's rows are few bytes but much work, so each cell gets a task of its own whatever their size.
     pairs = (
         points.mapInArrow(search.assign, assigned)
-        .repartitionById(search.cells.leaves, F.col("cell").cast("int"))
+        .repartitionById(search.cells.count, F.col("cell").cast("int"))
         .sortWithinPartitions("cell")
         .mapInArrow(search.search_homes, sent)
-        .repartitionById(search.cells.leaves, F.col("cell").cast("int"))
+        .repartitionById(search.cells.count, F.col("cell").cast("int"))
         .sortWithinPartitions("cell", "visitor")
         .mapInArrow(search.receive_visitors, paired)
     )
@@ -65,19 +70,23 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
     return ranked.where(F.col("rank") <= k)
 
 
-def _fit_cells(points: DataFrame) -> KdTree:
-    """Place the cuts between cells from a sample, whose size ``MAX_CELLS`` bounds."""
-    rows = points.count()
-    cells = min(MAX_CELLS, max(points.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_CELL))
-    sample = points.sample(min(1.0, 1.5 * cells * SAMPLED_ROWS_PER_CELL / max(rows, 1)), 0).toArrow()
-    return KdTree(as_matrix(sample["vector"].combine_chunks()), sample["salt"].to_numpy(), SAMPLED_ROWS_PER_CELL)
+def _fit_cells(points: DataFrame) -> CentroidCells:
+    """Place the centroids from a sample by a hash of the key, whose size ``MAX_CELLS`` bounds."""
+    rows, lowest = points.agg(F.count("*"), F.min("salt")).first()
+    if not rows:
+        return CentroidCells(np.zeros((1, 1)), np.zeros(1, np.int64), 1)
+    cells = min(MAX_CELLS, max(1, math.isqrt(rows // MIN_ROWS_PER_CELL), rows // ROWS_PER_CELL))
+    highest = min(lowest + (cells * SAMPLED_ROWS_PER_CELL << 64) // rows, 2**63 - 1)
+    sample = points.where(F.col("salt") <= highest).toArrow()
+    vectors, salts = as_matrix(sample["vector"].combine_chunks()), sample["salt"].to_numpy()
+    return CentroidCells(vectors, salts, max(1, len(sample) // cells))
 
 
 @dataclass(frozen=True)
 class _CellSearch:
     """What the tasks do. A task holds the rows of one cell at a time, and streams its visitors past them."""
 
-    cells: KdTree
+    cells: CentroidCells
     k: int
     slack: float
 
@@ -87,14 +96,14 @@ class _CellSearch:
 
     def search_homes(self, batches: Batches) -> Batches:
         """Every row with the neighbours in its own cell, and a copy of it for each cell that it has to visit."""
-        for _, parts in _runs(batches, "cell"):
+        for (home,), parts in _runs(batches, "cell"):
             residents, index = self._settle(parts)
             (vectors, salts), homes = _coordinates(residents), residents["cell"].to_numpy()
             everyone = np.arange(len(residents))
             found, distances = index.search(vectors, salts, everyone, np.full(len(residents), np.inf))
             for group in np.array_split(everyone, len(residents) // ROWS_PER_DEPARTURE + 1):
                 radii = distances[group, -1] / (1 + self.slack)
-                leaving, destinations = self.cells.reach(vectors[group], radii, homes[group])
+                leaving, destinations = self.cells.reach(vectors[group], radii, home)
                 rows = np.concatenate([group, group[leaving]])
                 yield pa.record_batch(
                     {
@@ -108,12 +117,13 @@ class _CellSearch:
 
     def receive_visitors(self, batches: Batches) -> Batches:
         """The pairs that a cell's own rows come with, and then those that the cell has for its visitors."""
-        for (_, visiting), parts in _runs(batches, "cell", "visitor"):
+        settled = None
+        for (cell, visiting), parts in _runs(batches, "cell", "visitor"):
             if not visiting:
-                residents, index = self._settle(parts)
+                settled, (residents, index) = cell, self._settle(parts)
                 yield _pairs(residents, residents, as_matrix(residents["found"]), as_matrix(residents["distances"]))
                 continue
-            for visitors in parts:
+            for visitors in parts if cell == settled else ():
                 to_beat = as_matrix(visitors["distances"])[:, -1]
                 found, distances = index.search(*_coordinates(visitors), np.full(len(visitors), -1), to_beat)
                 yield _pairs(visitors, residents, found, distances)

@@ -166,19 +166,12 @@ def test_the_embedding_recovers_planted_groups(frame):
         embedding.measurements(frame("id int, code string, v double", values), "id", "v", "code"),
     ]
     everyone = frame("id int", [(n,) for n in [*people, -1]])
-    vectors = embedding.learn_embedding(everyone, "id", blocks, dimensions=4, vocabulary=32)
+    vectors = embedding.learn_embedding(everyone, "id", blocks, dimensions=5)
     matches = nearest_neighbours(vectors, "id", "embedding", 3).toPandas()
     assert set(matches.id) == {*people, -1}
     assert (matches.id % 3 == matches.neighbour_id % 3).mean() > 0.98
 
 
-def test_twins_predict_the_death_that_the_embedding_never_saw(spark, folder):
-    outcomes = twins.twin_mortality(spark, folder).toPandas()
-    assert len(outcomes) == run_sql(folder, "SELECT pseudo_id FROM patients").num_rows
-    assert set(outcomes.n_twins) == {20}
-    assert area_under_roc(outcomes.share_of_twins_died, outcomes.died) > 0.7
-
-
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_hospital, empty_hospital, model):
     result = model(spark, awkward_hospital)

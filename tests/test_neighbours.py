@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.operators.centroids import CentroidCells
 from cohortloom.operators.kdtree import KdTree
 from cohortloom.operators.matching import match_nearest
 from cohortloom.operators.neighbours import nearest_neighbours
@@ -56,6 +57,14 @@ def test_identical_points_are_shared_out_and_stay_at_home():
     assert len(tree.reach(points, np.zeros(4096), homes)[0]) == 0
 
 
+def test_a_crowd_gets_several_cells_and_visits_none():
+    points, salts = crowded_points(4096, 3), np.random.default_rng(7).permutation(4096)
+    cells = CentroidCells(points, salts, cell_size=64)
+    homes = cells.locate(points, salts)
+    assert np.bincount(homes).max() < 4 * 64
+    assert len(cells.reach(points[:1], np.zeros(1), homes[0])[0]) == 0
+
+
 def test_matching_equals_a_comparison_of_all_pairs(frame):
     rng = random.Random(8)
     strata, values = ["hot"] * 9 + ["a", "b", None], [*map(float, range(700)), inf, None]
