@@ -25,13 +25,15 @@ OVERDRAW = 4
 EFFORTS = [(3, 5), (16, 3)]
 # ASCII digits, punctuation and control characters say nothing about a language.
 NOISE = bytes(code for code in range(128) if not (chr(code).isalpha() or chr(code) in " \t\n\v\f\r"))
+# Zstandard stores a text as it is unless compressing pays. With this at its end it always does, however short the text.
+PADDING = bytes(64)
 SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def learn_dictionaries(
     labelled: DataFrame, text: str = "text", language: str = "lang", excerpts: int = 1000, excerpt_chars: int = 256
 ) -> dict[str, bytes]:
-    """Build a raw-content dictionary per language from a bounded sample of labelled texts.
+    """Build a raw-content dictionary per language, the most common first, from a bounded sample of labelled texts.
 
     The sample has up to ``excerpts`` texts per language, and ``excerpt_chars`` characters from each; both are chosen
     by hash, so row order does not matter. Rows without a language or a letter teach nothing, and copies count once.
@@ -44,13 +46,13 @@ def learn_dictionaries(
     lot = F.xxhash64("excerpt") / 2.0**64 + 0.5
     sizes = F.broadcast(rows.dropna(subset="language").groupBy("language").count().limit(MAX_EXCERPTS + 1))
     likely = cut.join(sizes, "language").where(lot * F.col("count") < OVERDRAW * excerpts)
-    drawn = likely.select("language", "excerpt").distinct()
+    drawn = likely.distinct()
     rank = F.row_number().over(Window.partitionBy("language").orderBy(lot, "excerpt"))
     sample = drawn.withColumn("rank", rank).where(F.col("rank") <= excerpts).limit(MAX_EXCERPTS + 1).collect()
     if len(sample) > MAX_EXCERPTS:
         raise SpecError(f"All languages together have over {MAX_EXCERPTS} excerpts; ask for fewer per language")
     content = defaultdict(list)
-    for row in sorted(sample, key=lambda row: (row.language, row.rank)):
+    for row in sorted(sample, key=lambda row: (-row["count"], row.language, row.rank)):
         content[row.language].append(row.excerpt)
     joined = pa.array([" ".join(parts) for parts in content.values()], pa.string())
     return dict(zip(content, _normalized(joined), strict=True))
@@ -61,23 +63,25 @@ def identify_language(
 ) -> DataFrame:
     """Compress each whole text with every dictionary, and add ``closest``, ``score`` and ``language``.
 
-    ``closest`` is the language that gives the smallest output; a tie goes to the first by name. ``score`` grows from
-    0 to 1 with its margin over the runner-up, measured against the square root of the size, as chance differences
-    are. ``language`` is ``closest``, or ``und`` where the score is below ``min_score``.
+    Each word counts once, since a repeat would be matched within the text and not in a dictionary. ``closest`` is the
+    language that gives the smallest output; a tie goes to the first in ``dictionaries``. ``score`` grows from 0 to 1
+    with its margin over the runner-up, measured against the square root of the size, as chance differences are.
+    ``language`` is ``closest``, or ``und`` where the score is below ``min_score``.
 
     A text that is null or has no letter is ``und`` in both with score 0, as is every text if there is no dictionary.
     With a single dictionary the score is 1. Rows are judged independently, so repeated rows repeat.
     """
-    names = sorted(dictionaries)
-    contents = [dictionaries[name] for name in names]
+    names, contents = list(dictionaries), list(dictionaries.values())
 
     def prepare() -> Callable:
         efforts = [[_compressor(content, *effort) for content in contents] for effort in EFFORTS]
 
         def judge(body: bytes) -> tuple[str, float, str]:
+            words = b" %b %b" % (b" ".join(dict.fromkeys(body.split())), PADDING)
             for compressors in efforts:
-                sizes = sorted(zip((len(each.compress(body)) for each in compressors), names, strict=True))
-                (best, name), (second, _) = [*sizes, (math.inf, None)][:2]
+                sizes = [len(compressor.compress(words)) for compressor in compressors]
+                best, second = sorted([*sizes, math.inf])[:2]
+                name = names[sizes.index(best)]
                 if (score := 1 - math.exp((best - second) / math.sqrt(best))) >= min_score:
                     return name, score, name
             return name, score, UNDETERMINED

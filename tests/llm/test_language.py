@@ -42,8 +42,8 @@ def test_one_dictionary_or_none(frame):
 
 
 def test_the_sample_is_bounded_and_ignores_order_copies_and_unusable_rows(frame):
-    rows = [("en", f"{ENGLISH} {'x' * n}") for n in range(50)] + [("nl", DUTCH * 1000)]
+    rows = [("en", f"{ENGLISH} {'x' * n}") for n in range(50)] + [("de", "das wetter ist gut " * 1000)]
     noisy = [*rows[::-1], *rows[:20], (None, ENGLISH), ("fr", None), ("de", "123")]
     first, second = (learn_dictionaries(frame(LABELLED, some), excerpts=5, excerpt_chars=40) for some in (rows, noisy))
-    assert first == second and set(first) == {"en", "nl"}
-    assert len(first["en"]) <= 5 * 41 + 1 and len(first["nl"]) == 42
+    assert first == second and list(first) == ["en", "de"]
+    assert len(first["en"]) <= 5 * 41 + 1 and len(first["de"]) == 42
