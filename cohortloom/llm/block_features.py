@@ -82,7 +82,7 @@ def _roles(page: Page) -> dict[Element, str]:
     for element in elements:
         above, own = roles[element.parent], element.role
         if own == "furniture" and element in wrappers:
-            # Around the headline and most blocks it is a layout, as in "has-sidebar"; within content, the title's box.
+            # Around the headline and most blocks it is a layout, such as one big form; in content, the title's box.
             is_layout = 2 * sizes[element] > sizes[root] and element.tag != "header"
             own = "" if is_layout else "title" if above else own
         roles[element] = above if above == "furniture" else own or above

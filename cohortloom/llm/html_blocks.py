@@ -37,6 +37,8 @@ TAG = re.compile(
 RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in RAW}
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" says what is beside an element, and not what it is.
+MODIFIER = re.compile(r"\b(?:has|with|without|no)[-_]\S*")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 WHITE_SPACE = re.compile(r"\s+")
 
@@ -51,7 +53,7 @@ class Element:
         for name, value in ATTRIBUTE.findall(attributes) if attributes else ():
             name = name.lower()
             if name in ("class", "id", "role", "itemprop") and tag not in ("html", "body"):
-                names.update(map(str.lower, NAME_WORD.findall(value)))
+                names.update(map(str.lower, NAME_WORD.findall(MODIFIER.sub("", value))))
             self.unseen |= name == "hidden" or (name == "style" and bool(INVISIBLE_STYLE.search(value)))
         self.role = "furniture" if names & FURNITURE_NAMES else "content" if names & CONTENT_NAMES else ""
 
