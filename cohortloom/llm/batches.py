@@ -34,11 +34,13 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Columns]], sch
     return df.mapInArrow(run, schema)
 
 
-def add_columns(df: DataFrame, sources: Sequence[Column], prepare: Callable[[], Callable], ddl: str) -> DataFrame:
+def add_columns(
+    df: DataFrame, sources: Sequence[Column], prepare: Callable[[], Callable], ddl: str, size: int | None = None
+) -> DataFrame:
     """Add the columns of ``ddl``, in place of their namesakes.
 
     Each task calls ``prepare`` once, and the function that it returns on slices of ``sources``. The first source is
-    text or binary and sets the size of a slice.
+    text or binary, and a slice holds about ``size`` bytes of it.
     """
     added = StructType.fromDDL(ddl)
     kept = [name for name in df.columns if name.lower() not in map(str.lower, added.names)]
@@ -46,17 +48,17 @@ def add_columns(df: DataFrame, sources: Sequence[Column], prepare: Callable[[],
 
     def work(batches: Batches) -> Iterator[Columns]:
         compute = prepare()
-        for batch in slices(batches, f"c{len(kept)}"):
+        for batch in slices(batches, f"c{len(kept)}", size):
             yield [*batch.columns[: len(kept)], *compute(*batch.columns[len(kept) :])]
 
     return map_batches(rows, work, StructType(rows.schema.fields[: len(kept)] + added.fields)).toDF(*kept, *added.names)
 
 
-def slices(batches: Batches, text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of the column ``text``. No row is ever divided."""
+def slices(batches: Batches, text: str, size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``size`` bytes of the column ``text``, by default ``SLICE_BYTES``. No row is divided."""
     for batch in batches:
         sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
-        for first, last in pairwise(run_bounds(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)):
+        for first, last in pairwise(run_bounds(np.cumsum(sizes, dtype=np.int64) // (size or SLICE_BYTES))):
             yield batch.slice(first, last - first)
 
 

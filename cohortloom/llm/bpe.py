@@ -1,37 +1,33 @@
-"""Byte-pair encoding by backtracking, and decoding through an offset table.
-
-A sequence of tokens is the BPE encoding of its text exactly if every two neighbours are compatible, that is, if they
-are the encoding of their own joined text. The encoder therefore replays no merges. It takes the longest token that
-matches, checks it against the previous one, and falls back on shorter ones. A position from which nothing leads on is
-never tried again, so the time is linear in the length of a word.
-"""
+"""Texts to token ids with the backtracking encoder, and back through an offset table."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.names import column
+from cohortloom.llm.backtracking import BacktrackingEncoder
 from cohortloom.llm.batches import add_columns, bounds_of
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-MEMO_ENTRIES = 400_000
-MEMO_BYTES = 16 << 20
-# Added to the code point of a word's last symbol. Byte-level symbols all lie below it.
-WORD_END = 0x200
-NO_TOKEN = -1
+# Each distinct word of this much text is encoded once.
+ENCODING_BYTES = 8 << 20
+# Words of printable Latin characters, which NFC leaves alone and all Unicode versions class alike. These are split in
+# bulk, many times faster than by the tokenizer's own front end, which gets the others.
+PLAIN_WORD = "^[!-~\u00a1-\u024f]*$"
+FRONT_END_PARTS = {"normalizer": "normalizers", "pre_tokenizer": "pretokenizers"}
+FRONT_END = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
 
 
 def default_tokenizer() -> str:
@@ -45,13 +41,8 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     ``tokenizer`` is a ``tokenizers`` JSON file of a byte-level BPE with word ends; executors need no copy of it.
     A null or blank text has no ids. Rows are encoded independently, so repeated rows repeat and no rows give none.
     """
-    encoder = BacktrackingEncoder(tokenizer)
-
-    def prepare() -> Callable:
-        encode_texts = encoder.for_task()
-        return lambda texts: [encode_texts(texts)]
-
-    return add_columns(docs, [column(text).cast("string")], prepare, "ids binary")
+    encoder, body = TextEncoder(tokenizer), column(text).cast("string")
+    return add_columns(docs, [body], lambda: lambda texts: [encoder.encode(texts)], "ids binary", ENCODING_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
@@ -77,120 +68,66 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     return add_columns(encoded, [column(ids)], lambda: decode_all, "decoded string")
 
 
-class BacktrackingEncoder:
-    """The tables of one vocabulary: its tokens in an automaton, how each was merged, and its longest prefix."""
+class TextEncoder:
+    """Cuts texts into words and those into pieces, the units that merges never cross, and encodes each distinct one."""
 
     def __init__(self, tokenizer: str):
         definition = _read_definition(tokenizer)
         model, front = definition["model"], Tokenizer.from_file(tokenizer)
-        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
+        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        self._encoder = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"])
         self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
+        piece = definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._piece_or_break = regex.compile(f"\n|{piece}")
         self._marks = {added["content"]: added["id"] for added in definition["added_tokens"]}
-        marks = "|".join(map(re.escape, sorted(self._marks, key=len, reverse=True)))
-        self._mark_pattern = re.compile(f"({marks or '(?!)'})")
-
-        symbols = {
-            token: _ended(spelling.removesuffix(suffix)) if spelling.endswith(suffix) else spelling
-            for spelling, token in vocabulary.items()
-        }
-        self._lengths = [len(symbols.get(token, "")) for token in range(max(symbols) + 1)]
-        # Per token that merging can produce: the rank of its merge and its two parts. Single symbols rank first.
-        self._origins = {token: (-1, token, token) for token in symbols if self._lengths[token] == 1}
-        self._ranks: dict[tuple[int, int], int] = {}
-        for rank, merge in enumerate(model["merges"]):
-            first, second = merge.split(" ") if isinstance(merge, str) else merge
-            pair = vocabulary[first], vocabulary[second]
-            if pair[0] in self._origins and pair[1] in self._origins and self.compatible(pair):
-                self._origins.setdefault(vocabulary[first + second], (rank, *pair))
-            self._ranks.setdefault(pair, rank)
-
-        reachable = {symbols[token]: token for token in self._origins}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._prefixes = [NO_TOKEN] * len(self._lengths)
-        for spelling, token in reachable.items():
-            self._automaton.add_word(spelling, token)
-            heads = (spelling[:length] for length in range(len(spelling) - 1, 0, -1))
-            self._prefixes[token] = next((reachable[head] for head in heads if head in reachable), NO_TOKEN)
-        self._automaton.make_automaton()
-
-    def compatible(self, pair: tuple[int, int]) -> bool:
-        """Whether no merge would have crossed the border of two tokens, found by undoing their merges, latest first."""
-        (left, right), deadline = pair, len(self._lengths) + len(self._ranks)
-        while self._ranks.get((left, right), deadline) >= deadline:
-            (left_rank, _, left_tail), (right_rank, right_head, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, deadline = left_tail, left_rank
-            elif right_rank >= 0:
-                # Of equal merges the leftmost goes first, so a crossing merge of the same rank also wins.
-                right, deadline = right_head, right_rank + 1
-            else:
-                return True
-        return False
-
-    def for_task(self) -> Callable[[pa.Array], list[bytes]]:
-        """A function from texts to packed ids, which remembers a bounded number of words and token pairs."""
-        pair_table = _Memo(self.compatible)
-        pieces = _Memo(lambda piece: np.array(self._backtrack(_ended(piece), pair_table), ID_TYPE).tobytes())
-        words = _Memo(lambda word: self._encode_word(word.decode(errors="replace"), pieces))
-
-        def encode_texts(texts: pa.Array) -> list[bytes]:
-            raw = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
-            return [b"".join(map(words.__getitem__, text.split())) for text in raw]
-
-        return encode_texts
-
-    def _encode_word(self, word: str, pieces: _Memo) -> bytes:
+        marks = "|".join(map(regex.escape, sorted(self._marks, key=len, reverse=True)))
+        self._mark_pattern = regex.compile(f"({marks or '(?!)'})")
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's ids, packed as ``ID_TYPE``."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.values.dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, PLAIN_WORD)
+        for mark in self._marks:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words.dictionary, mark))
+        raw = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        plain = is_plain.to_numpy(zero_copy_only=False)
+
+        found = self._piece_or_break.findall(b"\n".join([*raw[plain], b""]).decode().lower())
+        found += chain.from_iterable(self._pieces_and_break(word.decode(errors="replace")) for word in raw[~plain])
+        found = pa.array(found, pa.string())
+        breaks = np.flatnonzero(pc.equal(found, "\n"))
+        pieces = found.filter(pc.not_equal(found, "\n")).dictionary_encode()
+        piece_ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        word_ids = _joined(np.append(0, breaks - np.arange(len(breaks))), piece_ids)
+        places = np.argsort(np.argsort(~plain, kind="stable"))
+        return _joined(split.offsets, word_ids.take(places[words.indices.to_numpy()]))
+
+    def _pieces_and_break(self, word: str) -> list[str]:
         found = []
         for part in self._mark_pattern.split(word):
-            if part in self._marks:
-                found.append(np.array(self._marks[part], ID_TYPE).tobytes())
-            else:
-                normal = self._normalizer.normalize_str(part)
-                found += [pieces[piece] for piece, _ in self._splitter.pre_tokenize_str(normal)]
-        return b"".join(found)
-
-    def _backtrack(self, symbols: str, pair_table: _Memo) -> list[int]:
-        lengths, prefixes = self._lengths, self._prefixes
-        longest = [NO_TOKEN] * (len(symbols) + 1)
-        for last, token in self._automaton.iter(symbols):
-            longest[last + 1 - lengths[token]] = token
-        tokens, dead_ends, position, token = [], set(), 0, longest[0]
-        while position < len(symbols):
-            if token == NO_TOKEN:
-                dead_ends.add(position)
-                undone = tokens.pop()
-                position, token = position - lengths[undone], prefixes[undone]
-            elif position + lengths[token] in dead_ends or (tokens and not pair_table[tokens[-1], token]):
-                token = prefixes[token]
-            else:
-                tokens.append(token)
-                position += lengths[token]
-                token = longest[position]
-        return tokens
-
-
-class _Memo(dict):
-    """A table that fills itself, and starts afresh when its keys grow too many or too long."""
-
-    def __init__(self, compute: Callable):
-        self._compute, self._size = compute, 0
-
-    def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES or self._size >= MEMO_BYTES:
-            self.clear()
-            self._size = 0
-        self._size += len(key)
-        value = self[key] = self._compute(key)
-        return value
-
-
-def _ended(symbols: str) -> str:
-    return symbols[:-1] + chr(ord(symbols[-1]) + WORD_END)
+            normal = self._normalizer.normalize_str(part)
+            places = (place for _, place in self._splitter.pre_tokenize_str(normal))
+            found += [part] if part in self._marks else [normal[start:end] for start, end in places]
+        return [*found, "\n"]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        tokens, bounds = self._encoder.encode(pieces.cast(pa.binary()).to_numpy(zero_copy_only=False))
+        offsets, data = pa.py_buffer((bounds * ID_TYPE.itemsize).astype(np.int32)), pa.py_buffer(tokens.astype(ID_TYPE))
+        marks = pa.array([np.array(token, ID_TYPE).tobytes() for token in self._marks.values()], pa.binary())
+        as_marks = marks.take(pc.index_in(pieces, pa.array(list(self._marks), pa.string())))
+        return pc.coalesce(as_marks, pa.Array.from_buffers(pa.binary(), len(pieces), [None, offsets, data]))
+
+
+def _joined(offsets: pa.Array | np.ndarray, parts: pa.Array) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
 
 
 def _read_definition(tokenizer: str) -> dict:
     definition = json.loads(Path(tokenizer).read_text(encoding="utf-8"))
     model = definition["model"]
-    if model["type"] != "BPE" or not model.get("end_of_word_suffix") or definition["decoder"]:
-        raise SpecError(f"{tokenizer} is not a BPE vocabulary with word ends and without a decoder")
+    parts = ((definition[name] or {}).get(steps, []) for name, steps in FRONT_END_PARTS.items())
+    front_end = [step["type"] for step in chain.from_iterable(parts)]
+    if not model.get("end_of_word_suffix") or front_end != FRONT_END or definition["decoder"]:
+        raise SpecError(f"{tokenizer} is not a BPE with word ends, the steps {FRONT_END} and no decoder")
     return definition

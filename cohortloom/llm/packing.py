@@ -19,7 +19,7 @@ from cohortloom.errors import SpecError
 from cohortloom.functions.names import column
 from cohortloom.llm.batches import Batches, Columns, arrays, map_batches, map_groups, run_bounds, slices
 from cohortloom.llm.bin_packing import best_fit_decreasing, lower_bound
-from cohortloom.llm.bpe import ID_TYPE, BacktrackingEncoder
+from cohortloom.llm.bpe import ENCODING_BYTES, ID_TYPE, TextEncoder
 from cohortloom.llm.tables import restore, set_aside, store
 
 PLACEMENT = "serial long, length long, sequence_id long, offset long, full boolean, certified boolean"
@@ -34,14 +34,13 @@ def cut_pieces(
     ignored. A null or blank text is one piece with just ``end_id``. Every row counts, also if its key is null or the
     row is repeated.
     """
-    encoder, ending, width = BacktrackingEncoder(tokenizer), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    encoder, ending, width = TextEncoder(tokenizer), np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
     rows = docs.select(column(key).alias("id"), column(text).cast("string").alias("text"))
 
     def work(batches: Batches) -> Iterator[Columns]:
-        encode_texts = encoder.for_task()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODING_BYTES):
             pieces = []
-            for row, ids in enumerate(encode_texts(batch["text"])):
+            for row, ids in enumerate(encoder.encode(batch["text"]).to_pylist()):
                 ids += ending
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     part = ids[start * width : (start + capacity) * width]
@@ -100,7 +99,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _repack(capacity: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """Pack each partition, unless the sequences that its pieces came in are fewer. A sequence takes its first serial."""
+    """Pack each partition, unless its pieces came in fewer sequences. A sequence is named by its first serial."""
     for first, last in pairwise(bounds):
         serials, lengths, bins = arrays(batch.slice(first, last - first), "serial", "length", "sequence_id")
         fresh = best_fit_decreasing(lengths, capacity)
