@@ -9,7 +9,6 @@ joins and sums. The features stay a table like any other, so there can be any nu
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from cohortloom.functions.dates import moment, whole_seconds_between
 from cohortloom.functions.missing import clamp, finite, value_of
 from cohortloom.operators.joins import stack
 from cohortloom.operators.neighbours import as_lists, as_matrix
@@ -29,19 +27,19 @@ DEVIATIONS_PER_QUARTILE_RANGE = 1.349
 # Quartiles are read from a histogram with this many bins each time the value grows by a factor e.
 BINS_PER_E_FOLD = 8192
 
-RECENCY_HALF_LIFE = timedelta(days=730)
+RECENCY_HALF_LIFE_DAYS = 730
 SPARE_AXES = 8
 # The last dimensions are random mixtures of all features, so that a difference off the learned axes still shows.
 MIXED_DIMENSIONS = 2
-MIXED_WEIGHT = 0.25
+MIXED_WEIGHT = 0.1
 # Sums differ in their last digits with the order of the rows. Rounding keeps that from deciding between equal matches.
 DECIMALS = 6
 
 
 def occurrences(df: DataFrame, key: str, feature: Column, at: str | None = None) -> DataFrame:
     """A block of things that happen to an entity, such as words, wards or drugs; ``at`` says when."""
-    seconds = whole_seconds_between(moment("1970-01-01"), value_of(df, at)) if at else F.lit(None).cast("bigint")
-    block = df.select(value_of(df, key).alias("entity"), seconds.alias("at"), feature.alias("feature"))
+    day = F.unix_date((value_of(df, at) if at else F.lit(None)).cast("date"))
+    block = df.select(value_of(df, key).alias("entity"), day.alias("at"), feature.alias("feature"))
     return block.withColumn("value", F.lit(None).cast("double"))
 
 
@@ -62,7 +60,7 @@ def learn_embedding(
     cluster is a weight per block and a few matrices of axes by axes. The result does not depend on the partitioning.
     """
     known = entities.select(value_of(entities, key).alias("entity"))
-    levels = _levels(materialize(_cells(blocks).join(known, "entity", "left_semi"), "entity-cells"))
+    levels = _levels(materialize(_cells(blocks).join(known, "entity", "left_semi"), "entity-cells"), known.count())
     learned = dimensions - MIXED_DIMENSIONS
     width = learned + SPARE_AXES
 
@@ -94,10 +92,10 @@ def _cells(blocks: Sequence[DataFrame]) -> DataFrame:
     )
 
 
-def _levels(cells: DataFrame) -> DataFrame:
+def _levels(cells: DataFrame, n_entities: int) -> DataFrame:
     """The sparse matrix as ``entity``, ``feature`` and ``level``: for each cell, its intensity and its deviation."""
-    latest, n_entities = cells.agg(F.zeroifnull(F.max("latest")), F.count_distinct("entity")).first()
-    recency = F.pow(0.5, (latest - F.col("latest")) / RECENCY_HALF_LIFE.total_seconds())
+    latest = cells.agg(F.max("latest")).first()[0] or 0
+    recency = F.pow(0.5, (latest - F.col("latest")) / RECENCY_HALF_LIFE_DAYS)
     # An undated quantity, such as a birth year, is a property and not something that happens.
     is_event = F.col("value").isNull() | F.col("latest").isNotNull()
     intensity = F.when(is_event, F.log2(1 + F.col("times")) * (1 + F.zeroifnull(recency)))
