@@ -22,7 +22,7 @@ from cohortloom.llm.batches import add_columns, bounds_of
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 # Each distinct word of this much text is encoded once.
-ENCODING_BYTES = 8 << 20
+ENCODING_BYTES = 3 << 20
 # Words of printable Latin characters, which NFC leaves alone and all Unicode versions class alike. These are split in
 # bulk, many times faster than by the tokenizer's own front end, which gets the others.
 PLAIN_WORD = "^[!-~\u00a1-\u024f]*$"
@@ -50,22 +50,39 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
 
     Null or empty ids give the empty text, and ids outside the vocabulary are skipped.
     """
-    definition = _read_definition(tokenizer)
-    spellings = {token: spelling for spelling, token in definition["model"]["vocab"].items()}
-    spellings.update({added["id"]: added["content"] for added in definition["added_tokens"]})
-    # An Arrow string array is one buffer of bytes and a table of offsets into it, here indexed by token id.
-    table = pa.array([spellings.get(token) for token in range(max(spellings) + 2)], pa.string())
-    known = table.is_valid().to_numpy(zero_copy_only=False)
-
-    def decode_all(values: pa.Array) -> list[pa.Array]:
-        packed = values.fill_null(b"").to_numpy(zero_copy_only=False)
-        tokens = np.minimum(np.frombuffer(b"".join(packed), ID_TYPE), len(table) - 1)
-        bounds = bounds_of(np.array([len(one) // ID_TYPE.itemsize for one in packed]))
-        if not (valid := known[tokens]).all():
-            tokens, bounds = tokens[valid], bounds_of(valid)[bounds]
-        return [pc.binary_join(pa.ListArray.from_arrays(bounds, table.take(tokens)), " ")]
-
-    return add_columns(encoded, [column(ids)], lambda: decode_all, "decoded string")
+    decoder = TextDecoder(tokenizer)
+    return add_columns(encoded, [column(ids)], lambda: lambda packed: [decoder.decode(packed)], "decoded string")
+
+
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task in place of two."""
+    encoder, decoder = TextEncoder(tokenizer), TextDecoder(tokenizer)
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)]
+
+    return add_columns(docs, [column(text).cast("string")], lambda: both, "ids binary, decoded string", ENCODING_BYTES)
+
+
+class TextDecoder:
+    """The spellings of all tokens as an Arrow array: one buffer of bytes, and a table of offsets by token id."""
+
+    def __init__(self, tokenizer: str):
+        definition = _read_definition(tokenizer)
+        spellings = {token: spelling for spelling, token in definition["model"]["vocab"].items()}
+        spellings.update({added["id"]: added["content"] for added in definition["added_tokens"]})
+        self._table = pa.array([spellings.get(token) for token in range(max(spellings) + 2)], pa.string())
+        self._known = self._table.is_valid().to_numpy(zero_copy_only=False)
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The text of each row of ids."""
+        rows = packed.fill_null(b"").to_numpy(zero_copy_only=False)
+        tokens = np.minimum(np.frombuffer(b"".join(rows), ID_TYPE), len(self._table) - 1)
+        bounds = bounds_of(np.array([len(row) // ID_TYPE.itemsize for row in rows]))
+        if not (known := self._known[tokens]).all():
+            tokens, bounds = tokens[known], bounds_of(known)[bounds]
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, self._table.take(tokens)), " ")
 
 
 class TextEncoder:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.filesystem import join, literal
-from cohortloom.llm.bpe import ID_TYPE, decode, default_tokenizer, encode
+from cohortloom.llm.bpe import ID_TYPE, default_tokenizer, round_trip
 from cohortloom.llm.embedding_dedup import find_similar_embeddings
 from cohortloom.llm.identifiers import FORMS
 from cohortloom.llm.language import identify_language, learn_dictionaries
@@ -67,8 +67,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    tokenizer = tokenizer or default_tokenizer()
-    return decode(encode(_texts(spark, data_dir), tokenizer).drop("text"), tokenizer).select(
+    return round_trip(_texts(spark, data_dir), tokenizer or default_tokenizer()).select(
         "doc_id",
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
