@@ -35,19 +35,17 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[Columns]], sch
 
 
 def add_columns(
-    df: DataFrame, sources: Sequence[Column], prepare: Callable[[], Callable], ddl: str, size: int | None = None
+    df: DataFrame, sources: Sequence[Column], compute: Callable[..., Columns], ddl: str, size: int | None = None
 ) -> DataFrame:
     """Add the columns of ``ddl``, in place of their namesakes.
 
-    Each task calls ``prepare`` once, and the function that it returns on slices of ``sources``. The first source is
-    text or binary, and a slice holds about ``size`` bytes of it.
+    ``compute`` gets slices of ``sources``. The first is text or binary, and a slice holds about ``size`` bytes of it.
     """
     added = StructType.fromDDL(ddl)
     kept = [name for name in df.columns if name.lower() not in map(str.lower, added.names)]
     rows = df.select(*map(column, kept), *sources).toDF(*(f"c{place}" for place in range(len(kept) + len(sources))))
 
     def work(batches: Batches) -> Iterator[Columns]:
-        compute = prepare()
         for batch in slices(batches, f"c{len(kept)}", size):
             yield [*batch.columns[: len(kept)], *compute(*batch.columns[len(kept) :])]
 

@@ -42,7 +42,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     A null or blank text has no ids. Rows are encoded independently, so repeated rows repeat and no rows give none.
     """
     encoder, body = TextEncoder(tokenizer), column(text).cast("string")
-    return add_columns(docs, [body], lambda: lambda texts: [encoder.encode(texts)], "ids binary", ENCODING_BYTES)
+    return add_columns(docs, [body], lambda texts: [encoder.encode(texts)], "ids binary", ENCODING_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
@@ -51,7 +51,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     Null or empty ids give the empty text, and ids outside the vocabulary are skipped.
     """
     decoder = TextDecoder(tokenizer)
-    return add_columns(encoded, [column(ids)], lambda: lambda packed: [decoder.decode(packed)], "decoded string")
+    return add_columns(encoded, [column(ids)], lambda packed: [decoder.decode(packed)], "decoded string")
 
 
 def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -62,7 +62,7 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
         ids = encoder.encode(texts)
         return [ids, decoder.decode(ids)]
 
-    return add_columns(docs, [column(text).cast("string")], lambda: both, "ids binary, decoded string", ENCODING_BYTES)
+    return add_columns(docs, [column(text).cast("string")], both, "ids binary, decoded string", ENCODING_BYTES)
 
 
 class TextDecoder:

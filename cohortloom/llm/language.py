@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -71,30 +73,34 @@ def identify_language(
     A text that is null or has no letter is ``und`` in both with score 0, as is every text if there is no dictionary.
     With a single dictionary the score is 1. Rows are judged independently, so repeated rows repeat.
     """
-    names, contents = list(dictionaries), list(dictionaries.values())
-
-    def prepare() -> Callable:
-        efforts = [[_compressor(content, *effort) for content in contents] for effort in EFFORTS]
-
-        def judge(body: bytes) -> tuple[str, float, str]:
-            words = b" %b %b" % (b" ".join(dict.fromkeys(body.split())), PADDING)
-            for compressors in efforts:
-                sizes = [len(compressor.compress(words)) for compressor in compressors]
-                best, second = sorted([*sizes, math.inf])[:2]
-                name = names[sizes.index(best)]
-                if (score := 1 - math.exp((best - second) / math.sqrt(best))) >= min_score:
-                    return name, score, name
-            return name, score, UNDETERMINED
-
-        def judge_all(texts: pa.Array, lettered: pa.Array) -> Columns:
-            cases = zip(_normalized(texts), lettered.to_pylist(), strict=True)
-            verdicts = [judge(body) if ok and names else (UNDETERMINED, 0.0, UNDETERMINED) for body, ok in cases]
-            return list(zip(*verdicts, strict=True))
-
-        return judge_all
-
-    body = text_of(text)
-    return add_columns(docs, [body, body.rlike(LETTER)], prepare, "closest string, score double, language string")
+    sources, judge = [text_of(text), text_of(text).rlike(LETTER)], _Judge(dict(dictionaries), min_score)
+    return add_columns(docs, sources, judge.judge_all, "closest string, score double, language string")
+
+
+@dataclass
+class _Judge:
+    dictionaries: dict[str, bytes]
+    min_score: float
+
+    @cached_property
+    def _efforts(self) -> list[list[zstandard.ZstdCompressor]]:
+        """Compressors cannot be pickled, so each task makes its own."""
+        return [[_compressor(content, *effort) for content in self.dictionaries.values()] for effort in EFFORTS]
+
+    def judge_all(self, texts: pa.Array, lettered: pa.Array) -> Columns:
+        cases, unknown = zip(_normalized(texts), lettered.to_pylist(), strict=True), (UNDETERMINED, 0.0, UNDETERMINED)
+        results = [self._judge(body) if has_letter and self.dictionaries else unknown for body, has_letter in cases]
+        return list(zip(*results, strict=True))
+
+    def _judge(self, body: bytes) -> tuple[str, float, str]:
+        words = b" %b %b" % (b" ".join(dict.fromkeys(body.split())), PADDING)
+        for compressors in self._efforts:
+            sizes = [len(compressor.compress(words)) for compressor in compressors]
+            best, second = sorted([*sizes, math.inf])[:2]
+            name = list(self.dictionaries)[sizes.index(best)]
+            if (score := 1 - math.exp((best - second) / math.sqrt(best))) >= self.min_score:
+                return name, score, name
+        return name, score, UNDETERMINED
 
 
 def _normalized(texts: pa.Array) -> list[bytes]:

@@ -62,4 +62,4 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
     def extract_all(sources: pa.Array) -> Columns:
         return [list(map(extract, sources.to_pylist()))]
 
-    return add_columns(pages, [text_of(html)], lambda: extract_all, "text string")
+    return add_columns(pages, [text_of(html)], extract_all, "text string")

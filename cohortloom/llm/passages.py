@@ -85,7 +85,7 @@ def cut_out(rows: DataFrame, stretches: DataFrame, docs: DataFrame, text: str) -
     )
     marked = attach_lists(without_input(rows, docs, text), store(cuts, "cuts"), "cuts")
     added = "text string, n_removed_words long, removed array<struct<start: long, end: long>>"
-    result = add_columns(marked, [F.col("text"), F.col("cuts")], lambda: _cut_all, added)
+    result = add_columns(marked, [F.col("text"), F.col("cuts")], _cut_all, added)
     results = {text: F.col("text"), "n_removed_words": F.col("n_removed_words"), "removed": F.col("removed")}
     return restore(result, docs, results)
 
