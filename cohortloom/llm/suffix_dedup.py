@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.errors import SpecError
-from cohortloom.llm.batches import Batches, Columns, arrays, map_batches, map_groups, slices, to_binary, to_matrix
+from cohortloom.llm.batches import (
+    Batches,
+    Columns,
+    arrays,
+    map_batches,
+    map_groups,
+    run_bounds,
+    slices,
+    to_binary,
+    to_matrix,
+)
 from cohortloom.llm.passages import PLACE, STRETCH, Stretches, cut_out, follows, stretches_at
 from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, splittable, store
 from cohortloom.llm.words import combine, minimisers, split_words, window_hashes
+from cohortloom.operators.joins import stack
 
+# A suffix was chosen by windows that begin from ``nearest`` to ``farthest`` words before it.
+SUFFIX = f"key long, {STRETCH}, nearest int, farthest int"
+CONTEXT = f"{SUFFIX}, run long, crowded boolean, before binary, after binary"
 # Words beside a key travel as odd 32-bit hashes; 0 stands for a place outside the text.
 CONTEXT_TYPE = np.dtype(np.uint32)
 
@@ -38,7 +53,8 @@ def remove_repeated_passages(
 
     Words must match exactly, but not the white space between them. Earlier means in a document with a smaller integer
     key, or wholly before it in the same text. Suffixes are grouped by their first ``key_words`` words. A key with over
-    ``max_sorted`` suffixes is not sorted in one task but settled by aggregation. Neither changes the result.
+    ``max_sorted`` suffixes is sorted in runs of that size, and the windows that are first in their run are settled by
+    aggregation. Neither number changes the result.
 
     Every row comes back. Null and short texts and rows with a null key are unchanged. Repeated rows are one document:
     they get equal results and do not cut each other.
@@ -47,23 +63,23 @@ def remove_repeated_passages(
         raise SpecError("A suffix's key must have at least one word, and fewer than a passage")
     rows = document_rows(docs, key, text)
     texts = rows.where("id IS NOT NULL").select(*DOCUMENT, "text")
-    sampled = store(map_batches(texts, partial(_sample, min_words, key_words), f"key long, {STRETCH}"), "suffixes")
+    sampled = store(map_batches(texts, partial(_sample, min_words, key_words), SUFFIX), "suffixes")
 
     suffixes = sampled.where("key IS NOT NULL")
     shared = splittable(suffixes.groupBy("key").count().where("count > 1"))
-    entry = F.struct("key", "start", (F.col("count") > max_sorted).alias("crowded"))
+    runs = F.ceil(F.col("count") / max_sorted)
+    run = F.xxhash64("key", F.pmod(F.hash(*PLACE), runs))
+    entry = F.struct("start", "key", "nearest", "farthest", run.alias("run"), (runs > 1).alias("crowded"))
     wanted = store(suffixes.join(shared, "key").groupBy(*DOCUMENT).agg(F.collect_set(entry).alias("wanted")), "wanted")
     needed = texts.join(broadcast_if_few(wanted.select("id"), wanted.count()), "id", "left_semi").distinct()
-    reach, schema = min_words - key_words, f"key long, {STRETCH}, crowded boolean, before binary, after binary"
-    with_contexts = map_batches(needed.join(wanted, DOCUMENT), partial(_contexts, key_words, reach), schema)
-    contexts = store(with_contexts, "contexts")
+    contexts = map_batches(needed.join(wanted, DOCUMENT), partial(_contexts, key_words, min_words - key_words), CONTEXT)
+    compared = store(map_groups(contexts, "run", _compare_neighbours, f"window long, {STRETCH}", ["after"]), "matches")
 
-    repeats = (
-        map_groups(contexts.where("NOT crowded"), "key", _extend_neighbours, STRETCH, order=["after"])
-        .union(_extend_crowded(contexts.where("crowded"), reach))
-        .union(sampled.where("key IS NULL").select(*PLACE))
-    )
-    return cut_out(rows, repeats, docs, text)
+    unsettled = compared.where("window IS NOT NULL")
+    earliest = splittable(unsettled.groupBy("window").agg(F.min(F.struct(*PLACE)).alias("first")))
+    across_runs = unsettled.join(earliest, "window").where(follows(F.col("first")))
+    repeats = [sampled.where("key IS NULL"), compared.where("window IS NULL"), across_runs]
+    return cut_out(rows, stack(part.select(*PLACE) for part in repeats), docs, text)
 
 
 def _sample(min_words: int, key_words: int, batches: Batches) -> Iterator[Columns]:
@@ -80,11 +96,16 @@ def _sample(min_words: int, key_words: int, batches: Batches) -> Iterator[Column
         windows = stretches_at(batch, words, starts[twins], min_words)
         repeated = windows.repeats(digests[twins])
         settled = windows.take(repeated).merged()
-        yield [pa.nulls(len(settled.ids), pa.int64()), *settled]
-
-        chosen = minimisers(words.hashes, np.delete(starts, twins[repeated]), min_words, key_words)
+        nothing = [None] * len(settled.ids)
+        yield [nothing, *settled, nothing, nothing]
+
+        starts = np.delete(starts, twins[repeated])
+        choices = minimisers(words.hashes, starts, min_words, key_words)
+        order = np.argsort(choices, kind="stable")
+        bounds, distances = run_bounds(choices[order]), (choices - starts)[order]
+        chosen = choices[order[bounds[:-1]]]
         keys = window_hashes(words.hashes, key_words)[chosen].view(np.int64)
-        yield [keys, *stretches_at(batch, words, chosen, key_words)]
+        yield [keys, *stretches_at(batch, words, chosen, key_words), distances[bounds[1:] - 1], distances[bounds[:-1]]]
 
 
 def _contexts(key_words: int, reach: int, batches: Batches) -> Iterator[Columns]:
@@ -92,57 +113,40 @@ def _contexts(key_words: int, reach: int, batches: Batches) -> Iterator[Columns]
     for batch in slices(batches, "text"):
         words = split_words(batch["text"], fold_case=False)
         owners = np.repeat(np.arange(batch.num_rows), batch["wanted"].value_lengths().to_numpy())
-        keys, starts, crowded = batch["wanted"].flatten().flatten()
+        starts, keys, *carried = batch["wanted"].flatten().flatten()
         positions = words.bounds[owners] + starts.to_numpy()
         codes, sides = words.hashes.astype(CONTEXT_TYPE) | 1, []
         for steps in (-1 - np.arange(reach), key_words + np.arange(reach)):
             at = positions[:, None] + steps
             inside = (at >= words.bounds[owners, None]) & (at < words.bounds[owners + 1, None])
             sides.append(to_binary(codes.take(at, mode="clip") * inside))
-        yield [keys, *stretches_at(batch, words, positions, key_words), crowded, *sides]
+        yield [keys, *stretches_at(batch, words, positions, key_words), *carried, *sides]
 
 
-def _extend_neighbours(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-    """Find how far each sorted suffix can be extended within windows that occurred earlier.
+def _compare_neighbours(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    """Extend each sorted suffix as far as windows reach that occurred earlier in its run.
 
     Neighbours that share ``right`` words after the key form an interval of the array. Within it, suffixes that also
-    share the remaining words of a window on their left are occurrences of one window.
+    share the remaining words of a window on their left are occurrences of one window. A crowded key's unmatched
+    windows are emitted too, under a hash of their words, since another run may hold an earlier occurrence.
     """
     before, after = (to_matrix(batch[side], CONTEXT_TYPE) for side in ("before", "after"))
-    size, reach = after.shape
     common = np.concatenate([[0], np.logical_and.accumulate(after[1:] == after[:-1], axis=1).sum(axis=1)])
     common[bounds[:-1]] = -1
     suffixes = Stretches(*arrays(batch, *PLACE))
+    keys, nearest, farthest, crowded = arrays(batch, "key", "nearest", "farthest", "crowded")
     by_place, starts, ends = suffixes.order(), suffixes.starts.copy(), suffixes.ends.copy()
-    room_left, room_right = np.count_nonzero(before, axis=1), np.count_nonzero(after, axis=1)
-    left_words = np.zeros(size, np.uint64)
-    for left in range(reach + 1):
-        right = reach - left
-        if left:
-            left_words = combine(left_words, before[:, left - 1])
-        rows = by_place[((room_left >= left) & (room_right >= right))[by_place]]
-        digests = combine(np.cumsum(common < right, dtype=np.uint64), left_words)[rows]
-        _, firsts, kinds = np.unique(digests, return_index=True, return_inverse=True)
+    lefts, rights = (list(accumulate(side.T, combine, initial=keys.view(np.uint64))) for side in (before, after))
+    for left, right in enumerate(range(after.shape[1], -1, -1)):
+        rows = by_place[((nearest <= left) & (left <= farthest))[by_place]]
+        intervals = np.cumsum(common < right, dtype=np.uint64)[rows]
+        _, firsts, kinds = np.unique(combine(intervals, lefts[left][rows]), return_index=True, return_inverse=True)
         windows = suffixes.take(rows)
         windows = windows._replace(starts=windows.starts - left, ends=windows.ends + right)
-        matched = rows[windows.follow(windows.take(firsts[kinds]))]
-        starts[matched] = suffixes.starts[matched] - left
-        ends[matched] = np.maximum(ends[matched], suffixes.ends[matched] + right)
-    extended = (starts < suffixes.starts) | (ends > suffixes.ends)
-    yield suffixes._replace(starts=starts, ends=ends).take(extended)
-
-
-def _extend_crowded(suffixes: DataFrame, reach: int) -> DataFrame:
-    """The same for keys too common for one task: name every window around the key, and aggregate by that name."""
-    left, right, width = F.col("left"), reach - F.col("left"), CONTEXT_TYPE.itemsize
-    sides = F.substring("before", F.lit(1), left * width), F.substring("after", F.lit(1), right * width)
-    within_text = (F.col("start") >= left) & ~F.endswith(sides[1], F.lit(bytes(width)))
-    placed = suffixes.withColumn("left", F.explode(F.sequence(F.lit(0), F.lit(reach)))).where(within_text)
-    windows = placed.select(
-        F.xxhash64("key", "left", *sides).alias("window"),
-        *DOCUMENT,
-        (F.col("start") - left).alias("start"),
-        (F.col("end") + right).alias("end"),
-    )
-    earliest = windows.groupBy("window").agg(F.min(F.struct(*PLACE)).alias("first"))
-    return windows.join(splittable(earliest), "window").where(follows(F.col("first"))).select(*PLACE)
+        is_repeat = windows.follow(windows.take(firsts[kinds]))
+        matched, in_doubt = rows[is_repeat], crowded[rows] & ~is_repeat
+        starts[matched], ends[matched] = windows.starts[is_repeat], np.maximum(ends[matched], windows.ends[is_repeat])
+        if in_doubt.any():
+            yield [combine(lefts[left], rights[right])[rows[in_doubt]].view(np.int64), *windows.take(in_doubt)]
+    extended = suffixes._replace(starts=starts, ends=ends).take((starts < suffixes.starts) | (ends > suffixes.ends))
+    yield [[None] * len(extended.ids), *extended]

@@ -122,7 +122,7 @@ def shingle_sets(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, wi
 
 
 def minimisers(hashes: np.ndarray, windows: np.ndarray, window_words: int, key_words: int) -> np.ndarray:
-    """Positions such that each of the given windows holds ``key_words`` words from one of them on.
+    """For each of the given windows, a position from which it holds at least ``key_words`` words.
 
     The choice depends on a window's words alone, so equal windows choose alike, and neighbouring windows mostly share
     it. These are mod-minimisers (Groot Koerkamp and Pibiri, 2024), which are sparser than plain ones for long keys.
@@ -133,9 +133,7 @@ def minimisers(hashes: np.ndarray, windows: np.ndarray, window_words: int, key_w
     probes = window_hashes(hashes, probe_words)
     ranked = (probes << np.uint64(32)) | np.arange(len(probes), dtype=np.uint64)
     least = _over_windows(np.minimum, ranked, window_words - probe_words + 1)[windows].astype(np.uint32)
-    chosen = np.zeros(len(hashes), bool)
-    chosen[windows + (least - windows) % choices] = True
-    return np.flatnonzero(chosen)
+    return windows + (least - windows) % choices
 
 
 def _over_windows(merge, values: np.ndarray, width: int) -> np.ndarray:

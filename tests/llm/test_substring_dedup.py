@@ -48,8 +48,8 @@ def test_minimisers_are_sparse_and_serve_every_window():
     words = split_words(pa.array([Writer(6).text(20_000)]), fold_case=False)
     windows = words.window_starts(50)
     chosen = minimisers(words.hashes, windows, 50, 28)
-    assert len(chosen) < 20_000 / 14
-    assert (chosen[np.searchsorted(chosen, windows)] + 28 <= windows + 50).all()
+    assert len(np.unique(chosen)) < 20_000 / 14
+    assert ((windows <= chosen) & (chosen + 28 <= windows + 50)).all()
 
 
 def test_the_paragraph_job_leaves_no_passage_twice_and_clean_documents_alone(spark):
