@@ -18,6 +18,8 @@ from cohortloom.llm.batches import bounds_of
 WORD_END = 0x200
 NO_TOKEN = -1
 TABLE_SLOTS = 1_000_003
+# A step on arrays costs as much as twenty on single words, so the last and longest words finish one by one.
+STRAGGLERS = 16
 
 
 class BacktrackingEncoder:
@@ -69,7 +71,7 @@ class BacktrackingEncoder:
 
         starts, stops = bounds[:-1], bounds[1:]
         positions, tokens = starts, longest[starts]
-        while len(positions):
+        while len(positions) > STRAGGLERS:
             previous, stuck = ending_at[positions], tokens == NO_TOKEN
             targets = positions + np.where(stuck, -self._lengths[previous], self._lengths[tokens])
             fits = ~stuck & ~dead_end[targets]
@@ -80,6 +82,16 @@ class BacktrackingEncoder:
             positions = np.where(fits | stuck, targets, positions)
             if not (going := positions < stops).all():
                 starts, stops, positions, tokens = starts[going], stops[going], positions[going], tokens[going]
+        for start, stop, position, token in np.column_stack([starts, stops, positions, tokens]).tolist():
+            while position < stop:
+                previous, target = ending_at.item(position), position + self._lengths.item(token)
+                if token == NO_TOKEN:
+                    dead_end[position] = True
+                    position, token = position - self._lengths.item(previous), self._prefixes.item(previous)
+                elif not dead_end[target] and (position == start or self.compatible(previous, token)):
+                    ending_at[target], position, token = token, target, longest.item(target)
+                else:
+                    token = self._prefixes.item(token)
         ends = np.flatnonzero((ending_at != NO_TOKEN) & ~dead_end)
         return ending_at[ends], np.searchsorted(ends, bounds, side="right")
 
@@ -102,10 +114,14 @@ class _Automaton:
         """The longest token that starts at each position of the words between ``bounds``."""
         longest = np.full(len(symbols) + 1, NO_TOKEN, np.int32)
         starts, positions, states = bounds[:-1], bounds[1:] - 1, np.zeros(len(bounds) - 1, np.int32)
-        while len(positions):
+        while len(positions) > STRAGGLERS:
             states = self._transitions.look_up(self._step, states, symbols[positions])
             longest[positions], going = self._outputs[states], positions > starts
             starts, positions, states = starts[going], positions[going] - 1, states[going]
+        for start, last, state in np.column_stack([starts, positions, states]).tolist():
+            for position in range(last, start - 1, -1):
+                state = self._step(state, symbols.item(position))
+                longest[position] = self._outputs[state]
         return longest
 
     def _step(self, state: int, symbol: int) -> int:

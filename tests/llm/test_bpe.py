@@ -60,6 +60,7 @@ def test_long_words_that_need_much_backtracking():
     draw = random.Random(2)
     alphabets = ["a", "ab", "eht", "ingers", "!.", "oha", "😀❤"]
     assert_encodes_like_the_library(["".join(draw.choices(draw.choice(alphabets), k=n % 90)) for n in range(3000)])
+    assert_encodes_like_the_library(["".join(draw.choices(alphabet, k=20_000)) for alphabet in alphabets])
 
 
 def test_every_token_and_many_joined_tokens():
