@@ -4,6 +4,8 @@ Each takes a DataFrame and returns it with result columns added. A column that a
 replaced, and all others pass through, whatever they are called.
 """
 
+from cohortloom import errors
 from cohortloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
+ship_with_tasks(errors.__name__)

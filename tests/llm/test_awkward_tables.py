@@ -1,6 +1,10 @@
 """Every operator and stage on empty tables, and on tables whose extra columns are named like working ones."""
 
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,8 +55,18 @@ def test_results_replace_their_namesakes_and_other_columns_pass_through(frame, o
 
 
 @each_operator
-def test_no_rows_give_no_rows(frame, operator):
-    assert operator(frame(SCHEMA, [])).collect() == []
+def test_no_rows_give_no_rows_and_tasks_load_without_the_package(frame, operator, monkeypatch, tmp_path):
+    empty, shipped = frame(SCHEMA, []), []
+    plain_map = type(empty).mapInArrow
+
+    def recording_map(df, work, schema):
+        shipped.append(work)
+        return plain_map(df, work, schema)
+
+    monkeypatch.setattr(type(empty), "mapInArrow", recording_map)
+    assert operator(empty).collect() == []
+    loading = "import pickle, sys; sys.modules['cohortloom'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loading], input=cloudpickle.dumps(shipped), cwd=tmp_path, check=True)
 
 
 @pytest.mark.parametrize("name", ["tokens", "main text", "passages", "language", "personal data"])
