@@ -8,21 +8,22 @@ are several times as many as the lines, so each gets a single band that covers a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.errors import SpecError
 from cohortloom.llm.batches import Batches, Columns, map_batches, slices
 from cohortloom.llm.expressions import WORD
-from cohortloom.llm.passages import PLACE, STRETCH, Stretches, cut_out, follows, stretches_at
+from cohortloom.llm.passages import PLACE, STRETCH, Stretches, cut_out, follows, merge_stretches, stretches_at
 from cohortloom.llm.set_join import SKETCH, Similarity, similarity_classes, sketch, survival
-from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, splittable, store
-from cohortloom.llm.words import combine, minimisers, shingle_sets, split_words, window_hashes
+from cohortloom.llm.tables import DOCUMENT, attach_lists, broadcast_if_few, document_rows, splittable, store
+from cohortloom.llm.words import Words, combine, minimisers, shingle_sets, split_words, window_hashes
 
 PARAGRAPH_SIMILARITY = Similarity(recall=0.999, tokens=64)
 SLICES_PER_COMBINE = 32
@@ -40,11 +41,12 @@ def remove_repeated_paragraphs(
 
     A paragraph is a line of at least ``min_words`` words, or a floating one of exactly that many. Lines that collide
     in a band are linked if their full shingle sets reach the threshold, and links form classes. Any repeated passage
-    of ``passage_words`` words is caught, wherever it lies; where it begins or ends inside a line, up to
-    ``passage_words - min_words`` of its words may stay at that end. A to Z and the kind of white space do not matter.
+    of ``passage_words`` words is caught, wherever it lies, and cut as far as it agrees with its earliest occurrence.
+    A to Z and the kind of white space do not matter.
 
     The earliest has the smallest integer key, then the first place. Every row comes back. Null and short texts and
-    rows with a null key are unchanged. Repeated rows get equal results and do not cut each other.
+    rows with a null key are unchanged. Repeated rows get equal results and do not cut each other. No documents give no
+    rows. Results replace columns of the same name, and all other columns pass through.
     """
     if not similarity.shingle_words <= min_words <= passage_words:
         raise SpecError("A paragraph must be no shorter than a shingle and no longer than a passage")
@@ -104,33 +106,70 @@ def _repeated_lines(texts: DataFrame, similarity: Similarity, min_words: int) ->
 
 
 def _repeated_floating(texts: DataFrame, width: int, passage_words: int) -> DataFrame:
-    """Each task settles the repeats among its own paragraphs first, so a flood of copies never meets in one bucket."""
+    """The runs of repeated floating paragraphs, and the repeats that reach a little beyond their ends.
+
+    A passage may go on for up to ``passage_words - width`` words past its outermost paragraphs. Only there, and beside
+    the earliest occurrences of those paragraphs, does a second pass begin a paragraph at every word.
+    """
+    slack = passage_words - width
+
+    def sparse(batch: pa.RecordBatch, words: Words) -> np.ndarray:
+        inside_passages = minimisers(words.hashes, words.window_starts(passage_words), passage_words, width)
+        return np.concatenate([inside_passages, words.line_bounds, words.line_bounds - width])
+
+    def dense(batch: pa.RecordBatch, words: Words) -> np.ndarray:
+        owners = np.repeat(np.arange(batch.num_rows), batch["spots"].value_lengths().to_numpy())[:, None]
+        starts = words.bounds[owners] + batch["spots"].flatten().to_numpy()[:, None] + np.arange(slack)
+        return starts[(words.bounds[owners] <= starts) & (starts < words.bounds[owners + 1])]
+
+    def outermost(pick: Callable[[Column], Column], shift: int) -> Column:
+        return pick(F.struct("start", "digest", F.lit(shift).alias("shift")))
+
+    shared = store(_collisions(texts, sparse, width), "paragraphs")
+    both_ends = F.array(outermost(F.min, -slack), outermost(F.max, 1)).alias("ends")
+    runs = store(merge_stretches(shared.where("is_repeat"), both_ends), "runs")
+    ends = runs.select(*DOCUMENT, F.inline("ends")).where("start > 0 OR shift > 0")
+    originals = shared.where("NOT is_repeat").join(ends.select("digest", "shift").distinct(), "digest")
+    spots = ends.union(originals.select(*ends.columns)).groupBy(*DOCUMENT)
+    spots = store(spots.agg(F.collect_set(F.col("start") + F.col("shift")).alias("spots")), "spots")
+    beyond = _collisions(attach_lists(texts, spots, "spots").where("spots IS NOT NULL"), dense, width)
+    return runs.select(*PLACE).union(beyond.where("is_repeat").select(*PLACE))
+
+
+def _collisions(texts: DataFrame, choose: Callable[[pa.RecordBatch, Words], np.ndarray], width: int) -> DataFrame:
+    """``digest``, place and ``is_repeat`` of the paragraphs, at the chosen starts, that occur more than once.
+
+    Each task settles the repeats among its own paragraphs first, so a flood of copies never meets in one bucket.
+    """
+
+    def floating(batch: pa.RecordBatch) -> list[np.ndarray]:
+        words = split_words(batch["text"], fold_case=True)
+        starts = words.window_starts(width)
+        starts = starts[np.isin(starts, choose(batch, words), kind="table")]
+        return [window_hashes(words.hashes, width)[starts], *stretches_at(batch, words, starts, width)]
 
     def work(batches: Batches) -> Iterator[Columns]:
-        found = (_floating(batch, width, passage_words) for batch in slices(batches, "text"))
+        found = map(floating, slices(batches, "text"))
         while some := list(islice(found, SLICES_PER_COMBINE)):
             digests, *fields = map(np.concatenate, zip(*some, strict=True))
             ids, versions, starts, _ = (values.astype(np.uint64) for values in fields)
-            names, once = np.unique(combine(combine(ids, versions), starts), return_index=True)
-            digests, paragraphs = digests[once], Stretches(*fields).take(once)
+            _, once = np.unique(combine(combine(ids, versions), starts), return_index=True)
+            digests, paragraphs = digests[once].view(np.int64), Stretches(*fields).take(once)
             settled, order = paragraphs.repeats(digests), paragraphs.order()
-            buckets = np.where(settled, names, digests).view(np.int64)
-            yield [values[order] for values in (buckets, *paragraphs[:3], settled)]
-
-    rows = map_batches(texts, work, "bucket long, id long, version int, start int, settled boolean")
-    bucket = Window.partitionBy("bucket").orderBy(*DOCUMENT, "start").rowsBetween(Window.unboundedPreceding, 0)
-    earliest = {name: F.first(name).over(bucket) for name in (*DOCUMENT, "start")}
+            has_twin = pc.is_in(digests, pa.array(digests[settled])).to_numpy(zero_copy_only=False)
+            verdicts = pa.array(settled[order], mask=~has_twin[order])
+            yield [*(values[order] for values in (digests, *paragraphs[:3])), verdicts]
+
+    # ``settled`` is null for a paragraph that nothing repeats within its task.
+    rows = map_batches(texts, work, "digest long, id long, version int, start int, settled boolean")
+    rows = rows.withColumn("salt", F.when(F.col("settled"), F.hash(*DOCUMENT, "start")))
+    bucket = Window.partitionBy("digest", "salt").orderBy(*DOCUMENT, "start")
+    so_far = bucket.rowsBetween(Window.unboundedPreceding, 0)
+    earliest = {name: F.first(name).over(so_far) for name in (*DOCUMENT, "start")}
     first = F.struct(*(earliest[name].alias(name) for name in DOCUMENT), (earliest["start"] + width).alias("end"))
-    repeats = rows.withColumn("first", first).where(F.col("settled") | follows(F.col("first")))
-    return repeats.withColumn("end", F.col("start") + width).select(*PLACE)
-
-
-def _floating(batch: pa.RecordBatch, width: int, passage_words: int) -> list[np.ndarray]:
-    """Digests and places of the floating paragraphs: one inside any passage, and one from each end of each line."""
-    words = split_words(batch["text"], fold_case=True)
-    wanted = np.zeros(len(words.hashes) + 1, bool)
-    wanted[minimisers(words.hashes, words.window_starts(passage_words), passage_words, width)] = True
-    wanted[words.line_bounds] = wanted[np.maximum(words.line_bounds - width, 0)] = True
-    starts = words.window_starts(width)
-    starts = starts[wanted[starts]]
-    return [window_hashes(words.hashes, width)[starts], *stretches_at(batch, words, starts, width)]
+    return (
+        rows.withColumns({"first": first, "next": F.lead("id").over(bucket)})
+        .withColumn("is_repeat", F.col("settled").eqNullSafe(True) | follows(F.col("first")))
+        .where("is_repeat OR settled IS NOT NULL OR next IS NOT NULL")
+        .select("digest", *DOCUMENT, "start", (F.col("start") + width).alias("end"), "is_repeat")
+    )

@@ -65,24 +65,28 @@ def follows(first: Column) -> Column:
     return (F.col("id") != first.id) | (F.col("version") != first.version) | (F.col("start") >= first.end)
 
 
+def merge_stretches(stretches: DataFrame, *aggregates: Column) -> DataFrame:
+    """Join the stretches of a document that overlap or touch, and add ``aggregates`` over those that were joined."""
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.distinct()
+        .withColumn("apart", F.col("start") > reached)
+        .withColumn("run", F.count_if("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*DOCUMENT, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
+        .drop("run")
+    )
+
+
 def cut_out(rows: DataFrame, stretches: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with the stretches removed from ``text``, plus ``n_removed_words`` and ``removed``.
 
     ``removed`` lists the cuts as code points of the original text, end excluded. Of the white space on the two sides
     of a cut, the one with more line breaks stays.
     """
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    cuts = (
-        stretches.select(*PLACE)
-        .distinct()
-        .withColumn("apart", F.col("start") > reached)
-        .withColumn("cut", F.count_if("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*DOCUMENT, "cut")
-        .agg(F.array(F.min("start"), F.max("end")).alias("words"))
-        .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_list("words")).alias("cuts"))
-    )
+    in_order = F.sort_array(F.collect_list(F.array("start", "end")))
+    cuts = merge_stretches(stretches.select(*PLACE)).groupBy(*DOCUMENT).agg(in_order.alias("cuts"))
     marked = attach_lists(without_input(rows, docs, text), store(cuts, "cuts"), "cuts")
     added = "text string, n_removed_words long, removed array<struct<start: long, end: long>>"
     result = add_columns(marked, [F.col("text"), F.col("cuts")], _cut_all, added)

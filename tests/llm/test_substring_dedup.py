@@ -84,8 +84,19 @@ def test_a_passage_is_caught_inside_a_line_and_across_short_lines(frame, many_sm
     left = words_left(remove_repeated_paragraphs(frame(DOCS, docs)))
     assert left[0] == words_of(docs[0][1])
     for key, text in docs[1:]:
-        assert len(left[key]) <= len(words_of(text)) - 40
-        assert set(words_of(text)) - set(left[key]) <= set(passage)
+        assert left[key] == words_of(text)[: 60 + key] + words_of(text)[110 + key :]
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_passages_are_cut_to_their_very_ends_however_the_rows_are_dealt(frame, partitions):
+    writer = Writer(10)
+    passages = [writer.text(length) for length in range(50, 90)]
+    margins = (0, 1, 4, 9, 10, 11, 120)
+    # One side is always long, so that no two lines are near copies as a whole.
+    sides = [writer.random.sample([writer.text(margins[n % 7]), writer.text(150)], 2) for n in range(160)]
+    docs = [(n, f"{before} {passages[n % 40]} {after}") for n, (before, after) in enumerate(sides)]
+    result = remove_repeated_paragraphs(frame(DOCS, docs).repartition(partitions))
+    assert words_left(result) == by_listing_all_windows(docs)
 
 
 def test_bands_reach_the_recall_within_the_sketch():
