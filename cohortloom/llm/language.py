@@ -44,11 +44,11 @@ def learn_dictionaries(
     usable = rows.where(F.col("language").isNotNull() & F.col("text").rlike(LETTER))
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     cut = usable.select("language", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"))
-    # Only excerpts whose lot is low enough to have a chance are shuffled, however large a language is.
+    # Only excerpts whose lot is low enough to have a chance are shuffled, however large a language is. Copies draw the
+    # same lot, so the odds go by the number of different excerpts.
     lot = F.xxhash64("excerpt") / 2.0**64 + 0.5
-    sizes = F.broadcast(rows.dropna(subset="language").groupBy("language").count().limit(MAX_EXCERPTS + 1))
-    likely = cut.join(sizes, "language").where(lot * F.col("count") < OVERDRAW * excerpts)
-    drawn = likely.distinct()
+    sizes = cut.groupBy("language").agg(F.approx_count_distinct("excerpt").alias("count")).limit(MAX_EXCERPTS + 1)
+    drawn = cut.join(F.broadcast(sizes), "language").where(lot * F.col("count") < OVERDRAW * excerpts).distinct()
     rank = F.row_number().over(Window.partitionBy("language").orderBy(lot, "excerpt"))
     sample = drawn.withColumn("rank", rank).where(F.col("rank") <= excerpts).limit(MAX_EXCERPTS + 1).collect()
     if len(sample) > MAX_EXCERPTS:
@@ -71,7 +71,8 @@ def identify_language(
     ``language`` is ``closest``, or ``und`` where the score is below ``min_score``.
 
     A text that is null or has no letter is ``und`` in both with score 0, as is every text if there is no dictionary.
-    With a single dictionary the score is 1. Rows are judged independently, so repeated rows repeat.
+    With a single dictionary the score is 1. Rows are judged independently, so repeated rows repeat and no rows give
+    none. Results replace columns of the same name, and all other columns pass through.
     """
     sources, judge = [text_of(text), text_of(text).rlike(LETTER)], _Judge(dict(dictionaries), min_score)
     return add_columns(docs, sources, judge.judge_all, "closest string, score double, language string")

@@ -3,7 +3,7 @@ import zlib
 from cohortloom.llm import jobs
 from cohortloom.llm.language import identify_language, learn_dictionaries
 from tests.helpers import assert_rows, data_folder
-from tests.llm.corpus import DOCS, ODD_TEXTS, sample
+from tests.llm.corpus import DOCS, ODD_TEXTS, Writer, sample
 
 LABELLED = "lang string, text string"
 ENGLISH = "the weather is fine today and we are going to walk through the woods with the children"
@@ -47,3 +47,12 @@ def test_the_sample_is_bounded_and_ignores_order_copies_and_unusable_rows(frame)
     first, second = (learn_dictionaries(frame(LABELLED, some), excerpts=5, excerpt_chars=40) for some in (rows, noisy))
     assert first == second and list(first) == ["en", "de"]
     assert len(first["en"]) <= 5 * 41 + 1 and len(first["de"]) == 42
+
+
+def test_a_flood_of_copies_or_of_blanks_takes_nothing_from_a_dictionary(spark, frame):
+    writer = Writer(3)
+    varied = frame("text string, lang string", [(writer.text(20), lang) for lang in ("xx", "yy") for _ in range(30)])
+    copies = spark.range(50_000).selectExpr("'same again' AS text", "'xx' AS lang")
+    blanks = spark.range(50_000).selectExpr("'' AS text", "'yy' AS lang")
+    expected = learn_dictionaries(varied.union(copies.limit(1)), excerpts=20)
+    assert learn_dictionaries(varied.union(copies).union(blanks), excerpts=20) == expected
