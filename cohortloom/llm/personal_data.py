@@ -52,7 +52,8 @@ def find_personal_data(
 
     The kinds are ``email``, ``ip``, ``card`` and ``phone``, found by form alone, and ``identifier`` for what patterns
     discover. A null or empty text has no spans. Repeated rows get equal spans and add no support to a pattern. A row
-    with a null key is searched by form only. No documents give no rows.
+    with a null key is searched like any other. No documents give no rows. A column called ``spans`` is replaced, and
+    all others pass through.
     """
     return restore(_with_spans(document_rows(docs, key, text), bootstrap), docs, {"spans": F.col("spans")})
 
@@ -66,6 +67,7 @@ def redact_personal_data(
 
 
 def _with_spans(rows: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    rows = rows.withColumn("id", F.coalesce("id", F.xxhash64("text")))
     mentions = store(_mentions(rows), "mentions")
     graph = store(_graph(rows, mentions, bootstrap), "pattern-graph")
     found = (

@@ -87,6 +87,13 @@ def test_repeated_rows_add_no_support(frame):
     assert discovered(find_personal_data(frame(DOCS, docs))) == set()
 
 
+def test_discoveries_are_masked_in_rows_without_a_key(frame):
+    seeds = [(n, f"write to user{n}@example.org") for n in range(20)]
+    masked = {"write to box_1234": "write to [IDENTIFIER]", "or write to box_567 now": "or write to [IDENTIFIER] now"}
+    result = redact_personal_data(frame(DOCS, [*seeds, (None, None), *((None, text) for text in masked)]))
+    assert_rows(result.where("doc_id IS NULL").select("text"), zip([None, *masked.values()]))
+
+
 def test_redaction_merges_overlaps_and_leaves_other_text_as_it_is(frame):
     masked = {
         "😀 a@example.org﻿é 10.0.0.1": "😀 [EMAIL]﻿é [IP]",
