@@ -20,7 +20,7 @@ from cohortloom.functions.names import column
 from cohortloom.llm.batches import Batches, Columns, arrays, map_batches, map_groups, run_bounds, slices
 from cohortloom.llm.bin_packing import best_fit_decreasing, lower_bound
 from cohortloom.llm.bpe import ENCODING_BYTES, ID_TYPE, TextEncoder
-from cohortloom.llm.tables import restore, set_aside, store
+from cohortloom.llm.tables import broadcast_if_few, restore, set_aside, store
 
 PLACEMENT = "serial long, length long, sequence_id long, offset long, full boolean, certified boolean"
 
@@ -64,16 +64,17 @@ def pack_pieces(
 
     Every row is placed once, repeated rows included. Equal lengths go in the order read, so sequence numbers depend
     on the input's partitioning. A null length counts as 0, one outside 0 to ``capacity`` is an error, and no pieces
-    give no rows.
+    give no rows. Results replace columns of the same name, and all other columns pass through.
     """
     size = F.coalesce(column(length).cast("long"), F.lit(0))
     # The serial numbers are stored before anything depends on them, so a rerun task cannot change them.
     rows = store(set_aside(pieces, serial=F.monotonically_increasing_id(), length=size), "pieces")
-    n_pieces, misfits = rows.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
+    n_rows, misfits = rows.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
     if misfits:
         raise SpecError(f"{misfits} pieces have a length outside 0 to {capacity}")
 
-    pool, n_sequences, settled = rows.select("serial", "length", F.col("serial").alias("sequence_id")), n_pieces, []
+    pool, settled = rows.select("serial", "length", F.col("serial").alias("sequence_id")), []
+    n_pieces = n_sequences = n_rows
     movable, leads = ~F.col("certified") & ~F.col("full"), F.col("serial") == F.col("sequence_id")
     for turn in range(exchanges + 1):
         partition = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(max(1, math.ceil(n_pieces / partition_size))))
@@ -88,7 +89,7 @@ def pack_pieces(
 
     placements = reduce(DataFrame.unionByName, settled, pool).drop("length")
     results = {name: F.col(name) for name in ("sequence_id", "offset", "certified")}
-    return restore(rows.join(placements, "serial"), pieces, results)
+    return restore(rows.join(broadcast_if_few(placements, n_rows), "serial"), pieces, results)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each stage takes the documents that the one before it kept, and its result is stored before the next begins. All but
 the last return the columns they were given, with ``n_chars`` kept true to the text. Documents with a null or blank
-text go in the first stage and repeated rows in the second. Other nulls and extra columns pass through, and no
-documents give no sequences.
+text go in the first stage and repeated rows in the second. Other nulls and extra columns pass through, whatever they are
+called. Every stage reads texts whole, however long, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from cohortloom import build_session, write_parquet
 from cohortloom.functions.names import find
-from cohortloom.llm.jobs import packing_manifest, read_table
+from cohortloom.llm.bpe import default_tokenizer
+from cohortloom.llm.jobs import read_table
 from cohortloom.llm.near_duplicates import drop_near_duplicates
+from cohortloom.llm.packing import cut_pieces, pack_pieces
 from cohortloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from cohortloom.llm.personal_data import redact_personal_data
 from cohortloom.llm.quality import apply_quality_rules, learn_quality_rules
@@ -24,29 +26,45 @@ from cohortloom.llm.tables import restore, set_aside, store, without_input
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the fixed rules reject, or those learned from the folder's ``labels``."""
+    """Drop what the fixed rules reject, or those learned from the folder's ``labels``.
+
+    Null and blank texts go. Each row is judged on its whole text alone, also if it is repeated or has no key.
+    """
     rules = learn_quality_rules(docs, read_table(spark, sf_dir, "labels"))
     return _as_documents(apply_quality_rules(_opened(docs), rules).where("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies.
+
+    A tie with the threshold links, and a repeated row stays once. Rows without a key or without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_paragraphs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out paragraphs that occurred earlier, and drop the documents of which that leaves nothing."""
+    """Cut out paragraphs that occurred earlier, and drop the documents of which that leaves nothing.
+
+    Null, blank and short texts and rows without a key stay as they are. Repeated rows do not cut each other.
+    """
     return _as_documents(remove_repeated_paragraphs(_opened(docs)).where("n_removed_words = 0 OR text != ''"), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks that name its kind."""
+    """Replace personal data by marks that name its kind.
+
+    Every row stays. Null and blank texts are unchanged; repeated rows and rows without a key are masked like others.
+    """
     return _as_documents(redact_personal_data(_opened(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give each piece of each document its place in a sequence."""
-    return packing_manifest(docs)
+    """Tokenize, and return each piece of each document with its ``ids``, their checksum and its place in a sequence.
+
+    ``assemble_sequences`` turns the result into one row per sequence. A null or blank text is one piece with just the
+    end token, and a long one is several. Null keys and repeated rows are packed too. Other columns are left behind.
+    """
+    return pack_pieces(cut_pieces(docs, default_tokenizer())).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -1,7 +1,12 @@
 """The corpus here, its address included, is made up for the test."""
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from cohortloom.llm.bpe import ID_TYPE, default_tokenizer
 from cohortloom.llm.jobs import packing_manifest, read_table
+from cohortloom.llm.packing import assemble_sequences
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_TEXTS, Writer
 
@@ -32,3 +37,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, frame, tmp_path):
     assert_rows(masked, [(key, text, None, "web", len(text)) for key, text in final.items()])
     pieces = ["doc_id", "piece", "ids_crc32"]
     assert_rows(packed.select(*pieces), packing_manifest(masked).select(*pieces).collect())
+
+    piece = packed.where("doc_id = 92").first()
+    sequence = assemble_sequences(packed).where(f"sequence_id = {piece.sequence_id}").first()
+    expected = Tokenizer.from_file(default_tokenizer()).encode(final[92], add_special_tokens=False).ids + [1]
+    assert np.frombuffer(sequence.ids, ID_TYPE)[piece.offset : piece.offset + piece.length].tolist() == expected
