@@ -40,6 +40,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
 
     ``tokenizer`` is a ``tokenizers`` JSON file of a byte-level BPE with word ends; executors need no copy of it.
     A null or blank text has no ids. Rows are encoded independently, so repeated rows repeat and no rows give none.
+    A column called ``ids`` is replaced, and all others pass through.
     """
     encoder, body = TextEncoder(tokenizer), column(text).cast("string")
     return add_columns(docs, [body], lambda texts: [encoder.encode(texts)], "ids binary", ENCODING_BYTES)

@@ -47,6 +47,7 @@ def find_similar_embeddings(
 
     A row links with nothing if its key, group or vector is null, or the vector is empty, zero, or has a null or
     non-finite component or norm. Repeated rows each count as a vector, and link with each other. No rows give none.
+    Results replace columns of the same name, and all other columns pass through.
     """
     if not 0 < threshold < 1:
         raise SpecError("The cosine threshold must lie between 0 and 1")

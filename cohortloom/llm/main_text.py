@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: str = "html") -
 
     Character references are decoded, and white space within a block, a ``br`` included, becomes one space. A page
     that is null, empty or without an article gives the empty text. Pages are read independently, without a shuffle, so
-    repeated rows repeat and no pages give no rows.
+    repeated rows repeat and no pages give no rows. A column called ``text`` is replaced, and all others pass through.
     """
 
     def extract(source: str | None) -> str:

@@ -31,7 +31,8 @@ def find_near_duplicates(
     a shingle is one shingle. Every link is confirmed on the full sets, and a tie with the threshold links.
 
     A null or blank text has an empty set and links with nothing. A row with a null key takes no part: it is kept, with
-    null for the rest. Repeated rows get equal results, and no documents give no rows.
+    null for the rest. Repeated rows get equal results, and no documents give no rows. Results replace columns of the
+    same name, and all other columns pass through.
     """
     rows = document_rows(docs, key, text)
     component = F.coalesce("component", "id")

@@ -60,7 +60,8 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "tex
     five-word windows that occur more than once). Two fixed rules come first and set ``base_failed``: fewer than ten
     words, or over a fifth of them repeated.
 
-    A null or blank text has all counts 0 and fails. Rows are judged independently, so repeated rows repeat.
+    A null or blank text has all counts 0 and fails. Rows are judged independently, so repeated rows repeat and no rows
+    give none. A tie with a fixed limit passes. Results replace their namesakes, and all other columns pass through.
     """
     rows = _with_counts(set_aside(docs, text=column(text).cast("string")))
     reason = F.coalesce(_fixed_rule(), first_match(rules, _statistics()))

@@ -57,7 +57,8 @@ def remove_repeated_passages(
     aggregation. Neither number changes the result.
 
     Every row comes back. Null and short texts and rows with a null key are unchanged. Repeated rows are one document:
-    they get equal results and do not cut each other.
+    they get equal results and do not cut each other. Texts of any length are read whole, and no documents give no rows.
+    Results replace columns of the same name, and all other columns pass through.
     """
     if not 0 < key_words < min_words:
         raise SpecError("A suffix's key must have at least one word, and fewer than a passage")
