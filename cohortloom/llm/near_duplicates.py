@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortloom.errors import SpecError
 from cohortloom.llm.batches import Batches, Columns, arrays, map_batches, slices
 from cohortloom.llm.set_join import SKETCH, Similarity, similarity_classes, sketch, survival
-from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, restore, store
+from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, only_wanted, restore, store
 from cohortloom.llm.words import mix, shingle_sets, split_words
 
 MAX_TREES = 64
@@ -84,8 +84,7 @@ def _memberships(rows: DataFrame, similarity: Similarity) -> DataFrame:
     sets = store(sketches.groupBy("digest", "seal").agg(first).select("digest", "seal", "first.*"), "sets")
 
     def with_texts(wanted: DataFrame) -> DataFrame:
-        needed = texts.join(broadcast_if_few(wanted.select("id"), wanted.count()), "id", "left_semi")
-        return wanted.join(needed.distinct(), DOCUMENT)
+        return wanted.join(only_wanted(texts, wanted).distinct(), DOCUMENT)
 
     classes = sets.join(similarity_classes(sets, with_texts, similarity), "id", "left")
     return (

@@ -22,7 +22,7 @@ from cohortloom.llm.batches import Batches, Columns, map_batches, slices
 from cohortloom.llm.expressions import WORD
 from cohortloom.llm.passages import PLACE, STRETCH, Stretches, cut_out, follows, merge_stretches, stretches_at
 from cohortloom.llm.set_join import SKETCH, Similarity, similarity_classes, sketch, survival
-from cohortloom.llm.tables import DOCUMENT, attach_lists, broadcast_if_few, document_rows, splittable, store
+from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, only_wanted, splittable, store
 from cohortloom.llm.words import Words, combine, minimisers, shingle_sets, split_words, window_hashes
 
 PARAGRAPH_SIMILARITY = Similarity(recall=0.999, tokens=64)
@@ -132,7 +132,7 @@ def _repeated_floating(texts: DataFrame, width: int, passage_words: int) -> Data
     originals = shared.where("NOT is_repeat").join(ends.select("digest", "shift").distinct(), "digest")
     spots = ends.union(originals.select(*ends.columns)).groupBy(*DOCUMENT)
     spots = store(spots.agg(F.collect_set(F.col("start") + F.col("shift")).alias("spots")), "spots")
-    beyond = _collisions(attach_lists(texts, spots, "spots").where("spots IS NOT NULL"), dense, width)
+    beyond = _collisions(only_wanted(texts, spots).join(spots, DOCUMENT), dense, width)
     return runs.select(*PLACE).union(beyond.where("is_repeat").select(*PLACE))
 
 

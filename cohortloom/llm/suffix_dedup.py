@@ -30,7 +30,7 @@ from cohortloom.llm.batches import (
     to_matrix,
 )
 from cohortloom.llm.passages import PLACE, STRETCH, Stretches, cut_out, follows, stretches_at
-from cohortloom.llm.tables import DOCUMENT, broadcast_if_few, document_rows, splittable, store
+from cohortloom.llm.tables import DOCUMENT, document_rows, only_wanted, splittable, store
 from cohortloom.llm.words import combine, minimisers, split_words, window_hashes
 from cohortloom.operators.joins import stack
 
@@ -72,7 +72,7 @@ def remove_repeated_passages(
     run = F.xxhash64("key", F.pmod(F.hash(*PLACE), runs))
     entry = F.struct("start", "key", "nearest", "farthest", run.alias("run"), (runs > 1).alias("crowded"))
     wanted = store(suffixes.join(shared, "key").groupBy(*DOCUMENT).agg(F.collect_set(entry).alias("wanted")), "wanted")
-    needed = texts.join(broadcast_if_few(wanted.select("id"), wanted.count()), "id", "left_semi").distinct()
+    needed = only_wanted(texts, wanted).distinct()
     contexts = map_batches(needed.join(wanted, DOCUMENT), partial(_contexts, key_words, min_words - key_words), CONTEXT)
     compared = store(map_groups(contexts, "run", _compare_neighbours, f"window long, {STRETCH}", ["after"]), "matches")
 

@@ -67,6 +67,11 @@ def broadcast_if_few(side: DataFrame, n_values: int) -> DataFrame:
     return F.broadcast(side) if n_values <= MAX_BROADCAST_ROWS else side
 
 
+def only_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose id a stored table names, so that a join with that table shuffles no others."""
+    return texts.join(broadcast_if_few(wanted.select("id"), wanted.count()), "id", "left_semi")
+
+
 def attach_lists(rows: DataFrame, lists: DataFrame, name: str) -> DataFrame:
     """Left-join a stored table that has one array, ``name``, for some of the documents."""
     n_values = lists.agg(F.sum(F.size(name))).first()[0] or 0
