@@ -2,8 +2,9 @@
 
 The method is a multi-block principal component analysis. Every kind of record is a block of features, the blocks
 are scaled to equal weight so that hundreds of lab tests do not drown out sex and age, and the directions in which
-entities differ most become the axes. They are found by subspace iteration on sparse (entity, feature, level) rows, as
-joins and sums. The features stay a table like any other, so there can be any number of them.
+entities differ most become the axes. They are found by subspace iteration on sparse (entity, feature, level) rows,
+which are brought together by entity once and then only read. The features stay a table like any other, so there can be
+any number of them.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cohortloom.functions.missing import clamp, finite, value_of
+from cohortloom.models.sparse import MAX_BROADCAST_FEATURES, SparseMatrix
 from cohortloom.operators.joins import stack
-from cohortloom.operators.neighbours import as_lists, as_matrix
+from cohortloom.operators.neighbours import as_lists, as_matrix, gathered
 from cohortloom.runtime import materialize
 
 # Measurements count for at most this many deviations from the median, which tames placeholders and typing errors.
@@ -34,6 +36,7 @@ MIXED_DIMENSIONS = 2
 MIXED_WEIGHT = 0.1
 # Sums differ in their last digits with the order of the rows. Rounding keeps that from deciding between equal matches.
 DECIMALS = 6
+FACTS_AT_ONCE = 500_000
 
 
 def occurrences(df: DataFrame, key: str, feature: Column, at: str | None = None) -> DataFrame:
@@ -57,24 +60,23 @@ def learn_embedding(
     """Each entity's key with its ``embedding``, from blocks made by :func:`occurrences` and :func:`measurements`.
 
     Every feature counts, by how often and how lately the entity had it and by its typical value. All that leaves the
-    cluster is a weight per block and a few matrices of axes by axes. The result does not depend on the partitioning.
+    cluster is a weight per block, a few matrices of axes by axes, and the axes of a bounded number of features. The
+    result does not depend on the partitioning.
     """
     known = entities.select(value_of(entities, key).alias("entity"))
-    levels = _levels(materialize(_cells(blocks).join(known, "entity", "left_semi"), "entity-cells"), known.count())
+    cells = _stored_by_entity(_cells(blocks), known, "entity-cells")
+    levels, features = _levels(_with_scales(cells, known), known.count())
+    matrix = SparseMatrix(levels, features)
     learned = dimensions - MIXED_DIMENSIONS
     width = learned + SPARE_AXES
 
-    def summed(rows: DataFrame, by: str, weights: Sequence[Column]) -> DataFrame:
-        return rows.groupBy(by).agg(F.array(*[F.sum(F.col("level") * weight) for weight in weights]).alias("vector"))
-
-    carried = [F.col("vector")[axis] for axis in range(width)]
     drawn = [F.hash("feature", F.lit(axis)) / 2**31 for axis in range(width + MIXED_DIMENSIONS)]
-    rows, weights = levels, drawn[:width]
+    axes = features.select("feature", F.array(*drawn[:width]).alias("vector"))
     for _ in range(iterations):
-        scores = summed(rows, "entity", weights)
-        axes = materialize(summed(levels.join(scores, "entity"), "feature", carried), "feature-axes")
-        rows, weights = levels.join(_transformed(axes, _orthonormalizer(_moments(axes, width))), "feature"), carried
-    scores = known.join(summed(rows, "entity", [*weights, *drawn[width:]]), "entity", "left")
+        axes = materialize(matrix.next_axes(axes, width), "feature-axes")
+        axes = _transformed(axes, _orthonormalizer(_moments(axes, width)))
+    axes = axes.withColumn("vector", F.concat("vector", F.array(*drawn[width:])))
+    scores = known.join(matrix.scores(axes, len(drawn)), "entity", "left")
     scores = materialize(scores.withColumn("vector", F.coalesce("vector", F.lit([0.0] * len(drawn)))), "entity-scores")
 
     vectors = _transformed(scores, _projection(_moments(scores, len(drawn)), learned), DECIMALS)
@@ -82,37 +84,70 @@ def learn_embedding(
 
 
 def _cells(blocks: Sequence[DataFrame]) -> DataFrame:
-    """One row per entity and feature; a measurement's value is its mean without the lowest and the highest."""
+    """One row per entity and feature; a measurement's value is its mean without the lowest and the highest.
+
+    The one shuffle is by entity alone, so that it also serves to store the cells. Facts are summed up ahead of it,
+    which keeps an entity with a large share of them from flooding a task.
+    """
     facts = stack(block.withColumn("block", F.lit(number)) for number, block in enumerate(blocks))
-    trimmed = F.try_divide(F.sum("value") - F.min("value") - F.max("value"), F.count("value") - 2)
-    typical = F.when(F.count("value") > 2, trimmed).otherwise(F.avg("value"))
     present = facts.where("entity IS NOT NULL AND feature IS NOT NULL")
-    return present.groupBy("entity", "block", F.xxhash64("block", "feature").alias("feature")).agg(
-        typical.alias("value"), F.count("*").alias("times"), F.max("at").alias("latest")
-    )
+    hashed, cell = present.withColumn("feature", F.xxhash64("block", "feature")), ["entity", "block", "feature"]
+    summaries = [*(("value", name) for name in ("sum", "min", "max", "count")), ([], "count_all"), ("at", "max")]
+    summed = "value_sum double, value_min double, value_max double, value_count long, count_all long, at_max int"
+    schema = StructType([*hashed.select(cell).schema, *StructType.fromDDL(summed)])
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in gathered(batches, FACTS_AT_ONCE):
+            parts = pa.table(batch).group_by(cell, use_threads=False).aggregate(summaries)
+            # Equal keys side by side compress well in the shuffle.
+            yield from parts.select(schema.names).sort_by("entity").to_batches()
+
+    total, values = F.sum("value_sum"), F.sum("value_count")
+    trimmed = F.try_divide(total - F.min("value_min") - F.max("value_max"), values - 2)
+    typical = F.when(values > 2, trimmed).otherwise(F.try_divide(total, values))
+    grouped = hashed.mapInArrow(sum_up, schema).repartition("entity").groupBy(cell)
+    return grouped.agg(typical.alias("value"), F.sum("count_all").alias("times"), F.max("at_max").alias("latest"))
 
 
-def _levels(cells: DataFrame, n_entities: int) -> DataFrame:
-    """The sparse matrix as ``entity``, ``feature`` and ``level``: for each cell, its intensity and its deviation."""
+def _stored_by_entity(cells: DataFrame, known: DataFrame, label: str) -> DataFrame:
+    """Materialize the known entities' cells. Each entity's are stored as one row, so they are always read together."""
+    packed = cells.groupBy("entity").agg(F.collect_list(F.struct(*cells.drop("entity").columns)).alias("cells"))
+    return materialize(packed.join(known, "entity", "left_semi"), label).select("entity", F.inline("cells"))
+
+
+def _with_scales(cells: DataFrame, known: DataFrame) -> DataFrame:
+    """The cells with their feature's ``median`` and ``spread``, and each entity's still together."""
+    scales = materialize(_value_scales(cells), "feature-scales")
+    if scales.count() <= MAX_BROADCAST_FEATURES:
+        return cells.join(F.broadcast(scales), "feature", "left")
+    return _stored_by_entity(cells.join(scales, "feature", "left"), known, "scaled-cells")
+
+
+def _levels(cells: DataFrame, n_entities: int) -> tuple[DataFrame, DataFrame]:
+    """The sparse matrix as ``entity``, ``feature`` and ``level``: for each cell, its intensity and its deviation.
+
+    With it comes each of its features, with the number of ``entities`` that have it.
+    """
     latest = cells.agg(F.max("latest")).first()[0] or 0
     recency = F.pow(0.5, (latest - F.col("latest")) / RECENCY_HALF_LIFE_DAYS)
     # An undated quantity, such as a birth year, is a property and not something that happens.
     is_event = F.col("value").isNull() | F.col("latest").isNotNull()
     intensity = F.when(is_event, F.log2(1 + F.col("times")) * (1 + F.zeroifnull(recency)))
     deviation = clamp(F.try_divide(F.col("value") - F.col("median"), "spread"), -MAX_DEVIATION, MAX_DEVIATION)
-    aspects = cells.join(_value_scales(cells), "feature", "left").select(
+    aspects = cells.select(
         "entity", "block", "feature", F.posexplode(F.array(intensity, deviation)).alias("aspect", "level")
     )
     names = {"part": 2 * F.col("block") + F.col("aspect"), "feature": F.xxhash64("feature", "aspect")}
-    levels = materialize(aspects.where("level IS NOT NULL").withColumns(names).drop("block", "aspect"), "entity-levels")
-    weights = F.lit(_part_weights(levels, max(n_entities, 1)).tolist())
-    return levels.select("entity", "feature", (F.col("level") * weights[F.col("part")]).alias("level"))
+    levels, size = aspects.where("level IS NOT NULL").withColumns(names), max(n_entities, 1)
+    variance = F.sum(F.col("level") ** 2) / size - (F.sum("level") / size) ** 2
+    features = levels.groupBy("part", "feature").agg(variance.alias("variance"), F.count("*").alias("entities"))
+    features = materialize(features, "features")
+    weights = F.lit(_part_weights(features).tolist())
+    return levels.select("entity", "feature", (F.col("level") * weights[F.col("part")]).alias("level")), features
 
 
-def _part_weights(levels: DataFrame, n_entities: int) -> np.ndarray:
+def _part_weights(features: DataFrame) -> np.ndarray:
     """Factors that give all blocks equal weight. A block's intensities and its deviations share it equally."""
-    variance = F.sum(F.col("level") ** 2) / n_entities - (F.sum("level") / n_entities) ** 2
-    features = levels.groupBy("part", "feature").agg(variance.alias("variance"))
     found = dict(features.groupBy("part").agg(F.sqrt(F.sum(F.col("variance") ** 2))).collect())
     sizes = np.zeros((max(found, default=0) // 2 + 1, 2))
     sizes.flat[list(found)] = list(found.values())

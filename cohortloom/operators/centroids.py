@@ -31,10 +31,26 @@ class CentroidCells:
             sums = np.column_stack([np.bincount(labels, axis) for axis in points.T])
             self._centroids = sums[sizes > 0] / sizes[sizes > 0, None]
             labels = self._nearest(points)
-        self._shares = np.maximum(np.bincount(labels, minlength=len(self._centroids)) // (2 * cell_size), 1)
+        attracted = np.bincount(labels, minlength=len(self._centroids))
+        self._shares = np.maximum(attracted // (2 * cell_size), 1)
         self._owners = np.repeat(np.arange(len(self._shares)), self._shares)
+        self._sizes = (np.maximum(attracted, 1) / self._shares)[self._owners]
         self.count = len(self._owners)
 
+    def regions(self, count: int) -> np.ndarray:
+        """For each cell, one of up to ``count`` regions: cells that lie together, with about equally many points."""
+        centres, regions = self._centroids[self._owners], np.zeros(self.count, np.int64)
+        pending = [(np.arange(self.count), 0, count)]
+        while pending:
+            cells, first, wanted = pending.pop()
+            regions[cells] = first
+            if min(wanted, len(cells)) > 1:
+                cells, half = cells[np.argsort(centres[cells, centres[cells].var(axis=0).argmax()])], wanted // 2
+                shares = self._sizes[cells].cumsum() / self._sizes[cells].sum()
+                cut = np.abs(shares[:-1] - half / wanted).argmin() + 1
+                pending += [(cells[:cut], first, half), (cells[cut:], first + half, wanted - half)]
+        return np.unique(regions, return_inverse=True)[1]
+
     def locate(self, points: np.ndarray, salts: np.ndarray) -> np.ndarray:
         """The cell that each point belongs to."""
         nearest = self._nearest(points)

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.missing import type_of, value_of
@@ -27,6 +27,9 @@ MIN_ROWS_PER_CELL = 256
 MAX_CELLS = 1 << 15
 SAMPLED_ROWS_PER_CELL = 32
 ROWS_PER_DEPARTURE = 4096
+# Cells are joined into a region per core, or into more regions where those would be larger than this.
+ROWS_PER_REGION = 500_000
+ROWS_PER_ARRIVAL = 50_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,8 +39,9 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
 
     ``key`` is unique and ``vector`` an array of finite doubles. Centroids fitted to a sample cut space into
     cells. A first pass searches each row's own cell, which bounds how far its neighbours can be. A second pass takes
-    the row to just those other cells that begin within that bound. The cells depend on the rows alone, so neither the
-    cluster nor the partitioning changes the result.
+    the row to just those other cells that begin within that bound. It travels once to each region of adjacent cells,
+    however many of them it visits. The cells depend on the rows alone and the regions only divide the work, so neither
+    the cluster nor the partitioning changes the result.
 
     The result is exact by default. In many dimensions a great many cells are that close, so ``slack`` trades
     precision for work: each neighbour is then at most ``1 + slack`` times as far as the true one of its rank.
@@ -45,34 +49,39 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
     """
     if k < 1 or slack < 0:
         raise SpecError("k must be at least 1 and slack must not be negative")
-    points = df.select(
-        value_of(df, key).alias("id"),
-        value_of(df, vector).cast("array<double>").alias("vector"),
-        F.xxhash64(value_of(df, key)).alias("salt"),
-    )
-    search = _CellSearch(_fit_cells(points), k, slack)
-    id_type = type_of(df, key)
+    salt = F.xxhash64("id")
+    points = df.select(value_of(df, key).alias("id"), value_of(df, vector).cast("array<double>").alias("vector"))
+    salted = points.withColumn("salt", salt)
+    rows, lowest = salted.agg(F.count("*"), F.min("salt")).first()
+    cells = _fit_cells(salted, rows, lowest)
+    regions = cells.regions(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_REGION)))
+    search = _CellSearch(cells, regions, k, slack)
     assigned = StructType(list(points.schema)).add("cell", "long")
-    sent = StructType([*assigned, *StructType.fromDDL("visitor boolean, found array<bigint>, distances array<double>")])
-    paired = StructType().add("id", id_type).add("neighbour_id", id_type).add("distance", "double")
-    # A cell's rows are few bytes but much work, so each cell gets a task of its own whatever their size.
+    route = "region long, visitor boolean, visits array<int>, to_beat double, found array<int>, distances array<double>"
+    sent = StructType([*assigned, *StructType.fromDDL(route)])
+    offered = StructType().add("id", type_of(df, key))
+    offered.add("neighbour_id", ArrayType(type_of(df, key))).add("distance", ArrayType(DoubleType()))
+    # These rows are few bytes but much work, so each cell, and then each region, gets a task whatever their size.
     pairs = (
-        points.mapInArrow(search.assign, assigned)
-        .repartitionById(search.cells.count, F.col("cell").cast("int"))
+        salted.mapInArrow(search.assign, assigned)
+        .repartitionById(cells.count, F.col("cell").cast("int"))
         .sortWithinPartitions("cell")
+        .withColumn("salt", salt)
         .mapInArrow(search.search_homes, sent)
-        .repartitionById(search.cells.count, F.col("cell").cast("int"))
-        .sortWithinPartitions("cell", "visitor")
-        .mapInArrow(search.receive_visitors, paired)
+        .repartitionById(int(regions.max()) + 1, F.col("region").cast("int"))
+        .sortWithinPartitions("region", "visitor", "cell")
+        .withColumn("salt", salt)
+        .mapInArrow(search.receive_visitors, offered)
+        .repartition("id")
+        .select("id", F.inline(F.arrays_zip(*offered.names[1:])))
     )
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     ranked = pairs.select(F.col("id").alias(key), rank.alias("rank"), "neighbour_id", "distance")
     return ranked.where(F.col("rank") <= k)
 
 
-def _fit_cells(points: DataFrame) -> CentroidCells:
-    """Place the centroids from a sample by a hash of the key, whose size ``MAX_CELLS`` bounds."""
-    rows, lowest = points.agg(F.count("*"), F.min("salt")).first()
+def _fit_cells(points: DataFrame, rows: int, lowest: int | None) -> CentroidCells:
+    """Place the centroids from a sample of the salts from the ``lowest`` on, whose size ``MAX_CELLS`` bounds."""
     if not rows:
         return CentroidCells(np.zeros((1, 1)), np.zeros(1, np.int64), 1)
     cells = min(MAX_CELLS, max(1, math.isqrt(rows // MIN_ROWS_PER_CELL), rows // ROWS_PER_CELL))
@@ -84,49 +93,76 @@ def _fit_cells(points: DataFrame) -> CentroidCells:
 
 @dataclass(frozen=True)
 class _CellSearch:
-    """What the tasks do. A task holds the rows of one cell at a time, and streams its visitors past them."""
+    """What the tasks do. A task holds the rows of one cell or region at a time, and streams its visitors past them."""
 
     cells: CentroidCells
+    regions: np.ndarray
     k: int
     slack: float
 
     def assign(self, batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.append_column("cell", self.cells.locate(*_coordinates(batch)))
+            yield batch.append_column("cell", self.cells.locate(*_coordinates(batch))).drop_columns("salt")
 
     def search_homes(self, batches: Batches) -> Batches:
-        """Every row with the neighbours in its own cell, and a copy of it for each cell that it has to visit."""
+        """Every row with the neighbours in its own cell, and a bare copy of it for each other region that it visits."""
         for (home,), parts in _runs(batches, "cell"):
             residents, index = self._settle(parts)
-            (vectors, salts), homes = _coordinates(residents), residents["cell"].to_numpy()
+            vectors, salts = _coordinates(residents)
             everyone = np.arange(len(residents))
             found, distances = index.search(vectors, salts, everyone, np.full(len(residents), np.inf))
             for group in np.array_split(everyone, len(residents) // ROWS_PER_DEPARTURE + 1):
-                radii = distances[group, -1] / (1 + self.slack)
-                leaving, destinations = self.cells.reach(vectors[group], radii, home)
-                rows = np.concatenate([group, group[leaving]])
-                yield pa.record_batch(
-                    {
-                        **{name: residents[name].take(rows) for name in ("id", "vector", "salt")},
-                        "cell": np.concatenate([homes[group], destinations]),
-                        "visitor": np.arange(len(rows)) >= len(group),
-                        "found": as_lists(found[rows]),
-                        "distances": as_lists(distances[rows]),
-                    }
-                )
+                leaving, regions, visits = self._routes(vectors[group], distances[group, -1], home)
+                rows, stays = group[leaving], regions == self.regions[home]
+                route = {
+                    "region": regions,
+                    "visitor": ~stays,
+                    "visits": visits,
+                    "to_beat": distances[rows, -1],
+                    "found": _split(found[rows[stays]].ravel().astype(np.int32), stays * self.k),
+                    "distances": _split(distances[rows[stays]].ravel(), stays * self.k),
+                }
+                own = {name: residents[name].take(rows) for name in residents.column_names if name != "salt"}
+                yield pa.record_batch(own | route)
+
+    def _routes(self, vectors: np.ndarray, to_beat: np.ndarray, home: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Pairs of a row's index and a region, always including its own, and the cells that the row visits there."""
+        leaving, destinations = self.cells.reach(vectors, to_beat / (1 + self.slack), home)
+        trips = leaving * self.cells.count + self.regions[destinations]
+        stays = np.arange(len(vectors)) * self.cells.count + self.regions[home]
+        routes, sizes = np.unique(np.concatenate([stays, trips]), return_counts=True)
+        rows, regions = np.divmod(routes, self.cells.count)
+        visits = destinations[np.argsort(trips, kind="stable")].astype(np.int32)
+        return rows, regions, _split(visits, sizes - (regions == self.regions[home]))
 
     def receive_visitors(self, batches: Batches) -> Batches:
-        """The pairs that a cell's own rows come with, and then those that the cell has for its visitors."""
-        settled = None
-        for (cell, visiting), parts in _runs(batches, "cell", "visitor"):
+        """The neighbours that a region has for its own rows, and then those for its visitors."""
+        settled, hosts = None, {}
+        for (region, visiting), parts in _runs(batches, "region", "visitor"):
             if not visiting:
-                settled, (residents, index) = cell, self._settle(parts)
-                yield _pairs(residents, residents, as_matrix(residents["found"]), as_matrix(residents["distances"]))
-                continue
-            for visitors in parts if cell == settled else ():
-                to_beat = as_matrix(visitors["distances"])[:, -1]
-                found, distances = index.search(*_coordinates(visitors), np.full(len(visitors), -1), to_beat)
-                yield _pairs(visitors, residents, found, distances)
+                settled, hosts = region, {cell: self._settle(rows) for (cell,), rows in _runs(parts, "cell")}
+                parts = [residents for residents, _ in hosts.values()]
+            for askers in gathered(parts, ROWS_PER_ARRIVAL) if region == settled else ():
+                yield self._nearest(askers, pa.concat_batches(list(self._candidates(askers, hosts))))
+
+    def _candidates(self, askers: pa.RecordBatch, hosts: dict[int, tuple[pa.RecordBatch, PointIndex]]) -> Batches:
+        """The pairs that rows bring from their own cell, and those from each cell that they visit."""
+        (vectors, salts), to_beat = _coordinates(askers), askers["to_beat"].to_numpy()
+        callers, visits = askers["visits"].value_parent_indices().to_numpy(), askers["visits"].flatten().to_numpy()
+        for cell, (residents, index) in hosts.items():
+            if len(rows := np.flatnonzero(askers["cell"].to_numpy() == cell)):
+                yield _pairs(rows, residents, *(as_matrix(askers[name].take(rows)) for name in ("found", "distances")))
+            if len(rows := callers[visits == cell]):
+                found, distances = index.search(vectors[rows], salts[rows], np.full(len(rows), -1), to_beat[rows])
+                yield _pairs(rows, residents, found, distances)
+
+    def _nearest(self, askers: pa.RecordBatch, pairs: pa.RecordBatch) -> pa.RecordBatch:
+        """A row for each asker that has any pairs, with lists of its best ``k``."""
+        pairs = pairs.sort_by([(name, "ascending") for name in ("asker", "distance", "neighbour_id")])
+        served, starts, sizes = np.unique(pairs["asker"].to_numpy(), return_index=True, return_counts=True)
+        best = pairs.drop_columns("asker").filter(np.arange(len(pairs)) - np.repeat(starts, sizes) < self.k)
+        lists = {name: _split(best[name], np.minimum(sizes, self.k)) for name in best.column_names}
+        return pa.record_batch({"id": askers["id"].take(served), **lists})
 
     def _settle(self, parts: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, PointIndex]:
         """A cell's rows, in an order that is the same in both passes, and an index over them."""
@@ -146,10 +182,27 @@ def _runs(batches: Batches, *names: str) -> Iterator[tuple[list, Batches]]:
     return groupby(pieces(), lambda piece: [piece[name][0].as_py() for name in names])
 
 
-def _pairs(askers: pa.RecordBatch, hosts: pa.RecordBatch, found: np.ndarray, distances: np.ndarray) -> pa.RecordBatch:
+def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
+    """Cut batches anew to ``size`` rows each; the last may have fewer."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*held, batch[:room]])
+            batch, held, room = batch[room:], [], size
+        held.append(batch)
+        room -= len(batch)
+    if room < size:
+        yield pa.concat_batches(held)
+
+
+def _pairs(askers: np.ndarray, hosts: pa.RecordBatch, found: np.ndarray, distances: np.ndarray) -> pa.RecordBatch:
     rows, places = np.nonzero(np.isfinite(distances))
-    pairs = [askers["id"].take(rows), hosts["id"].take(found[rows, places]), distances[rows, places]]
-    return pa.record_batch(pairs, ["id", "neighbour_id", "distance"])
+    pairs = [askers[rows], hosts["id"].take(found[rows, places]), distances[rows, places]]
+    return pa.record_batch(pairs, ["asker", "neighbour_id", "distance"])
+
+
+def _split(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values)
 
 
 def _coordinates(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

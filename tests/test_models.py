@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cohortloom.errors import ConvergenceError
 from cohortloom.hospital import builds_sql, studies, twins
 from cohortloom.hospital.tables import KEY
-from cohortloom.models import crossfit, embedding, propensity, survival
+from cohortloom.models import crossfit, embedding, propensity, sparse, survival
 from cohortloom.models.clusters import cluster
 from cohortloom.models.newton import minimise
 from cohortloom.operators.neighbours import nearest_neighbours
-from tests.helpers import assert_rows, data_folder, run_sql
+from tests.helpers import assert_rows, data_folder, run_sql, shuffled_rows
 
 MODELS = [
     studies.hazard_ratios,
@@ -172,6 +172,31 @@ def test_the_embedding_recovers_planted_groups(frame):
     assert (matches.id % 3 == matches.neighbour_id % 3).mean() > 0.98
 
 
+def test_the_embedding_shuffles_the_facts_only_once(spark, frame, no_broadcast):
+    words = [(n, f"word{(n * n + word) % 200}") for n in range(1000) for word in range(100)]
+    blocks = [embedding.occurrences(frame("id int, word string", words), "id", F.col("word"))]
+    everyone = frame("id int", [(n,) for n in range(1000)])
+    assert shuffled_rows(spark, lambda: embedding.learn_embedding(everyone, "id", blocks)) < 1.2 * len(words)
+
+
+def test_features_too_many_to_broadcast_give_the_same_embedding(frame, no_broadcast, monkeypatch):
+    rng = np.random.default_rng(10)
+    values = [(n, f"test{code}", rng.normal(n % 3)) for n in range(200) for code in rng.zipf(2, size=8)]
+    blocks = [embedding.measurements(frame("id int, code string, v double", values), "id", "v", "code")]
+    everyone = frame("id int", [(n,) for n in range(201)])
+
+    def vectors():
+        table = embedding.learn_embedding(everyone, "id", blocks, dimensions=5).toPandas()
+        return np.stack(table.sort_values("id").embedding)
+
+    usual = vectors()
+    for module in (embedding, sparse):
+        monkeypatch.setattr(module, "MAX_BROADCAST_FEATURES", 10)
+    monkeypatch.setattr(embedding, "FACTS_AT_ONCE", 7)
+    monkeypatch.setattr(sparse, "LEVELS_AT_ONCE", 3)
+    np.testing.assert_allclose(vectors(), usual, atol=2e-6)
+
+
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_hospital, empty_hospital, model):
     result = model(spark, awkward_hospital)

@@ -9,7 +9,7 @@ from cohortloom.operators.centroids import CentroidCells
 from cohortloom.operators.kdtree import KdTree
 from cohortloom.operators.matching import match_nearest
 from cohortloom.operators.neighbours import nearest_neighbours
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, shuffled_rows
 
 
 def crowded_points(size, dimensions):
@@ -45,6 +45,17 @@ def test_slack_bounds_how_much_farther_a_neighbour_may_be(frame):
     assert (found <= true[:, -1:] + 1e-12).mean() > 0.9
 
 
+def test_a_row_travels_once_per_region_however_many_cells_it_visits(spark, frame, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(20_000, 8))
+    df, found = frame("id long, v array<double>", enumerate(points.tolist())), []
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    moved = shuffled_rows(spark, lambda: found.extend(nearest_neighbours(df, "id", "v", 5).collect()))
+    # Once to its cell, and at most to both regions and back.
+    assert moved <= 5 * len(points)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
+    assert_rows(nearest_neighbours(df, "id", "v", 5), found)
+
+
 def test_no_rows_have_no_neighbours(frame):
     assert nearest_neighbours(frame("id long, v array<double>", []), "id", "v", 3).count() == 0
 
