@@ -24,6 +24,7 @@ from cohortloom.models.embedding import learn_embedding, measurements, occurrenc
 from cohortloom.operators.cleaning import fill_missing
 from cohortloom.operators.joins import look_up, stack
 from cohortloom.operators.neighbours import nearest_neighbours
+from cohortloom.runtime import materialize
 
 AT = "recorded_at"
 
@@ -104,7 +105,10 @@ def twin_mortality(
     outcomes = alive.select(KEY, died.alias("died"))
 
     earlier = {name: records.where(F.col(AT) < start) for name, records in tables.items()}
-    matches = nearest_neighbours(_embed(earlier | {"patients": alive}), KEY, "embedding", twins, slack=slack)
-    theirs = look_up(matches, outcomes.toDF("neighbour_id", "died"), "neighbour_id", "died")
-    shares = theirs.groupBy(KEY).agg(F.count("died").alias("n_twins"), F.avg("died").alias("share_of_twins_died"))
+    tallies = outcomes.groupBy(KEY).agg(F.count("died").alias("known"), F.sum("died").alias("died"))
+    # Outcomes are looked up once per patient and travel with the search, so that the matches need no join.
+    cohort = materialize(look_up(_embed(earlier | {"patients": alive}), tallies, KEY, ["known", "died"]), "twin-cohort")
+    matches = nearest_neighbours(cohort, KEY, "embedding", twins, slack=slack, carry=["known", "died"])
+    known, deaths = F.sum("neighbour_known"), F.sum("neighbour_died")
+    shares = matches.groupBy(KEY).agg(known.alias("n_twins"), F.try_divide(deaths, known).alias("share_of_twins_died"))
     return fill_missing(outcomes.join(shares, KEY, "left"), {"n_twins": 0})

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from cohortloom.errors import SpecError
 from cohortloom.functions.missing import type_of, value_of
+from cohortloom.functions.names import Names, as_list
 from cohortloom.operators.centroids import CentroidCells
 from cohortloom.operators.kdtree import PointIndex
 from cohortloom.runtime import ship_with_tasks
@@ -34,7 +35,9 @@ ROWS_PER_ARRIVAL = 50_000
 Batches = Iterator[pa.RecordBatch]
 
 
-def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: float = 0.0) -> DataFrame:
+def nearest_neighbours(
+    df: DataFrame, key: str, vector: str, k: int, *, slack: float = 0.0, carry: Names = ()
+) -> DataFrame:
     """Each row's ``k`` nearest others by Euclidean distance: ``key``, ``rank``, ``neighbour_id``, ``distance``.
 
     ``key`` is unique and ``vector`` an array of finite doubles. Centroids fitted to a sample cut space into
@@ -46,11 +49,19 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
     The result is exact by default. In many dimensions a great many cells are that close, so ``slack`` trades
     precision for work: each neighbour is then at most ``1 + slack`` times as far as the true one of its rank.
     ``df`` is read several times: pass a materialized table.
+
+    A neighbour brings its values of the columns in ``carry`` along as ``neighbour_<name>``, which saves joining them to
+    ``k`` times as many rows afterwards.
     """
     if k < 1 or slack < 0:
         raise SpecError("k must be at least 1 and slack must not be negative")
     salt = F.xxhash64("id")
-    points = df.select(value_of(df, key).alias("id"), value_of(df, vector).cast("array<double>").alias("vector"))
+    carried = {f"carried_{place}": name for place, name in enumerate(as_list(carry))}
+    points = df.select(
+        value_of(df, key).alias("id"),
+        value_of(df, vector).cast("array<double>").alias("vector"),
+        *(value_of(df, name).alias(alias) for alias, name in carried.items()),
+    )
     salted = points.withColumn("salt", salt)
     rows, lowest = salted.agg(F.count("*"), F.min("salt")).first()
     cells = _fit_cells(salted, rows, lowest)
@@ -61,6 +72,8 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
     sent = StructType([*assigned, *StructType.fromDDL(route)])
     offered = StructType().add("id", type_of(df, key))
     offered.add("neighbour_id", ArrayType(type_of(df, key))).add("distance", ArrayType(DoubleType()))
+    for alias, name in carried.items():
+        offered.add(alias, ArrayType(type_of(df, name)))
     # These rows are few bytes but much work, so each cell, and then each region, gets a task whatever their size.
     pairs = (
         salted.mapInArrow(search.assign, assigned)
@@ -76,7 +89,8 @@ def nearest_neighbours(df: DataFrame, key: str, vector: str, k: int, *, slack: f
         .select("id", F.inline(F.arrays_zip(*offered.names[1:])))
     )
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    ranked = pairs.select(F.col("id").alias(key), rank.alias("rank"), "neighbour_id", "distance")
+    brought = [F.col(alias).alias(f"neighbour_{name}") for alias, name in carried.items()]
+    ranked = pairs.select(F.col("id").alias(key), rank.alias("rank"), "neighbour_id", "distance", *brought)
     return ranked.where(F.col("rank") <= k)
 
 
@@ -197,8 +211,10 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Batches:
 
 def _pairs(askers: np.ndarray, hosts: pa.RecordBatch, found: np.ndarray, distances: np.ndarray) -> pa.RecordBatch:
     rows, places = np.nonzero(np.isfinite(distances))
-    pairs = [askers[rows], hosts["id"].take(found[rows, places]), distances[rows, places]]
-    return pa.record_batch(pairs, ["asker", "neighbour_id", "distance"])
+    theirs = hosts.select(["id", *(name for name in hosts.column_names if name.startswith("carried_"))])
+    ids, *carried = theirs.take(found[rows, places]).columns
+    pairs = [askers[rows], ids, distances[rows, places], *carried]
+    return pa.record_batch(pairs, ["asker", "neighbour_id", "distance", *theirs.column_names[1:]])
 
 
 def _split(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ import pytest
 from cohortloom.hospital import tables_sql, twins
 from cohortloom.hospital.tables import KEY
 from cohortloom.operators.neighbours import nearest_neighbours
-from tests.helpers import assert_rows, data_folder, run_sql, settings
+from tests.helpers import assert_rows, data_folder, run_sql, settings, shuffled_rows
 from tests.test_models import area_under_roc
 
 EARLY, LATE, AFTER_INDEX = datetime(2015, 1, 1), datetime(2020, 1, 1), datetime(2021, 1, 1)
@@ -88,3 +88,14 @@ def test_later_records_change_no_prognosis_and_an_unreadable_death_is_unknown(sp
     assert sorted(first) == sorted(second)
     expected = {"within": 1, "day first": 1, "beyond": 0, "alive": 0, "blank": 0, "unreadable": None}
     assert {row.pseudo_id: row.died for row in first} == expected
+
+
+def test_a_prognosis_shuffles_fewer_rows_than_there_are_matches(spark, hospital_of, no_broadcast):
+    patients = [(f"p{n}", 1930 + n % 60, "Man", None if n % 4 else "2022-01-01") for n in range(300)]
+    folder = hospital_of(patients=patients, bmi_readings=[(f"p{n}", 1, 20 + n / 30, LATE) for n in range(300)])
+    prognosis, found = twins.twin_mortality(spark, folder), []
+    assert shuffled_rows(spark, lambda: found.extend(prognosis.collect())) < 10 * len(patients)
+    matches = twins.patient_twins(spark, folder, twins=20).toPandas()
+    died = matches.neighbour_id.map({key: death is not None for key, *_, death in patients})
+    expected = {key: (20, share) for key, share in died.groupby(matches[KEY]).mean().items()}
+    assert {row.pseudo_id: (row.n_twins, row.share_of_twins_died) for row in found} == expected
