@@ -134,15 +134,23 @@ def pivot_matrix(
 ) -> DataFrame:
     """The last-value :func:`pivot` for hundreds of codes.
 
-    Testing every row against every code would dominate at that width. Spark's own pivot first reduces each cell
-    and then places it, at the price of a second, smaller shuffle.
+    Testing every row against every code would dominate at that width, so each cell is reduced first and then placed, at
+    the price of a second, smaller shuffle. Spark's own pivot would hold a full-width row for every key of a task. Here
+    a key has only its filled cells, and becomes a wide row on its way out.
     """
     keys = resolve_all(df.columns, keys)
     require_distinct([*keys, *aliases.values()], "The pivot")
     cell = value_of(df, value)
     last = F.max_by(cell, F.when(cell.isNotNull(), value_of(df, sequence)))
     listed = df.where(value_of(df, code).isin(list(aliases)) & all_present(columns(keys)))
-    wide = listed.groupBy(*columns(keys)).pivot(quoted(resolve(df.columns, code)), list(aliases)).agg(last)
+    cells = listed.groupBy(*columns(keys), value_of(df, code).alias("_code")).agg(last.alias("_cell"))
+    codes = F.array(*(_code_literal(df, code, own) for own in aliases))
+    places = df.sparkSession.range(0, 1, 1, 1).select(F.posexplode(codes).alias("_place", "_code"))
+    placed = cells.join(F.broadcast(places), "_code")
+    filled = F.map_from_entries(F.collect_list(F.when(F.col("_cell").isNotNull(), F.struct("_place", "_cell"))))
+    dealt = placed.repartition(*columns(keys)) if keys else placed
+    by_key = dealt.groupBy(*columns(keys)).agg(filled.alias("_cells"))
+    wide = by_key.select(*columns(keys), *(F.col("_cells")[place] for place in range(len(aliases))))
     return wide.toDF(*keys, *aliases.values())
 
 

@@ -1,11 +1,12 @@
 from math import nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortloom import SpecError
 from cohortloom.operators import pivot as pivots
 from cohortloom.operators.pivot import matrix_columns, pivot, pivot_matrix, unpivot_matrix
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, settings, stage_metrics
 
 ALIASES = {"K": "k", "absent": "none"}
 
@@ -72,6 +73,18 @@ def test_the_matrix_equals_the_plain_pivot_and_unpivots_again(results):
     assert_rows(unpivot_matrix(matrix, "id", "code", "value", aliases), [("a", "K", 4.0), ("c", "k", 1.0)])
 
 
+def test_a_tasks_memory_does_not_grow_with_the_empty_cells_of_the_matrix(spark):
+    results = spark.range(0, 60_000, 1, 1).withColumns({"code": F.col("id") % 10, "value": F.lit(1.0), "n": F.lit(0)})
+
+    def peak_memory(width):
+        matrix = pivot_matrix(results, "id", "code", "value", {n: f"c{n}" for n in range(width)}, sequence="n")
+        stages = stage_metrics(spark, matrix.write.format("noop").mode("append").save)
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert peak_memory(400) < 1.2 * peak_memory(10)
+
+
 def test_matrix_columns_are_distinct_whatever_the_names(frame):
     tests = frame("code string, name string", [("a", "x"), ("b", "X"), ("c", None), ("d", "ID"), ("e", "x_1")])
     aliases = matrix_columns(tests, "code", "name", ["id"])
